@@ -1,0 +1,175 @@
+"""Time series per key, processed in blocks of one day so that no task gets a key's whole history.
+
+The input is *points*: at most one row per key and time, which callers get from an aggregation that
+combines repeats before the shuffle. A key's block then holds at most one point per second, and only
+its first and last point ever meet those of other blocks.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from airstate import schemas
+from airstate.functions import times
+
+BLOCK_SECONDS = times.DAY
+
+PairRule = Callable[[Column, Column], Column]
+
+
+def poll_order(newest_first: bool = False) -> WindowSpec:
+    """All polls in time order, for tables already reduced to one row per poll.
+
+    Such a table grows with the clock, by 144 rows a day, and not with the traffic.
+    """
+    return Window.orderBy(F.desc("extracted_at") if newest_first else "extracted_at")
+
+
+def _block(points: DataFrame, time: str) -> Column:
+    is_timestamp = points.schema[time].dataType == schemas.TIMESTAMP
+    seconds = times.epoch_seconds(F.col(time)) if is_timestamp else F.col(time)
+    return F.floor(seconds / BLOCK_SECONDS)
+
+
+def _each_block(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(F.floor(start / BLOCK_SECONDS), F.floor(end / BLOCK_SECONDS)))
+
+
+def overlapping_blocks(points: DataFrame, time: str, back: int, ahead: int = 0) -> DataFrame:
+    """Add ``block``, copying points near a boundary so that a window per block can see across it.
+
+    Every point finds ``back`` seconds before it and ``ahead`` seconds after it in its own block.
+    ``is_copy`` marks the rows to drop after the window.
+    """
+    seconds = F.col(time).cast("double")
+    return points.withColumn("block", _each_block(seconds - ahead, seconds + back)).withColumn(
+        "is_copy", F.col("block") != _block(points, time)
+    )
+
+
+def with_recent_previous(
+    points: DataFrame, key: str, time: str, columns: Sequence[str], max_gap: int
+) -> DataFrame:
+    """Add ``previous``: time and ``columns`` of the point before, if within ``max_gap`` seconds."""
+    previous = F.lag(F.struct(time, *columns)).over(Window.partitionBy(key, "block").orderBy(time))
+    recent = F.try_subtract(time, F.col("previous")[time]) <= max_gap
+    return (
+        overlapping_blocks(points, time, back=max_gap)
+        .withColumn("previous", previous)
+        .filter(~F.col("is_copy"))
+        .withColumn("previous", F.when(recent, F.col("previous")))
+        .drop("block", "is_copy")
+    )
+
+
+def with_previous(points: DataFrame, key: str, time: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Add ``previous``: time and ``columns`` of the key's point before, however long before."""
+    return _with_neighbour(points, key, time, columns, "previous", F.asc(time))
+
+
+def with_next(points: DataFrame, key: str, time: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Add ``next``: time and ``columns`` of the key's point after, however long after."""
+    return _with_neighbour(points, key, time, columns, "next", F.desc(time))
+
+
+def _with_neighbour(
+    points: DataFrame, key: str, time: str, columns: Sequence[str], name: str, order: Column
+) -> DataFrame:
+    neighbour = F.lag(F.struct(time, *columns))
+    in_block = Window.partitionBy(key, "_block").orderBy(order)
+    linked = points.withColumn("_block", _block(points, time)).withColumns(
+        {name: neighbour.over(in_block), "_ends_block": F.lead(time).over(in_block).isNull()}
+    )
+    at_edge = F.col(name).isNull() | F.col("_ends_block")
+    across_blocks = neighbour.over(Window.partitionBy(key).orderBy(order))
+    edges = linked.filter(at_edge).withColumn(name, F.coalesce(name, across_blocks))
+    return linked.filter(~at_edge).unionByName(edges).drop("_block", "_ends_block")
+
+
+def runs(
+    points: DataFrame, key: str, time: str, continues: PairRule, step_length: PairRule | None = None
+) -> DataFrame:
+    """One row per maximal run of a key's points in which ``continues(point, next_point)`` holds.
+
+    ``first`` and ``last`` are the run's end points and ``before`` and ``after`` the points just
+    outside it, all as structs of the input columns. ``n_points`` counts its points and ``length``
+    adds up ``step_length(point, next_point)`` over it.
+
+    Runs are found within each block first. Those that touch a block's edge, two per block at most,
+    are then joined up in the same way.
+    """
+    point = F.struct(time, *(name for name in points.columns if name not in (key, time)))
+    unknown = F.when(F.lit(False), point)
+    singles = (
+        points.withColumn("lane", _block(points, time))
+        .repartition(key, "lane")
+        .select(
+            key,
+            "lane",
+            point.alias("first"),
+            point.alias("last"),
+            unknown.alias("before"),
+            unknown.alias("after"),
+            F.lit(1).alias("n_points"),
+            F.lit(0.0).alias("length"),
+        )
+    )
+    pieces = _join_pieces(singles, key, time, continues, step_length)
+    enclosed = F.col("before").isNotNull() & F.col("after").isNotNull()
+    pieces = pieces.withColumn("lane", F.when(enclosed, F.col("lane")))
+    return _join_pieces(pieces, key, time, continues, step_length).drop("lane")
+
+
+def _join_pieces(
+    pieces: DataFrame, key: str, time: str, continues: PairRule, step_length: PairRule | None
+) -> DataFrame:
+    """Merge the pieces of runs that follow on from each other within each key and ``lane``."""
+    in_lane = Window.partitionBy(key, "lane").orderBy("start")
+    so_far = in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before, first = F.col("before"), F.col("first")
+    step = step_length(before, first) if step_length else F.lit(0.0)
+    neighbours = {
+        "before": F.coalesce("before", F.lag("last").over(in_lane)),
+        "after": F.coalesce("after", F.lead("first").over(in_lane)),
+    }
+    return (
+        pieces.withColumn("start", first[time])
+        .withColumns(neighbours)
+        .withColumn("follows", before.isNotNull() & continues(before, first).eqNullSafe(True))
+        .withColumn("run", F.count_if(~F.col("follows")).over(so_far))
+        .groupBy(key, "lane", "run")
+        .agg(
+            F.min_by("first", "start").alias("first"),
+            F.max_by("last", "start").alias("last"),
+            F.min_by("before", "start").alias("before"),
+            F.max_by("after", "start").alias("after"),
+            F.sum("n_points").alias("n_points"),
+            F.sum(F.col("length") + F.when(F.col("follows"), step).otherwise(0.0)).alias("length"),
+        )
+        .drop("run")
+    )
+
+
+def within_spans(points: DataFrame, spans: DataFrame, key: str, time: str) -> DataFrame:
+    """The points that lie in a span of their key, with that span's other columns.
+
+    Spans run from ``start_time`` to ``end_time`` and must not overlap. They are sorted in among the
+    points and carried forward, so no point is ever compared with more than one of them.
+    """
+    details = [name for name in spans.columns if name != key]
+    openings = spans.select(
+        key,
+        F.col("start_time").alias(time),
+        _each_block(F.col("start_time"), F.col("end_time")).alias("block"),
+        F.struct(*details).alias("span"),
+        F.lit(False).alias("is_point"),
+    )
+    blocked = points.withColumns({"block": _block(points, time), "is_point": F.lit(True)})
+    so_far = Window.partitionBy(key, "block").orderBy(time, "is_point")
+    return (
+        blocked.unionByName(openings, allowMissingColumns=True)
+        .withColumn("span", F.last("span", ignorenulls=True).over(so_far))
+        .filter(F.col("is_point") & (F.col(time) <= F.col("span.end_time")))
+        .select(*points.columns, "span.*")
+    )
