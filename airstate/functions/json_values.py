@@ -12,17 +12,28 @@ _NUMBER = r'^"?[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?"?$'
 _INTEGER = r'^"?[-+]?\d+(\.0*)?"?$'
 
 
-def parse_object(text: Column) -> Column:
-    """The members of ``text`` as a map of variants; null unless it is one complete JSON object.
+def _end_mark(text: Column) -> Column:
+    return F.octet_length(text).cast("string")
+
+
+def parse(text: Column) -> Column:
+    """``text`` as a document for ``is_whole_object`` and ``member``.
 
     Spark's parser stops after the first value and overlooks what follows. The text is therefore
-    parsed as the first element of an array whose second element must be an end mark.
+    parsed as the first element of an array whose second and last element must be an end mark.
     """
-    end_mark = F.octet_length(text).cast("string")
-    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
-    elements = elements.try_cast("array<variant>")
-    complete = (F.size(elements) == 2) & (F.to_json(F.get(elements, 1)) == end_mark)
-    return F.when(complete, F.get(elements, 0).try_cast("map<string, variant>"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _end_mark(text), F.lit("]")))
+
+
+def is_whole_object(document: Column, text: Column) -> Column:
+    """Whether the text behind ``document`` is one complete JSON object and nothing else."""
+    marked = F.try_variant_get(document, "$[1]", "string") == _end_mark(text)
+    nothing_more = F.try_variant_get(document, "$[2]", "variant").isNull()
+    return (marked & nothing_more & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")).eqNullSafe(True)
+
+
+def member(document: Column, path: str, target: str = "variant") -> Column:
+    return F.try_variant_get(document, f"$[0].{path}", target)
 
 
 def strict_integer(value: Column) -> Column:
@@ -37,6 +48,7 @@ def convert(json: Column, target: DataType) -> Column:
     and text does not become a boolean or an array.
     """
     unquoted = F.replace(json, F.lit('"'))
+    number = F.when(json.rlike(_NUMBER), unquoted.try_cast("double"))
     match target:
         case StringType():
             unescaped = F.when(json.contains("\\"), F.try_parse_json(json).try_cast(target))
@@ -44,9 +56,9 @@ def convert(json: Column, target: DataType) -> Column:
         case BooleanType():
             return F.when(json == "true", True).when(json == "false", False)
         case LongType():
-            return F.when(json.rlike(_INTEGER), F.substring_index(unquoted, ".", 1).try_cast(target))
+            digits = F.substring_index(unquoted, ".", 1).try_cast(target)
+            return F.when(json.rlike(_INTEGER), digits).when(number % 1 == 0, number.try_cast(target))
         case DoubleType():
-            number = F.when(json.rlike(_NUMBER), unquoted.try_cast(target))
             return F.when(F.abs(number) <= sys.float_info.max, number)
         case ArrayType():
             items = F.when(json.startswith("["), F.from_json(json, "array<variant>"))

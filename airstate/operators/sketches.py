@@ -77,6 +77,7 @@ def frequent_callsigns(curated: DataFrame, min_share: float = 0.001) -> DataFram
         .select("callsign", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merger"))
         .groupBy("merger")
         .agg(accumulated.alias("sketch"), F.count("*").alias("total_rows"))
+        .groupBy(F.lit("all"))
         .agg(combined.alias("sketch"), F.sum("total_rows").alias("total_rows"))
         .select(F.inline(top).alias("callsign", "estimated_rows"), "total_rows")
         .filter(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))

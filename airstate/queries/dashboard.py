@@ -137,8 +137,10 @@ def answer_track_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_track_requests(inputs.REQUESTS.read(spark, data_dir), tracks)
 
 
+# DuckDB maps case letter by letter, where Unicode upper case may take two letters for one.
 _SEARCHES = """(
-    SELECT *, upper(callsign_text) AS callsign FROM dashboard_requests WHERE callsign_text <> ''
+    SELECT *, upper(replace(callsign_text, 'ß', 'ss')) AS callsign
+    FROM dashboard_requests WHERE callsign_text <> ''
 )"""
 
 ANSWER_TRACK_REQUESTS_SQL = f"""

@@ -42,23 +42,23 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     The status is the first of ``no_body``, ``not_json``, ``no_time`` and ``no_states`` that
     applies, or else ``ok``.
     """
-    parsed = _with_columns_once(payloads, members=json_values.parse_object(F.col("body")))
-    seconds = json_values.strict_integer(F.col("members")["time"])
-    contents = {
-        "snapshot_time": F.when(times.in_calendar(seconds), seconds),
-        "entries": F.col("members")["states"].try_cast("array<array<variant>>"),
-    }
-    return parsed.withColumns(contents).withColumn("status", _status()).drop("members")
-
-
-def _status() -> Column:
-    blank = F.coalesce(text.strip(F.col("body")), F.lit("")) == ""
-    first_entry = F.try_variant_get(F.col("members")["states"], "$[0]", "variant")
+    body, document = F.col("body"), F.col("document")
+    seconds = json_values.strict_integer(json_values.member(document, "time"))
+    is_blank = F.coalesce(text.strip(body), F.lit("")) == ""
+    unreadable = F.when(is_blank, "no_body").otherwise("not_json")
+    status = (
+        F.when(~json_values.is_whole_object(document, body), unreadable)
+        .when(F.isnull("snapshot_time"), "no_time")
+        .when(json_values.member(document, "states[0]").isNull(), "no_states")
+        .otherwise("ok")
+    )
+    entries = json_values.member(document, "states", "array<array<variant>>")
     return (
-        F.when(F.col("members").isNull(), F.when(blank, "no_body").otherwise("not_json"))
-        .when(F.col("snapshot_time").isNull(), "no_time")
-        .when(first_entry.isNotNull(), "ok")
-        .otherwise("no_states")
+        _with_columns_once(payloads, document=json_values.parse(body))
+        .withColumn("snapshot_time", F.when(times.in_calendar(seconds), seconds))
+        .withColumn("status", status)
+        .withColumn("entries", entries)
+        .drop("document")
     )
 
 
@@ -68,7 +68,7 @@ def decode_states(payloads: DataFrame) -> DataFrame:
     Missing, mistyped and NaN values become null and extra values are ignored. There is no shuffle,
     so this works unchanged on a stream.
     """
-    usable = F.when(F.col("snapshot_time").isNotNull(), F.col("entries"))
+    usable = F.when(F.col("status") == "ok", F.col("entries"))
     entries = parse_payloads(payloads).select("snapshot_time", F.explode(usable).alias("entry"))
     fields = schemas.STATE_VECTOR.fields
     texts = [F.to_json(F.get("entry", at)).alias(field.name) for at, field in enumerate(fields)]

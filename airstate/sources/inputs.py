@@ -1,4 +1,7 @@
-"""The input tables of a data folder, each ``<name>.parquet`` and read with a declared schema."""
+"""The input tables of a data folder, each ``<name>.parquet`` and read with a declared schema.
+
+The root of a store also serves as a data folder, for the tables that a store has.
+"""
 
 from dataclasses import dataclass
 
@@ -7,33 +10,42 @@ from pyspark.sql.types import StructType
 
 from airstate import schemas
 from airstate.sources import files
+from airstate.sources.store import Store
+from airstate.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class InputTable:
     name: str
     schema: StructType
+    name_in_store: str | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def exists(self, spark: SparkSession, data_dir: str) -> bool:
-        return files.exists(spark, self.path(data_dir))
+        return files.exists(spark, self.path(data_dir)) or bool(self._stored(spark, data_dir))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return read_parquet(spark, self.path(data_dir), self.schema)
+        path = self.path(data_dir)
+        stored = None if files.exists(spark, path) else self._stored(spark, data_dir)
+        return stored.read() if stored else read_parquet(spark, path, self.schema)
+
+    def _stored(self, spark: SparkSession, data_dir: str) -> Table | None:
+        table = Store(spark, data_dir).by_name.get(self.name_in_store)
+        return table if table and table.exists() else None
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder with exactly the columns of ``schema``, however it is partitioned."""
+    """A Parquet file or folder with exactly the columns of ``schema``, however partitioned."""
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 PAYLOADS = InputTable("feed_payloads", schemas.PAYLOADS)
-RAW = InputTable("raw_states", schemas.RAW)
-CURATED = InputTable("curated_states", schemas.CURATED)
+RAW = InputTable("raw_states", schemas.RAW, "raw")
+CURATED = InputTable("curated_states", schemas.CURATED, "curated")
 LEGACY = InputTable("legacy_states", schemas.LEGACY)
-TRACKS = InputTable("stored_tracks", schemas.TRACKS)
+TRACKS = InputTable("stored_tracks", schemas.TRACKS, "fct_flight_tracks")
 REQUESTS = InputTable("dashboard_requests", schemas.REQUESTS)
 
 ALL = (PAYLOADS, RAW, CURATED, LEGACY, TRACKS, REQUESTS)

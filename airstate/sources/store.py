@@ -44,6 +44,7 @@ class Store:
             self.alert_mart,
             self.tracks,
         )
+        self.by_name = {table.name: table for table in self.history + self.models}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -62,14 +63,14 @@ class Store:
 
     def read_table(self, name: str) -> DataFrame:
         """Read a history table or a model, and make it available to SQL under its name."""
-        rows = {table.name: table for table in self.history + self.models}[name].read()
+        rows = self.by_name[name].read()
         rows.createOrReplaceTempView(name)
         return rows
 
     def register(self, *tables: Table) -> None:
         """Make tables, by default all, available to SQL by name. Unbuilt ones stay unknown."""
-        for table in tables or self.history + self.models:
+        for table in tables or self.by_name.values():
             if table.exists():
-                self.read_table(table.name)
+                table.read().createOrReplaceTempView(table.name)
             else:
                 self.spark.catalog.dropTempView(table.name)

@@ -1,12 +1,14 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from airstate.session import build_session
 from airstate.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables, write_tables
+from tests.support import Results
 
 
 @pytest.fixture(scope="session")
@@ -26,15 +28,27 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def results(spark) -> Iterator[Results]:
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield Results(spark, pool)
+        pool.shutdown(cancel_futures=True)

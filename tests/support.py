@@ -4,6 +4,7 @@ import json
 import math
 import sys
 from collections.abc import Iterable
+from concurrent.futures import Executor, Future
 from datetime import datetime, timedelta
 
 import duckdb
@@ -13,12 +14,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airstate import schemas
-from airstate.sources import inputs
+from airstate.queries import catalog
+from airstate.sources import files, inputs
 
 # Midnight UTC at the start of 1 January 2024.
 T0 = 1_704_067_200
 DAY = 86_400
 
+QUERIES = catalog()
+
 
 def at(seconds: float) -> datetime:
     """The naive UTC timestamp ``seconds`` after ``T0``."""
@@ -64,8 +68,9 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema=schemas.CURATED) ->
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def tuples(result: DataFrame, *columns: str) -> list[tuple]:
-    table = (result.select(*columns) if columns else result).toArrow()
+def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    table = result.select(list(columns)) if columns else result
+    table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -86,7 +91,7 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | Iterable, ordere
     got, wanted = sides if ordered else (sorted(side, key=_order) for side in sides)
     for one, other in zip(got, wanted):
         assert len(one) == len(other) and all(map(_close, one, other)), f"{one} is not {other}"
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
 def database(data_dir: str):
@@ -97,6 +102,26 @@ def database(data_dir: str):
     return connection
 
 
+class Results:
+    """The results of named queries, each computed once, and side by side if asked for early."""
+
+    def __init__(self, spark: SparkSession, pool: Executor):
+        self._spark, self._pool = spark, pool
+        self._started: dict[tuple[str, str], Future] = {}
+
+    def start(self, name: str, folder: str) -> Future:
+        if (name, folder) not in self._started:
+            self._started[name, folder] = self._pool.submit(self._compute, name, folder)
+        return self._started[name, folder]
+
+    def table(self, name: str, folder: str) -> pa.Table:
+        return self.start(name, folder).result()
+
+    def _compute(self, name: str, folder: str) -> pa.Table:
+        # A session of its own keeps each query's temporary views apart.
+        return QUERIES[name](self._spark.newSession(), folder).toArrow()
+
+
 def sql_of(query) -> str | None:
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
 
@@ -111,5 +136,17 @@ def great_circle_km(lon1: float, lat1: float, lon2: float, lat2: float) -> float
     return 2 * 6371 * math.asin(min(math.dist(on_sphere(lon1, lat1), on_sphere(lon2, lat2)) / 2, 1))
 
 
+def stop_before_commit(monkeypatch, table_name: str) -> None:
+    """Make a job die after it has written a table's files but before it commits them."""
+    touch = files.touch
+
+    def failing_touch(spark, path):
+        if f"/{table_name}/load=" in path:
+            raise OSError("stopped")
+        touch(spark, path)
+
+    monkeypatch.setattr(files, "touch", failing_touch)
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
