@@ -48,7 +48,9 @@ def convert(json: Column, target: DataType) -> Column:
     and text does not become a boolean or an array.
     """
     unquoted = F.replace(json, F.lit('"'))
-    number = F.when(json.rlike(_NUMBER), unquoted.try_cast("double"))
+    # Only a number starts with a minus or a digit, which is far cheaper to test than a pattern.
+    is_bare_number = json.between("-", ":")
+    number = F.when(is_bare_number, json).when(json.rlike(_NUMBER), unquoted).try_cast("double")
     match target:
         case StringType():
             unescaped = F.when(json.contains("\\"), F.try_parse_json(json).try_cast(target))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions import geo
 from airstate.operators.flights import leg_fixes
-from airstate.operators.graph import connected_components
+from airstate.operators.graph import follow_to_roots
 from airstate.operators.proximity import pairs_within
 from airstate.operators.skew import salted_join
 from airstate.session import materialize
@@ -50,43 +50,49 @@ def assign_corridors(shapes: DataFrame, width_km: float = WIDTH_KM) -> DataFrame
     Shorter legs, such as circuits of an airfield, have no direction at that resolution.
     """
     shape = F.col("shape")
-    start, middle, end = shape[0], shape[WAYPOINTS // 2], shape[WAYPOINTS - 1]
-    cells = [F.floor(axis / width_km) for at in (start, middle, end) for axis in geo.cartesian_km(at)]
-    legs = shapes.filter(geo.distance_km(start, end) >= width_km)
-    legs = materialize(legs.withColumn("bundle", F.xxhash64(*cells)))
-
-    leg_id = F.concat_ws("_", "icao24", F.col("start_time").cast("string"))
-    bundles = legs.groupBy("bundle").agg(
-        F.min(leg_id).alias("node"), F.min_by(shape, leg_id).alias("shape"), F.count("*").alias("legs")
-    )
-    bundles = materialize(bundles)
-    peaks = connected_components(_uphill_links(bundles, width_km), "node", "uphill")
-    corridors = bundles.join(peaks, "node", "left").select(
-        "bundle", F.coalesce("root", "node").alias("corridor_id")
+    marks = {"start": shape[0], "middle": shape[WAYPOINTS // 2], "end": shape[WAYPOINTS - 1]}
+    coordinates = {
+        f"{mark}_{axis}": value
+        for mark, at in marks.items()
+        for axis, value in zip(AXES, geo.cartesian_km(at))
+    }
+    bundle = F.xxhash64(*(F.floor(value / width_km) for value in coordinates.values()))
+    legs = shapes.filter(geo.distance_km(marks["start"], marks["end"]) >= width_km)
+    legs = materialize(legs.withColumn("bundle", bundle))
+
+    bundles = materialize(
+        legs.groupBy("bundle").agg(
+            F.min(F.concat_ws("_", "icao24", F.col("start_time").cast("string"))).alias("node"),
+            F.count("*").alias("legs"),
+            *(F.avg(value).alias(name) for name, value in coordinates.items()),
+        )
     )
+    peaks = follow_to_roots(_uphill_links(bundles, width_km))
+    corridors = bundles.join(peaks, "node").select("bundle", F.col("root").alias("corridor_id"))
     return salted_join(legs, corridors, ["bundle"]).drop("bundle")
 
 
 def _uphill_links(bundles: DataFrame, width_km: float) -> DataFrame:
-    """Link each bundle to the similar one that has most legs around it, which may be itself."""
-    shape = F.col("shape")
-    located = bundles.withColumns(
-        {
-            "longitude": shape[0]["longitude"],
-            "latitude": shape[0]["latitude"],
-            "world": F.lit(0),
-            **dict(zip(AXES, geo.cartesian_km(shape[WAYPOINTS - 1]))),
-        }
-    )
-    widest_gap = F.array_max(F.zip_with("seeker.shape", "other.shape", geo.distance_km))
+    """Give each bundle as ``root`` the similar one with most legs around it, possibly itself.
+
+    Bundles are similar if their starts, middles and ends are each within ``width_km``.
+    """
+
+    def near(mark: str) -> Column:
+        gaps = [F.col(f"seeker.{mark}_{axis}") - F.col(f"other.{mark}_{axis}") for axis in AXES]
+        return sum(gap * gap for gap in gaps) <= width_km**2
+
+    start = geo.from_cartesian(*(F.col(f"start_{axis}") for axis in AXES))
+    onward = [f"{mark}_{axis}" for mark in ("middle", "end") for axis in AXES]
+    located = bundles.withColumn("start", start).select("node", "legs", "start.*", *onward)
     similar = materialize(
-        pairs_within(located, located, "world", width_km, dict.fromkeys(AXES, width_km))
-        .filter(widest_gap <= width_km)
-        .select("seeker.node", "seeker.legs", F.col("other.node").alias("uphill"))
+        pairs_within(located, located, width_km, ranges={f"end_{a}": width_km for a in AXES})
+        .filter(near("middle") & near("end"))
+        .select("seeker.node", "seeker.legs", F.col("other.node").alias("root"))
     )
-    density = similar.groupBy("uphill").agg(F.sum("legs").alias("density"))
-    densest = F.max_by("uphill", F.struct("density", "uphill")).alias("uphill")
-    return similar.join(density, "uphill").groupBy("node").agg(densest)
+    density = similar.groupBy("root").agg(F.sum("legs").alias("density"))
+    densest = F.max_by("root", F.struct("density", "root")).alias("root")
+    return similar.join(density, "root").groupBy("node").agg(densest)
 
 
 def learn_route_corridors(

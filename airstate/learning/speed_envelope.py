@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from airstate.functions import times
 from airstate.functions.alerts import DEFAULT_LIMITS
-from airstate.functions.numbers import bounded_band
+from airstate.functions.numbers import bounded_band, clamp
 from airstate.learning.holdout import is_held_out
 from airstate.operators.cleaning import MAX_ALTITUDE, MIN_ALTITUDE
 from airstate.operators.staging import airborne, with_speed_kmh
 
 QUANTILES = [0.025, 0.975]
 BAND_M = 250
+TOP_SPEED_KMH = 10_000.0
 
 # A band with too few rows for its tails borrows from this many bands; the last covers them all.
 POOL_SIZES = (1, 2, 4, 16, 128)
@@ -23,14 +24,20 @@ def _band() -> Column:
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """``low_kmh`` and ``high_kmh`` for every ``band``, from the narrowest pool with enough rows."""
+    """``low_kmh`` and ``high_kmh`` for every ``band``, from the narrowest pool with enough rows.
+
+    The quantiles are read from a histogram of whole km/h per band, which has a fixed greatest size.
+    """
     size, first_band = F.col("size"), F.col("first_band")
+    speed = F.rint(clamp(F.col("velocity_kmh"), 0.0, TOP_SPEED_KMH)).alias("speed")
     pools = (
-        training.withColumn("size", F.explode(F.lit(list(POOL_SIZES))))
-        .groupBy(size, (_band() - _band() % size).alias("first_band"))
+        training.groupBy(_band().alias("band"), speed)
+        .count()
+        .withColumn("size", F.explode(F.lit(list(POOL_SIZES))))
+        .groupBy(size, (F.col("band") - F.col("band") % size).alias("first_band"))
         .agg(
-            F.count("*").alias("rows"),
-            F.percentile_approx("velocity_kmh", QUANTILES, 1_000).alias("range"),
+            F.sum("count").alias("rows"),
+            F.percentile("speed", QUANTILES, F.col("count")).alias("range"),
         )
         .filter((F.col("rows") >= MIN_ROWS) | (size == POOL_SIZES[-1]))
     )

@@ -53,6 +53,20 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.select(node.alias("node"), F.col("least").alias("root"))
 
 
+def follow_to_roots(links: DataFrame) -> DataFrame:
+    """In a forest of ``node`` and parent ``root``, point every node at the top of its tree.
+
+    A top is its own parent. Each step replaces the parent by the grandparent, halving all paths.
+    """
+    links = materialize(links)
+    while True:
+        onward = links.select(F.col("node").alias("root"), F.col("root").alias("onward"))
+        stepped = materialize(salted_join(links, onward, ["root"]))
+        links = stepped.select("node", F.col("onward").alias("root"))
+        if stepped.filter(F.col("root") != F.col("onward")).isEmpty():
+            return links
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     """Every ``node`` of a directed graph, and whether it ``is_sink``, with no way out."""
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("side", "node"))

@@ -4,7 +4,7 @@ The grid is three-dimensional and Earth-centred, so longitude 180 and the poles
 care. A straight line is never longer than the great circle, so no pair in range can be missed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,16 @@ from airstate.operators.staging import airborne, with_speed_kmh
 from airstate.session import materialize
 
 # A cell is this many search ranges wide: wider cells mean fewer copies but more candidates.
-RANGES_PER_CELL = 4
+RANGES_PER_CELL = 6
 ROWS_PER_SHARD = 2_000
 
 # A cell with more search sites than this is searched at a finer radius first.
 CROWDED_SITES = 64
 SMALLEST_RADIUS_KM = 1e-6
 
+POLL = ["extracted_at"]
+SITE = [*POLL, "longitude", "latitude"]
+
 
 def _grid_axes(radius_km: float, ranges: Mapping[str, float]) -> list[Column]:
     """A row's coordinates along every axis of the grid, in units of one cell."""
@@ -32,12 +35,11 @@ def _grid_axes(radius_km: float, ranges: Mapping[str, float]) -> list[Column]:
     return [axis / (reach * RANGES_PER_CELL) for axis, reach in axes]
 
 
-def _in_own_cell(rows: DataFrame, group: str, axes: list[Column]) -> DataFrame:
-    cell = F.xxhash64(group, *map(F.floor, axes))
-    return rows.withColumn("cell", cell)
+def _in_own_cell(rows: DataFrame, same: Sequence[str], axes: list[Column]) -> DataFrame:
+    return rows.withColumn("cell", F.xxhash64(*same, *map(F.floor, axes)))
 
 
-def _in_reachable_cells(rows: DataFrame, group: str, axes: list[Column]) -> DataFrame:
+def _in_reachable_cells(rows: DataFrame, same: Sequence[str], axes: list[Column]) -> DataFrame:
     """A copy of each row for every cell that its search range touches: one or two per axis."""
     reach = (1 + 1e-6) / RANGES_PER_CELL
     indexes = [f"_axis{number}" for number in range(len(axes))]
@@ -45,17 +47,17 @@ def _in_reachable_cells(rows: DataFrame, group: str, axes: list[Column]) -> Data
     for index in indexes:
         span = F.sequence(F.floor(F.col(index) - reach), F.floor(F.col(index) + reach))
         copies = copies.withColumn(index, F.explode(span))
-    return copies.select(*rows.columns, F.xxhash64(group, *indexes).alias("cell"))
+    return copies.select(*rows.columns, F.xxhash64(*same, *indexes).alias("cell"))
 
 
 def pairs_within(
     seekers: DataFrame,
     others: DataFrame,
-    group: str,
     radius_km: float,
+    same: Sequence[str] = (),
     ranges: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """The pairs of rows in the same ``group`` that are at most ``radius_km`` apart.
+    """The pairs of rows that are at most ``radius_km`` apart and equal in the columns ``same``.
 
     ``ranges`` may name further columns in which the two may differ by at most the given amount;
     they become axes of the grid too. The rows are returned as the structs ``seeker`` and ``other``,
@@ -63,8 +65,8 @@ def pairs_within(
     """
     ranges = ranges or {}
     axes = _grid_axes(radius_km, ranges)
-    probes = _in_reachable_cells(seekers, group, axes)
-    targets = _in_own_cell(others, group, axes)
+    probes = _in_reachable_cells(seekers, same, axes)
+    targets = _in_own_cell(others, same, axes)
     candidates = salted_join(
         targets.select("cell", F.struct(*others.columns).alias("other")),
         probes.select("cell", F.struct(*seekers.columns).alias("seeker")),
@@ -72,7 +74,9 @@ def pairs_within(
         rows_per_shard=ROWS_PER_SHARD,
     )
     seeker, other = F.col("seeker"), F.col("other")
-    alike = seeker[group] == other[group]
+    alike = F.lit(True)
+    for name in same:
+        alike &= seeker[name] == other[name]
     for name, reach in ranges.items():
         alike &= F.abs(F.try_subtract(seeker[name], other[name])) <= reach
     return (
@@ -98,7 +102,7 @@ def close_encounters(
     ranges = {"baro_altitude": vertical_m, "time_position": seconds}
     a, b = F.col("seeker"), F.col("other")
     return (
-        pairs_within(positions, positions, "extracted_at", radius_km, ranges)
+        pairs_within(positions, positions, radius_km, POLL, ranges)
         .filter(a["icao24"] < b["icao24"])
         .filter(F.abs(a["baro_altitude"] - b["baro_altitude"]) < vertical_m)
         .groupBy(
@@ -110,9 +114,6 @@ def close_encounters(
     )
 
 
-SITE = ["extracted_at", "longitude", "latitude"]
-
-
 def nearest_traffic_to_alerts(
     curated: DataFrame,
     k: int = 3,
@@ -154,14 +155,14 @@ def _nearest(
     over are sparse, so each aircraft is a candidate for a bounded number of them.
     """
     axes = _grid_axes(radius_km, {})
-    located = _in_own_cell(sites, "extracted_at", axes)
+    located = _in_own_cell(sites, POLL, axes)
     crowds = located.groupBy("cell").count().filter(F.col("count") > crowded_sites)
     if radius_km < SMALLEST_RADIUS_KM or crowds.isEmpty():
         return _nearest_in_range(sites, traffic, k, radius_km)
 
     crowded = materialize(salted_join(located, crowds, ["cell"]).select(*SITE))
-    reachable = _in_reachable_cells(crowded, "extracted_at", axes).select("cell").distinct()
-    around = salted_join(_in_own_cell(traffic, "extracted_at", axes), reachable, ["cell"])
+    reachable = _in_reachable_cells(crowded, POLL, axes).select("cell").distinct()
+    around = salted_join(_in_own_cell(traffic, POLL, axes), reachable, ["cell"])
     close = _nearest(crowded, materialize(around.drop("cell")), k, radius_km / 8, crowded_sites)
     close = materialize(close)
 
@@ -171,7 +172,7 @@ def _nearest(
 
 
 def _nearest_in_range(sites: DataFrame, traffic: DataFrame, k: int, radius_km: float) -> DataFrame:
-    in_range = pairs_within(sites, traffic, "extracted_at", radius_km).select(
+    in_range = pairs_within(sites, traffic, radius_km, POLL).select(
         "seeker.*", F.col("other.icao24").alias("neighbour_icao24"), "distance_km"
     )
     return top_per_key(in_range, SITE, ["distance_km", "neighbour_icao24"], k, "place")

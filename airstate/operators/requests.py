@@ -12,7 +12,7 @@ from airstate.functions.alerts import is_alert
 from airstate.functions.numbers import total
 from airstate.functions.ordering import greatest_first, sort_key
 from airstate.functions.text import searched_callsign
-from airstate.operators.skew import salted_join
+from airstate.operators.skew import narrowed_to, salted_join
 from airstate.operators.tracks import track_summary
 
 
@@ -67,7 +67,7 @@ def position_as_of_request(requests: DataFrame, curated: DataFrame) -> DataFrame
     position = F.struct("extracted_at", "icao24", "time_position", "longitude", "latitude")
     preference = sort_key(greatest_first("time_position"), "icao24", "longitude", "latitude")
     positions = (
-        curated.filter(F.col("callsign") != "")
+        narrowed_to(curated.filter(F.col("callsign") != ""), searches.select("callsign"))
         .groupBy("callsign", "extracted_at")
         .agg(F.min_by(position, preference).alias("position"))
         .select("callsign", times.hour_number(F.col("extracted_at")).alias("hour"), "position")

@@ -17,12 +17,24 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Spare a later shuffle the rows that match none of ``keys``, if those are few to broadcast.
+
+    Only hashes of the keys are sent, so their width does not matter.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    wanted = materialize(keys.select(key_hash.alias("_wanted")).distinct())
+    if wanted.count() > max_rows:
+        return rows
+    return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_shard: int = 1_000_000,
+    rows_per_shard: int = 100_000,
 ) -> DataFrame:
     """An inner or left equi-join that splits the hot keys of ``many`` over several tasks.
 

@@ -59,8 +59,10 @@ def new_track_points(points: DataFrame, stored: DataFrame) -> DataFrame:
     This is an anti-join and not ``NOT IN``, which would broadcast every stored key and, after one
     stored null key, reject all points for good.
     """
-    keyed = points.filter(F.isnotnull("track_id"))
-    return keyed.join(stored.select("track_id").distinct(), "track_id", "left_anti")
+    # Removing repeats by a wider key than the join's gives the join a shuffle of its own on both
+    # sides. Only then can adaptive execution split the points of a key with very many copies.
+    stored_keys = stored.select("track_id", "time_position").distinct().select("track_id")
+    return points.filter(F.isnotnull("track_id")).join(stored_keys, "track_id", "left_anti")
 
 
 def track_lookup(tracks: DataFrame, search_text: str) -> DataFrame:

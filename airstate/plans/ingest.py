@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from airstate.operators.cleaning import curate, normalize
 from airstate.operators.skew import broadcast_if_small
 from airstate.session import run_together
-from airstate.sources.feed import assess_payloads, decode_states, failed_payloads
+from airstate.sources.feed import assess_payloads, decode_states, failed_payloads, spread
 from airstate.sources.store import Store
 from airstate.sources.tables import Table
 
@@ -27,20 +27,21 @@ def ingest(store: Store, payloads: DataFrame) -> None:
 
 def write_raw(store: Store, payloads: DataFrame) -> None:
     """Archive unseen payloads as decoded, and set failed ones aside in the quarantine."""
+    fresh = spread(payloads)
     if store.ingested.exists():
         unseen = payloads.select("payload_id").join(store.ingested.read(), "payload_id", "left_anti")
         unseen = broadcast_if_small(unseen)
         if unseen.isEmpty():
             return
-        payloads = payloads.join(unseen, "payload_id", "left_semi")
+        fresh = fresh.join(unseen, "payload_id", "left_semi")
 
     load = store.ingested.next_load(SOURCE)
     run_together(
         store.spark,
-        lambda: store.raw.redo(decode_states(payloads), load),
-        lambda: store.quarantine.redo(failed_payloads(assess_payloads(payloads)), load),
+        lambda: store.raw.redo(decode_states(fresh), load),
+        lambda: store.quarantine.redo(failed_payloads(assess_payloads(fresh)), load),
     )
-    store.ingested.commit(payloads, load)
+    store.ingested.commit(fresh, load)
 
 
 def write_normalized(store: Store) -> None:

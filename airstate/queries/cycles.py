@@ -13,7 +13,7 @@ from airstate.plans.refresh import refresh
 from airstate.queries import shared_sql as sql
 from airstate.session import materialize, run_together
 from airstate.sources import inputs
-from airstate.sources.feed import decode_states
+from airstate.sources.feed import decode_states, spread
 from airstate.sources.store import Store
 
 
@@ -71,9 +71,11 @@ RESUME_REFRESH_CYCLE_SQL = f"""
 
 def feed_to_active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from feed responses straight to the aircraft that have an alert right now."""
-    cleaned = curate(decode_states(inputs.PAYLOADS.read(spark, data_dir)))
+    cleaned = curate(decode_states(spread(inputs.PAYLOADS.read(spark, data_dir))))
     # The rows are needed twice, for the newest second and for its alerts, but decoded only once.
-    needed = cleaned.select("callsign", "origin_country", "time_position", "baro_altitude", "on_ground", "velocity")
+    needed = cleaned.select(
+        "callsign", "origin_country", "time_position", "baro_altitude", "on_ground", "velocity"
+    )
     return dashboard.active_alerts(flight_alerts(stage(materialize(needed))))
 
 

@@ -28,7 +28,7 @@ INGEST_SNAPSHOTS_SQL = f"SELECT * FROM {sql.curated(sql.DECODED_STATES)}"
 def archive_raw_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the feed's positional arrays and archive them unchanged; return the archive."""
     archive = Store.temporary(spark).raw
-    archive.append(feed.decode_states(inputs.PAYLOADS.read(spark, data_dir)), SOURCE)
+    archive.append(feed.decode_states(feed.spread(inputs.PAYLOADS.read(spark, data_dir))), SOURCE)
     return archive.read()
 
 

@@ -27,6 +27,15 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """Deal the payloads of a few files out to all cores; many files are left as they are.
+
+    Decoding a body costs far more than moving it, and one cycle's responses may fill a single file.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(cores, "payload_id") if len(payloads.inputFiles()) < cores else payloads
+
+
 def _with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 

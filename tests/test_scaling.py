@@ -39,6 +39,23 @@ def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_join(shuffling, hot_
     assert largest_share(plain) > 0.9 and largest_share(salted) < 0.25
 
 
+def test_the_copies_of_one_track_point_are_split_in_the_anti_join(shuffling):
+    shuffling.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    shuffling.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    time = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("time_position")
+    points = tracks.with_track_id(shuffling.range(0, 20_000, 1, 8).select("id", time, F.lit("a").alias("icao24")))
+    unseen = tracks.new_track_points(points, points.filter("time_position >= 10000"))
+    assert len(unseen.collect()) == 19_000 and "skew=true" in plan_of(unseen)
+
+
+def test_only_a_counted_few_keys_are_broadcast(shuffling):
+    rows, keys = shuffling.range(100), shuffling.range(10)
+    for limit, is_small in ((10, True), (9, False)):
+        joined = rows.join(skew.broadcast_if_small(keys, limit), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_small and joined.count() == 10
+        assert skew.narrowed_to(rows, keys, limit).count() == (10 if is_small else 100)
+
+
 def test_numbering_splits_a_hot_key_and_even_copies_of_one_row(shuffling):
     rows = [state(t=t, lon=t / 100, callsign="") for t in range(600)]
     rows += [state(t=300, lon=3.0, callsign="")] * 900 + [state(callsign="A"), state(callsign="B")]
