@@ -1,4 +1,4 @@
-"""Aircraft position analytics on Apache Spark: run a job on a store, or a query on a data folder."""
+"""Aircraft position analytics on Spark: run a job on a store, or a query on a data folder."""
 
 import argparse
 import inspect
@@ -18,9 +18,10 @@ from airstate.sources.feed import read_payloads
 from airstate.sources.inputs import read_parquet
 from airstate.sources.legacy import read_drifting_snapshots
 from airstate.sources.store import Store
+from airstate.sources.tables import Table
 from airstate.streaming import alerts, feed, lost_contact, sessions, totals
 from airstate.streaming.models import stream_marts, stream_tracks
-from airstate.streaming.runner import Landing
+from airstate.streaming.runner import Landing, ResponseLanding
 
 PAYLOAD_STREAMS = {"curate": feed.stream_curate, "refresh": feed.stream_refresh}
 HISTORY_STREAMS = {
@@ -40,6 +41,15 @@ def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.payloads, schemas.PAYLOADS)
 
 
+def _stream_tables(store: Store) -> list[Table]:
+    return [
+        alerts.alert_feed(store),
+        totals.aircraft(store),
+        totals.country_windows(store),
+        sessions.contact_sessions(store),
+    ]
+
+
 def _present(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -85,8 +95,16 @@ def _import_legacy(store: Store, args: Namespace) -> None:
 
 
 def _compact(store: Store, args: Namespace) -> None:
-    """Rewrite the days of the history that have changed as a few large files."""
-    print("Compacted days:", *history.compact(store.curated.read(), store.compacted) or ["none"])
+    """Rewrite the changed days of the history and the tracks as a few large files."""
+    for table in (store.curated, store.tracks):
+        print(f"Compacted days of {table.name}:", *history.compact(table) or ["none"])
+
+
+def _superseded(store: Store, args: Namespace) -> None:
+    """List the folders that compaction and streams have replaced, for a retention job."""
+    for table in (*store.by_name.values(), *_stream_tables(store), lost_contact.watch_list(store)):
+        for folder in table.superseded():
+            print(folder)
 
 
 def _check(store: Store, args: Namespace) -> str | None:
@@ -111,9 +129,7 @@ def _paths(store: Store, args: Namespace) -> None:
 
 def _sql(store: Store, args: Namespace) -> None:
     """Run SQL over the store's tables by name."""
-    store.register()
-    for table in (alerts.alert_feed, totals.aircraft, totals.country_windows, sessions.contact_sessions):
-        store.register(table(store))
+    store.register(*store.by_name.values(), *_stream_tables(store))
     lost_contact.losses(store).createOrReplaceTempView("lost_contact")
     _present(store.spark.sql(args.statement), args.output)
 
@@ -124,7 +140,8 @@ def _stream(store: Store, args: Namespace) -> str | None:
         job = HISTORY_STREAMS[args.job]
         landing = Landing(store.spark, args.landing or store.curated.path, schemas.CURATED)
     elif args.landing:
-        job, landing = PAYLOAD_STREAMS[args.job], Landing(store.spark, args.landing, schemas.PAYLOADS)
+        job, kind = PAYLOAD_STREAMS[args.job], ResponseLanding if args.json else Landing
+        landing = kind(store.spark, args.landing, schemas.PAYLOADS)
     else:
         return f"The {args.job} stream needs --landing, the folder in which payloads arrive"
     job(store, landing, None if args.once else args.every).awaitTermination()
@@ -155,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in map(command, (_ingest, _refresh)):
         sub.add_argument("payloads", help="Parquet table of payload_id, fetched_at and body")
         sub.add_argument("--json", action="store_true", help="payloads are JSON files instead")
-    for run in (_build, _status, _compact):
+    for run in (_build, _status, _compact, _superseded):
         command(run)
     command(_backfill).add_argument("raw", help="Parquet table of raw states")
     command(_check).add_argument("output", help="folder for each check's rows")
@@ -172,6 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command(_stream)
     stream.add_argument("job", choices=[*PAYLOAD_STREAMS, *HISTORY_STREAMS])
     stream.add_argument("--landing", help="folder to follow; by default the curated history")
+    stream.add_argument("--json", action="store_true", help="payloads land as JSON files")
     stream.add_argument("--every", type=int, default=POLL_SECONDS, help="seconds between batches")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
 

@@ -29,7 +29,7 @@ def is_whole_object(document: Column, text: Column) -> Column:
     """Whether the text behind ``document`` is one complete JSON object and nothing else."""
     marked = F.try_variant_get(document, "$[1]", "string") == _end_mark(text)
     nothing_more = F.try_variant_get(document, "$[2]", "variant").isNull()
-    return (marked & nothing_more & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")).eqNullSafe(True)
+    return (marked & nothing_more & text.rlike(r"^\s*\{")).eqNullSafe(True)
 
 
 def member(document: Column, path: str, target: str = "variant") -> Column:
@@ -59,7 +59,8 @@ def convert(json: Column, target: DataType) -> Column:
             return F.when(json == "true", True).when(json == "false", False)
         case LongType():
             digits = F.substring_index(unquoted, ".", 1).try_cast(target)
-            return F.when(json.rlike(_INTEGER), digits).when(number % 1 == 0, number.try_cast(target))
+            whole_number = F.when(number % 1 == 0, number.try_cast(target))
+            return F.when(json.rlike(_INTEGER), digits).otherwise(whole_number)
         case DoubleType():
             return F.when(F.abs(number) <= sys.float_info.max, number)
         case ArrayType():

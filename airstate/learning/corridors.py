@@ -37,6 +37,10 @@ def leg_shapes(curated: DataFrame) -> DataFrame:
     at = F.when(since.isNull(), geo.position()).otherwise(between).alias("at")
     return (
         leg_fixes(curated)
+        .reversed()
+        .carry(leg_after=F.col("start_time"))
+        .with_run_start(F.col("leg_after") == F.col("start_time"), "end_time")
+        .points()
         .filter(first <= last)
         .withColumn("waypoint", F.explode(F.sequence(first, last)))
         .groupBy("icao24", "start_time", "end_time")

@@ -38,7 +38,8 @@ def forecast_traffic(curated: DataFrame, horizon: int = 12) -> DataFrame:
         .withColumn("hour_of_day", F.pmod(hour, F.lit(HOURS_PER_DAY)))
         .join(counts, ["origin_country", "hour"], "left")
         .join(rhythm, ["origin_country", "hour_of_day"], "left")
-        .select("origin_country", times.start_of_hour(hour).alias("hour_start"), "aircraft", "forecast")
+        .withColumn("hour_start", times.start_of_hour(hour))
+        .select("origin_country", "hour_start", "aircraft", "forecast")
         .fillna(0, ["aircraft", "forecast"])
     )
 

@@ -5,13 +5,12 @@ and falls short for those that are speeding up. The model learns how much of the
 is really covered, by speed and by how the speed changed since the fix before.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstate.functions import geo, times
 from airstate.functions.numbers import bounded_band, clamp
-from airstate.operators.fixes import in_contact, least_per_second
-from airstate.operators.sequences import overlapping_blocks
+from airstate.operators.fixes import least_per_second, seconds_since_previous
 from airstate.operators.staging import airborne, newest_position_time
 
 MAX_STEP_SECONDS = 900
@@ -21,28 +20,28 @@ MIN_STEPS = 5
 # In metres per second. Faster readings are sensor errors and are reckoned at this speed.
 MAX_SPEED = 420.0
 
-FIX = ("time_position", "longitude", "latitude", "velocity", "true_track")
+READINGS = ("longitude", "latitude", "velocity", "true_track")
 SITUATION = ["speed_band", "trend_band"]
+UNKNOWN_TREND = -1
 
 
 def steps(curated: DataFrame, max_seconds: int = MAX_STEP_SECONDS) -> DataFrame:
     """Consecutive airborne fixes as ``start`` and ``end``, with the situation at the start."""
     moving = airborne(curated).dropna(subset=["velocity", "true_track"])
-    fixes = least_per_second(moving, *FIX[1:])
-    in_block = Window.partitionBy("icao24", "block").orderBy("time_position")
-    fix, earlier, start = F.struct(*FIX), F.col("earlier"), F.col("start")
-    change = F.when(in_contact(earlier, start, max_seconds), start["velocity"] - earlier["velocity"])
+    start, is_step = F.col("previous"), seconds_since_previous() <= max_seconds
+    change = F.when(is_step, F.col("velocity") - start["velocity"])
     return (
-        overlapping_blocks(fixes, "time_position", back=max_seconds, ahead=max_seconds)
-        .withColumns({"earlier": F.lag(fix).over(in_block), "end": F.lead(fix).over(in_block)})
-        .withColumn("start", fix)
-        .filter(~F.col("is_copy") & in_contact(start, F.col("end"), max_seconds))
+        least_per_second(moving, *READINGS)
+        .with_previous(*READINGS)
+        .carry(trend_band=F.coalesce(bounded_band(change, 30, -45, 44), F.lit(UNKNOWN_TREND)))
+        .points()
+        .filter(is_step)
         .select(
             "icao24",
-            "start",
-            "end",
+            start.alias("start"),
+            F.struct("time_position", "longitude", "latitude").alias("end"),
             bounded_band(start["velocity"], 20, 0, MAX_SPEED).alias("speed_band"),
-            F.coalesce(bounded_band(change, 30, -45, 44), F.lit(-1)).alias("trend_band"),
+            "trend_band",
         )
     )
 

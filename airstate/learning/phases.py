@@ -54,7 +54,9 @@ def learn_flight_phases(raw: DataFrame, k: int = 5, restarts: int = 3) -> DataFr
     return assigned.agg(F.when(F.count("*") > 0, phases).alias("phases")).select(F.inline("phases"))
 
 
-def _fit_centres(points: DataFrame, scaled: list[Column], k: int, restarts: int) -> list[list[float]]:
+def _fit_centres(
+    points: DataFrame, scaled: list[Column], k: int, restarts: int
+) -> list[list[float]]:
     """The best of several k-means fits, in scaled units and in ascending order."""
 
     def summary(cell: list[Column]) -> DataFrame:
@@ -65,6 +67,7 @@ def _fit_centres(points: DataFrame, scaled: list[Column], k: int, restarts: int)
     cells = summary([F.floor(axis / CELL_SIZE) for axis in scaled])
     if cells.count() < k:
         cells = summary([F.col(name) for name in MEASURES])
-    fits = [partial(KMeans(k=k, weightCol="weight", seed=seed).fit, cells) for seed in range(restarts)]
+    starts = [KMeans(k=k, weightCol="weight", seed=seed) for seed in range(restarts)]
+    fits = [partial(start.fit, cells) for start in starts]
     best = min(run_together(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -1,7 +1,7 @@
 """Whole flights scored by how far they depart from what other flights do.
 
-Three habits are learned from all airborne fixes: which directions are flown where, how high aircraft
-fly at each speed, and how fast at each altitude. All three tables have a fixed greatest size.
+Three habits are learned from all airborne fixes: which directions are flown where, how high
+aircraft fly at each speed, and how fast at each altitude. Each table has a fixed greatest size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from airstate.functions import geo
 from airstate.functions.numbers import bounded_band
-from airstate.operators.flights import leg_fixes
+from airstate.operators.flights import LEG, leg_figures, leg_fixes
+from airstate.operators.staging import with_speed_kmh
 from airstate.session import materialize
 
-LEG = ("icao24", "start_time", "end_time", "n_points", "distance_km")
 ASPECTS = ("route", "altitude", "speed")
 
 LANE_DEGREES = 2.0
@@ -34,7 +34,8 @@ def learn_unusual_flights(curated: DataFrame, unusual_share: float = 0.01) -> Da
     An aspect scores 0 for a leg no stranger than the median and 1 for one at the 90th percentile.
     The overall score is the length of the three, and ``unusual`` marks its top ``unusual_share``.
     """
-    fixes = materialize(leg_fixes(curated))
+    in_legs = leg_fixes(with_speed_kmh(curated), "baro_altitude", "velocity_kmh")
+    fixes = materialize(in_legs.points())
     altitude, speed = F.col("baro_altitude"), F.col("velocity_kmh")
     by_speed = bounded_band(speed, 50, 0, TOP_SPEED_BAND_KMH)
     by_altitude = bounded_band(altitude, 500, 0, TOP_ALTITUDE_BAND_M)
@@ -42,15 +43,16 @@ def learn_unusual_flights(curated: DataFrame, unusual_share: float = 0.01) -> Da
     judged = _with_rarity(fixes, "route")
     judged = _with_deviation(judged, fixes, "altitude", altitude, by_speed, MIN_ALTITUDE_SPREAD_M)
     judged = _with_deviation(judged, fixes, "speed", speed, by_altitude, MIN_SPEED_SPREAD_KMH)
-    legs = materialize(judged.groupBy(*LEG).agg(*(F.avg(name).alias(name) for name in ASPECTS)))
+    means = (F.avg(name).alias(name) for name in ASPECTS)
+    legs = materialize(judged.groupBy(*LEG).agg(*leg_figures(), *means))
 
     norms = legs.agg(*(F.percentile_approx(name, [0.5, 0.9]) for name in ASPECTS)).first()
     scores = {name: _scaled(F.col(name), *(norm or (0, 0))) for name, norm in zip(ASPECTS, norms)}
     strongest = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
+        *(F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in ASPECTS)
     )
     scored = legs.select(
-        *LEG,
+        *legs.drop(*ASPECTS).columns,
         *(score.alias(f"{name}_score") for name, score in scores.items()),
         F.sqrt(sum(score * score for score in scores.values())).alias("score"),
         F.when(strongest["score"] > 0, strongest["name"]).alias("reason"),

@@ -1,39 +1,29 @@
 """Aircraft and their identities: newest states, and the callsigns they carry and share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstate.functions import times
-from airstate.functions.ordering import greatest_first, sort_key
 from airstate.operators.fixes import timed
 from airstate.operators.graph import connected_components
-from airstate.operators.sequences import runs
-from airstate.operators.skew import salted_join
+from airstate.operators.skew import first_per_key, salted_join
 from airstate.operators.staging import newest_position_time, with_speed_kmh
+from airstate.operators.timelines import Timelines
 from airstate.session import materialize
 
 # Callsigns that transponders send when none is set.
 PLACEHOLDER_CALLSIGNS = ("", "00000000")
 
 
-def newest_row(values: Column, *tie_breakers: str) -> Column:
-    """An aggregate: ``values`` from the row with the newest position, then the newest poll."""
-    recency = greatest_first("time_position"), times.newest_first(F.col("extracted_at"))
-    return F.min_by(values, sort_key(*recency, *tie_breakers))
-
-
 def latest_state_per_aircraft(curated: DataFrame) -> DataFrame:
     """Every aircraft's newest state, and how far it lags behind the newest second of all."""
     readings = ("longitude", "latitude", "baro_altitude")
     names = ("callsign", "origin_country")
-    state = F.struct(*names, "time_position", *readings, "on_ground", "velocity_kmh")
-    return (
-        with_speed_kmh(timed(curated))
-        .groupBy("icao24")
-        .agg(newest_row(state, *readings, "velocity", "on_ground", *names).alias("state"))
-        .select("icao24", "state.*")
-        .withColumn("age_seconds", F.try_subtract(newest_position_time(curated), "time_position"))
-    )
+    ties = map(F.asc_nulls_last, (*readings, "velocity", "on_ground", *names))
+    newest_first = [F.desc("time_position"), F.desc("extracted_at"), *ties]
+    newest = with_speed_kmh(first_per_key(timed(curated), ["icao24"], newest_first))
+    age = F.try_subtract(newest_position_time(curated), "time_position").alias("age_seconds")
+    shown = (*names, "time_position", *readings, "on_ground", "velocity_kmh")
+    return newest.select("icao24", *shown, age)
 
 
 def _labelled(curated: DataFrame) -> DataFrame:
@@ -61,16 +51,18 @@ def shared_callsigns(curated: DataFrame) -> DataFrame:
 
 def callsign_history(curated: DataFrame) -> DataFrame:
     """The periods in which each aircraft carried one callsign; the last is open-ended."""
-    polls = _labelled(curated).groupBy("icao24", "extracted_at")
-    points = polls.agg(F.min("callsign").alias("callsign"))
-    periods = runs(points, "icao24", "extracted_at", lambda a, b: a["callsign"] == b["callsign"])
-    return periods.select(
-        "icao24",
-        F.col("first.extracted_at").alias("valid_from"),
-        F.col("after.extracted_at").alias("valid_to"),
-        "first.callsign",
-        F.col("n_points").alias("polls"),
+    labels = _labelled(curated).select("icao24", "extracted_at", "callsign")
+    periods = (
+        Timelines.of(labels, "icao24", "extracted_at")
+        .with_previous("callsign")
+        .with_run_start(F.col("previous.callsign") == F.col("callsign"), "valid_from")
+        .points()
+        .groupBy("icao24", "valid_from", "callsign")
+        .agg(F.count("*").alias("polls"))
     )
+    # However many rows an aircraft has, it starts at most one period per poll.
+    valid_to = F.lead("valid_from").over(Window.partitionBy("icao24").orderBy("valid_from"))
+    return periods.select("icao24", "valid_from", valid_to.alias("valid_to"), "callsign", "polls")
 
 
 def aircraft_callsign_groups(curated: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from airstate.functions.alerts import (
     is_alert,
 )
 from airstate.operators.cleaning import require_position
-from airstate.operators.fixes import in_contact, timed
-from airstate.operators.sequences import overlapping_blocks, runs
+from airstate.operators.fixes import least_per_second, seconds_since_previous, timed
 from airstate.operators.staging import airborne, with_speed_kmh
+from airstate.operators.timelines import overlapping_blocks
 
 # The transponder codes for hijacking, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
@@ -36,25 +36,23 @@ def alert_rates_by_country(curated: DataFrame, limits: AlertLimits = DEFAULT_LIM
 def alert_episodes(
     curated: DataFrame, max_gap: int = times.MAX_GAP_SECONDS, limits: AlertLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Runs of one kind of alert per aircraft. A normal point or a long silence ends a run."""
-    points = (
-        with_speed_kmh(timed(airborne(curated)))
-        .groupBy("icao24", "time_position")
-        .agg(F.min(alert_rank(limits)).alias("rank"))
-    )
-
-    def same_episode(earlier: Column, later: Column) -> Column:
-        return earlier["rank"].eqNullSafe(later["rank"]) & in_contact(earlier, later, max_gap)
+    """Runs of one kind of alert per aircraft. A normal point or a long silence ends a run.
 
+    Where the rows of one second disagree, the most serious kind counts.
+    """
+    rank = F.col("rank")
+    same_episode = (F.col("previous.rank") == rank) & (seconds_since_previous() <= max_gap)
     return (
-        runs(points, "icao24", "time_position", same_episode)
-        .filter(F.isnotnull("first.rank"))
-        .select(
-            "icao24",
-            F.col("first.time_position").alias("start_time"),
-            F.col("last.time_position").alias("end_time"),
-            alert_kind(F.col("first.rank")).alias("kind"),
-            "n_points",
+        least_per_second(with_speed_kmh(airborne(curated)), alert_rank(limits).alias("rank"))
+        .with_previous("rank")
+        .filter(rank.isNotNull())
+        .with_run_start(same_episode)
+        .points()
+        .groupBy("icao24", "start_time")
+        .agg(
+            F.max("time_position").alias("end_time"),
+            alert_kind(F.min(rank)).alias("kind"),
+            F.count("*").alias("n_points"),
         )
     )
 
@@ -93,7 +91,7 @@ def alert_track_context(
         "mean_altitude": mean("altitude_sum", "altitude_count"),
     }
     return (
-        overlapping_blocks(points, "time_position", back=seconds, ahead=seconds)
+        overlapping_blocks(points, "time_position", seconds)
         .withColumns(context)
         .filter(F.col("alerted") & ~F.col("is_copy"))
         .select("icao24", "time_position", *context)

@@ -1,40 +1,40 @@
 """Fixes: one position per aircraft and second.
 
-The history repeats stale positions and sometimes contradicts itself within a second. Picking one
-row is an aggregation, so any number of copies is reduced before the shuffle.
+The history repeats stale positions and sometimes contradicts itself within a second, so every job
+that follows an aircraft through time first picks one row for each second.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstate.operators.timelines import Timelines
+
+COORDINATES = ("longitude", "latitude")
+
 
 def timed(states: DataFrame) -> DataFrame:
     """The rows that say which aircraft they are about, and when."""
     return states.filter(F.isnotnull("icao24") & F.isnotnull("time_position"))
 
 
-def least_per_second(states: DataFrame, *columns: Column | str) -> DataFrame:
+def least_per_second(
+    states: DataFrame, *columns: Column | str, max_rows: int | None = None
+) -> Timelines:
     """Per aircraft and second, the values of the row that is least in ``columns``."""
-    return (
-        timed(states)
-        .groupBy("icao24", "time_position")
-        .agg(F.min(F.struct(*columns)).alias("fix"))
-        .select("icao24", "time_position", "fix.*")
-    )
+    rows = timed(states).select("icao24", "time_position", *columns)
+    return Timelines.of(rows, "icao24", "time_position", max_rows)
 
 
-def position_fixes(states: DataFrame) -> DataFrame:
+def position_fixes(states: DataFrame, max_rows: int | None = None) -> Timelines:
     """The position of each aircraft and second: that with the least longitude, then latitude."""
-    return least_per_second(states, "longitude", "latitude")
+    return least_per_second(states, *COORDINATES, max_rows=max_rows)
 
 
-def status_fixes(states: DataFrame, *readings: str) -> DataFrame:
+def status_fixes(states: DataFrame, *readings: str) -> Timelines:
     """Fixes with a known status, as ``in_air``. Where rows disagree, the grounded one wins."""
     known = states.filter(F.isnotnull("on_ground"))
-    in_air = (~F.col("on_ground")).alias("in_air")
-    return least_per_second(known, in_air, "longitude", "latitude", *readings)
+    return least_per_second(known, (~F.col("on_ground")).alias("in_air"), *COORDINATES, *readings)
 
 
-def in_contact(earlier: Column, later: Column, max_gap: int) -> Column:
-    """Whether two fixes, given as structs, are at most ``max_gap`` seconds apart."""
-    return F.try_subtract(later["time_position"], earlier["time_position"]) <= max_gap
+def seconds_since_previous() -> Column:
+    return F.try_subtract("time_position", "previous.time_position")

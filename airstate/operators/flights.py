@@ -5,72 +5,73 @@ from pyspark.sql import functions as F
 
 from airstate.functions import geo, times
 from airstate.functions.alerts import DEFAULT_LIMITS
+from airstate.functions.numbers import total
 from airstate.functions.times import MAX_GAP_SECONDS
-from airstate.operators.fixes import in_contact, position_fixes, status_fixes
-from airstate.operators.sequences import runs, with_previous, with_recent_previous, within_spans
-from airstate.operators.staging import with_speed_kmh
-from airstate.session import materialize
+from airstate.operators.fixes import (
+    COORDINATES,
+    position_fixes,
+    seconds_since_previous,
+    status_fixes,
+)
+from airstate.operators.timelines import Timelines
 
-COORDINATES = ("longitude", "latitude")
+LEG = ("icao24", "start_time")
 
 
-def position_jumps(curated: DataFrame, max_kmh: float = DEFAULT_LIMITS.sensor_error_kmh) -> DataFrame:
-    """The steps between an aircraft's consecutive fixes that imply an impossible speed."""
-    steps = with_previous(position_fixes(curated), "icao24", "time_position", COORDINATES)
-    hours = F.try_subtract("time_position", "previous_time") / times.HOUR
-    return (
-        steps.select(
-            "icao24",
-            "time_position",
-            F.col("previous.time_position").alias("previous_time"),
-            geo.distance_km(F.col("previous"), geo.position()).alias("distance_km"),
-        )
-        .withColumn("implied_kmh", F.col("distance_km") / hours)
-        .filter(F.col("implied_kmh") > max_kmh)
-    )
+def _step_km() -> Column:
+    return geo.distance_km(F.col("previous"), geo.position())
 
 
-def legs_of(fixes: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
-    """The unbroken airborne runs among status fixes, with the distance flown in each."""
+def position_jumps(
+    curated: DataFrame, max_kmh: float = DEFAULT_LIMITS.sensor_error_kmh
+) -> DataFrame:
+    """The steps between an aircraft's consecutive fixes that imply an impossible speed."""
+    steps = position_fixes(curated).with_previous(*COORDINATES).points()
+    distance = _step_km()
+    return steps.select(
+        "icao24",
+        "time_position",
+        F.col("previous.time_position").alias("previous_time"),
+        distance.alias("distance_km"),
+        (distance / (seconds_since_previous() / times.HOUR)).alias("implied_kmh"),
+    ).filter(F.col("implied_kmh") > max_kmh)
 
-    def same_leg(earlier: Column, later: Column) -> Column:
-        return (earlier["in_air"] == later["in_air"]) & in_contact(earlier, later, max_gap)
 
-    points = fixes.select("icao24", "time_position", "in_air", *COORDINATES)
+def leg_fixes(states: DataFrame, *readings: str, max_gap: int = MAX_GAP_SECONDS) -> Timelines:
+    """Every airborne fix with its ``readings``, and its leg's ``start_time`` and ``previous`` fix.
+
+    A leg ends at every grounded fix and at every silence of more than ``max_gap`` seconds.
+    """
+    same_leg = F.col("previous.in_air") & (seconds_since_previous() <= max_gap)
     return (
-        runs(points, "icao24", "time_position", same_leg, geo.distance_km)
-        .filter("first.in_air")
-        .select(
-            "icao24",
-            F.col("first.time_position").alias("start_time"),
-            F.col("last.time_position").alias("end_time"),
-            "n_points",
-            F.col("length").alias("distance_km"),
-        )
+        status_fixes(states, *readings)
+        .with_previous("in_air", *COORDINATES)
+        .filter("in_air")
+        .with_columns(previous=F.when(same_leg, F.col("previous")))
+        .with_run_start(continues=F.isnotnull("previous"))
     )
 
 
-def flight_legs(curated: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
-    """Each aircraft's history cut into legs at every grounded fix and long silence."""
-    return legs_of(status_fixes(curated), max_gap)
+def leg_figures() -> list[Column]:
+    """The aggregates that measure a leg, for ``leg_fixes`` grouped by ``LEG``."""
+    return [
+        F.max("time_position").alias("end_time"),
+        F.count("*").alias("n_points"),
+        total(_step_km()).alias("distance_km"),
+    ]
 
 
-def leg_fixes(curated: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
-    """Every airborne fix with its readings, its leg's columns and the leg's ``previous`` fix."""
-    fixes = materialize(status_fixes(with_speed_kmh(curated), "baro_altitude", "velocity_kmh"))
-    in_air = fixes.filter("in_air")
-    steps = with_recent_previous(in_air, "icao24", "time_position", COORDINATES, max_gap)
-    previous = F.when(F.col("time_position") > F.col("start_time"), F.col("previous"))
-    in_legs = within_spans(steps, legs_of(fixes, max_gap), "icao24", "time_position")
-    return in_legs.withColumn("previous", previous).drop("in_air")
+def flight_legs(curated: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Each aircraft's unbroken airborne runs, with the distance flown in each."""
+    return leg_fixes(curated, max_gap=max_gap).points().groupBy(*LEG).agg(*leg_figures())
 
 
 def takeoffs_and_landings(curated: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """Changes of ground status between consecutive fixes, placed at the grounded one."""
-    carried = ("in_air", *COORDINATES)
-    steps = with_recent_previous(status_fixes(curated), "icao24", "time_position", carried, max_gap)
+    steps = status_fixes(curated).with_previous("in_air", *COORDINATES).points()
     took_off, previous = F.col("in_air"), F.col("previous")
-    return steps.filter(took_off != previous["in_air"]).select(
+    changes = steps.filter((took_off != previous["in_air"]) & (seconds_since_previous() <= max_gap))
+    return changes.select(
         "icao24",
         F.col("time_position").alias("time_after"),
         previous["time_position"].alias("time_before"),
@@ -81,22 +82,19 @@ def takeoffs_and_landings(curated: DataFrame, max_gap: int = MAX_GAP_SECONDS) ->
 
 def trips(curated: DataFrame) -> DataFrame:
     """Each airborne stretch with the grounded fixes around it, ``origin`` and ``destination``."""
-    stretches = runs(
-        status_fixes(curated), "icao24", "time_position", lambda a, b: a["in_air"] == b["in_air"]
-    )
-    complete = F.col("first.in_air") & F.isnotnull("before") & F.isnotnull("after")
-    return stretches.filter(complete).select(
-        "icao24", F.col("before").alias("origin"), F.col("after").alias("destination")
-    )
+    in_air, fix = F.col("in_air"), F.struct("time_position", *COORDINATES)
+    fixes = status_fixes(curated).carry(origin=F.when(~in_air, fix), was_in_air=in_air).points()
+    arrivals = fixes.filter(~in_air & F.col("was_in_air") & F.isnotnull("origin"))
+    return arrivals.select("icao24", "origin", fix.alias("destination"))
 
 
 def resample_tracks(
     curated: DataFrame, every: int = times.POLL_SECONDS, max_gap: int = MAX_GAP_SECONDS
 ) -> DataFrame:
     """Positions at each multiple of ``every`` seconds, interpolated across short gaps only."""
-    fixes = position_fixes(curated)
-    steps = with_recent_previous(fixes, "icao24", "time_position", COORDINATES, max_gap)
-    time, tick, since = F.col("time_position"), F.col("tick"), F.col("previous.time_position")
+    steps = position_fixes(curated).with_previous(*COORDINATES).points()
+    time, tick = F.col("time_position"), F.col("tick")
+    since = F.when(seconds_since_previous() <= max_gap, F.col("previous.time_position"))
 
     # Each step owns the ticks after its start, up to and including its end.
     last_tick = time - F.pmod(time, F.lit(every))

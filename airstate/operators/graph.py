@@ -85,7 +85,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     leak = F.when(F.col("is_sink"), 1.0).otherwise(1 - damping)
 
     departures = F.sum("weight").over(Window.partitionBy("source"))
-    flows = edges.select("source", "target", (damping * F.col("weight") / departures).alias("share"))
+    followed = (damping * F.col("weight") / departures).alias("share")
+    flows = edges.select("source", "target", followed)
     flows = flows.union(nodes.select(pool, "node", even_share))
     into_pool = (
         flows.join(nodes, F.col("target") == F.col("node"))
@@ -122,7 +123,8 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
         for _ in range(STEPS_PER_CHECKPOINT):
             useful = (F.col("cost") == 0) | (F.col("hops") == step)
             reached = (
-                moves.join(reached.hint("shuffle_hash"), (F.col("source") == F.col("node")) & useful)
+                moves.join(reached.hint("shuffle_hash"), F.col("source") == F.col("node"))
+                .filter(useful)
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.min(F.col("hops") + F.col("cost")).alias("hops"))
             )

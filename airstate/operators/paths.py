@@ -15,24 +15,19 @@ from pyspark.sql import functions as F
 from airstate.functions.alerts import DEFAULT_LIMITS
 from airstate.functions.kernels import douglas_peucker, reachable_fixes
 from airstate.functions.numbers import clamp
-from airstate.operators.fixes import position_fixes, timed
-from airstate.operators.skew import broadcast_if_small
+from airstate.operators.fixes import position_fixes
+from airstate.operators.skew import MAX_ROWS_PER_KEY, broadcast_if_small
+from airstate.operators.timelines import Timelines
 from airstate.session import materialize
 
-MAX_FIXES_PER_TASK = 50_000
-
 FIX = ("time_position", "longitude", "latitude")
 PIECE = ["icao24", "piece"]
+FIRST_PIECE = -(2**63)
 
 
-def _short_and_long(curated: DataFrame, max_fixes: int) -> tuple[DataFrame, DataFrame | None]:
-    """The fixes of aircraft with at most ``max_fixes`` rows, and those of the others, if any."""
-    fixes = position_fixes(curated).withColumn("piece", F.lit(-(2**63)))
-    busy = timed(curated).groupBy("icao24").count().filter(F.col("count") > max_fixes)
-    if busy.isEmpty():
-        return fixes, None
-    busy = broadcast_if_small(busy)
-    return fixes.join(busy, "icao24", "left_anti"), fixes.join(busy, "icao24", "left_semi")
+def _uncut_paths(curated: DataFrame, max_fixes: int) -> Timelines:
+    """Every path as a single piece. Those of more than ``max_fixes`` rows are the hot ones."""
+    return position_fixes(curated, max_fixes).with_columns(piece=F.lit(FIRST_PIECE))
 
 
 def _as_paths(fixes: DataFrame) -> DataFrame:
@@ -53,15 +48,16 @@ def _verdicts(rule: Callable, path: Column) -> Column:
 
 
 def simplify_tracks(
-    curated: DataFrame, tolerance: float = 0.05, max_fixes: int = MAX_FIXES_PER_TASK
+    curated: DataFrame, tolerance: float = 0.05, max_fixes: int = MAX_ROWS_PER_KEY
 ) -> DataFrame:
     """The fixes that the Douglas-Peucker rule keeps of each aircraft's path.
 
     ``tolerance`` is in degrees, with longitude and latitude taken as plane coordinates.
     """
-    fixes, long_paths = _short_and_long(curated, max_fixes)
-    if long_paths is not None:
-        fixes = fixes.unionByName(_split_at_farthest(long_paths, tolerance, max(max_fixes, 2)))
+    paths = _uncut_paths(curated, max_fixes)
+    fixes = paths.ordinary
+    if paths.hot is not None:
+        fixes = fixes.unionByName(_split_at_farthest(paths.hot, tolerance, max(max_fixes, 2)))
     verdicts = _verdicts(lambda at, _, x, y: douglas_peucker(at, x, y, tolerance), F.col("path"))
     # A piece is named after the fix it was split off at, which the piece before it also ends with.
     return (
@@ -107,7 +103,8 @@ def _split_at_farthest(fixes: DataFrame, tolerance: float, max_fixes: int) -> Da
 def _segment_distance(point: Column, start: Column, end: Column) -> Column:
     along_x, along_y = (end[axis] - start[axis] for axis in ("longitude", "latitude"))
     to_x, to_y = (point[axis] - start[axis] for axis in ("longitude", "latitude"))
-    projection = F.try_divide(to_x * along_x + to_y * along_y, along_x * along_x + along_y * along_y)
+    squared_length = along_x * along_x + along_y * along_y
+    projection = F.try_divide(to_x * along_x + to_y * along_y, squared_length)
     share = clamp(F.coalesce(projection, F.lit(0.0)), 0.0, 1.0)
     off_x, off_y = to_x - share * along_x, to_y - share * along_y
     return F.sqrt(off_x * off_x + off_y * off_y)
@@ -116,17 +113,17 @@ def _segment_distance(point: Column, start: Column, end: Column) -> Column:
 def despike_tracks(
     curated: DataFrame,
     max_kmh: float = DEFAULT_LIMITS.sensor_error_kmh,
-    max_fixes: int = MAX_FIXES_PER_TASK,
+    max_fixes: int = MAX_ROWS_PER_KEY,
 ) -> DataFrame:
     """Every fix, ``accepted`` if it is within ``max_kmh`` of the last accepted one."""
-    fixes, long_paths = _short_and_long(curated, max_fixes)
+    paths = _uncut_paths(curated, max_fixes)
     anchor = F.col("anchor")
     anchored = F.when(anchor.isNull(), F.col("path")).otherwise(F.array_prepend("path", anchor))
     verdicts = _verdicts(lambda *path: reachable_fixes(*path, max_kmh), anchored)
 
-    pieces = _without_anchors(_as_paths(fixes))
-    if long_paths is not None:
-        by_time = long_paths.withColumn("piece", F.floor(F.col("time_position") / max_fixes))
+    pieces = _without_anchors(_as_paths(paths.ordinary))
+    if paths.hot is not None:
+        by_time = paths.hot.withColumn("piece", F.floor(F.col("time_position") / max_fixes))
         pieces = pieces.unionByName(_with_anchors(_as_paths(by_time), verdicts))
     return (
         pieces.select("icao24", "anchor", F.inline(verdicts))
@@ -136,7 +133,8 @@ def despike_tracks(
 
 
 def _without_anchors(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumn("anchor", F.lit(None).cast(pieces.schema["path"].dataType.elementType))
+    fix_type = pieces.schema["path"].dataType.elementType
+    return pieces.withColumn("anchor", F.lit(None).cast(fix_type))
 
 
 def _with_anchors(pieces: DataFrame, verdicts: Column) -> DataFrame:

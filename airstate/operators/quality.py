@@ -8,9 +8,9 @@ from airstate.functions import text, times
 from airstate.functions.numbers import total
 from airstate.operators.cleaning import MAX_ALTITUDE, MIN_ALTITUDE, has_position, missing_on_ground
 from airstate.operators.fixes import timed
-from airstate.operators.sequences import poll_order
 from airstate.operators.skew import salted_join
 from airstate.operators.staging import with_speed_kmh
+from airstate.operators.timelines import poll_order
 from airstate.operators.tracks import READINGS
 
 

@@ -33,7 +33,7 @@ def answer_track_requests(requests: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def answer_overview_requests(requests: DataFrame, now: DataFrame) -> DataFrame:
     """Current fleet counts, alerts and mean speed for every request's choice of countries."""
-    # Prefixing names keeps the choice of all countries apart from any real name, even the empty one.
+    # The prefix keeps the choice of all countries apart from any real name, even the empty one.
     everything, prefix = F.lit("*"), F.lit("=")
     own_choice = F.concat(prefix, "origin_country")
     totals = (

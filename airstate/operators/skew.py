@@ -9,6 +9,10 @@ from airstate.session import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 100_000
+MAX_LISTED_KEYS = 1_000
+
+# A key with more rows than this is never left to a single task.
+MAX_ROWS_PER_KEY = 50_000
 
 
 def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -29,12 +33,32 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_
     return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
 
 
+def split_hot_keys(
+    rows: DataFrame, key: str, max_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with more than ``max_rows``, if there are any.
+
+    This costs one count over the key column, which must not be null. It lets a job keep its plain,
+    cheapest plan for most rows and take a longer way for the hot keys alone.
+    """
+    counts = rows.groupBy(key).count()
+    hot = counts.filter(F.col("count") > (max_rows or MAX_ROWS_PER_KEY)).select(key)
+    listed = [row[key] for row in hot.take(MAX_LISTED_KEYS + 1)]
+    if not listed:
+        return rows, None
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_hot = F.col(key).isin(listed)
+        return rows.filter(~is_hot), rows.filter(is_hot)
+    hot = broadcast_if_small(hot)
+    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_shard: int = 100_000,
+    rows_per_shard: int | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that splits the hot keys of ``many`` over several tasks.
 
@@ -47,7 +71,7 @@ def salted_join(
     """
     hot_keys = F.broadcast(
         many.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+        .agg(F.ceil(F.count("*") / (rows_per_shard or MAX_ROWS_PER_KEY)).alias("_shards"))
         .filter(F.col("_shards") > 1)
         .orderBy(F.desc("_shards"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -77,11 +101,25 @@ def top_per_key(
     return rows.withColumn(rank, place).filter(F.col(rank) <= k)
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key; every task sends on only one row of a key."""
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+
+
 def number_per_key(rows: DataFrame, key: str, order: Sequence[Column], number: str) -> DataFrame:
-    """Number all rows of each non-null key from 1, without sorting any key in a single task.
+    """Number all rows of each non-null key from 1, without sorting a hot key in a single task."""
+    ordinary, hot = split_hot_keys(rows, key)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    numbered = ordinary.withColumn(number, place.cast("long"))
+    if hot is None:
+        return numbered
+    return numbered.unionByName(_number_in_slices(hot, key, order, number))
+
+
+def _number_in_slices(rows: DataFrame, key: str, order: Sequence[Column], number: str) -> DataFrame:
+    """Cut the rows into even, ordered slices and number them within each.
 
-    The rows are cut into even, ordered slices and numbered within each. A key that runs on from
-    earlier slices then adds the number of rows it had there.
+    A key that runs on from earlier slices then adds the number of rows it had there.
     """
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())

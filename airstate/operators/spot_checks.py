@@ -9,8 +9,8 @@ from airstate.functions.numbers import band_floor, speed_kmh
 
 def speed_sample(states: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` observations with their speed in both units. The scan stops once it has them."""
-    moving = states.filter(F.isnotnull("velocity"))
-    return moving.select("callsign", "origin_country", "velocity", speed_kmh().alias("kmh")).limit(n)
+    moving = states.filter(F.isnotnull("velocity")).withColumn("kmh", speed_kmh())
+    return moving.select("callsign", "origin_country", "velocity", "kmh").limit(n)
 
 
 def top_countries_history(states: DataFrame, k: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airstate import schemas
 from airstate.functions.ordering import sort_key
 from airstate.functions.text import searched_callsign
-from airstate.operators.skew import number_per_key
+from airstate.operators.skew import first_per_key, number_per_key
 
 # The order of a trajectory's points: by time, then by whatever tells equal times apart.
 POINT_ORDER = ("time_position", "icao24", "longitude", "latitude", "baro_altitude", "velocity_kmh")
@@ -43,14 +43,9 @@ def track_points(staged: DataFrame) -> DataFrame:
 
 def first_arrivals(staged: DataFrame) -> DataFrame:
     """One track point per key: that of the earliest poll, with ties going to the least readings."""
-    earliest = F.min_by(F.struct(*READINGS), sort_key("extracted_at", *READINGS))
-    return (
-        staged.dropna(subset=["callsign", "icao24", "time_position"])
-        .groupBy("icao24", "time_position")
-        .agg(earliest.alias("earliest"))
-        .select("icao24", "time_position", "earliest.*")
-        .transform(track_points)
-    )
+    points = with_track_id(staged.dropna(subset=["callsign", "icao24", "time_position"]))
+    earliest_first = [F.asc_nulls_last(name) for name in ("extracted_at", *READINGS)]
+    return first_per_key(points, ["track_id"], earliest_first).select(schemas.TRACKS.names)
 
 
 def new_track_points(points: DataFrame, stored: DataFrame) -> DataFrame:
@@ -93,8 +88,8 @@ def track_summary(tracks: DataFrame) -> DataFrame:
 
 def track_last_point(tracks: DataFrame) -> DataFrame:
     """The last point of each trajectory, with all values from that one row."""
-    last = F.max_by(F.struct(*PANEL_COLUMNS), sort_key(*POINT_ORDER, "origin_country"))
-    return tracks.groupBy("callsign").agg(last.alias("last")).select("callsign", "last.*")
+    last_first = [F.desc_nulls_first(name) for name in (*POINT_ORDER, "origin_country")]
+    return first_per_key(tracks, ["callsign"], last_first).select("callsign", *PANEL_COLUMNS)
 
 
 def track_path(tracks: DataFrame) -> DataFrame:

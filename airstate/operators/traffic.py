@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions import fleet_totals, geo, times
 from airstate.functions.numbers import speed_kmh
 from airstate.operators.dashboard import HISTOGRAM_BAND_M, HISTOGRAM_BANDS, histogram_band
-from airstate.operators.sequences import poll_order, with_previous
 from airstate.operators.skew import top_per_key
+from airstate.operators.timelines import Timelines, poll_order
 
 
 def replay_dashboard_history(curated: DataFrame) -> DataFrame:
@@ -146,12 +146,15 @@ def traffic_density_tiles(
 
 def fleet_turnover(curated: DataFrame) -> DataFrame:
     """Per poll, how many aircraft it has, and how many appeared, vanished or were never seen."""
-    # Rows without an address stay in as one uncounted key, so that no poll goes missing.
-    sightings = with_previous(
-        curated.select("icao24", "extracted_at").distinct(), "icao24", "extracted_at"
-    )
-    cohorts = sightings.groupBy("extracted_at", F.col("previous.extracted_at").alias("seen_at")).agg(
-        F.count("icao24").alias("aircraft")
+    rows, is_known = curated.select("icao24", "extracted_at"), F.isnotnull("icao24")
+    sightings = Timelines.of(rows.filter(is_known), "icao24", "extracted_at")
+    # Rows without an address are added back uncounted, so that no poll goes missing.
+    cohorts = (
+        sightings.carry(seen_at=F.col("extracted_at"))
+        .points()
+        .unionByName(rows.filter(~is_known), allowMissingColumns=True)
+        .groupBy("extracted_at", "seen_at")
+        .agg(F.count("icao24").alias("aircraft"))
     )
     polls = cohorts.groupBy("extracted_at").agg(
         F.sum("aircraft").alias("aircraft"),
@@ -182,14 +185,16 @@ def sample_map_points(
     cell = geo.grid_cell(geo.position(), cell_size)
     keys = ["cell_row", "cell_col"]
 
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shown, "copy"), 11)
-    pause = -F.log((random_bits + 1) / 2.0**53) / (F.col("count") - F.col("copy"))
+    def add_pause(waited: Column, copy: Column) -> Column:
+        random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shown, copy), 11)
+        return waited - F.log((random_bits + 1) / 2.0**53) / (F.col("count") - copy)
+
+    wait = F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), add_pause)
     waiting = (
         curated.groupBy(*shown)
         .count()
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(per_cell)) - 1)))
-        .withColumn("wait", F.sum(pause).over(Window.partitionBy(*shown).orderBy("copy")))
-        .select(*cell, *shown, "wait")
+        .select(*cell, *shown, wait.alias("wait"))
     )
     drawn = top_per_key(waiting, keys, ["wait", *shown], per_cell, "sample_no")
     sizes = curated.groupBy(*cell).agg(F.count("*").alias("cell_observations"))

@@ -1,17 +1,16 @@
-"""Upkeep of the curated history: backfills, imports and compaction. All are safe to run again."""
+"""Upkeep of the history: backfills, imports and compaction. All are safe to run again."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from airstate.operators.cleaning import conform_legacy, curate
 from airstate.operators.skew import broadcast_if_small
-from airstate.sources.store import BY_EXTRACTED_AT
-from airstate.sources.tables import Table, VersionedTable
+from airstate.sources.tables import CompactableTable, Table
 
 
 class CompactionError(RuntimeError):
-    """The compacted history does not hold as many rows as its source."""
+    """A compacted copy does not hold as many rows as its source, and is left unused."""
 
 
 def backfill(history: Table, raw: DataFrame) -> None:
@@ -27,33 +26,32 @@ def import_legacy(history: Table, legacy: DataFrame) -> None:
 def _add_missing_polls(history: Table, curated: DataFrame, source: str) -> None:
     """Rows have no key and may rightly repeat, so what is already stored is decided per poll."""
     if history.exists():
-        stored = history.read(history.dates_of(curated)).select("extracted_at").distinct()
+        stored = history.read_dates_of(curated).select("extracted_at").distinct()
         curated = curated.join(broadcast_if_small(stored), "extracted_at", "left_anti")
     history.append(curated, source)
 
 
-def compact(history: DataFrame, compacted: VersionedTable) -> list[date]:
-    """Copy a history of many small files into few large ones per day; return the days rewritten.
+def compact(table: CompactableTable) -> list[date | None]:
+    """Rewrite the days that have new loads as a few large files each, and return those days.
 
-    The history only grows, so a day whose row count already matches is skipped. Adaptive execution
-    sizes the files: it merges a small day into one and splits a large day over many tasks.
+    Adaptive execution sizes the files: it merges a small day into one and splits a large day over
+    many tasks. Readers switch to the new files in one step, and only after every day's row count
+    has been verified. The old files stay, and are listed by ``table.superseded()``.
     """
-    expected = _rows_per_date(history)
-    stale = _mismatches(expected, compacted.read())
-    if stale:
-        day = BY_EXTRACTED_AT.value()
-        rows = history.withColumn("day", day).filter(day.isin(stale)).hint("rebalance", "day")
-        compacted.append(rows, "compaction")
-        wrong = _mismatches({when: expected[when] for when in stale}, compacted.read(stale))
-        if wrong:
-            raise CompactionError(f"Row counts differ from the source on {wrong}")
-    return stale
-
-
-def _rows_per_date(history: DataFrame) -> dict[date, int]:
-    return dict(history.groupBy(BY_EXTRACTED_AT.value()).count().collect())
-
-
-def _mismatches(expected: dict[date, int], history: DataFrame) -> list[date]:
-    found = _rows_per_date(history)
-    return sorted(day for day, rows in expected.items() if found.get(day) != rows)
+    loads = table.loads()
+    days = table.dates(table.uncompacted(loads))
+    if days:
+        source, day = table.read(days, loads), table.dated_by.value()
+        compaction = table.compacted.next_load("compaction")
+        table.compacted.write(source.withColumn("day", day).hint("rebalance", "day"), compaction)
+
+        expected = _rows_per_day(source, day)
+        written = _rows_per_day(table.compacted.read_load(compaction), day)
+        if written != expected:
+            raise CompactionError(f"Wrote {written} rows per day instead of {expected}")
+        table.switch_to(compaction, holding=loads)
+    return sorted(days, key=str)
+
+
+def _rows_per_day(rows: DataFrame, day: Column) -> dict[date | None, int]:
+    return dict(rows.groupBy(day).count().collect())

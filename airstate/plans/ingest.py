@@ -5,6 +5,7 @@ record exists the batch does not count and a restart takes it in again. Once it
 and curated rows are derived from the raw archive, so a restart needs nothing but the store.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,34 +15,43 @@ from airstate.operators.skew import broadcast_if_small
 from airstate.session import run_together
 from airstate.sources.feed import assess_payloads, decode_states, failed_payloads, spread
 from airstate.sources.store import Store
-from airstate.sources.tables import Table
+from airstate.sources.tables import Load, Table
+
+logger = logging.getLogger(__name__)
 
 SOURCE = "feed"
 
 
-def ingest(store: Store, payloads: DataFrame) -> None:
-    """Take in the payloads that the store has not seen, and finish any interrupted ingest."""
-    write_raw(store, payloads)
+def ingest(store: Store, payloads: DataFrame, load: Load | None = None) -> None:
+    """Take in the payloads that the store has not seen, and finish any interrupted ingest.
+
+    Their rows become ``load`` in every table, by default the feed's next one.
+    """
+    write_raw(store, payloads, load)
     run_together(store.spark, lambda: write_normalized(store), lambda: write_curated(store))
 
 
-def write_raw(store: Store, payloads: DataFrame) -> None:
+def write_raw(store: Store, payloads: DataFrame, load: Load | None = None) -> None:
     """Archive unseen payloads as decoded, and set failed ones aside in the quarantine."""
-    fresh = spread(payloads)
-    if store.ingested.exists():
-        unseen = payloads.select("payload_id").join(store.ingested.read(), "payload_id", "left_anti")
-        unseen = broadcast_if_small(unseen)
-        if unseen.isEmpty():
-            return
-        fresh = fresh.join(unseen, "payload_id", "left_semi")
-
-    load = store.ingested.next_load(SOURCE)
-    run_together(
-        store.spark,
-        lambda: store.raw.redo(decode_states(fresh), load),
-        lambda: store.quarantine.redo(failed_payloads(assess_payloads(fresh)), load),
-    )
-    store.ingested.commit(fresh, load)
+    fresh = _unseen(store, payloads)
+    if fresh is None:
+        logger.info("No new payloads")
+    else:
+        load = load or store.ingested.next_load(SOURCE)
+        if store.ingested.has(load):
+            raise ValueError(f"Load {load} already holds other payloads")
+        run_together(
+            store.spark,
+            lambda: store.raw.write(decode_states(fresh), load),
+            lambda: store.quarantine.write(failed_payloads(assess_payloads(fresh)), load),
+            lambda: store.ingested.write(fresh, load),
+        )
+        store.ingested.mark(load)
+        logger.info("Archived new payloads as load %s", load)
+
+    for table in (store.raw, store.quarantine):
+        for recorded in _lacking(store, table):
+            table.mark(recorded)
 
 
 def write_normalized(store: Store) -> None:
@@ -54,6 +64,19 @@ def write_curated(store: Store) -> None:
     _derive(store, store.curated, curate)
 
 
+def _unseen(store: Store, payloads: DataFrame) -> DataFrame | None:
+    """The payloads whose ids are not recorded, if any. Only ids are compared, not bodies."""
+    if not store.ingested.exists():
+        return spread(payloads)
+    ids = payloads.select("payload_id").join(store.ingested.read(), "payload_id", "left_anti")
+    ids = broadcast_if_small(ids)
+    return None if ids.isEmpty() else spread(payloads.join(ids, "payload_id", "left_semi"))
+
+
+def _lacking(store: Store, table: Table) -> list[Load]:
+    return sorted(set(store.ingested.loads()) - set(table.loads()))
+
+
 def _derive(store: Store, table: Table, transform: Callable[[DataFrame], DataFrame]) -> None:
-    for load in sorted(set(store.ingested.loads()) - set(table.loads())):
+    for load in _lacking(store, table):
         table.commit(transform(store.raw.read_load(load)), load)

@@ -35,8 +35,8 @@ def append_tracks(tracks: Table, points: DataFrame, load: Load | None = None) ->
 
     A key contains its time, so only the stored days that the points fall on have to be read.
     """
-    stored = tracks.read(tracks.dates_of(points) if tracks.exists() else ())
-    tracks.commit(new_track_points(points, stored), load or tracks.next_load("build"))
+    unseen = new_track_points(points, tracks.read_dates_of(points))
+    tracks.commit(unseen, load or tracks.next_load("build"))
 
 
 def build_models(store: Store, curated: DataFrame | None = None) -> None:

@@ -4,7 +4,7 @@
 that write work in a temporary store on shared storage and return what they read back from it.
 
 Where a result can be stated exactly, a constant named ``<QUERY>_SQL`` beside the function states it
-in plain DuckDB SQL over the same tables. The library never runs that SQL; the tests compare with it.
+in plain DuckDB SQL over the same tables. The library never runs that SQL; tests compare with it.
 """
 
 import importlib

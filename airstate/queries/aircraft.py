@@ -31,7 +31,8 @@ def shared_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHARED_CALLSIGNS_SQL = f"""
-    SELECT callsign, count(DISTINCT extracted_at) AS shared_polls, min(extracted_at) AS first_shared,
+    SELECT callsign, count(DISTINCT extracted_at) AS shared_polls,
+           min(extracted_at) AS first_shared,
            max(extracted_at) AS last_shared, max(at_once) AS max_at_once, aircraft
     FROM (
         SELECT *, count(DISTINCT icao24) OVER (PARTITION BY callsign, extracted_at) AS at_once,
@@ -52,7 +53,8 @@ CALLSIGN_HISTORY_SQL = f"""
         FROM (SELECT icao24, extracted_at, min(callsign) AS callsign FROM {_LABELLED} GROUP BY ALL)
     )
     SELECT icao24, min(extracted_at) AS valid_from,
-           lead(min(extracted_at)) OVER (PARTITION BY icao24 ORDER BY min(extracted_at)) AS valid_to,
+           lead(min(extracted_at)) OVER (PARTITION BY icao24 ORDER BY min(extracted_at))
+               AS valid_to,
            callsign, count(*) AS polls
     FROM polls GROUP BY icao24, callsign, period"""
 

@@ -1,18 +1,19 @@
 """Getting states into a store: ingest, validation, backfill, import and compaction."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstate import schemas
-from airstate.functions import times
 from airstate.functions.numbers import total
 from airstate.operators import cleaning, quality
 from airstate.plans import history
 from airstate.plans.ingest import SOURCE, ingest
 from airstate.queries import shared_sql as sql
-from airstate.session import materialize, work_folder
+from airstate.session import materialize
 from airstate.sources import feed, inputs
 from airstate.sources.store import Store
+from airstate.sources.tables import Partition
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +95,12 @@ IMPORT_LEGACY_STATES_SQL = f"""
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a history that is laid out as files per poll; return control totals per day."""
-    per_poll = f"{work_folder(spark)}/per_poll"
-    poll = F.col("extracted_at") - times.timestamp_of(F.lit(0))
-    polls = inputs.CURATED.read(spark, data_dir).withColumn("poll", poll.cast("decimal(20, 6)"))
-    polls.hint("rebalance", "poll").write.partitionBy("poll").parquet(per_poll)
-
-    compacted = Store.temporary(spark).compacted
-    history.compact(inputs.read_parquet(spark, per_poll, schemas.CURATED), compacted)
-    days = compacted.read().groupBy(F.to_date("extracted_at").alias("snapshot_date"))
+    curated = Store.temporary(spark).curated
+    per_poll = replace(curated, split_by=Partition("poll", lambda: F.xxhash64("extracted_at")))
+    per_poll.append(inputs.CURATED.read(spark, data_dir).hint("rebalance", "extracted_at"), SOURCE)
+
+    history.compact(curated)
+    days = curated.read().groupBy(F.to_date("extracted_at").alias("snapshot_date"))
     return days.agg(
         F.count_distinct("extracted_at").alias("polls"),
         F.count("*").alias("row_count"),

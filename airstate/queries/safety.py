@@ -35,7 +35,8 @@ ALERT_EPISODES_SQL = f"""
         )) AS kind
         FROM (SELECT *, {sql.ALERT_KIND} AS kind FROM {sql.TIMED} WHERE NOT on_ground) GROUP BY ALL
     ), marked AS (
-        SELECT *, kind <> lag(kind) OVER w OR time_position - lag(time_position) OVER w > 1800 AS cut
+        SELECT *, kind <> lag(kind) OVER w OR time_position - lag(time_position) OVER w > 1800
+            AS cut
         FROM points WINDOW w AS (PARTITION BY icao24 ORDER BY time_position)
     )
     SELECT icao24, min(time_position) AS start_time, max(time_position) AS end_time, kind,
@@ -121,7 +122,8 @@ NEAREST_TRAFFIC_TO_ALERTS_SQL = f"""
         WINDOW in_poll AS (PARTITION BY extracted_at, icao24)
         QUALIFY row_number() OVER (in_poll ORDER BY longitude, latitude) = 1
     ), pairs AS (
-        SELECT extracted_at, a.icao24, b.icao24 AS neighbour_icao24, {sql.DISTANCE_KM} AS distance_km
+        SELECT extracted_at, a.icao24, b.icao24 AS neighbour_icao24,
+               {sql.DISTANCE_KM} AS distance_km
         FROM flying a JOIN flying b USING (extracted_at) WHERE a.alerted AND a.icao24 <> b.icao24
     )
     SELECT extracted_at, icao24, row_number() OVER (

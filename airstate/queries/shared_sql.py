@@ -105,7 +105,8 @@ ALERT_LEVEL = f"""CASE {ALERT_KIND}
     WHEN 'sensor_error' THEN printf('Posible Error de sensor %.1f km/h', {_SPEED})
     WHEN 'unusual_speed' THEN printf('Velocidad inusual %.1f km/h', {_SPEED})
     WHEN 'extreme_altitude' THEN printf('Altitud técnica extrema %.1f m', {_ALTITUDE})
-    WHEN 'low_fast' THEN printf('Descenso a alta velocidad %.1f m - %.1f km/h', {_ALTITUDE}, {_SPEED})
+    WHEN 'low_fast'
+        THEN printf('Descenso a alta velocidad %.1f m - %.1f km/h', {_ALTITUDE}, {_SPEED})
     ELSE 'Normal' END"""
 
 
@@ -211,7 +212,8 @@ POINT_ORDER = "time_position, icao24, longitude, latitude, baro_altitude, veloci
 
 NUMBERED_POINTS = f"""(
     SELECT *, count(*) OVER (PARTITION BY callsign) AS n_points,
-           row_number() OVER (PARTITION BY callsign ORDER BY {POINT_ORDER}, origin_country) AS point_no
+           row_number() OVER (PARTITION BY callsign ORDER BY {POINT_ORDER}, origin_country)
+               AS point_no
     FROM stored_tracks
 )"""
 

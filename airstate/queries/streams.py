@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstate.queries import shared_sql as sql
 from airstate.sources import inputs
+from airstate.sources.feed import spread
 from airstate.sources.store import Store
 from airstate.streaming import alerts, feed, lost_contact, models, sessions, totals
 from airstate.streaming.runner import StreamJob, replay
@@ -11,13 +12,14 @@ from airstate.streaming.runner import StreamJob, replay
 
 def _after_payloads(spark: SparkSession, data_dir: str, job: StreamJob) -> Store:
     store = Store.temporary(spark)
-    replay(inputs.PAYLOADS.read(spark, data_dir), "fetched_at", job, store)
+    replay(spread(inputs.PAYLOADS.read(spark, data_dir)), "fetched_at", job, store)
     return store
 
 
-def _after_polls(spark: SparkSession, data_dir: str, job: StreamJob) -> Store:
-    store = Store.temporary(spark)
-    replay(inputs.CURATED.read(spark, data_dir), "extracted_at", job, store)
+def _after_polls(spark: SparkSession, data_dir: str, job: StreamJob, *reads: str) -> Store:
+    """Replay the history to ``job``; if the columns that it ``reads`` are named, only those."""
+    store, curated = Store.temporary(spark), inputs.CURATED.read(spark, data_dir)
+    replay(curated.select("extracted_at", *reads) if reads else curated, "extracted_at", job, store)
     return store
 
 
@@ -60,7 +62,9 @@ STREAM_MARTS_SQL = sql.COUNTRY_MART
 
 def stream_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each alert once as observations arrive."""
-    return alerts.alert_feed(_after_polls(spark, data_dir, alerts.stream_alert_feed)).read()
+    reads = ("icao24", "time_position", "on_ground", "velocity", "baro_altitude")
+    store = _after_polls(spark, data_dir, alerts.stream_alert_feed, *reads)
+    return alerts.alert_feed(store).read()
 
 
 STREAM_ALERT_FEED_SQL = f"""
@@ -70,7 +74,9 @@ STREAM_ALERT_FEED_SQL = f"""
 
 def stream_aircraft_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain one up-to-date record per aircraft."""
-    return totals.aircraft(_after_polls(spark, data_dir, totals.stream_aircraft_upsert)).read()
+    reads = ("icao24", "time_position", "callsign", "longitude", "latitude")
+    store = _after_polls(spark, data_dir, totals.stream_aircraft_upsert, *reads)
+    return totals.aircraft(store).read()
 
 
 STREAM_AIRCRAFT_UPSERT_SQL = f"""
@@ -84,7 +90,8 @@ STREAM_AIRCRAFT_UPSERT_SQL = f"""
 
 def stream_country_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each country's traffic over the last 30 minutes, in steps of 10 minutes."""
-    store = _after_polls(spark, data_dir, totals.stream_country_windows)
+    reads = ("origin_country", "time_position", "on_ground", "velocity")
+    store = _after_polls(spark, data_dir, totals.stream_country_windows, *reads)
     return totals.country_windows(store).read()
 
 
@@ -99,7 +106,8 @@ STREAM_COUNTRY_WINDOWS_SQL = """
 
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each aircraft's messages into sessions of unbroken contact as they arrive."""
-    store = _after_polls(spark, data_dir, sessions.stream_contact_sessions)
+    reads = ("icao24", "last_contact", "baro_altitude")
+    store = _after_polls(spark, data_dir, sessions.stream_contact_sessions, *reads)
     return sessions.contact_sessions(store).read()
 
 
@@ -120,7 +128,9 @@ STREAM_CONTACT_SESSIONS_SQL = """
 
 def stream_lost_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report aircraft that vanish from the feed while airborne, and when they return."""
-    return lost_contact.losses(_after_polls(spark, data_dir, lost_contact.stream_lost_contact))
+    reads = ("icao24", "on_ground", "baro_altitude")
+    store = _after_polls(spark, data_dir, lost_contact.stream_lost_contact, *reads)
+    return lost_contact.losses(store)
 
 
 STREAM_LOST_CONTACT_SQL = """
@@ -133,5 +143,5 @@ STREAM_LOST_CONTACT_SQL = """
     SELECT icao24, extracted_at AS last_seen_at, last_altitude,
            lead(extracted_at) OVER own AS regained_at
     FROM sightings WHERE icao24 NOTNULL WINDOW own AS (PARTITION BY icao24 ORDER BY poll_no)
-    QUALIFY airborne
-        AND coalesce(lead(poll_no) OVER own, (SELECT max(poll_no) + 1 FROM sightings)) > poll_no + 3"""
+    QUALIFY airborne AND poll_no + 3
+        < coalesce(lead(poll_no) OVER own, (SELECT max(poll_no) + 1 FROM sightings))"""

@@ -43,7 +43,8 @@ def track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.track_summary(inputs.TRACKS.read(spark, data_dir))
 
 
-TRACK_SUMMARY_SQL = f"SELECT * FROM {sql.TRACK_FIGURES} JOIN ({TRACK_CENTROID_SQL}) USING (callsign)"
+TRACK_SUMMARY_SQL = f"""
+    SELECT * FROM {sql.TRACK_FIGURES} JOIN ({TRACK_CENTROID_SQL}) USING (callsign)"""
 
 
 def track_path(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airstate.operators import sketches, traffic
-from airstate.queries import shared_sql as sql
 from airstate.sources import inputs
 from airstate.sources.store import Store
 
@@ -21,7 +20,8 @@ REPLAY_DASHBOARD_HISTORY_SQL = """
     )
     SELECT p.extracted_at, last_update, count(c.extracted_at) AS active,
            count(*) FILTER (NOT on_ground) AS airborne, count(*) FILTER (on_ground) AS grounded,
-           if(active = 0, 0, avg(velocity * 3.6) FILTER (NOT on_ground)) AS mean_speed_kmh, poll_rows
+           if(active = 0, 0, avg(velocity * 3.6) FILTER (NOT on_ground)) AS mean_speed_kmh,
+           poll_rows
     FROM polls p LEFT JOIN curated_states c
         ON c.time_position = last_update AND c.extracted_at <= p.extracted_at
     GROUP BY p.extracted_at, last_update, poll_rows"""

@@ -1,7 +1,7 @@
 """The schema of every stored table.
 
 Types are always declared and never inferred, so one odd poll cannot change the type of a column.
-Timestamps are naive and in UTC; ``bigint`` times are epoch seconds unless their name says otherwise.
+Timestamps are naive and in UTC; ``bigint`` times are epoch seconds unless named otherwise.
 """
 
 from pyspark.sql.types import (

@@ -1,6 +1,5 @@
 """Session set-up, shared working space, lineage cuts and concurrent jobs."""
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -27,7 +26,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings; without ``master``, spark-submit chooses it."""
     builder = SparkSession.builder.appName("airstate").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

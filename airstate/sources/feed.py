@@ -3,8 +3,11 @@
 A payload is one landed response with an id. Any payload may be broken, and none can fail a job.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airstate import schemas
 from airstate.functions import json_values, text, times
@@ -13,12 +16,12 @@ from airstate.functions import json_values, text, times
 FAILED_STATUSES = ("no_body", "not_json", "no_time")
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Responses saved as one JSON file each, as payloads.
+def payloads_of_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Responses saved as one JSON file each, as a table or a stream of payloads.
 
     The id is a hash of the file's path, so reading the folder again gives the same ids.
     """
-    landed = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    landed = reader.text(path, wholetext=True, recursiveFileLookup=True)
     landed_at = F.unix_seconds("_metadata.file_modification_time")
     return landed.select(
         F.xxhash64("_metadata.file_path").alias("payload_id"),
@@ -27,13 +30,20 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """All JSON responses in a folder, as payloads."""
+    return payloads_of_files(spark.read, path)
+
+
 def spread(payloads: DataFrame) -> DataFrame:
     """Deal the payloads of a few files out to all cores; many files are left as they are.
 
     Decoding a body costs far more than moving it, and one cycle's responses may fill a single file.
     """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads.repartition(cores, "payload_id") if len(payloads.inputFiles()) < cores else payloads
+    if len(payloads.inputFiles()) >= cores:
+        return payloads
+    return payloads.repartition(cores, "payload_id")
 
 
 def _with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -46,7 +56,7 @@ def _with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add each response's ``snapshot_time``, its ``entries`` as arrays of variants and a ``status``.
+    """Add each response's ``snapshot_time``, ``status`` and ``entries``, as arrays of variants.
 
     The status is the first of ``no_body``, ``not_json``, ``no_time`` and ``no_states`` that
     applies, or else ``ok``.
@@ -79,13 +89,18 @@ def decode_states(payloads: DataFrame) -> DataFrame:
     """
     usable = F.when(F.col("status") == "ok", F.col("entries"))
     entries = parse_payloads(payloads).select("snapshot_time", F.explode(usable).alias("entry"))
-    fields = schemas.STATE_VECTOR.fields
-    texts = [F.to_json(F.get("entry", at)).alias(field.name) for at, field in enumerate(fields)]
-    values = {field.name: json_values.convert(F.col(field.name), field.dataType) for field in fields}
-    decoded = _with_columns_once(entries.select("snapshot_time", *texts), **values)
+    names = schemas.STATE_VECTOR.names
+    texts = [F.to_json(F.get("entry", place)).alias(name) for place, name in enumerate(names)]
+    decoded = _with_columns_once(entries.select("snapshot_time", *texts), **_typed_values())
     return decoded.select(schemas.RAW.names)
 
 
+@cache
+def _typed_values() -> dict[str, Column]:
+    """Every state column converted from its JSON text. Each cycle reuses these expressions."""
+    return {f.name: json_values.convert(F.col(f.name), f.dataType) for f in schemas.STATE_VECTOR}
+
+
 def assess_payloads(payloads: DataFrame) -> DataFrame:
     """Each payload's ``status``, entry counts and ``body_hash``.
 

@@ -7,11 +7,11 @@ from pyspark.sql.types import StructType
 from airstate import schemas
 from airstate.functions import times
 from airstate.session import work_folder
-from airstate.sources.tables import DatedBy, Table, VersionedTable
+from airstate.sources.tables import CompactableTable, Partition, Table, VersionedTable
 
-BY_SNAPSHOT_TIME = DatedBy("snapshot_date", lambda: times.date_of(F.col("snapshot_time")))
-BY_EXTRACTED_AT = DatedBy("snapshot_date", lambda: F.to_date("extracted_at"))
-BY_POSITION_TIME = DatedBy("position_date", lambda: times.date_of(F.col("time_position")))
+BY_SNAPSHOT_TIME = Partition("snapshot_date", lambda: times.date_of(F.col("snapshot_time")))
+BY_EXTRACTED_AT = Partition("snapshot_date", lambda: F.to_date("extracted_at"))
+BY_POSITION_TIME = Partition("position_date", lambda: times.date_of(F.col("time_position")))
 
 
 class Store:
@@ -21,19 +21,23 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
-        self.ingested = self.table("ingested_payloads", schemas.INGESTED_PAYLOADS)
-        self.quarantine = self.table("quarantine", schemas.QUARANTINE)
-        self.raw = self.table("raw", schemas.RAW, dated_by=BY_SNAPSHOT_TIME)
-        self.normalized = self.table("normalized", schemas.RAW, dated_by=BY_SNAPSHOT_TIME)
-        self.curated = self.table("curated", schemas.CURATED, dated_by=BY_EXTRACTED_AT)
-        self.compacted = self.versioned_table("compacted", schemas.CURATED, dated_by=BY_EXTRACTED_AT)
+        table = self.table
+        self.ingested = table("ingested_payloads", schemas.INGESTED_PAYLOADS)
+        self.quarantine = table("quarantine", schemas.QUARANTINE)
+        self.raw = table("raw", schemas.RAW, dated_by=BY_SNAPSHOT_TIME)
+        self.normalized = table("normalized", schemas.RAW, dated_by=BY_SNAPSHOT_TIME)
+        self.curated = table("curated", schemas.CURATED, CompactableTable, dated_by=BY_EXTRACTED_AT)
 
-        self.staging = self.table("stg_flights", schemas.STAGING, provisional="is_latest")
-        self.altitude_mart = self.versioned_table("fct_altitude_buckets", schemas.ALTITUDE_MART)
-        self.country_mart = self.versioned_table("fct_country_traffic", schemas.COUNTRY_MART)
-        self.alert_mart = self.table("fct_flight_alerts", schemas.ALERT_MART, provisional="is_latest")
-        self.tracks = self.table(
-            "fct_flight_tracks", schemas.TRACKS, dated_by=BY_POSITION_TIME, sorted_by=("callsign",)
+        self.staging = table("stg_flights", schemas.STAGING, provisional="is_latest")
+        self.altitude_mart = table("fct_altitude_buckets", schemas.ALTITUDE_MART, VersionedTable)
+        self.country_mart = table("fct_country_traffic", schemas.COUNTRY_MART, VersionedTable)
+        self.alert_mart = table("fct_flight_alerts", schemas.ALERT_MART, provisional="is_latest")
+        self.tracks = table(
+            "fct_flight_tracks",
+            schemas.TRACKS,
+            CompactableTable,
+            dated_by=BY_POSITION_TIME,
+            sorted_by=("callsign",),
         )
 
         self.history = (self.raw, self.normalized, self.curated)
@@ -44,18 +48,16 @@ class Store:
             self.alert_mart,
             self.tracks,
         )
-        self.by_name = {table.name: table for table in self.history + self.models}
+        self.by_name = {each.name: each for each in (self.quarantine, *self.history, *self.models)}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
         """An empty store on shared storage that lasts until the application ends."""
         return cls(spark, work_folder(spark))
 
-    def table(self, name: str, schema: StructType, **layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, **layout)
-
-    def versioned_table(self, name: str, schema: StructType, **layout) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, **layout)
+    def table(self, name: str, schema: StructType, kind: type[Table] = Table, **layout):
+        """The table ``name`` under this root; see ``Table`` for the choices of ``layout``."""
+        return kind(self.spark, f"{self.root}/{name}", schema, **layout)
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a stream keeps its progress: inside the store, so that the two stay in step."""

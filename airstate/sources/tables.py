@@ -1,25 +1,26 @@
 """Parquet tables that can be written again after a failure without losing or doubling rows.
 
 Every write is a *load* with a folder of its own, ``load=<source>-<number>``, and counts only once
-a marker file follows its data. Readers skip unmarked loads, a retry overwrites them, and writing a
-marked load again does nothing. Only one job at a time may write a table.
+a marker in ``_commits`` follows its data. Readers skip unmarked loads, a retry overwrites them, and
+committing a marked load again does nothing. Only one job at a time may write as each source.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from airstate import schemas
 from airstate.sources import files
 
-_MARKER = "_COMMITTED"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+Dates = Collection[date | None]
+
 
 class Load(NamedTuple):
     """The name of one write: the job that made it and that job's own count."""
@@ -31,13 +32,13 @@ class Load(NamedTuple):
         return f"{self.source}-{self.number:06d}"
 
     @classmethod
-    def of_folder(cls, relative_path: str) -> "Load":
-        source, _, number = relative_path.split("/")[0].removeprefix("load=").rpartition("-")
+    def named(cls, name: str) -> "Load":
+        source, _, number = name.removeprefix("load=").rpartition("-")
         return cls(source, int(number))
 
 
-class DatedBy(NamedTuple):
-    """The date column that a table is partitioned by, and how a row gives it."""
+class Partition(NamedTuple):
+    """A level of folders within a load: its name, and how a row gives its value."""
 
     column: str
     value: Callable[[], Column]
@@ -47,14 +48,16 @@ class DatedBy(NamedTuple):
 class Table:
     """A table that holds the rows of all its loads.
 
-    ``provisional`` may name a boolean column for rows that the next load restates, such as those
-    flagged as latest. They count only while their load is the newest.
+    ``dated_by`` gives each date a folder, and ``split_by`` may divide those further.
+    ``provisional`` instead names a boolean column for rows that the next load restates, such as
+    those flagged as latest. They count only while their load is the newest.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    dated_by: DatedBy | None = None
+    dated_by: Partition | None = None
+    split_by: Partition | None = None
     sorted_by: tuple[str, ...] = ()
     provisional: str | None = None
 
@@ -62,103 +65,116 @@ class Table:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def loads(self, source: str | None = None) -> list[Load]:
-        """The committed loads, of one source or of all, in order."""
-        markers = files.find(self.spark, self.path, f"load=*/{_MARKER}")
-        return sorted(load for load in map(Load.of_folder, markers) if source in (None, load.source))
+    def loads(self) -> list[Load]:
+        """The committed loads, in order."""
+        return sorted(map(Load.named, files.find(self.spark, f"{self.path}/_commits", "*")))
+
+    def has(self, load: Load) -> bool:
+        return files.exists(self.spark, self._marker(load))
 
     def exists(self) -> bool:
         return bool(self.loads())
 
     def next_load(self, source: str) -> Load:
-        return Load(source, max((load.number + 1 for load in self.loads(source)), default=0))
+        numbers = [load.number for load in self.loads() if load.source == source]
+        return Load(source, max(numbers, default=-1) + 1)
 
-    def dates(self) -> set[date | None]:
-        """The dates that the table has folders for."""
-        return {_date_of_folder(folder) for folder in self._folders()}
+    def dates(self, loads: Sequence[Load] | None = None) -> set[date | None]:
+        """The dates that the table, or some of its loads, has folders for."""
+        folders = self._folders(self.loads()) if loads is None else self._written(loads)
+        return set(map(_date_of_folder, folders))
 
     def dates_of(self, rows: DataFrame) -> set[date | None]:
         """The dates that ``rows`` would be stored under: at most one value per calendar day."""
         return {row[0] for row in rows.select(self.dated_by.value()).distinct().collect()}
 
-    def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
-        """The table's rows, or only those of some dates. A table never written is empty."""
-        folders = self._folders()
+    def read(self, dates: Dates | None = None, loads: Sequence[Load] | None = None) -> DataFrame:
+        """The table's rows; a table never written is empty.
+
+        ``dates`` opens only their folders, and ``loads`` reads the table as it was with just those.
+        """
+        folders = self._folders(self.loads() if loads is None else loads)
         if dates is not None:
             folders = [folder for folder in folders if _date_of_folder(folder) in dates]
         return self._scan(folders)
 
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the dates that ``rows`` fall on."""
+        return self.read(self.dates_of(rows) if self.exists() else ())
+
     def read_load(self, load: Load) -> DataFrame:
-        return self._scan([f"load={load}"])
+        """The rows written as ``load``, whether or not they count yet."""
+        return self._scan(self._written([load]))
 
     def append(self, rows: DataFrame, source: str) -> None:
         self.commit(rows, self.next_load(source))
 
     def commit(self, rows: DataFrame, load: Load) -> None:
-        """Write ``rows`` as ``load``, unless an earlier attempt already completed it."""
-        if not files.exists(self.spark, self._marker(load)):
-            self.redo(rows, load)
+        """Write and mark ``rows`` as ``load``, unless an earlier attempt already did."""
+        if not self.has(load):
+            self.write(rows, load)
+            self.mark(load)
+
+    def write(self, rows: DataFrame, load: Load) -> None:
+        """Write the files of an unmarked ``load``, in place of those of any earlier attempt."""
+        self._save(rows.select(self.schema.names), self._folder(load))
 
-    def redo(self, rows: DataFrame, load: Load) -> None:
-        """Write ``rows`` as ``load`` in place of any earlier attempt, complete or not."""
-        self._write(rows, load)
-        files.touch(self.spark, self._marker(load))
+    def mark(self, load: Load) -> None:
+        """Make a written load count."""
+        files.write_text(self.spark, self._marker(load))
 
     def replace(self, rows: DataFrame, load: Load = Load("build")) -> None:
         """Make ``rows`` the table's only content."""
-        writer = self._arranged(rows).withColumn("load", F.lit(str(load))).write
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, "overwrite", ["load", *self._partition_columns()])
-        files.touch(self.spark, self._marker(load))
+        labelled = rows.select(*self.schema.names, F.lit(str(load)).alias("load"))
+        self._save(labelled, self.path, "load")
+        self.mark(load)
 
-    def _marker(self, load: Load) -> str:
-        return f"{self.path}/load={load}/{_MARKER}"
+    def superseded(self) -> list[str]:
+        """The folders that nothing reads any more, which a retention job may therefore expire."""
+        loads = self.loads()
+        return sorted(set(self._written(loads)) - set(self._folders(loads)))
 
-    def _partition_columns(self) -> list[str]:
-        if self.dated_by:
-            return [self.dated_by.column]
-        return [self.provisional] if self.provisional else []
+    def _folder(self, load: Load) -> str:
+        return f"{self.path}/load={load}"
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        if self.dated_by:
-            rows = rows.withColumn(self.dated_by.column, self.dated_by.value())
-        rows = rows.select(self._stored_schema().names)
+    def _marker(self, load: Load) -> str:
+        return f"{self.path}/_commits/{load}"
+
+    def _save(self, rows: DataFrame, path: str, *outer_levels: str) -> None:
+        derived = {level.column: level.value() for level in (self.dated_by, self.split_by) if level}
+        levels = [name for name in (*outer_levels, *derived, self.provisional) if name]
+        rows = rows.withColumns(derived)
         if self.sorted_by:
-            rows = rows.sortWithinPartitions(*self._partition_columns(), *self.sorted_by)
-        return rows
-
-    def _write(self, rows: DataFrame, load: Load) -> None:
-        writer = self._arranged(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/load={load}", "overwrite", self._partition_columns())
-
-    def _stored_schema(self) -> StructType:
-        dated = {self.dated_by.column: DateType()} if self.dated_by else {}
-        return schemas.schema(self.schema, **dated)
-
-    def _committed_folders(self, loads: list[Load]) -> list[str]:
-        """The innermost folders of ``loads``, oldest load first."""
-        if not self._partition_columns():
-            return [f"load={load}" for load in loads]
-        found = files.find(self.spark, self.path, f"load=*/{self._partition_columns()[0]}=*")
-        committed = set(loads)
-        return sorted((path for path in found if Load.of_folder(path) in committed), key=Load.of_folder)
-
-    def _folders(self) -> list[str]:
-        """The folders that make up the table now."""
-        loads = self.loads()
+            rows = rows.sortWithinPartitions(*levels, *self.sorted_by)
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", levels)
+
+    def _written(self, loads: Sequence[Load]) -> list[str]:
+        """The folders of ``loads``, one per date or flag if the table has those, oldest first."""
+        level = self.dated_by.column if self.dated_by else self.provisional
+        if not level or not loads:
+            return [self._folder(load) for load in loads]
+        names = ",".join(map(str, loads))
+        found = files.find(self.spark, self.path, f"load={{{names}}}/{level}=*")
+        found.sort(key=lambda folder: Load.named(folder.partition("/")[0]))
+        return [f"{self.path}/{folder}" for folder in found]
+
+    def _folders(self, loads: Sequence[Load]) -> list[str]:
+        """The folders that make up the table when it has ``loads``."""
+        flagged = f"/{self.provisional}=true"
         return [
             folder
-            for folder in self._committed_folders(loads)
-            if not folder.endswith(f"/{self.provisional}=true") or Load.of_folder(folder) == loads[-1]
+            for folder in self._written(loads)
+            if not folder.endswith(flagged) or folder == self._folder(loads[-1]) + flagged
         ]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        stored = schemas.schema(self._stored_schema(), load=schemas.STRING)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{path}" for path in folders)).select(self.schema.names)
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        if not self.provisional:
+            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(schemas.schema(self.schema, load=schemas.STRING))
+        return reader.option("basePath", self.path).parquet(*folders).select(self.schema.names)
 
 
 class VersionedTable(Table):
@@ -167,30 +183,55 @@ class VersionedTable(Table):
     The version before stays intact while the next is written, which makes updates safe to retry.
     """
 
-    def upsert(self, changes: DataFrame, keys: list[str], load: Load) -> None:
-        """Insert ``changes``, in place of stored rows with the same keys. Null keys are equal."""
-        stored = self.read(self.dates_of(changes) if self.dated_by else None)
-        changed = changes.select(F.struct(*keys).alias("changed_key"))
-        kept = stored.join(changed, F.struct(*keys) == F.col("changed_key"), "left_anti")
-        self.commit(kept.unionByName(changes), load)
-
-    def restate(self, rows: DataFrame, dates: Collection[date | None], load: Load) -> None:
+    def restate(self, rows: DataFrame, dates: Dates, load: Load) -> None:
         """Make ``rows`` the content of ``dates``, which empties those that they do not cover."""
-        if load not in self.loads():
-            self._write(rows, load)
+        if not self.has(load):
+            self.write(rows, load)
             for day in dates:
-                folder = f"load={load}/{self.dated_by.column}={day or _NULL_FOLDER}"
-                files.make_folder(self.spark, f"{self.path}/{folder}")
-            files.touch(self.spark, self._marker(load))
+                folder = f"{self.dated_by.column}={day or _NULL_FOLDER}"
+                files.make_folder(self.spark, f"{self._folder(load)}/{folder}")
+            self.mark(load)
+
+    def _folders(self, loads: Sequence[Load]) -> list[str]:
+        if not self.dated_by:
+            return self._written(loads[-1:])
+        return list({_date_of_folder(folder): folder for folder in self._written(loads)}.values())
+
+
+class CompactableTable(Table):
+    """A dated table that is read from a compacted copy, plus the loads that came after the copy."""
+
+    @property
+    def compacted(self) -> VersionedTable:
+        # The underscore hides the copy from streams that follow the table's folder.
+        path = f"{self.path}/_compacted"
+        return VersionedTable(self.spark, path, self.schema, self.dated_by, None, self.sorted_by)
+
+    def uncompacted(self, loads: Sequence[Load]) -> list[Load]:
+        """Those of ``loads`` whose rows the compacted copy does not hold."""
+        return self._outside(loads, self.compacted.loads())
+
+    def switch_to(self, compaction: Load, holding: Sequence[Load]) -> None:
+        """Mark a written ``compaction``, after which readers skip the loads it is ``holding``."""
+        files.write_text(self.spark, self._manifest(compaction), "\n".join(map(str, holding)))
+        self.compacted.mark(compaction)
 
     def superseded(self) -> list[str]:
-        """The folders of old versions. Nothing reads them, so a retention job may expire them."""
-        old = set(self._committed_folders(self.loads())) - set(self._folders())
-        return sorted(f"{self.path}/{folder}" for folder in old)
+        return super().superseded() + self.compacted.superseded()
+
+    def _manifest(self, compaction: Load) -> str:
+        return f"{self.compacted._folder(compaction)}/_loads"
+
+    def _outside(self, loads: Sequence[Load], compactions: Sequence[Load]) -> list[Load]:
+        if not compactions:
+            return list(loads)
+        held = set(files.read_text(self.spark, self._manifest(compactions[-1])).splitlines())
+        return [load for load in loads if str(load) not in held]
 
-    def _folders(self) -> list[str]:
-        folders = self._committed_folders(self.loads())
-        return list({folder.partition("/")[2]: folder for folder in folders}.values())
+    def _folders(self, loads: Sequence[Load]) -> list[str]:
+        compactions = self.compacted.loads()
+        newer = self._written(self._outside(loads, compactions))
+        return self.compacted._folders(compactions) + newer
 
 
 def _date_of_folder(folder: str) -> date | None:

@@ -26,8 +26,7 @@ def stream_alert_feed(store: Store, curated: Landing, every: int | None = None)
     raised = classify_alert(with_speed_kmh(timed(curated.stream())).filter(is_alert()))
 
     def apply(batch: DataFrame, load: Load) -> None:
-        emitted = feed.read(feed.dates_of(batch))
+        emitted = feed.read_dates_of(batch)
         feed.commit(batch.distinct().join(emitted, ALERT_FEED.names, "left_anti"), load)
 
-    checkpoint = store.stream_checkpoint(feed.name)
-    return runner.start(raised.select(ALERT_FEED.names), checkpoint, feed, apply, every)
+    return runner.start(store, feed.name, raised.select(ALERT_FEED.names), feed, apply, every)

@@ -1,28 +1,42 @@
-"""Streams over landing feed responses."""
+"""Streams over landing feed responses. Run one of the two on a store, not both."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airstate.operators.cleaning import curate
-from airstate.plans.refresh import refresh
+from airstate.operators.staging import with_speed_kmh
+from airstate.operators.tracks import track_points
+from airstate.plans.ingest import ingest
+from airstate.plans.models import append_tracks
+from airstate.session import run_together
 from airstate.sources.feed import decode_states
 from airstate.sources.store import Store
+from airstate.sources.tables import Load
 from airstate.streaming import runner
+from airstate.streaming.models import update_marts
 from airstate.streaming.runner import Landing
 
 
 def stream_curate(store: Store, payloads: Landing, every: int | None = None) -> StreamingQuery:
     """Decode and clean each response as it lands, and append it to the curated history."""
     curated = curate(decode_states(payloads.stream()))
-    checkpoint = store.stream_checkpoint("curate")
-    return runner.start(curated, checkpoint, store.curated, store.curated.commit, every)
+    return runner.start(store, "curate", curated, store.curated, store.curated.commit, every)
 
 
 def stream_refresh(store: Store, payloads: Landing, every: int | None = None) -> StreamingQuery:
     """Run a whole cycle, archives and models included, over each batch of responses.
 
-    Use it instead of ``stream_curate``, not beside it. Payload ids make its replays harmless.
+    The first cycle builds the models from the whole history. Later ones fold in only their own
+    rows, so they give the tables of a full rebuild at a cost that does not grow with the history.
     """
-    checkpoint = store.stream_checkpoint("refresh")
-    return runner.start(
-        payloads.stream(), checkpoint, store.ingested, lambda batch, _: refresh(store, batch), every
-    )
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        ingest(store, batch, load)
+        added = store.curated.read_load(load) if load.number else store.curated.read()
+        run_together(
+            store.spark,
+            lambda: update_marts(store, added, load),
+            lambda: append_tracks(store.tracks, track_points(with_speed_kmh(added)), load),
+        )
+
+    return runner.start(store, "refresh", payloads.stream(), store.staging, apply, every)

@@ -5,12 +5,12 @@ are written once. Open rows are the aircraft last seen airborne, with the polls
 since; each batch restates them. An open row without an aircraft records the newest poll.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstate.operators.sequences import poll_order, with_next
 from airstate.operators.skew import broadcast_if_small
+from airstate.operators.timelines import poll_order
 from airstate.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Table
@@ -23,13 +23,15 @@ LOSSES = schema(icao24=STRING, last_seen_at=TIMESTAMP, last_altitude=DOUBLE, reg
 WATCH = schema(LOSSES, silent_polls=BIGINT, is_open=BOOLEAN)
 
 
-def _watch(store: Store) -> Table:
+def watch_list(store: Store) -> Table:
+    """The stream's table: the losses, and the aircraft that may yet become one."""
     return store.table("lost_contact", WATCH, provisional="is_open")
 
 
 def losses(store: Store) -> DataFrame:
     """Every recorded loss; ``regained_at`` is null while the aircraft is still missing."""
-    return _watch(store).read().filter(F.col("silent_polls") >= SILENT_POLLS).select(LOSSES.names)
+    watched = watch_list(store).read()
+    return watched.filter(F.col("silent_polls") >= SILENT_POLLS).select(LOSSES.names)
 
 
 def stream_lost_contact(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
@@ -38,10 +40,10 @@ def stream_lost_contact(store: Store, curated: Landing, every: int | None = None
     Whole polls are expected in order. A poll that lands late or in parts can undo losses that were
     already closed, so such a batch rebuilds the table from everything that has landed.
     """
-    watch = _watch(store)
+    watch = watch_list(store)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        if load in watch.loads():
+        if watch.has(load):
             return
         still_open = watch.read().filter("is_open")
         newest_poll = still_open.agg(F.max("last_seen_at")).scalar()
@@ -51,7 +53,8 @@ def stream_lost_contact(store: Store, curated: Landing, every: int | None = None
             history = curated.everything() if load.number else batch
             watch.replace(advance(still_open.limit(0), history), load)
 
-    return runner.start(curated.stream(), store.stream_checkpoint(watch.name), watch, apply, every)
+    states = curated.stream().select("icao24", "extracted_at", "on_ground", "baro_altitude")
+    return runner.start(store, watch.name, states, watch, apply, every)
 
 
 def advance(still_open: DataFrame, batch: DataFrame) -> DataFrame:
@@ -75,11 +78,14 @@ def advance(still_open: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("last_seen_at").alias("extracted_at"),
         F.lit(True).alias("airborne"),
         "last_altitude",
-        (F.col("silent_polls") + polls.count()).alias("later_polls"),
+        (F.col("silent_polls") + polls.groupBy().count().scalar()).alias("later_polls"),
     )
     silent_polls = F.col("later_polls") - F.coalesce(F.col("next.later_polls") + 1, F.lit(0))
+    # However many rows an aircraft has, it is left with at most one sighting per poll.
+    in_order = Window.partitionBy("icao24").orderBy("extracted_at")
     watched = (
-        with_next(sightings.unionByName(carried), "icao24", "extracted_at", ["later_polls"])
+        sightings.unionByName(carried)
+        .withColumn("next", F.lead(F.struct("extracted_at", "later_polls")).over(in_order))
         .filter(F.col("airborne") & (F.isnull("next") | (silent_polls >= SILENT_POLLS)))
         .select(
             "icao24",

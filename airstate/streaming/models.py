@@ -1,6 +1,7 @@
 """Streams that keep the models current at a cost that follows the batch, not the history."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airstate import schemas
 from airstate.operators import marts
 from airstate.operators.staging import stage, with_speed_kmh
-from airstate.operators.tracks import first_arrivals
-from airstate.plans.models import append_tracks
+from airstate.operators.tracks import READINGS, first_arrivals, new_track_points
 from airstate.session import run_together
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Table
@@ -25,20 +25,20 @@ _ALTITUDE_TOTALS = schemas.schema(
 
 def stream_tracks(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
     """Append each batch's unseen track keys. The first arrival of a key wins and never expires."""
+    states = with_speed_kmh(curated.stream())
+    states = states.select("icao24", "time_position", "extracted_at", *READINGS)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        append_tracks(store.tracks, first_arrivals(with_speed_kmh(batch)), load)
+        stored = store.tracks.read_dates_of(batch)
+        store.tracks.commit(new_track_points(first_arrivals(batch), stored), load)
 
-    checkpoint = store.stream_checkpoint("tracks")
-    return runner.start(curated.stream(), checkpoint, store.tracks, apply, every)
+    return runner.start(store, "tracks", states, store.tracks, apply, every)
 
 
 def stream_marts(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
     """Keep staging and the three rebuilt marts equal to a full build over all rows so far."""
-    checkpoint = store.stream_checkpoint("marts")
-    return runner.start(
-        curated.stream(), checkpoint, store.staging, lambda *batch: update_marts(store, *batch), every
-    )
+    apply = partial(update_marts, store)
+    return runner.start(store, "marts", curated.stream(), store.staging, apply, every)
 
 
 def update_marts(store: Store, batch: DataFrame, load: Load) -> None:
@@ -54,7 +54,7 @@ def update_marts(store: Store, batch: DataFrame, load: Load) -> None:
     def write(table: Table, rows: DataFrame) -> None:
         if not load.number:
             table.replace(rows, load)
-        elif Load(load.source, load.number - 1) in table.loads():
+        elif table.has(Load(load.source, load.number - 1)):
             table.commit(rows, load)
         else:
             raise RuntimeError(f"{table.path} was rebuilt by another job since the last batch")

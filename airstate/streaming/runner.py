@@ -1,25 +1,26 @@
 """What all streams share: a landing folder, a trigger, and micro-batches as table loads.
 
-No stream sets a watermark, because polls land hours late and must still count. State that would
-grow with the history therefore lives in dated tables, of which a batch reads only a few days.
+No stream sets a watermark, because polls land hours late and must still count. Spark's state store
+could then never drop a key, so state lives in tables instead, of which a batch reads only the days
+that it touches.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from airstate import schemas
 from airstate.functions import times
-from airstate.session import materialize, work_folder
+from airstate.session import work_folder
+from airstate.sources import files
+from airstate.sources.feed import payloads_of_files
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Table
 
-SOURCE = "stream"
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -30,59 +31,72 @@ class Landing:
     schema: StructType
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        # By default the file source skips files that are a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(self.path)
+        return self._reader().schema(self.schema).parquet(self.path)
 
     def everything(self) -> DataFrame:
         """All rows that have landed so far."""
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
-    def land(self, rows: DataFrame) -> None:
-        rows.select(self.schema.names).write.parquet(self.path, mode="append")
+    def _reader(self) -> DataStreamReader:
+        # By default the file source skips files that are a week older than the newest it has seen.
+        return self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
+@dataclass(frozen=True)
+class ResponseLanding(Landing):
+    """A folder in which responses of the feed keep arriving, as one JSON file each."""
+
+    schema: StructType = schemas.PAYLOADS
+
+    def stream(self) -> DataFrame:
+        return payloads_of_files(self._reader(), self.path)
+
+    def everything(self) -> DataFrame:
+        return payloads_of_files(self.spark.read, self.path)
 
 
 StreamJob = Callable[[Store, Landing], StreamingQuery]
 
 
 def start(
+    store: Store,
+    job: str,
     rows: DataFrame,
-    checkpoint: str,
     target: Table,
     apply: Callable[[DataFrame, Load], None],
     every: int | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply(batch, load)`` each ``every`` seconds, or once over what has landed if None.
 
     ``apply`` must commit ``load`` to ``target``. A batch that is replayed after a stop has the same
     load, and a table ignores a load that it already has, so every batch counts exactly once.
     """
+    checkpoint = store.stream_checkpoint(job)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if target.next_load(SOURCE).number > batch_id + 1:
+        if target.next_load(job).number > batch_id + 1:
             raise RuntimeError(f"{target.path} is ahead of the checkpoint in {checkpoint}")
-        # A stateful batch must be computed once and in full, even on a replay, to save its state.
-        apply(batch if output_mode == "append" else materialize(batch), Load(SOURCE, batch_id))
+        apply(batch, Load(job, batch_id))
 
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
     return writer.foreachBatch(run).trigger(**trigger).start()
 
 
 def replay(rows: DataFrame, time: str, job: StreamJob, store: Store, batches: int = 3) -> None:
-    """Feed a stored table to a stream, in ``batches`` equal spans of the timestamp ``time``.
+    """Feed a stored table to a new stream, in ``batches`` equal spans of the timestamp ``time``.
 
-    This loads history into a new stream's tables. Rows with the same time stay together, and the
-    stream restarts from its checkpoint for every batch.
+    Rows with the same time stay together. The table is cut up in one pass; its parts then land one
+    by one, and the stream restarts from its checkpoint for each.
     """
-    landing = Landing(store.spark, work_folder(store.spark), rows.schema)
-    seconds = times.epoch_seconds(F.col(time))
+    spark, seconds = store.spark, times.epoch_seconds(F.col(time))
     first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
     if first is None:
         return
-    cuts = sorted({first + (last - first) * part // batches for part in range(1, batches)})
-    up_to = [F.col(time) <= times.timestamp_of(F.lit(cut)) for cut in cuts]
-    for landed, due in pairwise([F.lit(False), *up_to, F.lit(True)]):
-        landing.land(rows.filter(due & ~landed))
-        job(store, landing).awaitTermination()
+    waiting, landing = work_folder(spark), Landing(spark, work_folder(spark), rows.schema)
+    parts = rows.withColumn("part", F.floor((seconds - first) * batches / (last - first + 1)))
+    parts.write.parquet(waiting, "append", ["part"])
+    for part in (f"part={number}" for number in range(batches)):
+        if files.exists(spark, f"{waiting}/{part}"):
+            files.move(spark, f"{waiting}/{part}", f"{landing.path}/{part}")
+            job(store, landing).awaitTermination()

@@ -7,18 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 from airstate.functions.times import MAX_GAP_SECONDS, date_of
 from airstate.schemas import BIGINT, DOUBLE, STRING, schema
 from airstate.sources.store import Store
-from airstate.sources.tables import DatedBy, Load, VersionedTable
+from airstate.sources.tables import Dates, Load, Partition, VersionedTable
 from airstate.streaming import runner
 from airstate.streaming.runner import Landing
 
 SESSIONS = schema(
-    icao24=STRING, session_start=BIGINT, session_end=BIGINT, observations=BIGINT, max_altitude=DOUBLE
+    icao24=STRING,
+    session_start=BIGINT,
+    session_end=BIGINT,
+    observations=BIGINT,
+    max_altitude=DOUBLE,
 )
 
 
 def contact_sessions(store: Store) -> VersionedTable:
-    by_end = DatedBy("end_date", lambda: date_of(F.col("session_end")))
-    return store.versioned_table("contact_sessions", SESSIONS, dated_by=by_end)
+    by_end = Partition("end_date", lambda: date_of(F.col("session_end")))
+    return store.table("contact_sessions", SESSIONS, VersionedTable, dated_by=by_end)
 
 
 def stream_contact_sessions(
@@ -43,16 +47,24 @@ def stream_contact_sessions(
     )
 
     def apply(batch: DataFrame, load: Load) -> None:
-        reach = F.array(F.try_subtract("session_start", F.lit(max_gap)), "session_end")
-        dates = sessions.dates_of(batch.select(F.explode(reach).alias("session_end")))
-        if dates:
-            stored = sessions.dates()
-            dates |= stored if None in dates | stored else {d for d in stored if d >= min(dates)}
+        dates = _affected_dates(sessions, batch, max_gap)
         # Messages in one slot of a gap's length always share a session.
         slots = _combined(batch, F.floor(F.col("session_start") / max_gap))
-        sessions.restate(merge_sessions(slots.unionByName(sessions.read(dates)), max_gap), dates, load)
+        merged = merge_sessions(slots.unionByName(sessions.read(dates)), max_gap)
+        sessions.restate(merged, dates, load)
 
-    return runner.start(messages, store.stream_checkpoint(sessions.name), sessions, apply, every)
+    return runner.start(store, sessions.name, messages, sessions, apply, every)
+
+
+def _affected_dates(sessions: VersionedTable, messages: DataFrame, max_gap: int) -> Dates:
+    """The days on which a session may end that one of ``messages`` belongs to."""
+    reach = F.array(F.try_subtract("session_start", F.lit(max_gap)), "session_end")
+    touched = sessions.dates_of(messages.select(F.explode(reach).alias("session_end")))
+    stored = sessions.dates()
+    # Times outside the calendar have no date, and so no place in the order of days.
+    if None in touched | stored:
+        return touched | stored
+    return touched | {day for day in stored if touched and day >= min(touched)}
 
 
 def merge_sessions(parts: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:

@@ -1,20 +1,22 @@
 """Running totals per aircraft and per country window.
 
-Both are stateful aggregations, which combine rows before the shuffle and emit only the groups that
-a batch changed. Their state is small: one row per aircraft, or 144 rows per country and day.
+Each observation is shaped like a stored total of one row. An upsert is then a single aggregation
+over the batch and the stored totals, which combines rows before the shuffle and needs no join.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstate.functions.fleet_totals import airborne_speed
-from airstate.functions.times import POLL_SECONDS, timestamp_of
-from airstate.operators.aircraft import newest_row
+from airstate.functions.ordering import greatest_first, sort_key
+from airstate.functions.times import POLL_SECONDS, newest_first, timestamp_of
 from airstate.operators.fixes import timed
 from airstate.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
 from airstate.sources.store import Store
-from airstate.sources.tables import DatedBy, Load, VersionedTable
+from airstate.sources.tables import Load, Partition, VersionedTable
 from airstate.streaming import runner
 from airstate.streaming.runner import Landing
 
@@ -36,58 +38,75 @@ COUNTRY_WINDOWS = schema(
     mean_speed_kmh=DOUBLE,
 )
 
+# The files also carry what is needed to extend their totals. Readers never see it.
+_AIRCRAFT_STATE = schema(AIRCRAFT, extracted_at=TIMESTAMP)
+_WINDOW_STATE = schema(COUNTRY_WINDOWS, speed_sum=DOUBLE, speed_count=BIGINT)
+
 WINDOW_SECONDS = 1_800
 
 
 def aircraft(store: Store) -> VersionedTable:
-    return store.versioned_table("aircraft", AIRCRAFT)
+    return store.table("aircraft", AIRCRAFT, VersionedTable)
 
 
 def country_windows(store: Store) -> VersionedTable:
-    by_start = DatedBy("window_date", lambda: F.to_date("window_start"))
-    return store.versioned_table("country_windows", COUNTRY_WINDOWS, dated_by=by_start)
+    by_start = Partition("window_date", lambda: F.to_date("window_start"))
+    return store.table("country_windows", COUNTRY_WINDOWS, VersionedTable, dated_by=by_start)
 
 
-def stream_aircraft_upsert(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
+def stream_aircraft_upsert(
+    store: Store, curated: Landing, every: int | None = None
+) -> StreamingQuery:
     """Keep one record per aircraft. A late row is counted but never replaces a newer position."""
-    kept = ("longitude", "latitude", "callsign")
-    records = (
-        timed(curated.stream())
-        .groupBy("icao24")
-        .agg(
-            F.min("time_position").alias("first_seen"),
-            F.max("time_position").alias("last_seen"),
-            F.count("*").alias("observations"),
-            newest_row(F.struct(*kept), *kept).alias("newest"),
-        )
-        .select("*", "newest.*")
+    table = replace(aircraft(store), schema=_AIRCRAFT_STATE)
+    shown = ("longitude", "latitude", "callsign")
+    records = timed(curated.stream()).select(
+        "icao24",
+        F.col("time_position").alias("first_seen"),
+        F.col("time_position").alias("last_seen"),
+        F.lit(1).alias("observations"),
+        *shown,
+        "extracted_at",
     )
-    return _upsert_changes(records, store, aircraft(store), ["icao24"], every)
+    recency = sort_key(greatest_first("last_seen"), newest_first(F.col("extracted_at")), *shown)
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        per_aircraft = batch.unionByName(table.read()).groupBy("icao24")
+        merged = per_aircraft.agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("observations").alias("observations"),
+            F.min_by(F.struct(*shown, "extracted_at"), recency).alias("newest"),
+        )
+        table.commit(merged.select("*", "newest.*"), load)
 
+    return runner.start(store, table.name, records, table, apply, every)
 
-def stream_country_windows(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
+
+def stream_country_windows(
+    store: Store, curated: Landing, every: int | None = None
+) -> StreamingQuery:
     """Keep each country's traffic in half-hour windows that start every ten minutes."""
+    table = replace(country_windows(store), schema=_WINDOW_STATE)
+    keys = ("window_start", "origin_country")
+    amounts = {
+        "observations": F.lit(1),
+        "airborne": F.col("on_ground").eqNullSafe(False).cast("long"),
+        "speed_sum": airborne_speed(),
+        "speed_count": airborne_speed().isNotNull().cast("long"),
+    }
     window = F.window("position_time", f"{WINDOW_SECONDS} seconds", f"{POLL_SECONDS} seconds")
-    windows = (
+    windowed = (
         curated.stream()
-        .withColumn("position_time", timestamp_of(F.col("time_position")))
-        .groupBy(window, "origin_country")
-        .agg(
-            F.count("*").alias("observations"),
-            F.count_if(~F.col("on_ground")).alias("airborne"),
-            F.avg(airborne_speed()).alias("mean_speed_kmh"),
-        )
-        .withColumn("window_start", F.col("window.start"))
+        .withColumns({"position_time": timestamp_of(F.col("time_position")), **amounts})
+        .withColumn("window_start", window["start"])
+        .select(*keys, *amounts)
     )
-    keys = ["window_start", "origin_country"]
-    return _upsert_changes(windows, store, country_windows(store), keys, every)
 
+    def apply(batch: DataFrame, load: Load) -> None:
+        stored = table.read_dates_of(batch).select(batch.columns)
+        sums = batch.union(stored).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in amounts))
+        mean = F.try_divide("speed_sum", "speed_count")
+        table.commit(sums.withColumn("mean_speed_kmh", mean), load)
 
-def _upsert_changes(
-    totals: DataFrame, store: Store, table: VersionedTable, keys: list[str], every: int | None
-) -> StreamingQuery:
-    def apply(changes: DataFrame, load: Load) -> None:
-        table.upsert(changes, keys, load)
-
-    rows, checkpoint = totals.select(table.schema.names), store.stream_checkpoint(table.name)
-    return runner.start(rows, checkpoint, table, apply, every, output_mode="update")
+    return runner.start(store, table.name, windowed, table, apply, every)

@@ -19,7 +19,8 @@ AIRCRAFT = [None, "", "A00001", *(f"a0000{digit}" for digit in range(10))]
 CALLSIGNS = [None, "", "", "00000000", "QZX101", "qzx101", "AB C", "STRASSE", "Ñ1", "X'%"]
 COUNTRIES = [None, "", "*", "Veldoria", "veldoria", "Veldoria ", "Côte d'Ulmère", "Énsavia"]
 COUNTRIES += ["E\N{COMBINING ACUTE ACCENT}nsavia", "\N{AIRPLANE DEPARTURE}", "\N{FULLWIDTH TILDE}"]
-PLACES = [(0.0, 0.0), (179.99, 10.0), (-179.99, 10.0), (45.0, 89.99), (-135.0, 89.99), (-16.0, -4.0)]
+PLACES = [(0.0, 0.0), (179.99, 10.0), (-179.99, 10.0), (45.0, 89.99), (-135.0, 89.99)]
+PLACES += [(-16.0, -4.0)]
 NUDGES = [0.0, 0.0, 0.01, -0.01, 0.003, -0.0071]
 ALTITUDES = [None, 0.0, 0.5, 299.9, 300.0, 499.5, 500.0, 2000.0, 13000.0, 13000.5, 16000.0, 22000.0]
 SPEEDS = [None, 0.0, 125.0, 125.125, 250.0, 333.33, 333.34, 416.66, 416.67, 1e9]

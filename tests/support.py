@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from airstate import schemas
 from airstate.queries import catalog
-from airstate.sources import files, inputs
+from airstate.sources import inputs
+from airstate.sources.tables import Table
 
 # Midnight UTC at the start of 1 January 2024.
 T0 = 1_704_067_200
@@ -30,7 +31,7 @@ def at(seconds: float) -> datetime:
 
 
 def state(icao24="a00001", t=0, lon=0.0, lat=0.0, poll=None, **others) -> dict:
-    """An ordinary airborne state ``t`` seconds after ``T0``, with the columns of any state table."""
+    """An ordinary airborne state ``t`` seconds after ``T0``, with the columns of any table."""
     poll = (t or 0) if poll is None else poll
     time = None if t is None else T0 + t
     return {
@@ -76,7 +77,8 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(at, round(value, 6)) for at, value in enumerate(row) if isinstance(value, float)]
+    rounded = [(at, round(value, 6)) for at, value in enumerate(row) if isinstance(value, float)]
+    return exact, rounded
 
 
 def _close(one, other) -> bool:
@@ -87,7 +89,7 @@ def _close(one, other) -> bool:
 
 def assert_rows(actual: DataFrame | list, expected: DataFrame | Iterable, ordered=False) -> None:
     """The same rows as often, with doubles equal up to rounding."""
-    sides = [tuples(side) if isinstance(side, DataFrame) else list(side) for side in (actual, expected)]
+    sides = [tuples(s) if isinstance(s, DataFrame) else list(s) for s in (actual, expected)]
     got, wanted = sides if ordered else (sorted(side, key=_order) for side in sides)
     for one, other in zip(got, wanted):
         assert len(one) == len(other) and all(map(_close, one, other)), f"{one} is not {other}"
@@ -138,14 +140,14 @@ def great_circle_km(lon1: float, lat1: float, lon2: float, lat2: float) -> float
 
 def stop_before_commit(monkeypatch, table_name: str) -> None:
     """Make a job die after it has written a table's files but before it commits them."""
-    touch = files.touch
+    mark = Table.mark
 
-    def failing_touch(spark, path):
-        if f"/{table_name}/load=" in path:
+    def failing_mark(table, load):
+        if table.name == table_name:
             raise OSError("stopped")
-        touch(spark, path)
+        mark(table, load)
 
-    monkeypatch.setattr(files, "touch", failing_touch)
+    monkeypatch.setattr(Table, "mark", failing_mark)
 
 
 def plan_of(result: DataFrame) -> str:

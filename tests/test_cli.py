@@ -27,12 +27,14 @@ def test_from_response_files_to_a_page(spark, run, store, tmp_path):
     run("ingest", root, landing, "--json")
     run("check", root, tmp_path / "checks", failure="A check could not run")
     run("build", root)
-    (landing / "2.json").write_text(payload(2, 600, [state(t=600, lon=1.0, velocity=350.0)])["body"])
+    too_fast = state(t=600, lon=1.0, velocity=350.0)
+    (landing / "2.json").write_text(payload(2, 600, [too_fast])["body"])
     run("refresh", root, landing, "--json")
 
     assert "Velocidad inusual 1260.0 km/h" in run("check", root, tmp_path / "checks")
     assert "fct_flight_tracks" in run("status", root)
     assert "2024-01-01" in run("compact", root)
+    assert f"{root}/curated/load=feed-000000/" in run("superseded", root)
     assert "[[0.0, 0.0], [1.0, 0.0]]" in run("paths", root)
     assert "111.19" in run("query", root, "flight_legs")
 

@@ -30,7 +30,8 @@ def counted(folder: str, sql: str) -> Counter:
 def test_distinct_aircraft_per_day_and_to_date(results, folder):
     seen = counted(
         folder,
-        "SELECT origin_country, extracted_at::DATE, icao24 FROM curated_states WHERE icao24 NOTNULL",
+        """SELECT origin_country, extracted_at::DATE, icao24
+           FROM curated_states WHERE icao24 NOTNULL""",
     )
     rows = tuples(results.table("approx_distinct_aircraft", folder))
     assert Counter(row[:2] for row in rows) == Counter({key[:2] for key in seen})
@@ -62,7 +63,8 @@ def test_speed_percentiles_are_close_in_rank(results, folder, history):
     flying = history[history.on_ground.eq(False)].dropna(subset=["baro_altitude", "velocity"])
     bands = dict(list((flying.velocity * 3.6).groupby(flying.baro_altitude // 2000 * 2000)))
     rows = tuples(results.table("approx_speed_percentiles", folder))
-    assert sorted(row[:2] for row in rows) == [(band, len(speeds)) for band, speeds in bands.items()]
+    sizes = [(band, len(speeds)) for band, speeds in bands.items()]
+    assert sorted(row[:2] for row in rows) == sizes
     for band, n, *estimates in rows:
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):
             places = range((bands[band] < estimate).sum() + 1, (bands[band] <= estimate).sum() + 1)

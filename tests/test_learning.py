@@ -134,7 +134,13 @@ def test_forecast_beats_each_countrys_mean(learned, data_dir):
     [
         (altitude.learn_missing_altitude, inputs.RAW, "baro_altitude", 7.0, ["predicted_altitude"]),
         (ground_status.learn_ground_status, inputs.RAW, "on_ground", True, ["ground_probability"]),
-        (speed_envelope.learn_speed_envelope, inputs.CURATED, "velocity", 7.0, ["low_kmh", "high_kmh"]),
+        (
+            speed_envelope.learn_speed_envelope,
+            inputs.CURATED,
+            "velocity",
+            7.0,
+            ["low_kmh", "high_kmh"],
+        ),
     ],
     ids=["altitude", "ground_status", "speed_envelope"],
 )
@@ -145,7 +151,8 @@ def test_held_out_polls_do_not_influence_predictions(
     poll = F.col("snapshot_time") if table is inputs.RAW else times.epoch_seconds(rows.extracted_at)
     hidden = (poll % 5 == 0) & F.isnotnull(answer)
     changed = rows.withColumn(answer, F.when(hidden, falsified).otherwise(F.col(answer)))
-    assert_rows(learn(changed).select("icao24", *predictions), learn(rows).select("icao24", *predictions))
+    compared = ["icao24", *predictions]
+    assert_rows(learn(changed).select(compared), learn(rows).select(compared))
 
 
 def test_held_out_hours_do_not_influence_the_forecast(spark):
@@ -174,7 +181,8 @@ def test_corridors_tell_direction_and_shape_apart_and_cross_longitude_180(spark)
         "detour": ((0, 40), (20, 40), 6.0),
         "pacific": ((170, 0), (190, 0)),
     }
-    rows = [row for name, way in routes.items() for n in range(8) for row in flight(f"{name}{n}", *way)]
+    flights = [flight(f"{name}{n}", *way) for name, way in routes.items() for n in range(8)]
+    rows = [row for fixes in flights for row in fixes]
     rows += flight("lonely0", (60, 0), (70, 10)) + flight("circuit0", (5, 5), (5, 5))
     history = frame(spark, rows)
 
@@ -201,6 +209,7 @@ def test_unusual_flights_are_found_although_they_break_no_alert_rule(spark):
 
 def test_every_leg_gets_a_score(results, data_dir):
     scored = results.table("learn_unusual_flights", data_dir)
-    assert_rows(tuples(scored, *unusual_flights.LEG), tuples(results.table("flight_legs", data_dir)))
+    legs = results.table("flight_legs", data_dir)
+    assert_rows(tuples(scored, *legs.column_names), tuples(legs))
     assert scored["score"].null_count == 0
     assert scored["unusual"].to_numpy().mean() == pytest.approx(0.01, abs=0.002)

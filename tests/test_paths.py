@@ -55,7 +55,9 @@ def by_rule(rule, rows: list[dict]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-@pytest.mark.parametrize("name, rule", [("simplify_tracks", simplified), ("despike_tracks", despiked)])
+@pytest.mark.parametrize(
+    "name, rule", [("simplify_tracks", simplified), ("despike_tracks", despiked)]
+)
 def test_query_equals_the_plain_rule(request, results, tables, name, rule):
     folder = request.getfixturevalue(tables)
     rows = pq.read_table(inputs.CURATED.path(folder)).to_pylist()

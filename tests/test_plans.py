@@ -1,5 +1,6 @@
 """The batch jobs: reruns, restarts after a stop at any write, and failures."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -43,7 +44,9 @@ def payloads(spark, *ids):
     return frame(spark, [row for row in PAYLOADS if row["payload_id"] in ids], schemas.PAYLOADS)
 
 
-@pytest.mark.parametrize("table", ["raw", "quarantine", "ingested_payloads", "normalized", "curated"])
+@pytest.mark.parametrize(
+    "table", ["raw", "quarantine", "ingested_payloads", "normalized", "curated"]
+)
 def test_ingest_is_exactly_once_wherever_it_stops(spark, store, monkeypatch, table):
     ingest(store, payloads(spark, 1))
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -107,32 +110,52 @@ def test_a_second_import_adds_no_rows(spark, store):
 
 
 def test_compaction_survives_a_stop_and_rewrites_only_changed_days(spark, store, monkeypatch):
-    for rows in (FIRST, [state(t=600)], SECOND):
-        store.curated.append(frame(spark, rows), "test")
+    curated, rows = store.curated, [*FIRST, state(t=600), *SECOND]
+    for poll in (FIRST, [state(t=600)], SECOND):
+        curated.append(frame(spark, poll), "test")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        stop_before_commit(patch, "compacted")
-        history.compact(store.curated.read(), store.compacted)
+        stop_before_commit(patch, curated.compacted.name)
+        history.compact(curated)
+    assert_rows(curated.read(), frame(spark, rows))
 
     days = [date(2024, 1, 1), date(2024, 1, 2)]
-    assert history.compact(store.curated.read(), store.compacted) == days
-    assert history.compact(store.curated.read(), store.compacted) == []
-    store.curated.append(frame(spark, [state(t=1200)]), "test")
-    assert history.compact(store.curated.read(), store.compacted) == days[:1]
+    assert history.compact(curated) == days
+    assert history.compact(curated) == []
+    rows.append(state(t=1200))
+    curated.append(frame(spark, rows[-1:]), "test")
+    assert_rows(curated.read(), frame(spark, rows))
+    assert history.compact(curated) == days[:1]
+
+    assert_rows(curated.read(), frame(spark, rows))
+    assert len(curated.read().inputFiles()) == 2
+
 
-    assert_rows(store.compacted.read(), store.curated.read())
-    assert len(store.compacted.read().inputFiles()) == 2
+def test_cycles_go_on_after_the_superseded_folders_have_expired(spark, store):
+    refresh(store, payloads(spark, 1))
+    for table in (store.curated, store.tracks):
+        history.compact(table)
+        (folder,) = table.superseded()
+        shutil.rmtree(folder)
+    refresh(store, payloads(spark, 1, 3))
+    assert_rows(store.curated.read(), frame(spark, FIRST + SECOND))
+    assert store.tracks.read().count() == 4
 
 
-def test_compaction_notices_lost_rows(spark, store, monkeypatch):
-    write = VersionedTable.append
-    monkeypatch.setattr(VersionedTable, "append", lambda to, rows, by: write(to, rows.limit(1), by))
+def test_a_compaction_that_lost_rows_is_never_read(spark, store, monkeypatch):
+    store.curated.append(frame(spark, FIRST), "test")
+    write = VersionedTable.write
+    monkeypatch.setattr(VersionedTable, "write", lambda to, rows, by: write(to, rows.limit(1), by))
     with pytest.raises(history.CompactionError):
-        history.compact(frame(spark, FIRST), store.compacted)
+        history.compact(store.curated)
+    assert_rows(store.curated.read(), frame(spark, FIRST))
 
 
 def test_a_failing_check_does_not_stop_the_others(spark, store, tmp_path):
     build_models(store, frame(spark, SECOND))
-    broken = Check("unknown", "SELECT * FROM nowhere"), Check("raising", "SELECT 1 / id FROM range(1)")
+    broken = (
+        Check("unknown", "SELECT * FROM nowhere"),
+        Check("raising", "SELECT 1 / id FROM range(1)"),
+    )
     report = run_checks(store, str(tmp_path / "out"), broken + STANDING_CHECKS)
     expected = [
         ("unknown", "error", None, None),

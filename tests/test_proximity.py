@@ -28,7 +28,9 @@ def apart(one: dict, other: dict) -> float:
 
 
 @pytest.mark.parametrize("rows_per_shard", [3, proximity.ROWS_PER_SHARD])
-def test_encounters_across_longitude_180_the_equator_and_the_pole(spark, monkeypatch, rows_per_shard):
+def test_encounters_across_longitude_180_the_equator_and_the_pole(
+    spark, monkeypatch, rows_per_shard
+):
     monkeypatch.setattr(proximity, "ROWS_PER_SHARD", rows_per_shard)
     rows = cloud(150, 180, 0, 0.3, 0.3, 1) + cloud(150, 0, 89.9, 180, 0.15, 2)
     expected = [

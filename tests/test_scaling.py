@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstate import schemas
-from airstate.operators import sequences, skew, tracks
+from airstate.operators import skew, tracks
 from airstate.operators.staging import current_states, stage
+from airstate.operators.timelines import Timelines
 from airstate.sources import inputs
 from tests.support import DAY, QUERIES, assert_rows, frame, plan_of, state, tuples
 
@@ -43,7 +44,8 @@ def test_the_copies_of_one_track_point_are_split_in_the_anti_join(shuffling):
     shuffling.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     shuffling.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     time = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("time_position")
-    points = tracks.with_track_id(shuffling.range(0, 20_000, 1, 8).select("id", time, F.lit("a").alias("icao24")))
+    states = shuffling.range(0, 20_000, 1, 8).select("id", time, F.lit("a").alias("icao24"))
+    points = tracks.with_track_id(states)
     unseen = tracks.new_track_points(points, points.filter("time_position >= 10000"))
     assert len(unseen.collect()) == 19_000 and "skew=true" in plan_of(unseen)
 
@@ -56,7 +58,8 @@ def test_only_a_counted_few_keys_are_broadcast(shuffling):
         assert skew.narrowed_to(rows, keys, limit).count() == (10 if is_small else 100)
 
 
-def test_numbering_splits_a_hot_key_and_even_copies_of_one_row(shuffling):
+def test_numbering_splits_a_hot_key_and_even_copies_of_one_row(shuffling, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 100)
     rows = [state(t=t, lon=t / 100, callsign="") for t in range(600)]
     rows += [state(t=300, lon=3.0, callsign="")] * 900 + [state(callsign="A"), state(callsign="B")]
     random.Random(0).shuffle(rows)
@@ -74,26 +77,47 @@ def test_a_path_too_long_for_one_row_continues_in_further_parts(spark):
     assert_rows(parts, [("TST1", 1, path[:3]), ("TST1", 2, path[3:])])
 
 
-def test_neighbours_and_runs_reach_across_empty_and_single_point_blocks(shuffling):
-    times = [-1, 0, 5, DAY - 1, DAY, 4 * DAY, 9 * DAY, 9 * DAY + 1, 9 * DAY + 2, 12 * DAY]
-    points = shuffling.createDataFrame(zip("k" * 10, times, "abbbbbbcdd"), ["key", "t", "label"])
+@pytest.mark.parametrize("max_listed", [1, 2], ids=["joined", "listed"])
+def test_hot_keys_are_told_apart_however_many_there_are(shuffling, monkeypatch, max_listed):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
+    rows = shuffling.createDataFrame(zip("aaabbbccd"), ["key"])
+    ordinary, hot = skew.split_hot_keys(rows, "key", max_rows=2)
+    assert_rows(ordinary, zip("ccd"))
+    assert_rows(hot, zip("aaabbb"))
+    assert skew.split_hot_keys(rows, "key", max_rows=3) == (rows, None)
 
-    previous = sequences.with_previous(points, "key", "t").select("t", "previous.t")
-    assert_rows(previous.toDF("t", "before"), zip(times, [None, *times]))
-    following = sequences.with_next(points, "key", "t").select("t", "next.t")
-    assert_rows(following.toDF("t", "after"), zip(times, [*times[1:], None]))
 
-    runs = sequences.runs(
-        points, "key", "t", lambda a, b: a["label"] == b["label"], lambda a, b: b["t"] - a["t"]
+@pytest.mark.parametrize("max_rows", [5, 100], ids=["hot", "ordinary"])
+def test_neighbours_and_runs_reach_across_empty_and_single_point_blocks(shuffling, max_rows):
+    times = [-1, 0, 5, DAY - 1, DAY, 4 * DAY, 9 * DAY, 9 * DAY + 1, 9 * DAY + 2, 12 * DAY]
+    losing_ties = [("k", 5, None), ("k", 5, "z"), ("k", DAY, "b")]
+    rows = [*zip("k" * 10, times, "abbbbbbcdd"), *losing_ties, ("other", 1, "b")]
+    rows = shuffling.createDataFrame(rows, ["key", "t", "label"])
+    points = (
+        Timelines.of(rows, "key", "t", max_rows)
+        .with_previous("label")
+        .with_run_start(F.col("previous.label") == F.col("label"))
+        .reversed()
+        .carry(after=F.col("t"), next_c=F.when(F.col("label") == "c", F.col("t")))
+        .points()
     )
-    labels = [F.col(f"{end}.label").alias(end) for end in ("before", "first", "after")]
-    expected = [
-        (None, "a", "b", 1, 0.0),
-        ("a", "b", "c", 6, 9.0 * DAY),
-        ("b", "c", "d", 1, 0.0),
-        ("c", "d", None, 2, 3.0 * DAY - 2),
-    ]
-    assert_rows(runs.select(*labels, "n_points", "length"), expected)
+    starts = [-1, *[0] * 6, 9 * DAY + 1, 9 * DAY + 2, 9 * DAY + 2]
+    next_c = [9 * DAY + 1] * 7 + [None] * 3
+    expected = zip(times, [None, *times], [*times[1:], None], starts, next_c)
+    found = points.selectExpr("t", "previous.t AS before", "after", "start_time", "next_c")
+    assert_rows(found, [*expected, (1, None, None, 1, None)])
+
+
+def test_the_timeline_of_a_hot_key_is_spread_over_tasks(shuffling):
+    rows = shuffling.range(0, 20 * DAY, 600).withColumn("key", F.lit("hot"))
+    points = Timelines.of(rows, "key", "id", max_rows=100).with_previous().points()
+    assert largest_share(points.filter("previous IS NOT NULL")) < 0.25
+
+
+@pytest.mark.parametrize("name", ["alert_episodes", "flight_legs", "simplify_tracks"])
+def test_ordinary_aircraft_are_shuffled_and_sorted_once(shuffling, data_dir, name):
+    plan = plan_of(QUERIES[name](shuffling, data_dir))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
 
 
 def test_top_rows_per_key_are_limited_before_the_shuffle(spark):

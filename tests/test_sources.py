@@ -2,7 +2,6 @@
 
 import json
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from airstate.session import run_together, shared_folder, work_folder
 from airstate.sources import feed, inputs
 from airstate.sources.legacy import read_drifting_snapshots
 from airstate.sources.store import BY_EXTRACTED_AT, Store
-from airstate.sources.tables import Load
+from airstate.sources.tables import Load, VersionedTable
 from tests.support import DAY, T0, arrow_table, assert_rows, frame, payload, state, tuples
 
 
@@ -28,9 +27,11 @@ def decoded(spark, *bodies: str) -> list[dict]:
 @pytest.mark.parametrize(
     "column, cases",
     [
-        ("squawk", {'"0421"': "0421", "421": None, '"\\u00e9\\"\\n"': 'é"\n', '""': "", "[]": None}),
+        ("squawk", {'"0421"': "0421", "421": None, '"\\u00e9\\"\\n"': 'é"\n'}),
+        ("squawk", {'""': "", "[]": None}),
         ("time_position", {"7.0": 7, '"7"': 7, "7.5": None, "true": None, str(2**63): None}),
-        ("last_contact", {str(2**63 - 1): 2**63 - 1, "-3": -3, '"x"': None, "1.7e9": 1_700_000_000}),
+        ("last_contact", {str(2**63 - 1): 2**63 - 1, "-3": -3, '"x"': None}),
+        ("last_contact", {"1.7e9": 1_700_000_000}),
         ("velocity", {'"1.5"': 1.5, "2": 2.0, "1e-2": 0.01, '"NaN"': None, "1e999": None}),
         ("latitude", {'"12f"': None, '""': None, "false": None, '"Infinity"': None, "[1]": None}),
         ("on_ground", {"true": True, "false": False, '"true"': None, "1": None}),
@@ -96,8 +97,7 @@ def aircraft_in(table) -> list[str]:
 def test_an_unfinished_load_is_invisible_and_then_overwritten(spark, store):
     table = store.curated
     table.append(frame(spark, [state("kept")]), "test")
-    table.append(frame(spark, [state("half", t=DAY)]), "test")
-    Path(f"{table.path}/load={Load('test', 1)}/_COMMITTED").unlink()
+    table.write(frame(spark, [state("half", t=DAY)]), table.next_load("test"))
     assert aircraft_in(table) == ["kept"]
     table.append(frame(spark, [state("again")]), "test")
     assert aircraft_in(table) == ["again", "kept"]
@@ -129,12 +129,12 @@ def test_replacing_leaves_nothing_of_the_earlier_content(spark, store):
 
 
 def test_versioned_tables_update_only_the_dates_they_touch(spark, store):
-    table = store.versioned_table("versions", schemas.CURATED, dated_by=BY_EXTRACTED_AT)
+    table = store.table("versions", schemas.CURATED, VersionedTable, dated_by=BY_EXTRACTED_AT)
     first = [state(None), state("stays"), state("other day", t=DAY)]
-    changes = [state(None, lon=5.0), state("new")]
-    for number, rows in enumerate((first, changes)):
-        table.upsert(frame(spark, rows), ["icao24"], Load("test", number))
-    assert_rows(table.read(), frame(spark, first[1:] + changes))
+    first_day_again = [state(None, lon=5.0), state("stays"), state("new")]
+    for rows in (first, first_day_again):
+        table.append(frame(spark, rows), "test")
+    assert_rows(table.read(), frame(spark, first[2:] + first_day_again))
     assert table.superseded() == [f"{table.path}/load=test-000000/snapshot_date=2024-01-01"]
 
     table.restate(frame(spark, []), [date(2024, 1, 1)], Load("test", 2))

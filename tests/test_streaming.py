@@ -2,28 +2,33 @@
 
 import random
 import time
+from operator import attrgetter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airstate import schemas
+from airstate.plans.history import compact
 from airstate.plans.models import build_models
+from airstate.plans.refresh import refresh
 from airstate.queries import models as model_queries
-from airstate.queries import streams
 from airstate.sources import inputs
+from airstate.sources.store import Store
 from airstate.sources.tables import Load
 from airstate.streaming import alerts, feed, lost_contact, models, sessions, totals
-from airstate.streaming.runner import Landing, replay
+from airstate.streaming.runner import Landing, ResponseLanding, replay
 from tests.awkward import awkward_tables
 from tests.support import (
     DAY,
+    QUERIES,
     T0,
     assert_rows,
     at,
     database,
     frame,
     payload,
+    sql_of,
     state,
     stop_before_commit,
 )
@@ -36,8 +41,12 @@ def landing(spark, tmp_path) -> Landing:
     return Landing(spark, str(tmp_path / "landing"), schemas.CURATED)
 
 
+def land(landing, rows) -> None:
+    frame(landing.spark, rows, landing.schema).write.parquet(landing.path, mode="append")
+
+
 def run_batch(job, store, landing, rows) -> None:
-    landing.land(frame(store.spark, rows, landing.schema))
+    land(landing, rows)
     job(store, landing).awaitTermination()
 
 
@@ -51,35 +60,21 @@ def forget_last_commit(store) -> None:
 
 
 @pytest.mark.parametrize(
-    "job, source, table_of, sql",
+    "job, source, table_of",
     [
-        (feed.stream_curate, inputs.PAYLOADS, lambda s: s.curated, streams.STREAM_CURATE_SQL),
-        (models.stream_marts, inputs.CURATED, lambda s: s.country_mart, streams.STREAM_MARTS_SQL),
-        (alerts.stream_alert_feed, inputs.CURATED, alerts.alert_feed, streams.STREAM_ALERT_FEED_SQL),
-        (
-            totals.stream_aircraft_upsert,
-            inputs.CURATED,
-            totals.aircraft,
-            streams.STREAM_AIRCRAFT_UPSERT_SQL,
-        ),
-        (
-            totals.stream_country_windows,
-            inputs.CURATED,
-            totals.country_windows,
-            streams.STREAM_COUNTRY_WINDOWS_SQL,
-        ),
-        (
-            sessions.stream_contact_sessions,
-            inputs.CURATED,
-            sessions.contact_sessions,
-            streams.STREAM_CONTACT_SESSIONS_SQL,
-        ),
+        (feed.stream_curate, inputs.PAYLOADS, attrgetter("curated")),
+        (feed.stream_refresh, inputs.PAYLOADS, attrgetter("staging")),
+        (models.stream_marts, inputs.CURATED, attrgetter("country_mart")),
+        (alerts.stream_alert_feed, inputs.CURATED, alerts.alert_feed),
+        (totals.stream_aircraft_upsert, inputs.CURATED, totals.aircraft),
+        (totals.stream_country_windows, inputs.CURATED, totals.country_windows),
+        (sessions.stream_contact_sessions, inputs.CURATED, sessions.contact_sessions),
     ],
-    ids=["curate", "marts", "alert_feed", "aircraft", "country_windows", "sessions"],
 )
 def test_arrival_order_replays_and_stops_do_not_matter(
-    spark, store, tmp_path, monkeypatch, awkward_dir, job, source, table_of, sql
+    spark, store, tmp_path, monkeypatch, awkward_dir, job, source, table_of
 ):
+    sql = sql_of(QUERIES[job.__name__])
     landing = Landing(spark, str(tmp_path / "landing"), source.schema)
     rows = random.Random(3).sample(TABLES[source.name], len(TABLES[source.name]))
     run_batch(job, store, landing, rows[0::3])
@@ -124,7 +119,7 @@ def test_the_mart_stream_refuses_tables_that_a_batch_build_replaced(spark, store
 
 
 def test_a_stream_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, store, landing):
-    store.tracks.commit(frame(spark, [], schemas.TRACKS), Load("stream", 4))
+    store.tracks.commit(frame(spark, [], schemas.TRACKS), Load("tracks", 4))
     with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
         run_batch(models.stream_tracks, store, landing, [state()])
 
@@ -154,11 +149,11 @@ def test_a_loss_is_recorded_on_the_third_silent_poll_and_completed_on_return(sto
 
 def test_a_timed_stream_keeps_taking_in_what_lands(spark, store, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"), schemas.PAYLOADS)
-    landing.land(frame(spark, [payload(1, 0, [state()])], schemas.PAYLOADS))
+    land(landing, [payload(1, 0, [state()])])
     stream = feed.stream_curate(store, landing, every=1)
     try:
         stream.processAllAvailable()
-        landing.land(frame(spark, [payload(2, 600, [state(t=600)])], schemas.PAYLOADS))
+        land(landing, [payload(2, 600, [state(t=600)])])
         deadline = time.monotonic() + 60
         while store.curated.read().count() < 2 and time.monotonic() < deadline:
             stream.processAllAvailable()
@@ -173,3 +168,31 @@ def test_replay_delivers_whole_polls_in_order(spark, store):
     batches = [store.tracks.read_load(load).collect() for load in store.tracks.loads()]
     times = [sorted(row.time_position - T0 for row in batch) for batch in batches]
     assert times == [[0, 0, 600, 600], [1200, 1200, 1800, 1800], [2400, 2400, 3000, 3000]]
+
+
+def test_incremental_cycles_over_response_files_equal_full_rebuilds(spark, store, tmp_path):
+    rebuilt, folder = Store(spark, str(tmp_path / "rebuilt")), tmp_path / "responses"
+    landing = ResponseLanding(spark, str(folder))
+    folder.mkdir()
+    for each in (store, rebuilt):
+        each.curated.append(frame(spark, [state("old", t=-DAY)]), "earlier")
+
+    polls = {0: [state(velocity=400.0)] * 2, 600: [state(lon=1.0), state("new", t=600)]}
+    for poll, states in polls.items():
+        (folder / f"{poll}.json").write_text(payload(0, poll, states)["body"])
+        feed.stream_refresh(store, landing).awaitTermination()
+        refresh(rebuilt, landing.everything())
+
+    for name, table in store.by_name.items():
+        assert_rows(table.read(), rebuilt.by_name[name].read())
+    restaged = store.staging.read_load(store.staging.loads()[-1])
+    assert restaged.filter("icao24 = 'old'").isEmpty()
+
+
+def test_a_stream_that_follows_the_history_does_not_see_its_compaction(spark, store):
+    following = Landing(spark, store.curated.path, schemas.CURATED)
+    for poll in (0, 600):
+        store.curated.append(frame(spark, [state(t=poll)]), "test")
+        compact(store.curated)
+        totals.stream_aircraft_upsert(store, following).awaitTermination()
+    assert_rows(totals.aircraft(store).read().select("observations"), [(2,)])
