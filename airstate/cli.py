@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstate import schemas
 from airstate.functions.times import POLL_SECONDS
 from airstate.operators.tracks import path_lists, track_path
-from airstate.plans import checks, history, ingest, models, publish, refresh
+from airstate.plans import audit, checks, history, ingest, models, publish, refresh
 from airstate.queries import catalog
 from airstate.session import build_session
 from airstate.sources.feed import read_payloads
@@ -117,6 +117,14 @@ def _check(store: Store, args: Namespace) -> str | None:
     return "A check could not run" if any(check.status == "error" for check in report) else None
 
 
+def _audit(store: Store, args: Namespace) -> str | None:
+    """Compare the totals of the models with those that the history implies."""
+    report = sorted(audit.audit_models(store).collect())
+    for row in report:
+        print(f"{row.rule}: expected {row.expected}, found {row.found}")
+    return None if all(row.passed for row in report) else "The models do not match the history"
+
+
 def _publish(store: Store, args: Namespace) -> None:
     """Write the data sets of one dashboard page."""
     _present(publish.publish_from_store(store, args.output, args.country, args.search))
@@ -172,7 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in map(command, (_ingest, _refresh)):
         sub.add_argument("payloads", help="Parquet table of payload_id, fetched_at and body")
         sub.add_argument("--json", action="store_true", help="payloads are JSON files instead")
-    for run in (_build, _status, _compact, _superseded):
+    for run in (_build, _status, _audit, _compact, _superseded):
         command(run)
     command(_backfill).add_argument("raw", help="Parquet table of raw states")
     command(_check).add_argument("output", help="folder for each check's rows")

@@ -17,6 +17,9 @@ from airstate.operators.timelines import Timelines
 
 LEG = ("icao24", "start_time")
 
+# About the width of the largest airports.
+MAX_TAXI_KM = 10.0
+
 
 def _step_km() -> Column:
     return geo.distance_km(F.col("previous"), geo.position())
@@ -66,6 +69,20 @@ def flight_legs(curated: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame
     return leg_fixes(curated, max_gap=max_gap).points().groupBy(*LEG).agg(*leg_figures())
 
 
+def aircraft_utilization(curated: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Per aircraft and UTC day, the legs it began and the time and distance it was seen flying.
+
+    A step between two fixes counts for the day on which it ends.
+    """
+    day = times.date_of(F.col("time_position")).alias("flight_date")
+    fixes = leg_fixes(curated, max_gap=max_gap).points()
+    return fixes.groupBy("icao24", day).agg(
+        F.count_if(F.isnull("previous")).alias("legs"),
+        total(seconds_since_previous()).alias("airborne_seconds"),
+        total(_step_km()).alias("distance_km"),
+    )
+
+
 def takeoffs_and_landings(curated: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """Changes of ground status between consecutive fixes, placed at the grounded one."""
     steps = status_fixes(curated).with_previous("in_air", *COORDINATES).points()
@@ -88,6 +105,25 @@ def trips(curated: DataFrame) -> DataFrame:
     return arrivals.select("icao24", "origin", fix.alias("destination"))
 
 
+def turnarounds(curated: DataFrame, max_km: float = MAX_TAXI_KM) -> DataFrame:
+    """Each stay on the ground between two flights, from its first grounded fix to its last.
+
+    An aircraft that departs more than ``max_km`` from where it arrived has flown unheard in
+    between, so that stay is no turnaround.
+    """
+    in_air, arrival, departure = F.col("in_air"), F.col("arrival"), F.col("previous")
+    arrives = F.when(~in_air & F.col("previous.in_air"), F.struct("time_position", *COORDINATES))
+    fixes = status_fixes(curated).with_previous("in_air", *COORDINATES).carry(arrival=arrives)
+    took_off = in_air & ~departure["in_air"]
+    stays = fixes.points().filter(took_off & (geo.distance_km(arrival, departure) <= max_km))
+    return stays.select(
+        "icao24",
+        arrival["time_position"].alias("arrival_time"),
+        departure["time_position"].alias("departure_time"),
+        *(arrival[name].alias(name) for name in COORDINATES),
+    ).withColumn("ground_seconds", F.try_subtract("departure_time", "arrival_time"))
+
+
 def resample_tracks(
     curated: DataFrame, every: int = times.POLL_SECONDS, max_gap: int = MAX_GAP_SECONDS
 ) -> DataFrame:

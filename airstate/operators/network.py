@@ -6,14 +6,16 @@ A place is a cell of a quarter-degree grid, so there are at most about a million
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstate.functions import geo
+from airstate.functions import geo, times
 from airstate.operators import graph
-from airstate.operators.flights import trips
+from airstate.operators.fixes import COORDINATES
+from airstate.operators.flights import takeoffs_and_landings, trips
 from airstate.operators.skew import salted_join
 from airstate.session import materialize
 
 PLACE_DEGREES = 1 / 4
 AIRFIELD_CELL_DEGREES = 1 / 64
+MIN_AIRCRAFT_PER_CELL = 2
 
 ROUTE = ["from_row", "from_col", "to_row", "to_col"]
 
@@ -95,29 +97,50 @@ def hops_from_busiest_hub(curated: DataFrame) -> DataFrame:
     return graph.hop_counts(links, hub).select(*_row_and_col("node", "place"), "hops")
 
 
-def discover_airfields(curated: DataFrame, min_aircraft: int = 2) -> DataFrame:
-    """Airfields: touching cells in each of which at least ``min_aircraft`` aircraft have stood."""
-    sums = ("observations", "latitude", "longitude")
-    stands = materialize(
-        curated.filter(F.col("on_ground") & F.isnotnull("icao24"))
-        .withColumn("observations", F.lit(1))
-        .groupBy(_cell_id(geo.position(), AIRFIELD_CELL_DEGREES).alias("node"), "icao24")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+def _airfield_cell() -> Column:
+    return _cell_id(geo.position(), AIRFIELD_CELL_DEGREES).alias("node")
+
+
+def _stands(curated: DataFrame) -> DataFrame:
+    """Per cell, as ``node``, and aircraft: the grounded observations and their coordinate sums."""
+    grounded = curated.filter(F.col("on_ground") & F.isnotnull("icao24"))
+    return grounded.groupBy(_airfield_cell(), "icao24").agg(
+        F.count("*").alias("observations"), *(F.sum(name).alias(name) for name in COORDINATES)
     )
-    busy = stands.groupBy("node").count().filter(F.col("count") >= min_aircraft).select("node")
 
+
+def _airfield_cells(stands: DataFrame, min_aircraft: int) -> DataFrame:
+    """Every busy cell as ``node``, with the least cell of its airfield as ``root``."""
+    busy = stands.groupBy("node").count().filter(F.col("count") >= min_aircraft).select("node")
     around = [F.col("node") + row * 2 * _GRID_REACH + col for row, col in _NEIGHBOUR_STEPS]
     touching = busy.withColumn("neighbour", F.explode(F.array(*around))).join(
         busy.toDF("neighbour"), "neighbour", "left_semi"
     )
     roots = graph.connected_components(touching, "node", "neighbour")
-    cells = busy.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return busy.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    airfields = salted_join(stands, cells, ["node"]).groupBy(*_row_and_col("root", "cell"))
-    return airfields.agg(
+
+def discover_airfields(curated: DataFrame, min_aircraft: int = MIN_AIRCRAFT_PER_CELL) -> DataFrame:
+    """Airfields: touching cells in each of which at least ``min_aircraft`` aircraft have stood."""
+    stands = materialize(_stands(curated))
+    located = salted_join(stands, _airfield_cells(stands, min_aircraft), ["node"])
+    return located.groupBy(*_row_and_col("root", "cell")).agg(
         F.count_distinct("node").alias("cells"),
         F.sum("observations").alias("observations"),
         F.count_distinct("icao24").alias("aircraft"),
         (F.sum("latitude") / F.sum("observations")).alias("latitude"),
         (F.sum("longitude") / F.sum("observations")).alias("longitude"),
     )
+
+
+def airfield_movements(curated: DataFrame, min_aircraft: int = MIN_AIRCRAFT_PER_CELL) -> DataFrame:
+    """Take-offs and landings per discovered airfield and UTC day, dated by their later fix."""
+    cells = _airfield_cells(materialize(_stands(curated)), min_aircraft)
+    day = times.date_of(F.col("time_after")).alias("movement_date")
+    movements = takeoffs_and_landings(curated).select(_airfield_cell(), day, "icao24", "movement")
+    located = salted_join(movements, cells, ["node"])
+    return located.groupBy(*_row_and_col("root", "cell"), "movement_date").agg(
+        F.count_if(F.col("movement") == "takeoff").alias("takeoffs"),
+        F.count_if(F.col("movement") == "landing").alias("landings"),
+        F.count_distinct("icao24").alias("aircraft"),
+    )

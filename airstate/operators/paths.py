@@ -20,14 +20,18 @@ from airstate.operators.skew import MAX_ROWS_PER_KEY, broadcast_if_small
 from airstate.operators.timelines import Timelines
 from airstate.session import materialize
 
+# Every cut of a path to simplify costs a pass over it, so its pieces are larger: about 10 MB.
+MAX_FIXES_TO_SIMPLIFY = 300_000
+
 FIX = ("time_position", "longitude", "latitude")
 PIECE = ["icao24", "piece"]
 FIRST_PIECE = -(2**63)
 
 
 def _uncut_paths(curated: DataFrame, max_fixes: int) -> Timelines:
-    """Every path as a single piece. Those of more than ``max_fixes`` rows are the hot ones."""
-    return position_fixes(curated, max_fixes).with_columns(piece=F.lit(FIRST_PIECE))
+    """Every path as a single piece. Only the hot ones can have more than ``max_fixes`` fixes."""
+    fixes = position_fixes(curated, min(max_fixes, MAX_ROWS_PER_KEY))
+    return fixes.with_columns(piece=F.lit(FIRST_PIECE))
 
 
 def _as_paths(fixes: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def _verdicts(rule: Callable, path: Column) -> Column:
 
 
 def simplify_tracks(
-    curated: DataFrame, tolerance: float = 0.05, max_fixes: int = MAX_ROWS_PER_KEY
+    curated: DataFrame, tolerance: float = 0.05, max_fixes: int = MAX_FIXES_TO_SIMPLIFY
 ) -> DataFrame:
     """The fixes that the Douglas-Peucker rule keeps of each aircraft's path.
 

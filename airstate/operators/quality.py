@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstate import schemas
-from airstate.functions import text, times
+from airstate.functions import geo, text, times
 from airstate.functions.numbers import total
 from airstate.operators.cleaning import MAX_ALTITUDE, MIN_ALTITUDE, has_position, missing_on_ground
-from airstate.operators.fixes import timed
+from airstate.operators.fixes import COORDINATES, timed
 from airstate.operators.skew import salted_join
 from airstate.operators.staging import with_speed_kmh
 from airstate.operators.timelines import poll_order
@@ -28,6 +28,23 @@ def payload_report(assessed: DataFrame) -> DataFrame:
     return matched.select(*verdict, is_repeat.alias("is_repeat"))
 
 
+def feed_latency(assessed: DataFrame, poll_seconds: int = times.POLL_SECONDS) -> DataFrame:
+    """Per poll, when its usable responses landed. It is late if the next poll was due by then."""
+    polled_at = times.timestamp_of(F.col("snapshot_time"))
+    return (
+        assessed.filter(F.col("status") == "ok")
+        .groupBy("snapshot_time")
+        .agg(
+            F.count("*").alias("responses"),
+            F.sum("n_states").alias("n_states"),
+            F.min("fetched_at").alias("first_landed"),
+            F.max("fetched_at").alias("last_landed"),
+        )
+        .withColumn("delay_seconds", times.seconds_between(polled_at, F.col("last_landed")))
+        .withColumn("is_late", F.col("delay_seconds") >= poll_seconds)
+    )
+
+
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per poll, the rows that each cleaning rule changes or removes."""
     callsign, altitude = F.col("callsign"), F.col("baro_altitude")
@@ -82,6 +99,26 @@ def poll_health(curated: DataFrame, poll_seconds: int = times.POLL_SECONDS) -> D
     )
 
 
+def conflicting_positions(curated: DataFrame) -> DataFrame:
+    """The seconds in which one address was in several places: a glitch, or a shared transponder.
+
+    ``distance_km`` separates the position that the flight jobs keep, the one with the least
+    longitude and latitude, from the one with the greatest.
+    """
+    at = geo.position()
+    return (
+        timed(curated)
+        .select("icao24", "time_position", *COORDINATES)
+        .distinct()
+        .groupBy("icao24", "time_position")
+        .agg(
+            F.count("*").alias("positions"),
+            geo.distance_km(F.min(at), F.max(at)).alias("distance_km"),
+        )
+        .filter(F.col("positions") > 1)
+    )
+
+
 def reconcile_tracks(curated: DataFrame, stored: DataFrame) -> DataFrame:
     """Per day, the track keys that are equal, different, missing or only in the track table."""
     key = ("icao24", "time_position")

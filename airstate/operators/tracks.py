@@ -30,10 +30,13 @@ PANEL_COLUMNS = (
 POINTS_PER_PATH_PART = 500_000
 
 
+def track_id() -> Column:
+    """The key ``<icao24>_<time_position>``, which is null if either part is."""
+    return F.concat("icao24", F.lit("_"), F.col("time_position").cast("string"))
+
+
 def with_track_id(states: DataFrame) -> DataFrame:
-    """Add the key ``<icao24>_<time_position>``, which is null if either part is."""
-    key = F.concat("icao24", F.lit("_"), F.col("time_position").cast("string"))
-    return states.withColumn("track_id", key)
+    return states.withColumn("track_id", track_id())
 
 
 def track_points(staged: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Every job as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds the input tables of ``airstate.sources.inputs``, which are never changed: jobs
-that write work in a temporary store on shared storage and return what they read back from it.
+``data_dir`` holds the input tables of ``airstate.sources.inputs``, which are never changed. Jobs
+that write return what they read back from a store. That store is temporary unless they are given a
+``root``; running one again with the same root and inputs leaves its tables as they were.
 
 Where a result can be stated exactly, a constant named ``<QUERY>_SQL`` beside the function states it
 in plain DuckDB SQL over the same tables. The library never runs that SQL; tests compare with it.

@@ -17,13 +17,13 @@ from airstate.sources.feed import decode_states, spread
 from airstate.sources.store import Store
 
 
-def refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run one cycle on a copy of the stored history and tracks; return control totals per table."""
-    store = Store.temporary(spark)
+    store = Store(spark, root)
     run_together(
         spark,
-        lambda: store.curated.append(inputs.CURATED.read(spark, data_dir), "copy"),
-        lambda: store.tracks.append(inputs.TRACKS.read(spark, data_dir), "copy"),
+        lambda: store.curated.commit(inputs.CURATED.read(spark, data_dir), inputs.LOAD),
+        lambda: store.tracks.commit(inputs.TRACKS.read(spark, data_dir), inputs.LOAD),
     )
     refresh(store, inputs.PAYLOADS.read(spark, data_dir))
     return measure_tables(store.history + store.models)
@@ -37,13 +37,13 @@ REFRESH_CYCLE_SQL = f"""
     {sql.STORE_TOTALS}"""
 
 
-def resume_refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_refresh_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run a cycle per landing day, stopping the last after its archives and starting it again.
 
     The restart opens the store afresh, so it knows only what was written. The control totals that
     are returned must equal those of cycles that were never stopped.
     """
-    store, payloads = Store.temporary(spark), inputs.PAYLOADS.read(spark, data_dir)
+    store, payloads = Store(spark, root), inputs.PAYLOADS.read(spark, data_dir)
     landed_on = F.to_date("fetched_at")
     days = payloads.agg(F.sort_array(F.collect_set(landed_on))).first()[0]
     *finished, stopped = [payloads.filter(landed_on == day) for day in days] or [payloads]

@@ -40,6 +40,41 @@ FLIGHT_LEGS_SQL = f"""
     ) GROUP BY icao24, leg"""
 
 
+def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many legs, seconds and kilometres each aircraft flew on each day."""
+    return flights.aircraft_utilization(inputs.CURATED.read(spark, data_dir))
+
+
+AIRCRAFT_UTILIZATION_SQL = f"""
+    SELECT icao24, flight_date, count(*) FILTER (flown IS NOT TRUE) AS legs,
+           coalesce(sum(seconds) FILTER (flown), 0)::BIGINT AS airborne_seconds,
+           coalesce(sum(km) FILTER (flown), 0) AS distance_km
+    FROM (
+        SELECT b.icao24, make_timestamp(b.time_position * 1000000)::DATE AS flight_date,
+               b.time_position - a.time_position AS seconds, {sql.DISTANCE_KM} AS km,
+               NOT a.on_ground AND seconds <= 1800 AS flown
+        FROM {sql.steps(sql.STATUS_FIXES)} WHERE NOT b.on_ground
+    ) GROUP BY ALL"""
+
+
+def turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each aircraft stayed on the ground between two flights, and where."""
+    return flights.turnarounds(inputs.CURATED.read(spark, data_dir))
+
+
+TURNAROUNDS_SQL = f"""
+    WITH fixes AS (
+        SELECT *, NOT lag(on_ground) OVER own AS arrives, NOT lead(on_ground) OVER own AS departs
+        FROM {sql.STATUS_FIXES} WINDOW own AS (PARTITION BY icao24 ORDER BY time_position)
+    )
+    SELECT b.icao24, a.time_position AS arrival_time, b.time_position AS departure_time,
+           a.longitude, a.latitude, departure_time - arrival_time AS ground_seconds
+    FROM (FROM fixes WHERE on_ground AND departs) b
+    ASOF JOIN (FROM fixes WHERE on_ground AND arrives) a
+        ON a.icao24 = b.icao24 AND a.time_position <= b.time_position
+    WHERE {sql.DISTANCE_KM} <= 10"""
+
+
 def takeoffs_and_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take-offs and landings, detected from changes of ground status."""
     return flights.takeoffs_and_landings(inputs.CURATED.read(spark, data_dir))

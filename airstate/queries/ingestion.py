@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstate.functions.numbers import total
 from airstate.operators import cleaning, quality
 from airstate.plans import history
-from airstate.plans.ingest import SOURCE, ingest
+from airstate.plans.ingest import ingest
 from airstate.queries import shared_sql as sql
 from airstate.session import materialize
 from airstate.sources import feed, inputs
@@ -16,9 +16,9 @@ from airstate.sources.store import Store
 from airstate.sources.tables import Partition
 
 
-def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Decode, archive and clean all landed responses; return the curated history."""
-    store = Store.temporary(spark)
+    store = Store(spark, root)
     ingest(store, inputs.PAYLOADS.read(spark, data_dir))
     return store.curated.read()
 
@@ -26,30 +26,32 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_SNAPSHOTS_SQL = f"SELECT * FROM {sql.curated(sql.DECODED_STATES)}"
 
 
-def archive_raw_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_raw_states(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Decode the feed's positional arrays and archive them unchanged; return the archive."""
-    archive = Store.temporary(spark).raw
-    archive.append(feed.decode_states(feed.spread(inputs.PAYLOADS.read(spark, data_dir))), SOURCE)
+    archive, payloads = Store(spark, root).raw, inputs.PAYLOADS.read(spark, data_dir)
+    archive.commit(feed.decode_states(feed.spread(payloads)), inputs.LOAD)
     return archive.read()
 
 
 ARCHIVE_RAW_STATES_SQL = f"SELECT * FROM {sql.DECODED_STATES}"
 
 
-def archive_normalized_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_normalized_states(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Archive every raw row with trimmed, filled and clamped values; return that archive."""
-    archive = Store.temporary(spark).normalized
-    archive.append(cleaning.normalize(inputs.RAW.read(spark, data_dir)), SOURCE)
+    archive = Store(spark, root).normalized
+    archive.commit(cleaning.normalize(inputs.RAW.read(spark, data_dir)), inputs.LOAD)
     return archive.read()
 
 
 ARCHIVE_NORMALIZED_STATES_SQL = f"SELECT * FROM {sql.normalized('raw_states')}"
 
 
-def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_payloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Give every response a status, flag repeated bodies and quarantine the failed responses."""
     assessed = materialize(feed.assess_payloads(inputs.PAYLOADS.read(spark, data_dir)))
-    Store.temporary(spark).quarantine.append(feed.failed_payloads(assessed), SOURCE)
+    Store(spark, root).quarantine.commit(feed.failed_payloads(assessed), inputs.LOAD)
     return quality.payload_report(assessed)
 
 
@@ -63,9 +65,9 @@ VALIDATE_PAYLOADS_SQL = f"""
     )"""
 
 
-def backfill_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the curated history from the raw archive; return it."""
-    curated = Store.temporary(spark).curated
+    curated = Store(spark, root).curated
     history.backfill(curated, inputs.RAW.read(spark, data_dir))
     return curated.read()
 
@@ -73,9 +75,9 @@ def backfill_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKFILL_CURATED_SQL = f"SELECT * FROM {sql.curated('raw_states')}"
 
 
-def import_legacy_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_legacy_states(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring snapshots with drifting types into the curated history; return it."""
-    curated = Store.temporary(spark).curated
+    curated = Store(spark, root).curated
     history.import_legacy(curated, inputs.LEGACY.read(spark, data_dir))
     return curated.read()
 
@@ -93,11 +95,12 @@ IMPORT_LEGACY_STATES_SQL = f"""
     FROM legacy_states"""
 
 
-def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Compact a history that is laid out as files per poll; return control totals per day."""
-    curated = Store.temporary(spark).curated
+    curated = Store(spark, root).curated
     per_poll = replace(curated, split_by=Partition("poll", lambda: F.xxhash64("extracted_at")))
-    per_poll.append(inputs.CURATED.read(spark, data_dir).hint("rebalance", "extracted_at"), SOURCE)
+    polls = inputs.CURATED.read(spark, data_dir).hint("rebalance", "extracted_at")
+    per_poll.commit(polls, inputs.LOAD)
 
     history.compact(curated)
     days = curated.read().groupBy(F.to_date("extracted_at").alias("snapshot_date"))

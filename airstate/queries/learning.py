@@ -7,6 +7,7 @@ from airstate.learning import (
     corridors,
     forecast,
     ground_status,
+    hidden_alerts,
     next_position,
     phases,
     speed_envelope,
@@ -30,6 +31,11 @@ def learn_ground_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ground_status.learn_ground_status(inputs.RAW.read(spark, data_dir))
 
 
+def find_hidden_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that only show once missing ground statuses and altitudes are predicted."""
+    return hidden_alerts.hidden_alerts(inputs.RAW.read(spark, data_dir))
+
+
 def learn_next_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each airborne aircraft will be at its next report."""
     return next_position.learn_next_position(inputs.CURATED.read(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstate.operators import marts
 from airstate.operators.staging import stage
 from airstate.operators.tracks import track_points
-from airstate.plans import models
+from airstate.plans import audit, models
 from airstate.plans.checks import run_checks
 from airstate.queries import shared_sql as sql
 from airstate.session import run_together, work_folder
@@ -17,9 +17,9 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(inputs.CURATED.read(spark, data_dir))
 
 
-def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild staging: all history with speed in km/h and a flag for its newest second."""
-    table = Store.temporary(spark).staging
+    table = Store(spark, root).staging
     table.replace(_staged(spark, data_dir))
     return table.read()
 
@@ -27,9 +27,9 @@ def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_STAGING_SQL = f"SELECT * FROM {sql.STAGED}"
 
 
-def build_altitude_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_altitude_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the altitude mart: observations and mean speed per 2,000 m band."""
-    table = Store.temporary(spark).altitude_mart
+    table = Store(spark, root).altitude_mart
     table.replace(marts.altitude_buckets(_staged(spark, data_dir)))
     return table.read().orderBy("altitude_range")
 
@@ -40,9 +40,9 @@ BUILD_ALTITUDE_MART_SQL = """
     FROM curated_states WHERE baro_altitude NOTNULL GROUP BY ALL ORDER BY altitude_range"""
 
 
-def build_country_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_country_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the country mart: observations per country, ground status and latest flag."""
-    table = Store.temporary(spark).country_mart
+    table = Store(spark, root).country_mart
     table.replace(marts.country_traffic(_staged(spark, data_dir)))
     return marts.in_country_order(table.read())
 
@@ -51,9 +51,9 @@ BUILD_COUNTRY_MART_SQL = f"""{sql.COUNTRY_MART}
     ORDER BY country_total_weight DESC, origin_country, on_ground DESC, is_latest"""
 
 
-def build_alert_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_alert_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the alert mart: every airborne observation with its speed or altitude alert."""
-    table = Store.temporary(spark).alert_mart
+    table = Store(spark, root).alert_mart
     table.replace(marts.flight_alerts(_staged(spark, data_dir)))
     return table.read()
 
@@ -64,9 +64,9 @@ BUILD_ALERT_MART_SQL = f"""
     FROM {sql.STAGED} WHERE NOT on_ground"""
 
 
-def load_tracks_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_tracks_first_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create the track table from all history where none exists yet."""
-    table = Store.temporary(spark).tracks
+    table = Store(spark, root).tracks
     models.append_tracks(table, track_points(_staged(spark, data_dir)))
     return table.read()
 
@@ -74,10 +74,10 @@ def load_tracks_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_TRACKS_FIRST_RUN_SQL = f"SELECT * FROM {sql.track_points(sql.STAGED)} WHERE track_id NOTNULL"
 
 
-def append_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_tracks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add the history's unseen keys to a copy of the stored track table; return the whole table."""
-    table = Store.temporary(spark).tracks
-    table.append(inputs.TRACKS.read(spark, data_dir), "copy")
+    table = Store(spark, root).tracks
+    table.commit(inputs.TRACKS.read(spark, data_dir), inputs.LOAD)
     models.append_tracks(table, track_points(_staged(spark, data_dir)))
     return table.read()
 
@@ -85,21 +85,50 @@ def append_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 APPEND_TRACKS_SQL = f"SELECT * FROM {sql.extended_tracks(sql.STAGED)}"
 
 
-def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build staging, the three marts and the tracks; return control totals per table."""
-    store = Store.temporary(spark)
-    store.tracks.append(inputs.TRACKS.read(spark, data_dir), "copy")
+def _built_store(spark: SparkSession, data_dir: str, root: str | None) -> Store:
+    store = Store(spark, root)
+    store.tracks.commit(inputs.TRACKS.read(spark, data_dir), inputs.LOAD)
     models.build_models(store, inputs.CURATED.read(spark, data_dir))
-    return models.measure_tables(store.models)
+    return store
+
+
+def build_all_models(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build staging, the three marts and the tracks; return control totals per table."""
+    return models.measure_tables(_built_store(spark, data_dir, root).models)
 
 
 BUILD_ALL_MODELS_SQL = f"""
     WITH staging AS {sql.STAGED}, tracks AS {sql.extended_tracks("staging")} {sql.MODEL_TOTALS}"""
 
 
-def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_models(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build all models, then compare their totals with those that the history implies."""
+    store = _built_store(spark, data_dir, root)
+    return audit.audit_models(store, inputs.CURATED.read(spark, data_dir))
+
+
+AUDIT_MODELS_SQL = f"""
+    WITH figures AS (
+        SELECT count(*) AS staging_rows, count(*) FILTER (is_latest) AS staging_latest_rows,
+               count(baro_altitude) AS altitude_mart_observations,
+               staging_rows AS country_mart_observations,
+               staging_latest_rows AS country_mart_latest_observations,
+               count(*) FILTER (NOT on_ground) AS alert_mart_rows,
+               count(*) FILTER (NOT on_ground AND is_latest) AS alert_mart_latest_rows,
+               count(*) FILTER ({sql.IS_ALERT}) AS alert_mart_alerts,
+               0::BIGINT AS malformed_track_ids, 0::BIGINT AS missing_track_points
+        FROM {sql.STAGED}
+    )
+    SELECT rule, expected, if(rule <> 'malformed_track_ids', expected, (
+               SELECT count(*) FROM stored_tracks
+               WHERE track_id IS DISTINCT FROM printf('%s_%d', icao24, time_position)
+           )) AS found, expected = found AS passed
+    FROM (UNPIVOT figures ON COLUMNS(*) INTO NAME rule VALUE expected)"""
+
+
+def run_check_suite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build staging and the alert mart, then report which of the standing checks give rows."""
-    store, staged = Store.temporary(spark), _staged(spark, data_dir)
+    store, staged = Store(spark, root), _staged(spark, data_dir)
     run_together(
         spark,
         lambda: store.staging.replace(staged),
@@ -123,9 +152,9 @@ RUN_CHECK_SUITE_SQL = f"""
     LEFT JOIN results USING (check_name) GROUP BY ALL"""
 
 
-def query_marts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_marts_by_name(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store three marts, expose them to SQL and combine them into a scorecard per country."""
-    store, staged = Store.temporary(spark), _staged(spark, data_dir)
+    store, staged = Store(spark, root), _staged(spark, data_dir)
     run_together(
         spark,
         lambda: store.country_mart.replace(marts.country_traffic(staged)),

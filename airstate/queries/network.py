@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstate.operators import network
 from airstate.queries import shared_sql as sql
+from airstate.queries.flights import TAKEOFFS_AND_LANDINGS_SQL
 from airstate.sources import inputs
 
 
@@ -29,10 +30,11 @@ def discover_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.discover_airfields(inputs.CURATED.read(spark, data_dir))
 
 
-DISCOVER_AIRFIELDS_SQL = """
+_CELL = "[floor(latitude * 64), floor(longitude * 64)]::INT[] AS cell"
+
+_WITH_AIRFIELDS = f"""
     WITH RECURSIVE stands AS (
-        SELECT *, [floor(latitude * 64), floor(longitude * 64)]::INT[] AS cell
-        FROM curated_states WHERE on_ground AND icao24 NOTNULL
+        SELECT *, {_CELL} FROM curated_states WHERE on_ground AND icao24 NOTNULL
     ), busy AS (
         SELECT cell FROM stands GROUP BY cell HAVING count(DISTINCT icao24) >= 2
     ), reached(cell, member) AS (
@@ -40,12 +42,29 @@ DISCOVER_AIRFIELDS_SQL = """
         UNION
         SELECT r.cell, b.cell FROM reached r JOIN busy b
             ON abs(b.cell[1] - r.member[1]) <= 1 AND abs(b.cell[2] - r.member[2]) <= 1
-    )
+    ), airfields AS (
+        SELECT cell, min(member) AS corner FROM reached GROUP BY cell
+    )"""
+
+DISCOVER_AIRFIELDS_SQL = f"""{_WITH_AIRFIELDS}
     SELECT corner[1] AS cell_row, corner[2] AS cell_col, count(DISTINCT cell) AS cells,
            count(*) AS observations, count(DISTINCT icao24) AS aircraft,
            avg(latitude) AS latitude, avg(longitude) AS longitude
-    FROM stands JOIN (SELECT cell, min(member) AS corner FROM reached GROUP BY cell) USING (cell)
-    GROUP BY corner"""
+    FROM stands JOIN airfields USING (cell) GROUP BY corner"""
+
+
+def airfield_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The take-offs and landings of every discovered airfield, day by day."""
+    return network.airfield_movements(inputs.CURATED.read(spark, data_dir))
+
+
+AIRFIELD_MOVEMENTS_SQL = f"""{_WITH_AIRFIELDS}
+    SELECT corner[1] AS cell_row, corner[2] AS cell_col,
+           make_timestamp(time_after * 1000000)::DATE AS movement_date,
+           count(*) FILTER (movement = 'takeoff') AS takeoffs,
+           count(*) FILTER (movement = 'landing') AS landings, count(DISTINCT icao24) AS aircraft
+    FROM (SELECT *, {_CELL} FROM ({TAKEOFFS_AND_LANDINGS_SQL})) JOIN airfields USING (cell)
+    GROUP BY ALL"""
 
 
 def rank_hubs(spark: SparkSession, data_dir: str) -> DataFrame:

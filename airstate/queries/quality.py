@@ -5,6 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from airstate.operators import quality
 from airstate.queries import shared_sql as sql
 from airstate.sources import inputs
+from airstate.sources.feed import assess_payloads
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each poll's responses took to land, and which polls missed their cycle."""
+    return quality.feed_latency(assess_payloads(inputs.PAYLOADS.read(spark, data_dir)))
+
+
+FEED_LATENCY_SQL = f"""
+    SELECT json_extract_string(doc, '$.time')::BIGINT AS snapshot_time, count(*) AS responses,
+           sum(json_array_length(doc, '$.states'))::BIGINT AS n_states,
+           min(fetched_at) AS first_landed, max(fetched_at) AS last_landed,
+           (epoch_us(last_landed) - snapshot_time * 1000000) // 1000000 AS delay_seconds,
+           delay_seconds >= 600 AS is_late
+    FROM {sql.PARSED_PAYLOADS} WHERE status = 'ok' GROUP BY snapshot_time"""
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +59,20 @@ POLL_HEALTH_SQL = """
     ) GROUP BY extracted_at"""
 
 
+def conflicting_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds in which the history has one aircraft in several places."""
+    return quality.conflicting_positions(inputs.CURATED.read(spark, data_dir))
+
+
+CONFLICTING_POSITIONS_SQL = f"""
+    SELECT icao24, time_position, positions, {sql.DISTANCE_KM} AS distance_km
+    FROM (
+        SELECT icao24, time_position, count(DISTINCT place) AS positions,
+               min(place) AS a, max(place) AS b
+        FROM (SELECT *, struct_pack(longitude, latitude) AS place FROM {sql.TIMED}) GROUP BY ALL
+    ) WHERE positions > 1"""
+
+
 def reconcile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental track table compared with a full rebuild from history, key by key."""
     stored = inputs.TRACKS.read(spark, data_dir)

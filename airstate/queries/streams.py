@@ -11,14 +11,14 @@ from airstate.streaming.runner import StreamJob, replay
 
 
 def _after_payloads(spark: SparkSession, data_dir: str, job: StreamJob) -> Store:
-    store = Store.temporary(spark)
+    store = Store(spark)
     replay(spread(inputs.PAYLOADS.read(spark, data_dir)), "fetched_at", job, store)
     return store
 
 
 def _after_polls(spark: SparkSession, data_dir: str, job: StreamJob, *reads: str) -> Store:
     """Replay the history to ``job``; if the columns that it ``reads`` are named, only those."""
-    store, curated = Store.temporary(spark), inputs.CURATED.read(spark, data_dir)
+    store, curated = Store(spark), inputs.CURATED.read(spark, data_dir)
     replay(curated.select("extracted_at", *reads) if reads else curated, "extracted_at", job, store)
     return store
 

@@ -124,10 +124,12 @@ def sample_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.sample_map_points(inputs.CURATED.read(spark, data_dir))
 
 
-def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_aircraft(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Distinct aircraft per country for each day and to date, from stored daily sketches."""
     daily = sketches.daily_aircraft_sketches(inputs.CURATED.read(spark, data_dir))
-    table = Store.temporary(spark).table("aircraft_sketches", daily.schema)
+    table = Store(spark, root).table("aircraft_sketches", daily.schema)
     table.replace(daily)
     return sketches.distinct_aircraft(table.read())
 

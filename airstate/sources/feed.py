@@ -102,7 +102,7 @@ def _typed_values() -> dict[str, Column]:
 
 
 def assess_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload's ``status``, entry counts and ``body_hash``.
+    """Each payload's ``snapshot_time``, ``status``, entry counts and ``body_hash``.
 
     Only failed payloads keep their ``body``, so the result is small enough to store or shuffle.
     """
@@ -112,6 +112,7 @@ def assess_payloads(payloads: DataFrame) -> DataFrame:
     return parse_payloads(payloads).select(
         "payload_id",
         "fetched_at",
+        "snapshot_time",
         "status",
         F.when(usable, F.size("entries")).otherwise(0).cast("long").alias("n_states"),
         F.when(usable, F.size(misshapen)).otherwise(0).cast("long").alias("n_misshapen"),

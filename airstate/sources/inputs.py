@@ -11,7 +11,10 @@ from pyspark.sql.types import StructType
 from airstate import schemas
 from airstate.sources import files
 from airstate.sources.store import Store
-from airstate.sources.tables import Table
+from airstate.sources.tables import Load, Table
+
+# The load under which a store takes in a whole input table, and so takes it in only once.
+LOAD = Load("input")
 
 
 @dataclass(frozen=True)

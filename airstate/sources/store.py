@@ -13,13 +13,21 @@ BY_SNAPSHOT_TIME = Partition("snapshot_date", lambda: times.date_of(F.col("snaps
 BY_EXTRACTED_AT = Partition("snapshot_date", lambda: F.to_date("extracted_at"))
 BY_POSITION_TIME = Partition("position_date", lambda: times.date_of(F.col("time_position")))
 
+# The date is read from the key itself, so that equal keys share a date whatever else a row says.
+BY_TRACK_ID = Partition(
+    "position_date", lambda: times.date_of(F.substring_index("track_id", "_", -1).try_cast("long"))
+)
+
 
 class Store:
-    """The tables under ``root``. Their folders are created by the first write."""
+    """The tables under ``root``. Their folders are created by the first write.
+
+    Without a root, the store is an empty one on shared storage that lasts as long as the session.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = work_folder(spark) if root is None else root.rstrip("/")
 
         table = self.table
         self.ingested = table("ingested_payloads", schemas.INGESTED_PAYLOADS)
@@ -36,7 +44,7 @@ class Store:
             "fct_flight_tracks",
             schemas.TRACKS,
             CompactableTable,
-            dated_by=BY_POSITION_TIME,
+            dated_by=BY_TRACK_ID,
             sorted_by=("callsign",),
         )
 
@@ -50,11 +58,6 @@ class Store:
         )
         self.by_name = {each.name: each for each in (self.quarantine, *self.history, *self.models)}
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Store":
-        """An empty store on shared storage that lasts until the application ends."""
-        return cls(spark, work_folder(spark))
-
     def table(self, name: str, schema: StructType, kind: type[Table] = Table, **layout):
         """The table ``name`` under this root; see ``Table`` for the choices of ``layout``."""
         return kind(self.spark, f"{self.root}/{name}", schema, **layout)

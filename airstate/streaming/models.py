@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airstate import schemas
 from airstate.operators import marts
 from airstate.operators.staging import stage, with_speed_kmh
-from airstate.operators.tracks import READINGS, first_arrivals, new_track_points
+from airstate.operators.tracks import READINGS, first_arrivals, new_track_points, with_track_id
 from airstate.session import run_together
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Table
@@ -29,7 +29,7 @@ def stream_tracks(store: Store, curated: Landing, every: int | None = None) -> S
     states = states.select("icao24", "time_position", "extracted_at", *READINGS)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        stored = store.tracks.read_dates_of(batch)
+        stored = store.tracks.read_dates_of(with_track_id(batch))
         store.tracks.commit(new_track_points(first_arrivals(batch), stored), load)
 
     return runner.start(store, "tracks", states, store.tracks, apply, every)

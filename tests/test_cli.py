@@ -26,6 +26,7 @@ def test_from_response_files_to_a_page(spark, run, store, tmp_path):
     (landing / "1.json").write_text(payload(1, 0, [state()])["body"])
     run("ingest", root, landing, "--json")
     run("check", root, tmp_path / "checks", failure="A check could not run")
+    run("audit", root, failure="The models do not match the history")
     run("build", root)
     too_fast = state(t=600, lon=1.0, velocity=350.0)
     (landing / "2.json").write_text(payload(2, 600, [too_fast])["body"])

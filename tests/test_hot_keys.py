@@ -24,6 +24,7 @@ SPLITTING = [
     "route_counts",
     "takeoffs_and_landings",
     "track_path",
+    "turnarounds",
 ]
 
 

@@ -14,6 +14,7 @@ from airstate.learning import (
     corridors,
     forecast,
     ground_status,
+    hidden_alerts,
     next_position,
     phases,
     speed_envelope,
@@ -213,3 +214,30 @@ def test_every_leg_gets_a_score(results, data_dir):
     assert_rows(tuples(scored, *legs.column_names), tuples(legs))
     assert scored["score"].null_count == 0
     assert scored["unusual"].to_numpy().mean() == pytest.approx(0.01, abs=0.002)
+
+
+def test_filling_gaps_uncovers_only_the_alerts_that_they_hid(spark):
+    def flying(name: str, height: float, **others) -> dict:
+        readings = {"baro_altitude": height, "geo_altitude": height, "vertical_rate": 0.0}
+        return state(name, **readings | others)
+
+    parked = {"on_ground": True, "baro_altitude": None, "velocity": 0.0}
+    rows = [flying(f"f{n}", 7_000.0 + 500 * n) for n in range(20)]
+    rows += [state(f"p{n}", **parked) for n in range(20)]
+    rows += [
+        flying("high", 14_000.0, baro_altitude=None),
+        flying(None, 14_000.0, baro_altitude=None, on_ground=None),
+        flying("fast", 9_000.0, on_ground=None, velocity=350.0),
+        flying("ordinary", 9_000.0, baro_altitude=None, on_ground=None),
+        flying("already alerted", 14_000.0, baro_altitude=None, velocity=350.0),
+        flying("nowhere", 14_000.0, baro_altitude=None, latitude=None),
+        flying("no altitudes", 14_000.0, baro_altitude=None, geo_altitude=None),
+        state("parked", **parked | {"on_ground": None}),
+    ]
+    found = hidden_alerts.hidden_alerts(frame(spark, rows, schemas.RAW))
+    expected = [
+        ("high", "Altitud técnica extrema 14000.0 m", False, True),
+        (None, "Altitud técnica extrema 14000.0 m", True, True),
+        ("fast", "Velocidad inusual 1260.0 km/h", True, False),
+    ]
+    assert_rows(found.drop("callsign", "snapshot_time"), expected)

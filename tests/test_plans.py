@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from airstate import schemas
 from airstate.operators.cleaning import normalize
 from airstate.plans import history
+from airstate.plans.audit import audit_models
 from airstate.plans.checks import STANDING_CHECKS, Check, run_checks
 from airstate.plans.ingest import ingest, write_raw
-from airstate.plans.models import build_models, measure_tables
+from airstate.plans.models import append_tracks, build_models, measure_tables
 from airstate.plans.publish import DATASETS, publish_from_store
 from airstate.plans.refresh import CycleFailed, refresh
 from airstate.sources.store import Store
@@ -96,6 +97,14 @@ def test_a_failed_model_fails_the_cycle_and_the_next_one_recovers(spark, store,
     assert_rows(measure_tables([store.tracks]), [("fct_flight_tracks", 3, None, 30_000.0)])
 
 
+def test_a_stored_key_blocks_its_points_even_if_its_row_has_another_time(spark, store):
+    key = f"a00001_{T0}"
+    stored = frame(spark, [state(t=9 * DAY, track_id=key)], schemas.TRACKS)
+    store.tracks.append(stored, "test")
+    append_tracks(store.tracks, frame(spark, [state(track_id=key)], schemas.TRACKS))
+    assert_rows(store.tracks.read(), stored)
+
+
 def test_backfill_adds_only_missing_polls(spark, store):
     for rows in (FIRST, FIRST + SECOND, FIRST + SECOND):
         history.backfill(store.curated, frame(spark, rows, schemas.RAW))
@@ -150,6 +159,22 @@ def test_a_compaction_that_lost_rows_is_never_read(spark, store, monkeypatch):
     assert_rows(store.curated.read(), frame(spark, FIRST))
 
 
+def test_the_audit_names_the_models_that_lag_behind_the_history(spark, store):
+    refresh(store, payloads(spark, 1))
+    assert audit_models(store).filter("NOT passed").isEmpty()
+
+    store.curated.append(frame(spark, [state("c", t=-5, on_ground=True)]), "test")
+    store.tracks.append(frame(spark, [state(track_id="wrong")], schemas.TRACKS), "test")
+    expected = [
+        ("staging_rows", 4, 3, False),
+        ("altitude_mart_observations", 4, 3, False),
+        ("country_mart_observations", 4, 3, False),
+        ("missing_track_points", 0, 1, False),
+        ("malformed_track_ids", 0, 1, False),
+    ]
+    assert_rows(audit_models(store).filter("NOT passed"), expected)
+
+
 def test_a_failing_check_does_not_stop_the_others(spark, store, tmp_path):
     build_models(store, frame(spark, SECOND))
     broken = (

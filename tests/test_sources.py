@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airstate import schemas
+from airstate.operators.tracks import with_track_id
 from airstate.operators.cleaning import conform_legacy
 from airstate.session import run_together, shared_folder, work_folder
 from airstate.sources import feed, inputs
@@ -113,7 +114,7 @@ def test_a_committed_load_is_not_written_twice(spark, store):
 def test_reading_some_dates_opens_only_their_files(spark, tmp_path):
     table = Store(spark, str(tmp_path / "odd name")).tracks
     rows = [state("one"), state("two", t=DAY), state("undated", t=None), state(time_position=2**62)]
-    table.append(frame(spark, rows, schemas.TRACKS), "test")
+    table.append(with_track_id(frame(spark, rows, schemas.TRACKS)), "test")
     assert table.dates() == {date(2024, 1, 1), date(2024, 1, 2), None}
     second_day = table.read([date(2024, 1, 2)])
     assert tuples(second_day, "icao24") == [("two",)] and len(second_day.inputFiles()) == 1
