@@ -14,14 +14,13 @@ from airstate.operators.tracks import path_lists, track_path
 from airstate.plans import audit, checks, history, ingest, models, publish, refresh
 from airstate.queries import catalog
 from airstate.session import build_session
-from airstate.sources.feed import read_payloads
 from airstate.sources.inputs import read_parquet
+from airstate.sources.landing import Landing, ParquetLanding, ResponseLanding, TableLanding
 from airstate.sources.legacy import read_drifting_snapshots
 from airstate.sources.store import Store
 from airstate.sources.tables import Table
 from airstate.streaming import alerts, feed, lost_contact, sessions, totals
 from airstate.streaming.models import stream_marts, stream_tracks
-from airstate.streaming.runner import Landing, ResponseLanding
 
 PAYLOAD_STREAMS = {"curate": feed.stream_curate, "refresh": feed.stream_refresh}
 HISTORY_STREAMS = {
@@ -35,10 +34,14 @@ HISTORY_STREAMS = {
 }
 
 
+def _landed_payloads(spark: SparkSession, path: str, is_json: bool) -> Landing:
+    if is_json:
+        return ResponseLanding(spark, path)
+    return ParquetLanding(spark, path, schemas.PAYLOADS)
+
+
 def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.json:
-        return read_payloads(spark, args.payloads)
-    return read_parquet(spark, args.payloads, schemas.PAYLOADS)
+    return _landed_payloads(spark, args.payloads, args.json).everything()
 
 
 def _stream_tables(store: Store) -> list[Table]:
@@ -67,12 +70,9 @@ def _build(store: Store, args: Namespace) -> None:
     models.build_models(store)
 
 
-def _refresh(store: Store, args: Namespace) -> str | None:
+def _refresh(store: Store, args: Namespace) -> None:
     """Run one whole cycle: ingest, then build."""
-    try:
-        refresh.refresh(store, _payloads(store.spark, args))
-    except refresh.CycleFailed as failure:
-        return str(failure)
+    refresh.refresh(store, _payloads(store.spark, args))
 
 
 def _status(store: Store, args: Namespace) -> None:
@@ -101,7 +101,7 @@ def _compact(store: Store, args: Namespace) -> None:
 
 
 def _superseded(store: Store, args: Namespace) -> None:
-    """List the folders that compaction and streams have replaced, for a retention job."""
+    """List the paths that builds, streams and compaction have replaced, for a retention job."""
     for table in (*store.by_name.values(), *_stream_tables(store), lost_contact.watch_list(store)):
         for folder in table.superseded():
             print(folder)
@@ -144,14 +144,17 @@ def _sql(store: Store, args: Namespace) -> None:
 
 def _stream(store: Store, args: Namespace) -> str | None:
     """Keep a table current as files land."""
-    if args.job in HISTORY_STREAMS:
-        job = HISTORY_STREAMS[args.job]
-        landing = Landing(store.spark, args.landing or store.curated.path, schemas.CURATED)
+    if args.job in PAYLOAD_STREAMS:
+        if not args.landing:
+            return f"The {args.job} stream needs --landing, the folder in which payloads arrive"
+        landing = _landed_payloads(store.spark, args.landing, args.json)
     elif args.landing:
-        job, kind = PAYLOAD_STREAMS[args.job], ResponseLanding if args.json else Landing
-        landing = kind(store.spark, args.landing, schemas.PAYLOADS)
+        landing = ParquetLanding(store.spark, args.landing, schemas.CURATED)
+    elif store.curated.exists():
+        landing = TableLanding(store.curated)
     else:
-        return f"The {args.job} stream needs --landing, the folder in which payloads arrive"
+        return "The store has no history to follow yet"
+    job = (PAYLOAD_STREAMS | HISTORY_STREAMS)[args.job]
     job(store, landing, None if args.once else args.every).awaitTermination()
 
 
@@ -183,14 +186,14 @@ def build_parser() -> argparse.ArgumentParser:
     for run in (_build, _status, _audit, _compact, _superseded):
         command(run)
     command(_backfill).add_argument("raw", help="Parquet table of raw states")
-    command(_check).add_argument("output", help="folder for each check's rows")
+    command(_check).add_argument("output", help="new folder for each check's rows")
 
     legacy = command(_import_legacy)
     legacy.add_argument("snapshots", help="Parquet table of legacy states")
     legacy.add_argument("--drifting", action="store_true", help="types differ from file to file")
 
     page = command(_publish)
-    page.add_argument("output", help="folder for the data sets")
+    page.add_argument("output", help="new folder for the data sets")
     page.add_argument("--country", action="append", default=[], help="repeatable; default is all")
     page.add_argument("--search", default="", help="callsign whose trajectory to publish")
 
@@ -218,4 +221,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return None
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airstate").setLevel(logging.INFO)
-    return args.run(Store(spark or build_session(args.master), args.root), args)
+    try:
+        return args.run(Store(spark or build_session(args.master), args.root), args)
+    except (refresh.CycleFailed, history.CompactionError, FileExistsError) as failure:
+        return str(failure)

@@ -107,16 +107,18 @@ def learn_route_corridors(
     ``spread_km`` is the root mean square distance of the corridor's legs from the waypoint.
     """
     legs = assign_corridors(leg_shapes(curated), width_km)
-    axes = geo.cartesian_km(F.col("at"))
+    usage = legs.groupBy("corridor_id").agg(
+        F.count("*").alias("legs"), F.count_distinct("icao24").alias("aircraft")
+    )
+    axes = dict(zip(AXES, geo.cartesian_km(F.col("at"))))
     return (
-        legs.select("*", F.posexplode("shape").alias("place", "at"))
+        legs.select("corridor_id", F.posexplode("shape").alias("place", "at"))
+        .withColumns(axes)
         .groupBy("corridor_id", (F.col("place") + 1).alias("waypoint_no"))
         .agg(
             geo.from_cartesian(*map(F.avg, axes)).alias("typical"),
             F.sqrt(sum(map(F.var_pop, axes))).alias("spread_km"),
-            F.count("*").alias("legs"),
-            F.count_distinct("icao24").alias("aircraft"),
         )
-        .filter(F.col("legs") >= min_legs)
+        .join(usage.filter(F.col("legs") >= min_legs), "corridor_id")
         .select("corridor_id", "waypoint_no", "typical.*", "spread_km", "legs", "aircraft")
     )

@@ -14,6 +14,7 @@ from airstate.functions.alerts import (
 )
 from airstate.operators.cleaning import require_position
 from airstate.operators.fixes import least_per_second, seconds_since_previous, timed
+from airstate.operators.skew import narrowed_to
 from airstate.operators.staging import airborne, with_speed_kmh
 from airstate.operators.timelines import overlapping_blocks
 
@@ -61,8 +62,11 @@ def alert_track_context(
     curated: DataFrame, seconds: int = 1_800, limits: AlertLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """How each alerted aircraft flew within ``seconds`` before and after the alert."""
+    slot = F.floor(F.col("time_position") / seconds)
+    states = with_speed_kmh(timed(curated)).withColumn("slot", slot)
+    slots_around = F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")
     points = (
-        with_speed_kmh(timed(curated))
+        narrowed_to(states, states.filter(is_alert(limits)).select("icao24", slots_around))
         .groupBy("icao24", "time_position")
         .agg(
             F.bool_or(is_alert(limits)).alias("alerted"),

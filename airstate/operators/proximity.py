@@ -9,9 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstate.functions import geo
+from airstate.functions import geo, times
 from airstate.functions.alerts import DEFAULT_LIMITS, AlertLimits, is_alert
-from airstate.operators.fixes import timed
 from airstate.operators.skew import salted_join, top_per_key
 from airstate.operators.staging import airborne, with_speed_kmh
 from airstate.session import materialize
@@ -93,13 +92,17 @@ def close_encounters(
 
     The default radius is five nautical miles. Exactly ``vertical_m`` apart is still separated.
     """
+    # Most positions are seconds from their poll. With the poll's time in the middle of a cell, they
+    # need no copies along the time axis.
+    cell_start = times.epoch_seconds(F.col("extracted_at")) - seconds * RANGES_PER_CELL // 2
+    clock = F.try_subtract("time_position", cell_start).alias("clock")
     positions = (
-        timed(airborne(curated))
-        .filter(F.isnotnull("baro_altitude"))
-        .select("extracted_at", "icao24", "time_position", "longitude", "latitude", "baro_altitude")
+        airborne(curated)
+        .dropna(subset=["icao24", "time_position", "baro_altitude", *SITE])
+        .select(*SITE, "icao24", "baro_altitude", clock)
         .distinct()
     )
-    ranges = {"baro_altitude": vertical_m, "time_position": seconds}
+    ranges = {"baro_altitude": vertical_m, "clock": seconds}
     a, b = F.col("seeker"), F.col("other")
     return (
         pairs_within(positions, positions, radius_km, POLL, ranges)
@@ -124,8 +127,7 @@ def nearest_traffic_to_alerts(
     """The ``k`` nearest other airborne aircraft within range of each alerted one, per poll.
 
     The search is made once per site, a position in a poll, and for one neighbour more than asked,
-    since one of them may be the alerted aircraft itself. Where more aircraft than that report the
-    very same position, the rest would lose every tie and need not be candidates.
+    since one of them may be the alerted aircraft itself.
     """
     aircraft = materialize(
         with_speed_kmh(airborne(curated))
@@ -134,8 +136,8 @@ def nearest_traffic_to_alerts(
         .agg(F.min(geo.position()).alias("at"), F.bool_or(is_alert(limits)).alias("alerted"))
         .select("extracted_at", "icao24", "at.*", "alerted")
     )
-    alerted = aircraft.filter("alerted").select(*SITE, "icao24")
-    traffic = top_per_key(aircraft, SITE, ["icao24"], k + 1, "tie").select(*SITE, "icao24")
+    alerted = materialize(aircraft.filter("alerted").select(*SITE, "icao24"))
+    traffic = aircraft.select(*SITE, "icao24")
     nearest = _nearest(alerted.select(*SITE).distinct(), traffic, k + 1, radius_km, crowded_sites)
 
     neighbours = salted_join(alerted, nearest, SITE)

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstate.plans.delivery import deliver, undelivered
+from airstate.plans.delivery import deliver, require_unused, undelivered
 from airstate.session import run_together
 from airstate.sources.store import Store
 
@@ -55,6 +55,7 @@ def run_checks(store: Store, output: str, checks: Sequence[Check] = STANDING_CHE
 
     A check that cannot run, for example because its table is not built, does not stop the others.
     """
+    require_unused(store.spark, output)
     store.register()
 
     def run(check: Check) -> DataFrame:

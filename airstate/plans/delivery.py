@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstate.functions.numbers import total
+from airstate.sources import files
 from airstate.sources.inputs import read_parquet
 
 
+def require_unused(spark: SparkSession, output: str) -> None:
+    """Refuse a folder that already holds something, rather than overwrite it or mix with it."""
+    if files.find(spark, output, "*"):
+        raise FileExistsError(f"{output} is not empty")
+
+
 def deliver(rows: DataFrame, path: str, count_column: str | None = None) -> DataFrame:
-    """Write ``rows`` as plain Parquet and return their ``row_count`` and ``observations``."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write ``rows`` to a new Parquet folder; return their ``row_count`` and ``observations``."""
+    rows.write.parquet(path)
     observations = total(count_column) if count_column else F.count("*")
     written = read_parquet(rows.sparkSession, path, rows.schema)
     return written.agg(F.count("*").alias("row_count"), observations.alias("observations"))

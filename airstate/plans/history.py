@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from airstate.operators.cleaning import conform_legacy, curate
 from airstate.operators.skew import broadcast_if_small
+from airstate.session import run_together
 from airstate.sources.tables import CompactableTable, Table
 
 
@@ -43,10 +44,13 @@ def compact(table: CompactableTable) -> list[date | None]:
     if days:
         source, day = table.read(days, loads), table.dated_by.value()
         compaction = table.compacted.next_load("compaction")
-        table.compacted.write(source.withColumn("day", day).hint("rebalance", "day"), compaction)
-
-        expected = _rows_per_day(source, day)
-        written = _rows_per_day(table.compacted.read_load(compaction), day)
+        by_day = source.withColumn("day", day).hint("rebalance", "day")
+        expected, _ = run_together(
+            table.spark,
+            lambda: _rows_per_day(source, day),
+            lambda: table.compacted.write(by_day, compaction),
+        )
+        written = _rows_per_day(table.compacted.read_loads(compaction), day)
         if written != expected:
             raise CompactionError(f"Wrote {written} rows per day instead of {expected}")
         table.switch_to(compaction, holding=loads)

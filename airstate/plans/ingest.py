@@ -79,4 +79,4 @@ def _lacking(store: Store, table: Table) -> list[Load]:
 
 def _derive(store: Store, table: Table, transform: Callable[[DataFrame], DataFrame]) -> None:
     for load in _lacking(store, table):
-        table.commit(transform(store.raw.read_load(load)), load)
+        table.commit(transform(store.raw.read_loads(load)), load)

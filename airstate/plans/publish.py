@@ -11,7 +11,7 @@ from airstate.operators import dashboard
 from airstate.operators.marts import flight_alerts
 from airstate.operators.staging import current_states
 from airstate.operators.tracks import track_lookup
-from airstate.plans.delivery import deliver, undelivered
+from airstate.plans.delivery import deliver, require_unused, undelivered
 from airstate.session import materialize, run_together
 from airstate.sources.store import Store
 
@@ -42,6 +42,7 @@ def publish_page(
     A table that is not built yet is passed as None. The data sets that need it are reported with
     null sizes, and the others are still written.
     """
+    require_unused(spark, output)
     page = {}
     if staged is not None:
         now = materialize(current_states(staged, countries).hint("rebalance"))

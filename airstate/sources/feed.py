@@ -19,7 +19,8 @@ FAILED_STATUSES = ("no_body", "not_json", "no_time")
 def payloads_of_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Responses saved as one JSON file each, as a table or a stream of payloads.
 
-    The id is a hash of the file's path, so reading the folder again gives the same ids.
+    The id is a hash of the file's path, so reading the folder again gives the same ids. Spark
+    skips files of zero bytes, so those are no payloads.
     """
     landed = reader.text(path, wholetext=True, recursiveFileLookup=True)
     landed_at = F.unix_seconds("_metadata.file_modification_time")

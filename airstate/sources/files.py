@@ -1,13 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,9 +25,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob ``pattern``, relative to it and sorted."""
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     system, location = _locate(spark, f"{literal}/{pattern}")
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    # Joined into one text, all paths reach Python in a single call.
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n") if paths else ""
     depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in system.globStatus(location) or [])
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+    return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -31,16 +38,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that must not exist yet."""
-    system, location = _locate(spark, path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears with all of its text or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
     with closing(system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
+    move(spark, draft, path)
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    """Rename a file or folder to a path that must not exist yet."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
         raise OSError(f"Could not move {path} to {new_path}")
 
 

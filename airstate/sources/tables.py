@@ -1,17 +1,18 @@
 """Parquet tables that can be written again after a failure without losing or doubling rows.
 
 Every write is a *load* with a folder of its own, ``load=<source>-<number>``, and counts only once
-a marker in ``_commits`` follows its data. Readers skip unmarked loads, a retry overwrites them, and
-committing a marked load again does nothing. Only one job at a time may write as each source.
+a marker follows its data. Readers skip unmarked loads, and committing a marked load again does
+nothing. Replacing a table starts a new generation of markers, so readers see either all of the old
+content or all of the new. No write deletes anything; ``superseded`` lists what may go.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstate import schemas
@@ -46,7 +47,7 @@ class Partition(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A table that holds the rows of all its loads.
+    """A table that holds the rows of all its loads. Only one job at a time may write it.
 
     ``dated_by`` gives each date a folder, and ``split_by`` may divide those further.
     ``provisional`` instead names a boolean column for rows that the next load restates, such as
@@ -65,18 +66,24 @@ class Table:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def marker_folder(self) -> str:
+        """Holds a file ``<generation>.<load>`` per committed load, with the load's name in it."""
+        return f"{self.path}/_commits"
+
     def loads(self) -> list[Load]:
-        """The committed loads, in order."""
-        return sorted(map(Load.named, files.find(self.spark, f"{self.path}/_commits", "*")))
+        """The loads committed since the table was last replaced, in order."""
+        markers = self._markers()
+        return [load for generation, load in markers if generation == markers[-1][0]]
 
     def has(self, load: Load) -> bool:
-        return files.exists(self.spark, self._marker(load))
+        return load in self.loads()
 
     def exists(self) -> bool:
-        return bool(self.loads())
+        return bool(self._markers())
 
     def next_load(self, source: str) -> Load:
-        numbers = [load.number for load in self.loads() if load.source == source]
+        numbers = [load.number for _, load in self._markers() if load.source == source]
         return Load(source, max(numbers, default=-1) + 1)
 
     def dates(self, loads: Sequence[Load] | None = None) -> set[date | None]:
@@ -102,51 +109,62 @@ class Table:
         """The stored rows of the dates that ``rows`` fall on."""
         return self.read(self.dates_of(rows) if self.exists() else ())
 
-    def read_load(self, load: Load) -> DataFrame:
-        """The rows written as ``load``, whether or not they count yet."""
-        return self._scan(self._written([load]))
+    def read_loads(self, *loads: Load) -> DataFrame:
+        """The rows written as ``loads``, whether or not they count yet."""
+        return self._scan([self._folder(load) for load in loads])
 
     def append(self, rows: DataFrame, source: str) -> None:
         self.commit(rows, self.next_load(source))
 
-    def commit(self, rows: DataFrame, load: Load) -> None:
+    def commit(self, rows: DataFrame, load: Load, replacing: bool = False) -> None:
         """Write and mark ``rows`` as ``load``, unless an earlier attempt already did."""
         if not self.has(load):
             self.write(rows, load)
-            self.mark(load)
+            self.mark(load, replacing)
+
+    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Make ``rows`` the table's only content. If that fails, the earlier content stays."""
+        self.commit(rows, load or self.next_load("build"), replacing=True)
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        """Write the files of an unmarked ``load``, in place of those of any earlier attempt."""
-        self._save(rows.select(self.schema.names), self._folder(load))
+        """Write the files of an unmarked ``load``. Those of an earlier attempt are set aside."""
+        folder = self._folder(load)
+        if files.exists(self.spark, folder):
+            files.move(self.spark, folder, f"{self.path}/_abandoned-{uuid.uuid4().hex}")
 
-    def mark(self, load: Load) -> None:
-        """Make a written load count."""
-        files.write_text(self.spark, self._marker(load))
+        derived = {level.column: level.value() for level in (self.dated_by, self.split_by) if level}
+        levels = [self.provisional] if self.provisional else list(derived)
+        rows = rows.select(self.schema.names).withColumns(derived)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*levels, *self.sorted_by)
+        rows.write.parquet(folder, partitionBy=levels)
 
-    def replace(self, rows: DataFrame, load: Load = Load("build")) -> None:
-        """Make ``rows`` the table's only content."""
-        labelled = rows.select(*self.schema.names, F.lit(str(load)).alias("load"))
-        self._save(labelled, self.path, "load")
-        self.mark(load)
+    def mark(self, load: Load, replacing: bool = False) -> None:
+        """Make a written load count, beside the loads before it or in their place."""
+        generation = max((generation for generation, _ in self._markers()), default=0)
+        marker = self._marker(generation + 1 if replacing else generation, load)
+        files.write_text(self.spark, marker, str(load))
 
     def superseded(self) -> list[str]:
-        """The folders that nothing reads any more, which a retention job may therefore expire."""
-        loads = self.loads()
-        return sorted(set(self._written(loads)) - set(self._folders(loads)))
+        """The paths that nothing reads any more, which a retention job may therefore expire."""
+        markers, loads = self._markers(), self.loads()
+        replaced = [(generation, load) for generation, load in markers if load not in loads]
+        abandoned = files.find(self.spark, self.path, "_abandoned-*")
+        paths = [f"{self.path}/{name}" for name in abandoned] + self._unread(loads)
+        paths += [self._folder(load) for _, load in replaced]
+        paths += [self._marker(*marker) for marker in replaced]
+        return [path for path in paths if files.exists(self.spark, path)]
 
     def _folder(self, load: Load) -> str:
         return f"{self.path}/load={load}"
 
-    def _marker(self, load: Load) -> str:
-        return f"{self.path}/_commits/{load}"
+    def _marker(self, generation: int, load: Load) -> str:
+        return f"{self.marker_folder}/{generation:06d}.{load}"
 
-    def _save(self, rows: DataFrame, path: str, *outer_levels: str) -> None:
-        derived = {level.column: level.value() for level in (self.dated_by, self.split_by) if level}
-        levels = [name for name in (*outer_levels, *derived, self.provisional) if name]
-        rows = rows.withColumns(derived)
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(*levels, *self.sorted_by)
-        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", levels)
+    def _markers(self) -> list[tuple[int, Load]]:
+        names = files.find(self.spark, self.marker_folder, "[0-9]*")
+        parts = (name.split(".", 1) for name in names)
+        return sorted((int(generation), Load.named(load)) for generation, load in parts)
 
     def _written(self, loads: Sequence[Load]) -> list[str]:
         """The folders of ``loads``, one per date or flag if the table has those, oldest first."""
@@ -167,6 +185,9 @@ class Table:
             if not folder.endswith(flagged) or folder == self._folder(loads[-1]) + flagged
         ]
 
+    def _unread(self, loads: Sequence[Load]) -> list[str]:
+        return sorted(set(self._written(loads)) - set(self._folders(loads)))
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
@@ -203,35 +224,39 @@ class CompactableTable(Table):
 
     @property
     def compacted(self) -> VersionedTable:
-        # The underscore hides the copy from streams that follow the table's folder.
         path = f"{self.path}/_compacted"
         return VersionedTable(self.spark, path, self.schema, self.dated_by, None, self.sorted_by)
 
     def uncompacted(self, loads: Sequence[Load]) -> list[Load]:
         """Those of ``loads`` whose rows the compacted copy does not hold."""
-        return self._outside(loads, self.compacted.loads())
+        return self._copy_and_rest(loads)[1]
 
     def switch_to(self, compaction: Load, holding: Sequence[Load]) -> None:
         """Mark a written ``compaction``, after which readers skip the loads it is ``holding``."""
         files.write_text(self.spark, self._manifest(compaction), "\n".join(map(str, holding)))
-        self.compacted.mark(compaction)
-
-    def superseded(self) -> list[str]:
-        return super().superseded() + self.compacted.superseded()
+        self.compacted.mark(compaction, replacing=self.uncompacted(holding) == list(holding))
 
     def _manifest(self, compaction: Load) -> str:
         return f"{self.compacted._folder(compaction)}/_loads"
 
-    def _outside(self, loads: Sequence[Load], compactions: Sequence[Load]) -> list[Load]:
-        if not compactions:
-            return list(loads)
-        held = set(files.read_text(self.spark, self._manifest(compactions[-1])).splitlines())
-        return [load for load in loads if str(load) not in held]
+    def _copy_and_rest(self, loads: Sequence[Load]) -> tuple[list[Load], list[Load]]:
+        """The compactions up to the newest that holds only ``loads``, and the loads left over."""
+        compactions = self.compacted.loads()
+        while compactions:
+            names = files.read_text(self.spark, self._manifest(compactions[-1])).splitlines()
+            held = set(map(Load.named, names))
+            if held <= set(loads):
+                return compactions, [load for load in loads if load not in held]
+            compactions.pop()
+        return [], list(loads)
 
     def _folders(self, loads: Sequence[Load]) -> list[str]:
-        compactions = self.compacted.loads()
-        newer = self._written(self._outside(loads, compactions))
-        return self.compacted._folders(compactions) + newer
+        compactions, rest = self._copy_and_rest(loads)
+        return self.compacted._folders(compactions) + self._written(rest)
+
+    def _unread(self, loads: Sequence[Load]) -> list[str]:
+        held = sorted(set(loads) - set(self.uncompacted(loads)))
+        return [*map(self._folder, held), *self.compacted.superseded()]
 
 
 def _date_of_folder(folder: str) -> date | None:

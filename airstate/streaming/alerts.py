@@ -8,10 +8,10 @@ from airstate.operators.fixes import timed
 from airstate.operators.marts import classify_alert
 from airstate.operators.staging import with_speed_kmh
 from airstate.schemas import BIGINT, STRING, schema
+from airstate.sources.landing import Landing
 from airstate.sources.store import BY_POSITION_TIME, Store
 from airstate.sources.tables import Load, Table
 from airstate.streaming import runner
-from airstate.streaming.runner import Landing
 
 ALERT_FEED = schema(icao24=STRING, time_position=BIGINT, alert_level=STRING)
 
@@ -23,10 +23,15 @@ def alert_feed(store: Store) -> Table:
 def stream_alert_feed(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
     """Append the alerts of each batch that the feed does not hold yet."""
     feed = alert_feed(store)
-    raised = classify_alert(with_speed_kmh(timed(curated.stream())).filter(is_alert()))
 
-    def apply(batch: DataFrame, load: Load) -> None:
-        emitted = feed.read_dates_of(batch)
-        feed.commit(batch.distinct().join(emitted, ALERT_FEED.names, "left_anti"), load)
+    def apply(raised: DataFrame, load: Load) -> None:
+        emitted = feed.read_dates_of(raised)
+        feed.commit(raised.distinct().join(emitted, ALERT_FEED.names, "left_anti"), load)
 
-    return runner.start(store, feed.name, raised.select(ALERT_FEED.names), feed, apply, every)
+    return runner.start(
+        store, curated, every, job=feed.name, target=feed, prepare=_raised_alerts, apply=apply
+    )
+
+
+def _raised_alerts(states: DataFrame) -> DataFrame:
+    return classify_alert(with_speed_kmh(timed(states)).filter(is_alert())).select(ALERT_FEED.names)

@@ -10,17 +10,24 @@ from airstate.plans.ingest import ingest
 from airstate.plans.models import append_tracks
 from airstate.session import run_together
 from airstate.sources.feed import decode_states
+from airstate.sources.landing import Landing
 from airstate.sources.store import Store
 from airstate.sources.tables import Load
 from airstate.streaming import runner
 from airstate.streaming.models import update_marts
-from airstate.streaming.runner import Landing
 
 
 def stream_curate(store: Store, payloads: Landing, every: int | None = None) -> StreamingQuery:
     """Decode and clean each response as it lands, and append it to the curated history."""
-    curated = curate(decode_states(payloads.stream()))
-    return runner.start(store, "curate", curated, store.curated, store.curated.commit, every)
+    return runner.start(
+        store,
+        payloads,
+        every,
+        job="curate",
+        target=store.curated,
+        prepare=lambda landed: curate(decode_states(landed)),
+        apply=store.curated.commit,
+    )
 
 
 def stream_refresh(store: Store, payloads: Landing, every: int | None = None) -> StreamingQuery:
@@ -32,11 +39,13 @@ def stream_refresh(store: Store, payloads: Landing, every: int | None = None) ->
 
     def apply(batch: DataFrame, load: Load) -> None:
         ingest(store, batch, load)
-        added = store.curated.read_load(load) if load.number else store.curated.read()
+        # A batch of nothing but known payloads leaves no load.
+        own = [load] if store.curated.has(load) else []
+        added = store.curated.read_loads(*own) if load.number else store.curated.read()
         run_together(
             store.spark,
             lambda: update_marts(store, added, load),
             lambda: append_tracks(store.tracks, track_points(with_speed_kmh(added)), load),
         )
 
-    return runner.start(store, "refresh", payloads.stream(), store.staging, apply, every)
+    return runner.start(store, payloads, every, job="refresh", target=store.staging, apply=apply)

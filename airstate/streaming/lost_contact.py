@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from airstate.operators.skew import broadcast_if_small
 from airstate.operators.timelines import poll_order
 from airstate.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema
+from airstate.sources.landing import Landing
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Table
 from airstate.streaming import runner
-from airstate.streaming.runner import Landing
 
 SILENT_POLLS = 3
 
@@ -53,8 +53,12 @@ def stream_lost_contact(store: Store, curated: Landing, every: int | None = None
             history = curated.everything() if load.number else batch
             watch.replace(advance(still_open.limit(0), history), load)
 
-    states = curated.stream().select("icao24", "extracted_at", "on_ground", "baro_altitude")
-    return runner.start(store, watch.name, states, watch, apply, every)
+    def prepare(states: DataFrame) -> DataFrame:
+        return states.select("icao24", "extracted_at", "on_ground", "baro_altitude")
+
+    return runner.start(
+        store, curated, every, job=watch.name, target=watch, prepare=prepare, apply=apply
+    )
 
 
 def advance(still_open: DataFrame, batch: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from airstate import schemas
 from airstate.operators import marts
 from airstate.operators.staging import stage, with_speed_kmh
-from airstate.operators.tracks import READINGS, first_arrivals, new_track_points, with_track_id
+from airstate.operators.tracks import first_arrivals, new_track_points, with_track_id
 from airstate.session import run_together
+from airstate.sources.landing import Landing
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Table
 from airstate.streaming import runner
-from airstate.streaming.runner import Landing
 
 # The altitude mart's files also carry what is needed to extend its means. Readers never see it.
 _ALTITUDE_TOTALS = schemas.schema(
@@ -25,20 +25,23 @@ _ALTITUDE_TOTALS = schemas.schema(
 
 def stream_tracks(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
     """Append each batch's unseen track keys. The first arrival of a key wins and never expires."""
-    states = with_speed_kmh(curated.stream())
-    states = states.select("icao24", "time_position", "extracted_at", *READINGS)
 
-    def apply(batch: DataFrame, load: Load) -> None:
-        stored = store.tracks.read_dates_of(with_track_id(batch))
-        store.tracks.commit(new_track_points(first_arrivals(batch), stored), load)
+    def prepare(states: DataFrame) -> DataFrame:
+        return with_track_id(with_speed_kmh(states)).select(*schemas.TRACKS.names, "extracted_at")
 
-    return runner.start(store, "tracks", states, store.tracks, apply, every)
+    def apply(points: DataFrame, load: Load) -> None:
+        stored = store.tracks.read_dates_of(points)
+        store.tracks.commit(new_track_points(first_arrivals(points), stored), load)
+
+    return runner.start(
+        store, curated, every, job="tracks", target=store.tracks, prepare=prepare, apply=apply
+    )
 
 
 def stream_marts(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
     """Keep staging and the three rebuilt marts equal to a full build over all rows so far."""
     apply = partial(update_marts, store)
-    return runner.start(store, "marts", curated.stream(), store.staging, apply, every)
+    return runner.start(store, curated, every, job="marts", target=store.staging, apply=apply)
 
 
 def update_marts(store: Store, batch: DataFrame, load: Load) -> None:
@@ -62,7 +65,7 @@ def update_marts(store: Store, batch: DataFrame, load: Load) -> None:
     flagged = held(store.staging).filter("is_latest").select(batch.columns)
     write(store.staging, stage(batch.unionByName(flagged)))
 
-    restaged = store.staging.read_load(load)
+    restaged = store.staging.read_loads(load)
     altitudes = replace(store.altitude_mart, schema=_ALTITUDE_TOTALS)
     run_together(
         store.spark,

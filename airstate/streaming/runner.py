@@ -1,86 +1,56 @@
-"""What all streams share: a landing folder, a trigger, and micro-batches as table loads.
+"""What all streams share: a checkpoint, a trigger, and micro-batches as table loads.
 
 No stream sets a watermark, because polls land hours late and must still count. Spark's state store
 could then never drop a key, so state lives in tables instead, of which a batch reads only the days
 that it touches.
 """
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from airstate import schemas
 from airstate.functions import times
 from airstate.session import work_folder
 from airstate.sources import files
-from airstate.sources.feed import payloads_of_files
+from airstate.sources.landing import Landing, ParquetLanding, Prepare
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Table
 
-
-@dataclass(frozen=True)
-class Landing:
-    """A folder in which Parquet files of one schema keep arriving, at any depth."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def stream(self) -> DataFrame:
-        return self._reader().schema(self.schema).parquet(self.path)
-
-    def everything(self) -> DataFrame:
-        """All rows that have landed so far."""
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
-
-    def _reader(self) -> DataStreamReader:
-        # By default the file source skips files that are a week older than the newest it has seen.
-        return self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-
-
-@dataclass(frozen=True)
-class ResponseLanding(Landing):
-    """A folder in which responses of the feed keep arriving, as one JSON file each."""
-
-    schema: StructType = schemas.PAYLOADS
-
-    def stream(self) -> DataFrame:
-        return payloads_of_files(self._reader(), self.path)
-
-    def everything(self) -> DataFrame:
-        return payloads_of_files(self.spark.read, self.path)
-
+logger = logging.getLogger(__name__)
 
 StreamJob = Callable[[Store, Landing], StreamingQuery]
 
 
 def start(
     store: Store,
+    landing: Landing,
+    every: int | None,
+    *,
     job: str,
-    rows: DataFrame,
     target: Table,
     apply: Callable[[DataFrame, Load], None],
-    every: int | None,
+    prepare: Prepare = lambda rows: rows,
 ) -> StreamingQuery:
     """Call ``apply(batch, load)`` each ``every`` seconds, or once over what has landed if None.
 
+    ``prepare`` is the part of the job that works row by row, and so decides which columns are read.
     ``apply`` must commit ``load`` to ``target``. A batch that is replayed after a stop has the same
     load, and a table ignores a load that it already has, so every batch counts exactly once.
     """
     checkpoint = store.stream_checkpoint(job)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if target.next_load(job).number > batch_id + 1:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if any(load.source == job and load.number > batch_id for load in target.loads()):
             raise RuntimeError(f"{target.path} is ahead of the checkpoint in {checkpoint}")
         apply(batch, Load(job, batch_id))
+        logger.info("Stream %s has finished batch %d", job, batch_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
-    writer = rows.writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(run).trigger(**trigger).start()
+    writer = landing.each_batch(prepare, process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
 
 
 def replay(rows: DataFrame, time: str, job: StreamJob, store: Store, batches: int = 3) -> None:
@@ -90,10 +60,10 @@ def replay(rows: DataFrame, time: str, job: StreamJob, store: Store, batches: in
     by one, and the stream restarts from its checkpoint for each.
     """
     spark, seconds = store.spark, times.epoch_seconds(F.col(time))
-    first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
+    first, last = rows.agg(*map(times.epoch_seconds, (F.min(time), F.max(time)))).first()
     if first is None:
         return
-    waiting, landing = work_folder(spark), Landing(spark, work_folder(spark), rows.schema)
+    waiting, landing = work_folder(spark), ParquetLanding(spark, work_folder(spark), rows.schema)
     parts = rows.withColumn("part", F.floor((seconds - first) * batches / (last - first + 1)))
     parts.write.parquet(waiting, "append", ["part"])
     for part in (f"part={number}" for number in range(batches)):

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airstate.functions.times import MAX_GAP_SECONDS, date_of
 from airstate.schemas import BIGINT, DOUBLE, STRING, schema
+from airstate.sources.landing import Landing
 from airstate.sources.store import Store
 from airstate.sources.tables import Dates, Load, Partition, VersionedTable
 from airstate.streaming import runner
-from airstate.streaming.runner import Landing
 
 SESSIONS = schema(
     icao24=STRING,
@@ -34,17 +34,6 @@ def stream_contact_sessions(
     days before that are neither read nor rewritten.
     """
     sessions = contact_sessions(store)
-    messages = (
-        curated.stream()
-        .dropna(subset=["icao24", "last_contact"])
-        .select(
-            "icao24",
-            F.col("last_contact").alias("session_start"),
-            F.col("last_contact").alias("session_end"),
-            F.lit(1).alias("observations"),
-            F.col("baro_altitude").alias("max_altitude"),
-        )
-    )
 
     def apply(batch: DataFrame, load: Load) -> None:
         dates = _affected_dates(sessions, batch, max_gap)
@@ -53,7 +42,20 @@ def stream_contact_sessions(
         merged = merge_sessions(slots.unionByName(sessions.read(dates)), max_gap)
         sessions.restate(merged, dates, load)
 
-    return runner.start(store, sessions.name, messages, sessions, apply, every)
+    return runner.start(
+        store, curated, every, job=sessions.name, target=sessions, prepare=_messages, apply=apply
+    )
+
+
+def _messages(states: DataFrame) -> DataFrame:
+    """Every message as a session of its own."""
+    return states.dropna(subset=["icao24", "last_contact"]).select(
+        "icao24",
+        F.col("last_contact").alias("session_start"),
+        F.col("last_contact").alias("session_end"),
+        F.lit(1).alias("observations"),
+        F.col("baro_altitude").alias("max_altitude"),
+    )
 
 
 def _affected_dates(sessions: VersionedTable, messages: DataFrame, max_gap: int) -> Dates:

@@ -15,10 +15,10 @@ from airstate.functions.ordering import greatest_first, sort_key
 from airstate.functions.times import POLL_SECONDS, newest_first, timestamp_of
 from airstate.operators.fixes import timed
 from airstate.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
+from airstate.sources.landing import Landing
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Partition, VersionedTable
 from airstate.streaming import runner
-from airstate.streaming.runner import Landing
 
 AIRCRAFT = schema(
     icao24=STRING,
@@ -59,28 +59,31 @@ def stream_aircraft_upsert(
 ) -> StreamingQuery:
     """Keep one record per aircraft. A late row is counted but never replaces a newer position."""
     table = replace(aircraft(store), schema=_AIRCRAFT_STATE)
-    shown = ("longitude", "latitude", "callsign")
-    records = timed(curated.stream()).select(
-        "icao24",
-        F.col("time_position").alias("first_seen"),
-        F.col("time_position").alias("last_seen"),
-        F.lit(1).alias("observations"),
-        *shown,
-        "extracted_at",
+
+    def apply(records: DataFrame, load: Load) -> None:
+        table.commit(_merge_records(records.unionByName(table.read())), load)
+
+    return runner.start(
+        store, curated, every, job=table.name, target=table, prepare=_as_records, apply=apply
     )
-    recency = sort_key(greatest_first("last_seen"), newest_first(F.col("extracted_at")), *shown)
 
-    def apply(batch: DataFrame, load: Load) -> None:
-        per_aircraft = batch.unionByName(table.read()).groupBy("icao24")
-        merged = per_aircraft.agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("observations").alias("observations"),
-            F.min_by(F.struct(*shown, "extracted_at"), recency).alias("newest"),
-        )
-        table.commit(merged.select("*", "newest.*"), load)
 
-    return runner.start(store, table.name, records, table, apply, every)
+def _as_records(states: DataFrame) -> DataFrame:
+    time = F.col("time_position")
+    totals = {"first_seen": time, "last_seen": time, "observations": F.lit(1)}
+    return timed(states).withColumns(totals).select(_AIRCRAFT_STATE.names)
+
+
+def _merge_records(records: DataFrame) -> DataFrame:
+    shown = ("longitude", "latitude", "callsign")
+    recency = sort_key(greatest_first("last_seen"), newest_first(F.col("extracted_at")), *shown)
+    merged = records.groupBy("icao24").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("observations").alias("observations"),
+        F.min_by(F.struct(*shown, "extracted_at"), recency).alias("newest"),
+    )
+    return merged.select("*", "newest.*")
 
 
 def stream_country_windows(
@@ -88,25 +91,30 @@ def stream_country_windows(
 ) -> StreamingQuery:
     """Keep each country's traffic in half-hour windows that start every ten minutes."""
     table = replace(country_windows(store), schema=_WINDOW_STATE)
-    keys = ("window_start", "origin_country")
-    amounts = {
-        "observations": F.lit(1),
-        "airborne": F.col("on_ground").eqNullSafe(False).cast("long"),
-        "speed_sum": airborne_speed(),
-        "speed_count": airborne_speed().isNotNull().cast("long"),
-    }
+
+    def apply(windowed: DataFrame, load: Load) -> None:
+        stored = table.read_dates_of(windowed).select(windowed.columns)
+        table.commit(_merge_windows(windowed.union(stored)), load)
+
+    return runner.start(
+        store, curated, every, job=table.name, target=table, prepare=_in_windows, apply=apply
+    )
+
+
+def _in_windows(states: DataFrame) -> DataFrame:
     window = F.window("position_time", f"{WINDOW_SECONDS} seconds", f"{POLL_SECONDS} seconds")
-    windowed = (
-        curated.stream()
-        .withColumns({"position_time": timestamp_of(F.col("time_position")), **amounts})
-        .withColumn("window_start", window["start"])
-        .select(*keys, *amounts)
+    return states.withColumn("position_time", timestamp_of(F.col("time_position"))).select(
+        window["start"].alias("window_start"),
+        "origin_country",
+        F.lit(1).alias("observations"),
+        F.col("on_ground").eqNullSafe(False).cast("long").alias("airborne"),
+        airborne_speed().alias("speed_sum"),
+        airborne_speed().isNotNull().cast("long").alias("speed_count"),
     )
 
-    def apply(batch: DataFrame, load: Load) -> None:
-        stored = table.read_dates_of(batch).select(batch.columns)
-        sums = batch.union(stored).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in amounts))
-        mean = F.try_divide("speed_sum", "speed_count")
-        table.commit(sums.withColumn("mean_speed_kmh", mean), load)
 
-    return runner.start(store, table.name, windowed, table, apply, every)
+def _merge_windows(windowed: DataFrame) -> DataFrame:
+    keys = ("window_start", "origin_country")
+    sums = [F.sum(name).alias(name) for name in windowed.drop(*keys).columns]
+    mean = F.try_divide("speed_sum", "speed_count")
+    return windowed.groupBy(*keys).agg(*sums).withColumn("mean_speed_kmh", mean)

@@ -2,10 +2,12 @@
 
 import json
 import math
+import shutil
 import sys
 from collections.abc import Iterable
 from concurrent.futures import Executor, Future
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -142,13 +144,19 @@ def stop_before_commit(monkeypatch, table_name: str) -> None:
     """Make a job die after it has written a table's files but before it commits them."""
     mark = Table.mark
 
-    def failing_mark(table, load):
+    def failing_mark(table, load, replacing=False):
         if table.name == table_name:
             raise OSError("stopped")
-        mark(table, load)
+        mark(table, load, replacing)
 
     monkeypatch.setattr(Table, "mark", failing_mark)
 
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def expire(table: Table) -> None:
+    """Do what a retention job would, to a table that the test has made."""
+    for path in map(Path, table.superseded()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()

@@ -25,7 +25,7 @@ def test_from_response_files_to_a_page(spark, run, store, tmp_path):
     landing.mkdir()
     (landing / "1.json").write_text(payload(1, 0, [state()])["body"])
     run("ingest", root, landing, "--json")
-    run("check", root, tmp_path / "checks", failure="A check could not run")
+    run("check", root, tmp_path / "unbuilt", failure="A check could not run")
     run("audit", root, failure="The models do not match the history")
     run("build", root)
     too_fast = state(t=600, lon=1.0, velocity=350.0)
@@ -35,7 +35,7 @@ def test_from_response_files_to_a_page(spark, run, store, tmp_path):
     assert "Velocidad inusual 1260.0 km/h" in run("check", root, tmp_path / "checks")
     assert "fct_flight_tracks" in run("status", root)
     assert "2024-01-01" in run("compact", root)
-    assert f"{root}/curated/load=feed-000000/" in run("superseded", root)
+    assert f"{root}/curated/load=feed-000000" in run("superseded", root).splitlines()
     assert "[[0.0, 0.0], [1.0, 0.0]]" in run("paths", root)
     assert "111.19" in run("query", root, "flight_legs")
 

@@ -1,6 +1,5 @@
 """The batch jobs: reruns, restarts after a stop at any write, and failures."""
 
-import shutil
 from datetime import date
 from pathlib import Path
 
@@ -23,6 +22,7 @@ from tests.support import (
     T0,
     assert_rows,
     at,
+    expire,
     frame,
     payload,
     state,
@@ -143,8 +143,8 @@ def test_cycles_go_on_after_the_superseded_folders_have_expired(spark, store):
     refresh(store, payloads(spark, 1))
     for table in (store.curated, store.tracks):
         history.compact(table)
-        (folder,) = table.superseded()
-        shutil.rmtree(folder)
+        assert len(table.superseded()) == 1
+        expire(table)
     refresh(store, payloads(spark, 1, 3))
     assert_rows(store.curated.read(), frame(spark, FIRST + SECOND))
     assert store.tracks.read().count() == 4
@@ -193,7 +193,7 @@ def test_a_failing_check_does_not_stop_the_others(spark, store, tmp_path):
     assert_rows(report, expected)
     assert_rows(spark.read.parquet(str(tmp_path / "out/altitude_density")), [(10_000.0, 2)])
 
-    unbuilt = run_checks(Store(spark, str(tmp_path / "unbuilt")), str(tmp_path / "out"))
+    unbuilt = run_checks(Store(spark, str(tmp_path / "unbuilt")), str(tmp_path / "other"))
     assert set(tuples(unbuilt, "status")) == {("error",)}
 
 
@@ -204,6 +204,7 @@ def test_publishing_reports_unbuilt_tables_and_leaves_built_ones_alone(spark, st
     build_models(store, frame(spark, [*FIRST, state("c", callsign="", origin_country="Ostrakand")]))
     stored = {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*")}
     for countries, search, points, found in (((), "", 4, 0), (["Ostrakand"], "tst1", 1, 3)):
+        output = str(tmp_path / f"page of {points}")
         report = publish_from_store(store, output, countries, search)
         sizes = dict(tuples(report, "dataset", "observations"))
         assert (sizes["radar_points"], sizes["track_lookup"]) == (points, found)
@@ -211,3 +212,10 @@ def test_publishing_reports_unbuilt_tables_and_leaves_built_ones_alone(spark, st
         overview = spark.read.parquet(f"{output}/dashboard_overview")
         assert overview.select(F.sum("active")).first()[0] == points
     assert {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*")} == stored
+
+
+@pytest.mark.parametrize("job", [run_checks, publish_from_store])
+def test_an_output_folder_in_use_is_refused(store, tmp_path, job):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        job(store, str(tmp_path))

@@ -16,7 +16,18 @@ from airstate.sources import feed, inputs
 from airstate.sources.legacy import read_drifting_snapshots
 from airstate.sources.store import BY_EXTRACTED_AT, Store
 from airstate.sources.tables import Load, VersionedTable
-from tests.support import DAY, T0, arrow_table, assert_rows, frame, payload, state, tuples
+from tests.support import (
+    DAY,
+    T0,
+    arrow_table,
+    assert_rows,
+    expire,
+    frame,
+    payload,
+    state,
+    stop_before_commit,
+    tuples,
+)
 
 
 def decoded(spark, *bodies: str) -> list[dict]:
@@ -95,7 +106,7 @@ def aircraft_in(table) -> list[str]:
     return sorted(name for name, in tuples(table.read(), "icao24"))
 
 
-def test_an_unfinished_load_is_invisible_and_then_overwritten(spark, store):
+def test_an_unfinished_load_is_invisible_and_then_set_aside(spark, store):
     table = store.curated
     table.append(frame(spark, [state("kept")]), "test")
     table.write(frame(spark, [state("half", t=DAY)]), table.next_load("test"))
@@ -129,6 +140,23 @@ def test_replacing_leaves_nothing_of_the_earlier_content(spark, store):
     assert store.staging.exists() and aircraft_in(store.staging) == []
 
 
+def test_a_replaced_table_stays_readable_until_it_is_expired(spark, store, monkeypatch):
+    table = store.staging
+    old, new = (frame(spark, [state(name, is_latest=True)], table.schema) for name in "ab")
+    table.replace(old)
+    reader = table.read()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_before_commit(patch, table.name)
+        table.replace(new)
+    assert_rows(table.read(), old)
+
+    table.replace(new)
+    assert_rows(reader, old)
+    expire(table)
+    assert_rows(table.read(), new)
+    assert table.superseded() == [] and spark.read.parquet(table.path).count() == 1
+
+
 def test_versioned_tables_update_only_the_dates_they_touch(spark, store):
     table = store.table("versions", schemas.CURATED, VersionedTable, dated_by=BY_EXTRACTED_AT)
     first = [state(None), state("stays"), state("other day", t=DAY)]

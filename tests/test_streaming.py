@@ -14,10 +14,11 @@ from airstate.plans.models import build_models
 from airstate.plans.refresh import refresh
 from airstate.queries import models as model_queries
 from airstate.sources import inputs
+from airstate.sources.landing import ParquetLanding, ResponseLanding, TableLanding
 from airstate.sources.store import Store
 from airstate.sources.tables import Load
 from airstate.streaming import alerts, feed, lost_contact, models, sessions, totals
-from airstate.streaming.runner import Landing, ResponseLanding, replay
+from airstate.streaming.runner import replay
 from tests.awkward import awkward_tables
 from tests.support import (
     DAY,
@@ -26,6 +27,7 @@ from tests.support import (
     assert_rows,
     at,
     database,
+    expire,
     frame,
     payload,
     sql_of,
@@ -37,8 +39,8 @@ TABLES = awkward_tables()
 
 
 @pytest.fixture
-def landing(spark, tmp_path) -> Landing:
-    return Landing(spark, str(tmp_path / "landing"), schemas.CURATED)
+def landing(spark, tmp_path) -> ParquetLanding:
+    return ParquetLanding(spark, str(tmp_path / "landing"), schemas.CURATED)
 
 
 def land(landing, rows) -> None:
@@ -75,7 +77,7 @@ def test_arrival_order_replays_and_stops_do_not_matter(
     spark, store, tmp_path, monkeypatch, awkward_dir, job, source, table_of
 ):
     sql = sql_of(QUERIES[job.__name__])
-    landing = Landing(spark, str(tmp_path / "landing"), source.schema)
+    landing = ParquetLanding(spark, str(tmp_path / "landing"), source.schema)
     rows = random.Random(3).sample(TABLES[source.name], len(TABLES[source.name]))
     run_batch(job, store, landing, rows[0::3])
     run_batch(job, store, landing, rows[1::3])
@@ -148,7 +150,7 @@ def test_a_loss_is_recorded_on_the_third_silent_poll_and_completed_on_return(sto
 
 
 def test_a_timed_stream_keeps_taking_in_what_lands(spark, store, tmp_path):
-    landing = Landing(spark, str(tmp_path / "landing"), schemas.PAYLOADS)
+    landing = ParquetLanding(spark, str(tmp_path / "landing"), schemas.PAYLOADS)
     land(landing, [payload(1, 0, [state()])])
     stream = feed.stream_curate(store, landing, every=1)
     try:
@@ -165,7 +167,7 @@ def test_a_timed_stream_keeps_taking_in_what_lands(spark, store, tmp_path):
 def test_replay_delivers_whole_polls_in_order(spark, store):
     rows = [state(name, poll) for poll in range(0, 3600, 600) for name in "ab"]
     replay(frame(spark, rows), "extracted_at", models.stream_tracks, store, batches=3)
-    batches = [store.tracks.read_load(load).collect() for load in store.tracks.loads()]
+    batches = [store.tracks.read_loads(load).collect() for load in store.tracks.loads()]
     times = [sorted(row.time_position - T0 for row in batch) for batch in batches]
     assert times == [[0, 0, 600, 600], [1200, 1200, 1800, 1800], [2400, 2400, 3000, 3000]]
 
@@ -185,14 +187,22 @@ def test_incremental_cycles_over_response_files_equal_full_rebuilds(spark, store
 
     for name, table in store.by_name.items():
         assert_rows(table.read(), rebuilt.by_name[name].read())
-    restaged = store.staging.read_load(store.staging.loads()[-1])
+    restaged = store.staging.read_loads(store.staging.loads()[-1])
     assert restaged.filter("icao24 = 'old'").isEmpty()
 
 
-def test_a_stream_that_follows_the_history_does_not_see_its_compaction(spark, store):
-    following = Landing(spark, store.curated.path, schemas.CURATED)
-    for poll in (0, 600):
-        store.curated.append(frame(spark, [state(t=poll)]), "test")
-        compact(store.curated)
-        totals.stream_aircraft_upsert(store, following).awaitTermination()
-    assert_rows(totals.aircraft(store).read().select("observations"), [(2,)])
+def test_following_the_history_counts_each_committed_row_once(spark, store):
+    history = store.curated
+
+    def observations() -> int:
+        totals.stream_aircraft_upsert(store, TableLanding(history)).awaitTermination()
+        return totals.aircraft(store).read().first().observations
+
+    history.append(frame(spark, [state()]), "test")
+    compact(history)
+    expire(history)
+    history.write(frame(spark, [state(t=600)]), history.next_load("test"))
+    assert observations() == 1
+    history.append(frame(spark, [state(t=600)]), "test")
+    compact(history)
+    assert observations() == 2
