@@ -44,12 +44,16 @@ def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
     return _landed_payloads(spark, args.payloads, args.json).everything()
 
 
-def _stream_tables(store: Store) -> list[Table]:
+def _all_tables(store: Store) -> list[Table]:
     return [
+        *store.by_name.values(),
+        store.ingested,
         alerts.alert_feed(store),
         totals.aircraft(store),
         totals.country_windows(store),
         sessions.contact_sessions(store),
+        lost_contact.losses(store),
+        lost_contact.known_polls(store),
     ]
 
 
@@ -102,7 +106,7 @@ def _compact(store: Store, args: Namespace) -> None:
 
 def _superseded(store: Store, args: Namespace) -> None:
     """List the paths that builds, streams and compaction have replaced, for a retention job."""
-    for table in (*store.by_name.values(), *_stream_tables(store), lost_contact.watch_list(store)):
+    for table in _all_tables(store):
         for folder in table.superseded():
             print(folder)
 
@@ -137,8 +141,7 @@ def _paths(store: Store, args: Namespace) -> None:
 
 def _sql(store: Store, args: Namespace) -> None:
     """Run SQL over the store's tables by name."""
-    store.register(*store.by_name.values(), *_stream_tables(store))
-    lost_contact.losses(store).createOrReplaceTempView("lost_contact")
+    store.register(*_all_tables(store))
     _present(store.spark.sql(args.statement), args.output)
 
 

@@ -126,9 +126,9 @@ def overlapping_blocks(points: DataFrame, time: str, reach: int) -> DataFrame:
     return copies.withColumn("is_copy", F.col("block") != _block(points, time))
 
 
-def poll_order(newest_first: bool = False) -> WindowSpec:
+def poll_order() -> WindowSpec:
     """All polls in time order, for tables already reduced to one row per poll.
 
     Such a table grows with the clock, by 144 rows a day, and not with the traffic.
     """
-    return Window.orderBy(F.desc("extracted_at") if newest_first else "extracted_at")
+    return Window.orderBy("extracted_at")

@@ -118,12 +118,13 @@ AUDIT_MODELS_SQL = f"""
                count(*) FILTER ({sql.IS_ALERT}) AS alert_mart_alerts,
                0::BIGINT AS malformed_track_ids, 0::BIGINT AS missing_track_points
         FROM {sql.STAGED}
+    ), faults AS (
+        SELECT 'malformed_track_ids' AS rule, count(*) AS n FROM stored_tracks
+        WHERE track_id IS DISTINCT FROM printf('%s_%d', icao24, time_position)
     )
-    SELECT rule, expected, if(rule <> 'malformed_track_ids', expected, (
-               SELECT count(*) FROM stored_tracks
-               WHERE track_id IS DISTINCT FROM printf('%s_%d', icao24, time_position)
-           )) AS found, expected = found AS passed
-    FROM (UNPIVOT figures ON COLUMNS(*) INTO NAME rule VALUE expected)"""
+    SELECT rule, expected, coalesce(n, expected) AS found, expected = found AS passed
+    FROM (UNPIVOT figures ON COLUMNS(*) INTO NAME rule VALUE expected)
+    LEFT JOIN faults USING (rule)"""
 
 
 def run_check_suite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

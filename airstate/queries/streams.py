@@ -130,7 +130,7 @@ def stream_lost_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report aircraft that vanish from the feed while airborne, and when they return."""
     reads = ("icao24", "on_ground", "baro_altitude")
     store = _after_polls(spark, data_dir, lost_contact.stream_lost_contact, *reads)
-    return lost_contact.losses(store)
+    return lost_contact.losses(store).read()
 
 
 STREAM_LOST_CONTACT_SQL = """

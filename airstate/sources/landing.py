@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ Process = Callable[[DataFrame, int], None]
 
 
 class Landing(Protocol):
-    def everything(self) -> DataFrame:
-        """All rows that have landed so far."""
+    def everything(self, first_day: date = date.min) -> DataFrame:
+        """All rows that have landed so far. Those dated before ``first_day`` may be left out."""
 
     def each_batch(self, prepare: Prepare, process: Process) -> DataStreamWriter:
         """A stream that calls ``process(prepare(new rows), batch id)``."""
@@ -36,7 +37,7 @@ class ParquetLanding:
     path: str
     schema: StructType
 
-    def everything(self) -> DataFrame:
+    def everything(self, first_day: date = date.min) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def each_batch(self, prepare: Prepare, process: Process) -> DataStreamWriter:
@@ -51,7 +52,7 @@ class ResponseLanding:
     spark: SparkSession
     path: str
 
-    def everything(self) -> DataFrame:
+    def everything(self, first_day: date = date.min) -> DataFrame:
         return payloads_of_files(self.spark.read, self.path)
 
     def each_batch(self, prepare: Prepare, process: Process) -> DataStreamWriter:
@@ -69,8 +70,9 @@ class TableLanding:
 
     table: Table
 
-    def everything(self) -> DataFrame:
-        return self.table.read()
+    def everything(self, first_day: date = date.min) -> DataFrame:
+        days = [day for day in self.table.dates() if day is None or day >= first_day]
+        return self.table.read(days)
 
     def each_batch(self, prepare: Prepare, process: Process) -> DataStreamWriter:
         def process_loads(markers: DataFrame, batch_id: int) -> None:

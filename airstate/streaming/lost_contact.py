@@ -1,105 +1,110 @@
 """Aircraft that vanish from the feed while airborne, and when they return.
 
-One table is both the result and the state. Closed rows are losses whose aircraft has returned; they
-are written once. Open rows are the aircraft last seen airborne, with the polls they have missed
-since; each batch restates them. An open row without an aircraft records the newest poll.
+Whether a sighting is a loss depends only on the three polls after it. A batch therefore judges its
+own polls and the three before them; older losses stand, and can only gain their return. A poll that
+lands late or in parts is handled in the same way, at a cost that grows with how late it is.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstate.operators.skew import broadcast_if_small
 from airstate.operators.timelines import poll_order
-from airstate.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema
+from airstate.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
 from airstate.sources.landing import Landing
 from airstate.sources.store import Store
-from airstate.sources.tables import Load, Table
+from airstate.sources.tables import Load, Partition, VersionedTable
 from airstate.streaming import runner
 
 SILENT_POLLS = 3
 
 LOSSES = schema(icao24=STRING, last_seen_at=TIMESTAMP, last_altitude=DOUBLE, regained_at=TIMESTAMP)
-WATCH = schema(LOSSES, silent_polls=BIGINT, is_open=BOOLEAN)
+POLLS = schema(extracted_at=TIMESTAMP, poll_no=BIGINT, last_batch=BIGINT)
 
 
-def watch_list(store: Store) -> Table:
-    """The stream's table: the losses, and the aircraft that may yet become one."""
-    return store.table("lost_contact", WATCH, provisional="is_open")
+def losses(store: Store) -> VersionedTable:
+    """Every recorded loss; ``regained_at`` is null while the aircraft is still missing."""
+    by_return = Partition("regained_date", lambda: F.to_date("regained_at"))
+    return store.table("lost_contact", LOSSES, VersionedTable, dated_by=by_return)
 
 
-def losses(store: Store) -> DataFrame:
-    """Every recorded loss; ``regained_at`` is null while the aircraft is still missing."""
-    watched = watch_list(store).read()
-    return watched.filter(F.col("silent_polls") >= SILENT_POLLS).select(LOSSES.names)
+def known_polls(store: Store) -> VersionedTable:
+    """The polls that the stream has seen, numbered in time order from 1."""
+    return store.table("lost_contact_polls", POLLS, VersionedTable)
 
 
 def stream_lost_contact(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
-    """Record a loss once its third silent poll has arrived, and complete it on the return.
+    """Record a loss once its third silent poll has arrived, and complete it on the return."""
+    table, polls = losses(store), known_polls(store)
 
-    Whole polls are expected in order. A poll that lands late or in parts can undo losses that were
-    already closed, so such a batch rebuilds the table from everything that has landed.
-    """
-    watch = watch_list(store)
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        if watch.has(load):
-            return
-        still_open = watch.read().filter("is_open")
-        newest_poll = still_open.agg(F.max("last_seen_at")).scalar()
-        if watch.exists() and batch.filter(F.col("extracted_at") <= newest_poll).isEmpty():
-            watch.commit(advance(still_open, batch), load)
-        else:
-            history = curated.everything() if load.number else batch
-            watch.replace(advance(still_open.limit(0), history), load)
-
-    def prepare(states: DataFrame) -> DataFrame:
-        return states.select("icao24", "extracted_at", "on_ground", "baro_altitude")
+    def apply(poll_times: DataFrame, load: Load) -> None:
+        polls.commit(_add_polls(polls.read(), poll_times, load.number), load)
+        numbered = polls.read()
+        since, first_day = _first_poll_to_judge(numbered, load.number)
+        recent = curated.everything(first_day).filter(F.col("extracted_at") >= since)
+
+        days = {day for day in table.dates() if day is None or day >= first_day}
+        older = table.read(days).filter(F.col("last_seen_at") < since)
+        is_over = (F.col("regained_at") < since).eqNullSafe(True)
+        judged = find_losses(recent, numbered, missing=older.filter(~is_over))
+        table.restate(older.filter(is_over).unionByName(judged), days, load)
 
     return runner.start(
-        store, curated, every, job=watch.name, target=watch, prepare=prepare, apply=apply
+        store, curated, every, job=table.name, target=table, prepare=_poll_times, apply=apply
     )
 
 
-def advance(still_open: DataFrame, batch: DataFrame) -> DataFrame:
-    """The losses that a batch of newer polls closes, and the rows that are open after it."""
-    later_polls = F.row_number().over(poll_order(newest_first=True)) - 1
-    polls = batch.select("extracted_at").distinct().withColumn("later_polls", later_polls)
-    polls = broadcast_if_small(polls)
+def find_losses(states: DataFrame, polls: DataFrame, missing: DataFrame) -> DataFrame:
+    """The losses within the newest ``polls``, whose ``states`` are given in full.
 
+    ``missing`` are losses from before those polls. They are returned too, with their return.
+    """
     in_air = ~F.col("on_ground")
     sightings = (
-        batch.filter(F.isnotnull("icao24"))
-        .groupBy("icao24", "extracted_at")
+        states.filter(F.isnotnull("icao24"))
+        .join(polls, "extracted_at")
+        .groupBy("icao24", "poll_no", F.col("extracted_at").alias("last_seen_at"))
         .agg(
             F.bool_or(in_air).alias("airborne"),
             F.max(F.when(in_air, F.col("baro_altitude"))).alias("last_altitude"),
         )
-        .join(polls, "extracted_at")
-    )
-    carried = still_open.filter(F.isnotnull("icao24")).select(
-        "icao24",
-        F.col("last_seen_at").alias("extracted_at"),
-        F.lit(True).alias("airborne"),
-        "last_altitude",
-        (F.col("silent_polls") + polls.groupBy().count().scalar()).alias("later_polls"),
     )
-    silent_polls = F.col("later_polls") - F.coalesce(F.col("next.later_polls") + 1, F.lit(0))
+    long_ago = {"poll_no": F.lit(-SILENT_POLLS), "airborne": F.lit(True)}
+    carried = missing.drop("regained_at").withColumns(long_ago)
+
     # However many rows an aircraft has, it is left with at most one sighting per poll.
-    in_order = Window.partitionBy("icao24").orderBy("extracted_at")
-    watched = (
+    in_order = Window.partitionBy("icao24").orderBy("poll_no")
+    silent_until = F.coalesce(F.col("next_poll_no") - 1, polls.agg(F.max("poll_no")).scalar())
+    return (
         sightings.unionByName(carried)
-        .withColumn("next", F.lead(F.struct("extracted_at", "later_polls")).over(in_order))
-        .filter(F.col("airborne") & (F.isnull("next") | (silent_polls >= SILENT_POLLS)))
-        .select(
-            "icao24",
-            F.col("extracted_at").alias("last_seen_at"),
-            "last_altitude",
-            F.col("next.extracted_at").alias("regained_at"),
-            silent_polls.alias("silent_polls"),
-            F.isnull("next").alias("is_open"),
-        )
+        .withColumn("next_poll_no", F.lead("poll_no").over(in_order))
+        .withColumn("regained_at", F.lead("last_seen_at").over(in_order))
+        .filter(F.col("airborne") & (silent_until - F.col("poll_no") >= SILENT_POLLS))
+        .select(LOSSES.names)
     )
-    all_polls = still_open.select("last_seen_at").union(polls.select("extracted_at"))
-    clock = all_polls.agg(F.max("last_seen_at").alias("last_seen_at"), F.lit(True).alias("is_open"))
-    return watched.unionByName(clock, allowMissingColumns=True)
+
+
+def _poll_times(states: DataFrame) -> DataFrame:
+    return states.select("extracted_at")
+
+
+def _add_polls(known: DataFrame, poll_times: DataFrame, batch: int) -> DataFrame:
+    return (
+        poll_times.withColumn("last_batch", F.lit(batch))
+        .unionByName(known.drop("poll_no"))
+        .groupBy("extracted_at")
+        .agg(F.max("last_batch").alias("last_batch"))
+        .withColumn("poll_no", F.row_number().over(poll_order()).cast("long"))
+    )
+
+
+def _first_poll_to_judge(polls: DataFrame, batch: int) -> tuple[Column, date]:
+    """The time and the day of the earliest poll whose losses ``batch`` can make or undo."""
+    own_polls = F.when(F.col("last_batch") == batch, F.col("poll_no"))
+    earliest = polls.agg(F.coalesce(F.min(own_polls), F.max("poll_no"))).scalar()
+    judged = polls.filter(F.col("poll_no") >= earliest - SILENT_POLLS)
+    # As text, the time passes through Python without meeting a time zone.
+    time = judged.agg(F.min("extracted_at").cast("string")).first()[0] or str(date.min)
+    return F.lit(time).cast(TIMESTAMP), date.fromisoformat(time.partition(" ")[0])

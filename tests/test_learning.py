@@ -95,7 +95,7 @@ def test_next_position_is_far_closer_than_standing_still(learned, data_dir):
 def test_next_position_holds_out_the_steps_of_the_last_twelve_hours(request, results, tables):
     folder = request.getfixturevalue(tables)
     history = pd.read_parquet(inputs.CURATED.path(folder))
-    columns = ["icao24", *next_position.FIX]
+    columns = ["icao24", "time_position", "longitude", "latitude", "velocity", "true_track"]
     fixes = history[history.on_ground.eq(False)][columns].dropna().sort_values(columns)
     fixes = list(fixes.drop_duplicates(columns[:2]).itertuples(index=False))
     expected = [

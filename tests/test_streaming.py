@@ -71,6 +71,7 @@ def forget_last_commit(store) -> None:
         (totals.stream_aircraft_upsert, inputs.CURATED, totals.aircraft),
         (totals.stream_country_windows, inputs.CURATED, totals.country_windows),
         (sessions.stream_contact_sessions, inputs.CURATED, sessions.contact_sessions),
+        (lost_contact.stream_lost_contact, inputs.CURATED, lost_contact.losses),
     ],
 )
 def test_arrival_order_replays_and_stops_do_not_matter(
@@ -137,7 +138,7 @@ def test_a_late_message_unites_two_sessions_across_midnight(store, landing):
 def test_a_loss_is_recorded_on_the_third_silent_poll_and_completed_on_return(store, landing):
     def after(*rows):
         run_batch(lost_contact.stream_lost_contact, store, landing, rows)
-        return lost_contact.losses(store)
+        return lost_contact.losses(store).read()
 
     assert_rows(after(state("gone"), state("parked", on_ground=True), state(None, 600)), [])
     assert_rows(after(state(None, 1200)), [])
@@ -149,6 +150,24 @@ def test_a_loss_is_recorded_on_the_third_silent_poll_and_completed_on_return(sto
     assert_rows(after(state("gone", 1200)), [])
 
 
+def test_a_late_poll_changes_losses_without_reading_older_days(spark, store):
+    def after(*rows):
+        store.curated.append(frame(spark, rows), "test")
+        lost_contact.stream_lost_contact(store, TableLanding(store.curated)).awaitTermination()
+        return lost_contact.losses(store).read().drop("last_altitude")
+
+    other_polls = [state(None, DAY + 600 * number) for number in range(1, 8)]
+    before = after(state("gone"), state("brief", DAY + 3000), *other_polls, state("gone", 3 * DAY))
+    assert_rows(before, [("gone", at(0), at(3 * DAY)), ("brief", at(DAY + 3000), None)])
+
+    # The first day's files are made unreadable on purpose.
+    for path in Path(store.curated.path).glob("*/snapshot_date=2024-01-01/*.parquet"):
+        path.write_text("unreadable")
+    late = DAY + 3300
+    revised = after(state("gone", late), state("brief", late))
+    assert_rows(revised, [("gone", at(0), at(late)), ("brief", at(late), None)])
+
+
 def test_a_timed_stream_keeps_taking_in_what_lands(spark, store, tmp_path):
     landing = ParquetLanding(spark, str(tmp_path / "landing"), schemas.PAYLOADS)
     land(landing, [payload(1, 0, [state()])])
