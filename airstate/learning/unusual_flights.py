@@ -2,18 +2,27 @@
 
 Three habits are learned from all airborne fixes: which directions are flown where, how high
 aircraft fly at each speed, and how fast at each altitude. Each table has a fixed greatest size.
+A fourth is learned from whole legs: how much farther they fly than the direct way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstate.functions import geo
-from airstate.functions.numbers import bounded_band
+from airstate.functions import geo, times
+from airstate.functions.alerts import DEFAULT_LIMITS
+from airstate.functions.numbers import bounded_band, total
+from airstate.operators.fixes import seconds_since_previous
 from airstate.operators.flights import LEG, leg_figures, leg_fixes
 from airstate.operators.staging import with_speed_kmh
 from airstate.session import materialize
 
-ASPECTS = ("route", "altitude", "speed")
+ASPECTS = ("route", "altitude", "speed", "detour")
+
+# A leg of n fixes counts for n / (n + PRIOR_FIXES), so that one bad reading makes no odd flight.
+PRIOR_FIXES = 4
+
+# The distance that any flight may spend on departure and approach turns.
+MANOEUVRE_KM = 100.0
 
 LANE_DEGREES = 2.0
 LANE_SECTORS = 8
@@ -31,8 +40,8 @@ TOP_ALTITUDE_BAND_M = 11_000
 def learn_unusual_flights(curated: DataFrame, unusual_share: float = 0.01) -> DataFrame:
     """Every flight leg with a score per aspect, an overall ``score`` and its main ``reason``.
 
-    An aspect scores 0 for a leg no stranger than the median and 1 for one at the 90th percentile.
-    The overall score is the length of the three, and ``unusual`` marks its top ``unusual_share``.
+    An aspect scores 0 for a leg no stranger than the median and up to 1 at the 90th percentile.
+    The overall score is the length of the four, and ``unusual`` marks its top ``unusual_share``.
     """
     in_legs = leg_fixes(with_speed_kmh(curated), "baro_altitude", "velocity_kmh")
     fixes = materialize(in_legs.points())
@@ -43,8 +52,8 @@ def learn_unusual_flights(curated: DataFrame, unusual_share: float = 0.01) -> Da
     judged = _with_rarity(fixes, "route")
     judged = _with_deviation(judged, fixes, "altitude", altitude, by_speed, MIN_ALTITUDE_SPREAD_M)
     judged = _with_deviation(judged, fixes, "speed", speed, by_altitude, MIN_SPEED_SPREAD_KMH)
-    means = (F.avg(name).alias(name) for name in ASPECTS)
-    legs = materialize(judged.groupBy(*LEG).agg(*leg_figures(), *means))
+    means = [F.avg(name).alias(name) for name in ("route", "altitude", "speed")]
+    legs = materialize(judged.groupBy(*LEG).agg(*leg_figures(), *means, _detour().alias("detour")))
 
     norms = legs.agg(*(F.percentile_approx(name, [0.5, 0.9]) for name in ASPECTS)).first()
     scores = {name: _scaled(F.col(name), *(norm or (0, 0))) for name, norm in zip(ASPECTS, norms)}
@@ -61,6 +70,21 @@ def learn_unusual_flights(curated: DataFrame, unusual_share: float = 0.01) -> Da
     return scored.withColumn("unusual", F.col("score") > threshold)
 
 
+def _detour() -> Column:
+    """An aggregate: the log of a leg's distance flown over its direct distance.
+
+    Impossibly fast steps are position errors and not flown.
+    """
+    step = geo.distance_km(F.col("previous"), geo.position())
+    reach = DEFAULT_LIMITS.sensor_error_kmh * seconds_since_previous() / times.HOUR
+    start, end = (
+        geo.position(at("longitude", "time_position"), at("latitude", "time_position"))
+        for at in (F.min_by, F.max_by)
+    )
+    flown, direct = total(F.when(step <= reach, step)), geo.distance_km(start, end)
+    return F.log((flown + MANOEUVRE_KM) / (direct + MANOEUVRE_KM))
+
+
 def _with_rarity(fixes: DataFrame, name: str) -> DataFrame:
     """Add how seldom a fix's cell is crossed in its direction: minus the log of its aircraft."""
     row, col = geo.grid_cell(geo.position(), LANE_DEGREES)
@@ -88,4 +112,5 @@ def _with_deviation(
 
 
 def _scaled(value: Column, median: float, upper: float) -> Column:
-    return F.greatest((value - median) / max(upper - median, MIN_DEVIATION_SPREAD), F.lit(0.0))
+    excess = F.greatest((value - median) / max(upper - median, MIN_DEVIATION_SPREAD), F.lit(0.0))
+    return excess * F.col("n_points") / (F.col("n_points") + PRIOR_FIXES)

@@ -56,6 +56,12 @@ def learn_route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.learn_route_corridors(inputs.CURATED.read(spark, data_dir))
 
 
+def corridor_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corridor that each flight leg belongs to, however few legs share it."""
+    shapes = corridors.leg_shapes(inputs.CURATED.read(spark, data_dir))
+    return corridors.assign_corridors(shapes).drop("shape")
+
+
 def learn_unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights scored by how far route, altitude and speed depart from learned habits."""
     return unusual_flights.learn_unusual_flights(inputs.CURATED.read(spark, data_dir))

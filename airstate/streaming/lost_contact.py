@@ -5,9 +5,7 @@ own polls and the three before them; older losses stand, and can only gain their
 lands late or in parts is handled in the same way, at a cost that grows with how late it is.
 """
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +19,7 @@ from airstate.streaming import runner
 SILENT_POLLS = 3
 
 LOSSES = schema(icao24=STRING, last_seen_at=TIMESTAMP, last_altitude=DOUBLE, regained_at=TIMESTAMP)
-POLLS = schema(extracted_at=TIMESTAMP, poll_no=BIGINT, last_batch=BIGINT)
+POLLS = schema(extracted_at=TIMESTAMP, last_batch=BIGINT, later_polls=BIGINT, affects=TIMESTAMP)
 
 
 def losses(store: Store) -> VersionedTable:
@@ -31,7 +29,7 @@ def losses(store: Store) -> VersionedTable:
 
 
 def known_polls(store: Store) -> VersionedTable:
-    """The polls that the stream has seen, numbered in time order from 1."""
+    """The polls seen so far, each with the earliest poll whose losses it ``affects``."""
     return store.table("lost_contact_polls", POLLS, VersionedTable)
 
 
@@ -42,7 +40,12 @@ def stream_lost_contact(store: Store, curated: Landing, every: int | None = None
     def apply(poll_times: DataFrame, load: Load) -> None:
         polls.commit(_add_polls(polls.read(), poll_times, load.number), load)
         numbered = polls.read()
-        since, first_day = _first_poll_to_judge(numbered, load.number)
+        own_polls, earliest = numbered.filter(F.col("last_batch") == load.number), F.min("affects")
+        # As text, the time passes through Python without meeting a time zone.
+        time, first_day = own_polls.agg(earliest.cast("string"), F.to_date(earliest)).first()
+        if time is None:
+            return
+        since = F.lit(time).cast(TIMESTAMP)
         recent = curated.everything(first_day).filter(F.col("extracted_at") >= since)
 
         days = {day for day in table.dates() if day is None or day >= first_day}
@@ -65,23 +68,21 @@ def find_losses(states: DataFrame, polls: DataFrame, missing: DataFrame) -> Data
     sightings = (
         states.filter(F.isnotnull("icao24"))
         .join(polls, "extracted_at")
-        .groupBy("icao24", "poll_no", F.col("extracted_at").alias("last_seen_at"))
+        .groupBy("icao24", "later_polls", F.col("extracted_at").alias("last_seen_at"))
         .agg(
             F.bool_or(in_air).alias("airborne"),
             F.max(F.when(in_air, F.col("baro_altitude"))).alias("last_altitude"),
         )
     )
-    long_ago = {"poll_no": F.lit(-SILENT_POLLS), "airborne": F.lit(True)}
-    carried = missing.drop("regained_at").withColumns(long_ago)
+    carried = missing.drop("regained_at").withColumn("is_known_loss", F.lit(True))
 
     # However many rows an aircraft has, it is left with at most one sighting per poll.
-    in_order = Window.partitionBy("icao24").orderBy("poll_no")
-    silent_until = F.coalesce(F.col("next_poll_no") - 1, polls.agg(F.max("poll_no")).scalar())
+    in_order = Window.partitionBy("icao24").orderBy("last_seen_at")
+    silent = F.col("later_polls") - F.lead("later_polls", default=-1).over(in_order) - 1
     return (
-        sightings.unionByName(carried)
-        .withColumn("next_poll_no", F.lead("poll_no").over(in_order))
-        .withColumn("regained_at", F.lead("last_seen_at").over(in_order))
-        .filter(F.col("airborne") & (silent_until - F.col("poll_no") >= SILENT_POLLS))
+        sightings.unionByName(carried, allowMissingColumns=True)
+        .withColumns({"silent": silent, "regained_at": F.lead("last_seen_at").over(in_order)})
+        .filter(F.col("is_known_loss") | (F.col("airborne") & (F.col("silent") >= SILENT_POLLS)))
         .select(LOSSES.names)
     )
 
@@ -91,20 +92,13 @@ def _poll_times(states: DataFrame) -> DataFrame:
 
 
 def _add_polls(known: DataFrame, poll_times: DataFrame, batch: int) -> DataFrame:
+    newest_first = poll_order(newest_first=True)
+    within_reach = newest_first.rowsBetween(0, SILENT_POLLS)
     return (
         poll_times.withColumn("last_batch", F.lit(batch))
-        .unionByName(known.drop("poll_no"))
+        .union(known.select("extracted_at", "last_batch"))
         .groupBy("extracted_at")
         .agg(F.max("last_batch").alias("last_batch"))
-        .withColumn("poll_no", F.row_number().over(poll_order()).cast("long"))
+        .withColumn("later_polls", F.row_number().over(newest_first).cast("long") - 1)
+        .withColumn("affects", F.min("extracted_at").over(within_reach))
     )
-
-
-def _first_poll_to_judge(polls: DataFrame, batch: int) -> tuple[Column, date]:
-    """The time and the day of the earliest poll whose losses ``batch`` can make or undo."""
-    own_polls = F.when(F.col("last_batch") == batch, F.col("poll_no"))
-    earliest = polls.agg(F.coalesce(F.min(own_polls), F.max("poll_no"))).scalar()
-    judged = polls.filter(F.col("poll_no") >= earliest - SILENT_POLLS)
-    # As text, the time passes through Python without meeting a time zone.
-    time = judged.agg(F.min("extracted_at").cast("string")).first()[0] or str(date.min)
-    return F.lit(time).cast(TIMESTAMP), date.fromisoformat(time.partition(" ")[0])

@@ -18,6 +18,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -49,6 +50,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def results(spark) -> Iterator[Results]:
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield Results(spark, pool)
         pool.shutdown(cancel_futures=True)

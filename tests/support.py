@@ -4,6 +4,7 @@ import json
 import math
 import shutil
 import sys
+from collections import Counter
 from collections.abc import Iterable
 from concurrent.futures import Executor, Future
 from datetime import datetime, timedelta
@@ -92,6 +93,8 @@ def _close(one, other) -> bool:
 def assert_rows(actual: DataFrame | list, expected: DataFrame | Iterable, ordered=False) -> None:
     """The same rows as often, with doubles equal up to rounding."""
     sides = [tuples(s) if isinstance(s, DataFrame) else list(s) for s in (actual, expected)]
+    if not ordered and Counter(map(repr, sides[0])) == Counter(map(repr, sides[1])):
+        return
     got, wanted = sides if ordered else (sorted(side, key=_order) for side in sides)
     for one, other in zip(got, wanted):
         assert len(one) == len(other) and all(map(_close, one, other)), f"{one} is not {other}"

@@ -15,7 +15,6 @@ from airstate.learning import (
     forecast,
     ground_status,
     hidden_alerts,
-    next_position,
     phases,
     speed_envelope,
     unusual_flights,
@@ -198,9 +197,19 @@ def test_corridors_tell_direction_and_shape_apart_and_cross_longitude_180(spark)
         assert great_circle_km(point.longitude, point.latitude, on_route, 0) < 20
 
 
+def test_the_legs_of_each_corridor_add_up_to_its_count(learned):
+    legs, paths = learned("corridor_legs"), learned("learn_route_corridors")
+    assert not legs.duplicated(["icao24", "start_time"]).any()
+    sizes = legs.groupby("corridor_id").size()
+    assert sizes[sizes >= corridors.MIN_LEGS].to_dict() == dict(zip(paths.corridor_id, paths.legs))
+
+
 def test_unusual_flights_are_found_although_they_break_no_alert_rule(spark):
     way = (0, 41), (20, 41)
-    rows = [row for n in range(150) for row in flight(f"usual{n}", *way)]
+    rows = [row for n in range(200) for row in flight(f"usual{n}", *way)]
+    # This one stays in the usual lanes, but flies every stretch back and forth.
+    usual = flight("detour", *way)
+    rows += [fix | {"longitude": usual[n % 2]["longitude"]} for n, fix in enumerate(usual)]
     rows += flight("route", (0, 10), (0, -10))
     rows += flight("altitude", *way, baro_altitude=3_000.0) + flight("speed", *way, velocity=120.0)
     scored = unusual_flights.learn_unusual_flights(frame(spark, rows), unusual_share=0.02)
