@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions import geo, times
 from airstate.functions.alerts import DEFAULT_LIMITS, AlertLimits, is_alert
-from airstate.operators.skew import salted_join, top_per_key
+from airstate.operators.skew import salted_join, split_hot_keys, top_per_key
 from airstate.operators.staging import airborne, with_speed_kmh
 from airstate.session import materialize
 
@@ -19,6 +19,9 @@ from airstate.session import materialize
 RANGES_PER_CELL = 6
 ROWS_PER_SHARD = 2_000
 
+# An aircraft with more rows than this in one poll is never joined to itself.
+MAX_ROWS_PER_SIGHTING = 1_000
+
 # A cell with more search sites than this is searched at a finer radius first.
 CROWDED_SITES = 64
 SMALLEST_RADIUS_KM = 1e-6
@@ -96,27 +99,48 @@ def close_encounters(
     # need no copies along the time axis.
     cell_start = times.epoch_seconds(F.col("extracted_at")) - seconds * RANGES_PER_CELL // 2
     clock = F.try_subtract("time_position", cell_start).alias("clock")
-    positions = (
-        airborne(curated)
-        .dropna(subset=["icao24", "time_position", "baro_altitude", *SITE])
-        .select(*SITE, "icao24", "baro_altitude", clock)
-        .distinct()
-    )
-    ranges = {"baro_altitude": vertical_m, "clock": seconds}
+    known = airborne(curated).dropna(subset=["icao24", "time_position", "baro_altitude"])
+    positions = known.select(*SITE, "icao24", "baro_altitude", clock)
+
     a, b = F.col("seeker"), F.col("other")
     return (
-        pairs_within(positions, positions, radius_km, POLL, ranges)
-        .filter(a["icao24"] < b["icao24"])
+        _pairs_of_aircraft(positions, radius_km, {"baro_altitude": vertical_m, "clock": seconds})
         .filter(F.abs(a["baro_altitude"] - b["baro_altitude"]) < vertical_m)
         .groupBy(
             a["extracted_at"].alias("extracted_at"),
-            a["icao24"].alias("icao24_a"),
-            b["icao24"].alias("icao24_b"),
+            F.least(a["icao24"], b["icao24"]).alias("icao24_a"),
+            F.greatest(a["icao24"], b["icao24"]).alias("icao24_b"),
         )
         .agg(F.min("distance_km").alias("distance_km"))
     )
 
 
+def _pairs_of_aircraft(
+    positions: DataFrame, radius_km: float, ranges: Mapping[str, float]
+) -> DataFrame:
+    """``pairs_within`` for the distinct positions of two different aircraft in one poll, once each.
+
+    An address that many transponders share can flood a poll with positions, which would all be
+    paired with each other only to be dropped. Floods are therefore joined apart: to the ordinary
+    positions, and to other floods by naming the address that is sought.
+    """
+    sightings = positions.withColumn("sighting", F.xxhash64(*POLL, "icao24"))
+    ordinary, floods = split_hot_keys(sightings, "sighting", MAX_ROWS_PER_SIGHTING)
+    ordinary = ordinary.drop("sighting").distinct()
+    pairs = pairs_within(ordinary, ordinary, radius_km, POLL, ranges)
+    pairs = pairs.filter(F.col("seeker.icao24") < F.col("other.icao24"))
+    if floods is None:
+        return pairs
+
+    floods = materialize(floods.drop("sighting").distinct())
+    named = floods.withColumn("sought", F.col("icao24"))
+    seeking = salted_join(floods, named.select(*POLL, "sought").distinct(), POLL)
+    seeking = seeking.filter(F.col("icao24") < F.col("sought"))
+    between_floods = pairs_within(seeking, named, radius_km, [*POLL, "sought"], ranges)
+    with_floods = pairs_within(ordinary, floods, radius_km, POLL, ranges)
+    return pairs.union(with_floods).unionByName(between_floods, allowMissingColumns=True)
+
+
 def nearest_traffic_to_alerts(
     curated: DataFrame,
     k: int = 3,

@@ -1,5 +1,6 @@
 """The grid joins against a comparison of all pairs, where a grid is most likely to miss one."""
 
+import math
 import random
 
 import pytest
@@ -27,14 +28,9 @@ def apart(one: dict, other: dict) -> float:
     return great_circle_km(one["longitude"], one["latitude"], other["longitude"], other["latitude"])
 
 
-@pytest.mark.parametrize("rows_per_shard", [3, proximity.ROWS_PER_SHARD])
-def test_encounters_across_longitude_180_the_equator_and_the_pole(
-    spark, monkeypatch, rows_per_shard
-):
-    monkeypatch.setattr(proximity, "ROWS_PER_SHARD", rows_per_shard)
-    rows = cloud(150, 180, 0, 0.3, 0.3, 1) + cloud(150, 0, 89.9, 180, 0.15, 2)
-    expected = [
-        (at(0), a["icao24"], b["icao24"], apart(a, b))
+def close_pairs(rows: list[dict]) -> list[tuple[dict, dict]]:
+    return [
+        (a, b)
         for a in rows
         for b in rows
         if a["icao24"] < b["icao24"]
@@ -42,10 +38,33 @@ def test_encounters_across_longitude_180_the_equator_and_the_pole(
         and abs(a["baro_altitude"] - b["baro_altitude"]) < 300
         and apart(a, b) <= 9.26
     ]
+
+
+@pytest.mark.parametrize("rows_per_shard", [3, proximity.ROWS_PER_SHARD])
+def test_encounters_across_longitude_180_the_equator_and_the_pole(
+    spark, monkeypatch, rows_per_shard
+):
+    monkeypatch.setattr(proximity, "ROWS_PER_SHARD", rows_per_shard)
+    rows = cloud(150, 180, 0, 0.3, 0.3, 1) + cloud(150, 0, 89.9, 180, 0.15, 2)
+    expected = [(at(0), a["icao24"], b["icao24"], apart(a, b)) for a, b in close_pairs(rows)]
     assert len(expected) > 500
     assert_rows(proximity.close_encounters(frame(spark, rows + rows[:50])), expected)
 
 
+def test_addresses_that_flood_a_poll_still_meet_all_others(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "MAX_ROWS_PER_SIGHTING", 10)
+    rows = cloud(150, 5, 50, 0.15, 0.1)
+    for number, row in enumerate(rows[:90]):
+        row["icao24"] = ("", "000100+", "zzzzzz")[number % 3]
+    least = {}
+    for a, b in close_pairs(rows):
+        pair = at(0), a["icao24"], b["icao24"]
+        least[pair] = min(apart(a, b), least.get(pair, math.inf))
+    assert (at(0), "", "zzzzzz") in least
+    expected = [(*pair, distance) for pair, distance in least.items()]
+    assert_rows(proximity.close_encounters(frame(spark, rows)), expected)
+
+
 @pytest.mark.parametrize("crowded_sites", [8, 10_000])
 def test_nearest_traffic_in_and_around_a_crowd(spark, crowded_sites):
     rows = cloud(80, 180, 40, 2, 2, 1) + cloud(200, 180, 40, 0.1, 0.1, 2)
