@@ -51,7 +51,7 @@ def wrap_longitude(degrees: Column) -> Column:
 
 
 def interpolate(start: Column, end: Column, fraction: Column) -> Column:
-    """The position ``fraction`` of the way, linear in degrees and the short way round."""
+    """The position ``fraction`` of the way, linear in degrees and by the shorter side."""
     east = wrap_longitude(end["longitude"] - start["longitude"])
     north = end["latitude"] - start["latitude"]
     return position(

@@ -3,6 +3,8 @@
 They are plain arithmetic on the epoch, so the session's time zone never enters a result.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,13 @@ MAX_GAP_SECONDS = 1_800
 CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
+def timestamp_literal(moment: datetime) -> Column:
+    """A naive time as it stands; ``lit`` would take it for a time in the machine's zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
+
+
 def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return timestamp_literal(datetime(1970, 1, 1))
 
 
 def in_calendar(seconds: Column) -> Column:

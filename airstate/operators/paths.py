@@ -43,12 +43,12 @@ def _verdicts(rule: Callable, path: Column) -> Column:
     """A path as pairs of ``fix`` and ``passed``, by ``rule(offsets, times, lons, lats)``."""
 
     @F.arrow_udf("array<boolean>")
-    def judge(paths: pa.Array) -> pa.Array:
+    def apply_rule(paths: pa.Array) -> pa.Array:
         offsets = paths.offsets.to_numpy() - paths.offsets[0].as_py()
         columns = [column.to_numpy() for column in paths.flatten().flatten()]
         return pa.ListArray.from_arrays(offsets, rule(offsets, *columns))
 
-    return F.arrays_zip(path.alias("fix"), judge(path).alias("passed"))
+    return F.arrays_zip(path.alias("fix"), apply_rule(path).alias("passed"))
 
 
 def simplify_tracks(

@@ -11,6 +11,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 100_000
 MAX_LISTED_KEYS = 1_000
 
+# More shards than a large cluster has cores would only add copies.
+MAX_SHARDS = 10_000
+
 # A key with more rows than this is never left to a single task.
 MAX_ROWS_PER_KEY = 50_000
 
@@ -69,9 +72,10 @@ def salted_join(
     The list of hot keys is bounded, which makes it safe to broadcast. It only decides where rows
     are joined: a key beyond it is still joined in full, and holds a negligible share of the rows.
     """
+    needed = F.ceil(F.count("*") / (rows_per_shard or MAX_ROWS_PER_KEY))
     hot_keys = F.broadcast(
         many.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (rows_per_shard or MAX_ROWS_PER_KEY)).alias("_shards"))
+        .agg(F.least(needed, F.lit(MAX_SHARDS)).alias("_shards"))
         .filter(F.col("_shards") > 1)
         .orderBy(F.desc("_shards"), *keys)
         .limit(MAX_HOT_KEYS)

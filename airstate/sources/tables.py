@@ -147,7 +147,7 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The paths that nothing reads any more, which a retention job may therefore expire."""
-        markers, loads = self._markers(), self.loads()
+        markers, loads = self._markers(), self._needed_loads()
         replaced = [(generation, load) for generation, load in markers if load not in loads]
         abandoned = files.find(self.spark, self.path, "_abandoned-*")
         paths = [f"{self.path}/{name}" for name in abandoned] + self._unread(loads)
@@ -185,7 +185,12 @@ class Table:
             if not folder.endswith(flagged) or folder == self._folder(loads[-1]) + flagged
         ]
 
+    def _needed_loads(self) -> list[Load]:
+        """The loads whose markers must stay."""
+        return self.loads()
+
     def _unread(self, loads: Sequence[Load]) -> list[str]:
+        """The folders of ``loads`` that are no longer part of the table."""
         return sorted(set(self._written(loads)) - set(self._folders(loads)))
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -218,6 +223,11 @@ class VersionedTable(Table):
             return self._written(loads[-1:])
         return list({_date_of_folder(folder): folder for folder in self._written(loads)}.values())
 
+    def _needed_loads(self) -> list[Load]:
+        loads = self.loads()
+        names = {folder.removeprefix(self.path).split("/")[1] for folder in self._folders(loads)}
+        return sorted({*map(Load.named, names), *loads[-1:]})
+
 
 class CompactableTable(Table):
     """A dated table that is read from a compacted copy, plus the loads that came after the copy."""

@@ -1,14 +1,17 @@
 """Aircraft that vanish from the feed while airborne, and when they return.
 
-Whether a sighting is a loss depends only on the three polls after it. A batch therefore judges its
-own polls and the three before them; older losses stand, and can only gain their return. A poll that
-lands late or in parts is handled in the same way, at a cost that grows with how late it is.
+Whether a sighting is a loss depends only on the three polls after it. A batch therefore revisits
+its own polls and the three before them; older losses stand, and can only gain their return. A poll
+that lands late or in parts is handled in the same way, at a cost that grows with how late it is.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airstate.functions.times import timestamp_literal
 from airstate.operators.timelines import poll_order
 from airstate.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
 from airstate.sources.landing import Landing
@@ -39,26 +42,29 @@ def stream_lost_contact(store: Store, curated: Landing, every: int | None = None
 
     def apply(poll_times: DataFrame, load: Load) -> None:
         polls.commit(_add_polls(polls.read(), poll_times, load.number), load)
-        numbered = polls.read()
-        own_polls, earliest = numbered.filter(F.col("last_batch") == load.number), F.min("affects")
-        # As text, the time passes through Python without meeting a time zone.
-        time, first_day = own_polls.agg(earliest.cast("string"), F.to_date(earliest)).first()
-        if time is None:
-            return
-        since = F.lit(time).cast(TIMESTAMP)
-        recent = curated.everything(first_day).filter(F.col("extracted_at") >= since)
-
-        days = {day for day in table.dates() if day is None or day >= first_day}
-        older = table.read(days).filter(F.col("last_seen_at") < since)
-        is_over = (F.col("regained_at") < since).eqNullSafe(True)
-        judged = find_losses(recent, numbered, missing=older.filter(~is_over))
-        table.restate(older.filter(is_over).unionByName(judged), days, load)
+        own_polls = polls.read().filter(F.col("last_batch") == load.number)
+        since = own_polls.agg(F.min("affects")).first()[0]
+        if since is not None:
+            _revise_losses(table, curated, polls.read(), since, load)
 
     return runner.start(
         store, curated, every, job=table.name, target=table, prepare=_poll_times, apply=apply
     )
 
 
+def _revise_losses(
+    table: VersionedTable, curated: Landing, polls: DataFrame, since: datetime, load: Load
+) -> None:
+    """Find the losses and returns from the poll at ``since`` on anew, and keep all others."""
+    start = timestamp_literal(since)
+    recent = curated.everything(since.date()).filter(F.col("extracted_at") >= start)
+    days = {day for day in table.dates() if day is None or day >= since.date()}
+    older = table.read(days).filter(F.col("last_seen_at") < start)
+    is_over = (F.col("regained_at") < start).eqNullSafe(True)
+    revised = find_losses(recent, polls, missing=older.filter(~is_over))
+    table.restate(older.filter(is_over).unionByName(revised), days, load)
+
+
 def find_losses(states: DataFrame, polls: DataFrame, missing: DataFrame) -> DataFrame:
     """The losses within the newest ``polls``, whose ``states`` are given in full.
 

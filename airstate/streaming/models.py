@@ -57,7 +57,7 @@ def update_marts(store: Store, batch: DataFrame, load: Load) -> None:
     def write(table: Table, rows: DataFrame) -> None:
         if not load.number:
             table.replace(rows, load)
-        elif table.has(Load(load.source, load.number - 1)):
+        elif any(earlier.source == load.source for earlier in table.loads()):
             table.commit(rows, load)
         else:
             raise RuntimeError(f"{table.path} was rebuilt by another job since the last batch")

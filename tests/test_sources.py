@@ -168,6 +168,9 @@ def test_versioned_tables_update_only_the_dates_they_touch(spark, store):
 
     table.restate(frame(spark, []), [date(2024, 1, 1)], Load("test", 2))
     assert aircraft_in(table) == ["other day"]
+    expire(table)
+    assert aircraft_in(table) == ["other day"]
+    assert table.loads() == [Load("test", 0), Load("test", 2)]
 
 
 def test_a_store_serves_as_a_data_folder(spark, store):
