@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType
 
-# The JSON text of numbers, quoted or not. Matching first keeps out what Spark's casts would wrongly
-# take, such as "12f" or "NaN", and spares the casts their slow path for failures.
-_NUMBER = r'^"?[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?"?$'
-_INTEGER = r'^"?[-+]?\d+(\.0*)?"?$'
+# The text of numbers. Matching first keeps out what Spark's casts would wrongly take, such as "12f"
+# or "NaN", and spares the casts their slow path for failures.
+_NUMBER = r"\A[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\z"
+_INTEGER = r"\A[-+]?\d+(\.0*)?\z"
 
 
 def _end_mark(text: Column) -> Column:
@@ -41,29 +41,30 @@ def strict_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def convert(json: Column, target: DataType) -> Column:
-    """The JSON text of one value as ``target``.
+def convert(value: Column, target: DataType) -> Column:
+    """A variant as ``target``.
 
-    Quoted numbers convert, and so do integers written like ``7.0``. Numbers do not become text,
-    and text does not become a boolean or an array.
+    Quoted numbers convert, and so do integers written like ``7.0``. Unlike a plain cast, this turns
+    no number into text, and no text into a boolean or an array.
     """
-    unquoted = F.replace(json, F.lit('"'))
-    # Only a number starts with a minus or a digit, which is far cheaper to test than a pattern.
-    is_bare_number = json.between("-", ":")
-    number = F.when(is_bare_number, json).when(json.rlike(_NUMBER), unquoted).try_cast("double")
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
     match target:
         case StringType():
-            unescaped = F.when(json.contains("\\"), F.try_parse_json(json).try_cast(target))
-            return F.when(json.startswith('"'), unescaped.otherwise(unquoted))
+            return F.when(kind == "STRING", text)
         case BooleanType():
-            return F.when(json == "true", True).when(json == "false", False)
+            return F.when(kind == "BOOLEAN", value.try_cast(target))
         case LongType():
-            digits = F.substring_index(unquoted, ".", 1).try_cast(target)
-            whole_number = F.when(number % 1 == 0, number.try_cast(target))
-            return F.when(json.rlike(_INTEGER), digits).otherwise(whole_number)
+            return (
+                F.when(kind == "BIGINT", value.try_cast(target))
+                .when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(target))
+                .when(number % 1 == 0, number.try_cast(target))
+            )
         case DoubleType():
-            return F.when(F.abs(number) <= sys.float_info.max, number)
+            finite = F.when(F.abs(number) <= sys.float_info.max, number)
+            is_exact = kind.startswith("DECIMAL") | (kind == "BIGINT")
+            return F.when(is_exact, value.try_cast(target)).otherwise(finite)
         case ArrayType():
-            items = F.when(json.startswith("["), F.from_json(json, "array<variant>"))
-            return F.transform(items, lambda item: convert(F.to_json(item), target.elementType))
+            items = value.try_cast("array<variant>")
+            return F.transform(items, lambda item: convert(item, target.elementType))
     raise TypeError(f"No conversion from JSON to {target.simpleString()}")

@@ -26,7 +26,8 @@ def answer_track_requests(requests: DataFrame, tracks: DataFrame) -> DataFrame:
     """The trajectory panel's figures for every callsign search."""
     figures = ("n_points", "last_altitude_m", "last_speed_kmh")
     searches = _searches(requests).select("request_id", "callsign")
-    summaries = track_summary(tracks).select("callsign", *figures)
+    searched_tracks = narrowed_to(tracks, searches.select("callsign"))
+    summaries = track_summary(searched_tracks).select("callsign", *figures)
     answered = salted_join(searches, summaries, ["callsign"], "left")
     return answered.select("request_id", "callsign", *figures).fillna(0, "n_points")
 

@@ -91,14 +91,14 @@ def decode_states(payloads: DataFrame) -> DataFrame:
     usable = F.when(F.col("status") == "ok", F.col("entries"))
     entries = parse_payloads(payloads).select("snapshot_time", F.explode(usable).alias("entry"))
     names = schemas.STATE_VECTOR.names
-    texts = [F.to_json(F.get("entry", place)).alias(name) for place, name in enumerate(names)]
-    decoded = _with_columns_once(entries.select("snapshot_time", *texts), **_typed_values())
+    values = [F.get("entry", place).alias(name) for place, name in enumerate(names)]
+    decoded = _with_columns_once(entries.select("snapshot_time", *values), **_typed_values())
     return decoded.select(schemas.RAW.names)
 
 
 @cache
 def _typed_values() -> dict[str, Column]:
-    """Every state column converted from its JSON text. Each cycle reuses these expressions."""
+    """Every state column converted from a variant. Each cycle reuses these expressions."""
     return {f.name: json_values.convert(F.col(f.name), f.dataType) for f in schemas.STATE_VECTOR}
 
 
