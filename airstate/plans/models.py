@@ -35,23 +35,25 @@ def append_tracks(tracks: Table, points: DataFrame, load: Load | None = None) ->
 
     A key contains its time, so only the stored days that the points fall on have to be read.
     """
-    unseen = new_track_points(points, tracks.read_dates_of(points))
-    tracks.commit(unseen, load or tracks.next_load("build"))
+    load = load or tracks.next_load("build")
+    if not tracks.has(load):
+        tracks.commit(new_track_points(points, tracks.read_dates_of(points)), load)
 
 
-def build_models(store: Store, curated: DataFrame | None = None) -> None:
+def build_models(store: Store, curated: DataFrame | None = None, load: Load | None = None) -> None:
     """Rebuild all models from ``curated``, by default the store's history, and expose them to SQL.
 
     Staging is written first; the four marts then read it side by side. Any failure is raised.
+    If the build is named as ``load``, the models that already have it are left as they are.
     """
-    store.staging.replace(stage(store.curated.read() if curated is None else curated))
+    store.staging.replace(stage(store.curated.read() if curated is None else curated), load)
     staged = store.staging.read()
     run_together(
         store.spark,
-        lambda: store.altitude_mart.replace(marts.altitude_buckets(staged)),
-        lambda: store.country_mart.replace(marts.country_traffic(staged)),
-        lambda: store.alert_mart.replace(marts.flight_alerts(staged)),
-        lambda: append_tracks(store.tracks, track_points(staged)),
+        lambda: store.altitude_mart.replace(marts.altitude_buckets(staged), load),
+        lambda: store.country_mart.replace(marts.country_traffic(staged), load),
+        lambda: store.alert_mart.replace(marts.flight_alerts(staged), load),
+        lambda: append_tracks(store.tracks, track_points(staged), load),
     )
     store.register(*store.models)
 

@@ -40,13 +40,14 @@ REFRESH_CYCLE_SQL = f"""
 def resume_refresh_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run a cycle per landing day, stopping the last after its archives and starting it again.
 
-    The restart opens the store afresh, so it knows only what was written. The control totals that
-    are returned must equal those of cycles that were never stopped.
+    The restart opens the store afresh, so it knows only what was written. The first cycle is then
+    replayed. The control totals that are returned must equal those of cycles that each ran once.
     """
     store, payloads = Store(spark, root), inputs.PAYLOADS.read(spark, data_dir)
     landed_on = F.to_date("fetched_at")
     days = payloads.agg(F.sort_array(F.collect_set(landed_on))).first()[0]
-    *finished, stopped = [payloads.filter(landed_on == day) for day in days] or [payloads]
+    cycles = [payloads.filter(landed_on == day) for day in days] or [payloads]
+    *finished, stopped = cycles
     for cycle in finished:
         refresh(store, cycle)
 
@@ -55,6 +56,7 @@ def resume_refresh_cycle(spark: SparkSession, data_dir: str, root: str | None =
 
     reopened = Store(spark, store.root)
     refresh(reopened, stopped)
+    refresh(reopened, cycles[0])
     return measure_tables(reopened.history + reopened.models)
 
 

@@ -1,5 +1,7 @@
 """A store: the archives, the curated history, staging and the marts under one root folder."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,8 @@ from airstate.functions import times
 from airstate.session import work_folder
 from airstate.sources.tables import CompactableTable, Partition, Table, VersionedTable
 
+T = TypeVar("T", bound=Table)
+
 BY_SNAPSHOT_TIME = Partition("snapshot_date", lambda: times.date_of(F.col("snapshot_time")))
 BY_EXTRACTED_AT = Partition("snapshot_date", lambda: F.to_date("extracted_at"))
 BY_POSITION_TIME = Partition("position_date", lambda: times.date_of(F.col("time_position")))
@@ -58,7 +62,7 @@ class Store:
         )
         self.by_name = {each.name: each for each in (self.quarantine, *self.history, *self.models)}
 
-    def table(self, name: str, schema: StructType, kind: type[Table] = Table, **layout):
+    def table(self, name: str, schema: StructType, kind: type[T] = Table, **layout) -> T:
         """The table ``name`` under this root; see ``Table`` for the choices of ``layout``."""
         return kind(self.spark, f"{self.root}/{name}", schema, **layout)
 

@@ -72,8 +72,10 @@ def test_cycles_extend_the_models_and_a_replay_changes_nothing(spark, store):
     refresh(store, payloads(spark, 1))
     assert refresh(store, payloads(spark, 2, 3)) > 0
     before = [tuples(table.read()) for table in store.history + store.models]
+    written = set(Path(store.root).rglob("*"))
     refresh(store, payloads(spark, 1, 2, 3))
 
+    assert set(Path(store.root).rglob("*")) == written
     for table, rows in zip(store.history + store.models, before):
         assert_rows(table.read(), rows)
     assert_rows(spark.sql("SELECT icao24 FROM stg_flights WHERE is_latest"), [("b",)])
@@ -95,6 +97,7 @@ def test_a_failed_model_fails_the_cycle_and_the_next_one_recovers(spark, store,
         refresh(store, payloads(spark, 1))
     refresh(store, payloads(spark, 1))
     assert_rows(measure_tables([store.tracks]), [("fct_flight_tracks", 3, None, 30_000.0)])
+    assert store.staging.superseded() == []
 
 
 def test_a_stored_key_blocks_its_points_even_if_its_row_has_another_time(spark, store):
