@@ -4,7 +4,7 @@ The history is always reduced to one row per question first, so a popular callsi
 multiplies its requests by its observations.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions import fleet_totals, times
@@ -12,9 +12,12 @@ from airstate.functions.alerts import is_alert
 from airstate.functions.numbers import total
 from airstate.functions.ordering import greatest_first, sort_key
 from airstate.functions.text import searched_callsign
-from airstate.operators.skew import narrowed_to, salted_join
+from airstate.operators.skew import narrowed_to, salted_join, split_hot_keys
 from airstate.operators.tracks import track_summary
 
+POSITION = ("extracted_at", "icao24", "time_position", "longitude", "latitude")
+TIE_BREAKERS = ("icao24", "longitude", "latitude")
+
 
 def _searches(requests: DataFrame) -> DataFrame:
     """The requests in which something was typed, with the ``callsign`` they ask for."""
@@ -56,37 +59,60 @@ def answer_overview_requests(requests: DataFrame, now: DataFrame) -> DataFrame:
 def position_as_of_request(requests: DataFrame, curated: DataFrame) -> DataFrame:
     """Where each searched callsign was last known to be when the search was made.
 
-    This as-of join is an equi-join on callsign and clock hour. Each hour with a search lists the
-    callsign's position in that hour's few polls, after the last one known from earlier hours.
+    That is in its latest poll up to then. Within a poll the newest position wins, then the least
+    address and coordinates.
     """
-    searches = _searches(requests).select(
-        "request_id",
-        "requested_at",
-        "callsign",
-        times.hour_number(F.col("requested_at")).alias("hour"),
+    searches = _searches(requests).select("callsign", "request_id", "requested_at")
+    states = narrowed_to(curated.filter(F.col("callsign") != ""), searches.select("callsign"))
+    events = states.select("callsign", *POSITION).unionByName(searches, allowMissingColumns=True)
+    ordinary, hot = split_hot_keys(events, "callsign")
+    answers = _as_of_in_order(ordinary)
+    if hot is not None:
+        answers = answers.union(_as_of_by_hour(hot))
+    return answers.select("request_id", "position.*")
+
+
+def _is_search() -> Column:
+    return F.isnotnull("request_id")
+
+
+def _as_of_in_order(events: DataFrame) -> DataFrame:
+    """Sort each callsign's searches in among its states, and carry the last state forward."""
+    best_last = Window.partitionBy("callsign").orderBy(
+        F.coalesce("extracted_at", "requested_at"),
+        _is_search(),
+        F.asc_nulls_first("time_position"),
+        *map(F.desc_nulls_first, TIE_BREAKERS),
     )
-    position = F.struct("extracted_at", "icao24", "time_position", "longitude", "latitude")
-    preference = sort_key(greatest_first("time_position"), "icao24", "longitude", "latitude")
+    so_far = best_last.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.last(F.when(~_is_search(), F.struct(*POSITION)), ignorenulls=True).over(so_far)
+    return events.select("request_id", known.alias("position")).filter(_is_search())
+
+
+def _as_of_by_hour(events: DataFrame) -> DataFrame:
+    """The same as an equi-join on callsign and clock hour, which any number of tasks can share.
+
+    Each hour with a search lists the callsign's position in that hour's few polls, and the last one
+    known from earlier hours.
+    """
+    timed = events.withColumn("hour", times.hour_number(F.coalesce("extracted_at", "requested_at")))
+    searches = timed.filter(_is_search()).drop(*POSITION)
+    preference = sort_key(greatest_first("time_position"), *TIE_BREAKERS)
     positions = (
-        narrowed_to(curated.filter(F.col("callsign") != ""), searches.select("callsign"))
-        .groupBy("callsign", "extracted_at")
-        .agg(F.min_by(position, preference).alias("position"))
-        .select("callsign", times.hour_number(F.col("extracted_at")).alias("hour"), "position")
+        timed.filter(~_is_search())
+        .groupBy("callsign", "hour", "extracted_at")
+        .agg(F.min_by(F.struct(*POSITION), preference).alias("position"))
     )
-    searched_hours = searches.select("callsign", "hour", F.lit(True).alias("searched"))
     earlier = Window.partitionBy("callsign").orderBy("hour")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried_in = F.max(F.array_max("known")).over(earlier)
     hours = (
-        positions.unionByName(searched_hours, allowMissingColumns=True)
+        positions.unionByName(searches, allowMissingColumns=True)
         .groupBy("callsign", "hour")
-        .agg(F.collect_list("position").alias("known"), F.bool_or("searched").alias("searched"))
+        .agg(F.collect_list("position").alias("known"), F.bool_or(_is_search()).alias("searched"))
         .withColumn("known", F.array_append("known", carried_in))
         .filter("searched")
     )
     seen = F.filter("known", lambda known: known["extracted_at"] <= F.col("requested_at"))
-    return (
-        salted_join(searches, hours, ["callsign", "hour"], "left")
-        .select("request_id", F.array_max(seen).alias("position"))
-        .select("request_id", "position.*")
-    )
+    answered = salted_join(searches, hours, ["callsign", "hour"], "left")
+    return answered.select("request_id", F.array_max(seen).alias("position"))
