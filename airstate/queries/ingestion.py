@@ -82,8 +82,9 @@ def import_legacy_states(spark: SparkSession, data_dir: str, root: str | None =
     return curated.read()
 
 
+# NaN is recognized by its text, as DuckDB's isnan can miss it where Parquet statistics omit it.
 _WITHOUT_NAN = ", ".join(
-    f"if(isnan({name}), NULL, {name}) AS {name}"
+    f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}"
     for name in ("longitude", "latitude", "baro_altitude", "velocity", "true_track")
 )
 
