@@ -13,8 +13,9 @@ model fitted on no rows knows no token and gives each the probability 1.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,9 @@ from xxhash import xxh3_64_intdigest
 
 from airstate.llm.columns import texts_of
 from airstate.llm.ngram_trie import END, RARE, START, WORD_BITS, Shard, Unigrams, path_keys
-from airstate.llm.parcels import PARCELS, open_parcel, parcels, sum_parcels
+from airstate.llm.parcels import PARCELS, Route, gather, receive, sum_by_key
 from airstate.llm.storage import new_folder, stored
-from airstate.llm.tasks import PerWorker, offsets_of, run_starts, scramble, text_blocks
+from airstate.llm.tasks import PerWorker, offsets_of, run_starts, text_blocks
 from airstate.sources import files
 
 MODEL_FILE = "model.json"
@@ -38,15 +39,17 @@ _BLOCK_BYTES = 6 << 20
 _TRIGRAMS, _RARE_WORDS, _TOTALS = range(3)
 _NO_ID = np.iinfo(np.int64).min
 
-# What is added up per document. Scores are log10 probabilities by word counts alone.
-_SUMS = {
-    "tokens": "long",
-    "rare": "long",
-    "unknown": "long",
-    "frequent_score": "double",
-    "rare_score": "double",
-    "codes": "long",
+# What the replies of each kind add to a document. Scores are those by word counts alone, and
+# travel as whole multiples of the unit.
+_REPLIES = {
+    _TRIGRAMS: ("codes",),
+    _RARE_WORDS: ("unknown", "rare_score"),
+    _TOTALS: ("tokens", "rare", "unknown", "frequent_score"),
 }
+_SUMS = sorted({name for names in _REPLIES.values() for name in names})
+_SCORE_UNIT = 2.0**-34
+
+_KEYS_PER_SEARCH = 1 << 15
 
 # Stands for the end among the words. It is the hash of a space, which no word holds.
 _END_HASH = xxh3_64_intdigest(b" ") >> 1
@@ -70,9 +73,10 @@ class LanguageModel:
     def shard_path(self, shard: int) -> str:
         return f"{self.folder}/trie-{shard:07d}.arrow"
 
-    def shard_of(self, kind: int, keys: np.ndarray) -> np.ndarray:
-        decisive = keys >> WORD_BITS if kind == _TRIGRAMS else keys
-        return (scramble(decisive) % self.shards).astype(np.min_scalar_type(self.shards))
+    @property
+    def route(self) -> Route:
+        """Rare words go to the shard of their hash, and trigrams to that of their last two words."""
+        return Route(self.shards, lambda kind, keys: keys >> WORD_BITS * (kind == _TRIGRAMS))
 
 
 def fit(
@@ -127,32 +131,37 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the text's log10 probability, and ``base_score`` that by word counts alone.
     """
     lexicon, unigrams = _share_lexicon(docs.sparkSession, model)
+    way_back = Route(model.shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            yield from _requests(block, lexicon.get(), model)
+            for request in _requests(block, lexicon.get()):
+                yield model.route.send(*request)
+
+    def reply(shard: int, kind: int, rows: np.ndarray) -> pa.RecordBatch:
+        if kind != _TOTALS:
+            rows = _look_up(kind, *rows, Shard.open(model.shard_path(shard)), lexicon.get().unigrams)
+        return way_back.send(kind, sum_by_key(rows))
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = shard = None
-        for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
-            if parcel["shard"] != number:
-                number, shard = parcel["shard"], Shard.open(model.shard_path(parcel["shard"]))
-            yield _answer(parcel, shard, lexicon.get().unigrams)
+    def add_up(_: int, kind: int, rows: np.ndarray) -> pa.RecordBatch:
+        doc_ids, *sums = sum_by_key(rows)
+        columns = dict.fromkeys(_SUMS, np.zeros(len(doc_ids))) | dict(zip(_REPLIES[kind], sums))
+        return pa.record_batch({"doc_id": doc_ids} | {name: 1.0 * columns[name] for name in _SUMS})
 
-    # Any task can read any shard, so Spark is free to split the requests of a popular one.
-    requests = texts_of(docs).mapInArrow(ask, PARCELS).hint("rebalance", "shard")
-    schema = ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in _SUMS.items())])
-    answers = requests.sortWithinPartitions("shard").mapInArrow(answer, schema)
-    sums = answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    requests = model.route.forward(texts_of(docs).mapInArrow(ask, PARCELS))
+    replies = way_back.forward(receive(requests, reply, PARCELS))
+    terms = receive(replies, add_up, ", ".join(["doc_id long", *map("{} double".format, _SUMS)]))
+    sums = terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
     by_class = sums.tokens * float(unigrams.least) + sums.codes * float(unigrams.step)
-    within_class = sums.rare_score - sums.rare * float(np.log10(unigrams.probabilities[RARE]))
+    rare_class = float(np.log10(unigrams.probabilities[RARE]))
+    within_class = sums.rare_score * _SCORE_UNIT - sums.rare * rare_class
     return sums.select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
-        sums.tokens.alias("n_tokens"),
-        (sums.tokens - sums.unknown).alias("n_known"),
+        sums.tokens.cast("long").alias("n_tokens"),
+        (sums.tokens - sums.unknown).cast("long").alias("n_known"),
         F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
-        (sums.frequent_score + sums.rare_score).alias("base_score"),
+        ((sums.frequent_score + sums.rare_score) * _SCORE_UNIT).alias("base_score"),
         F.least(by_class + within_class, F.lit(0.0)).alias("score"),
     )
 
@@ -217,68 +226,64 @@ def _write_shards(docs: DataFrame, rare_words: DataFrame, model: LanguageModel)
         for block in text_blocks(batches, _BLOCK_BYTES):
             hashes, places, _ = _tokens(block["text"])
             ids = lexicon.get().ids_of(hashes)[places]
-            keys, counts = np.unique(_trigram_keys(ids), return_counts=True)
-            yield parcels(_TRIGRAMS, model.shard_of(_TRIGRAMS, keys), keys, counts)
+            counted = np.unique(_trigram_keys(ids), return_counts=True)
+            yield model.route.send(_TRIGRAMS, np.stack(counted))
 
     def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, counts = (column.to_numpy() for column in batch.sort_by("hash").columns)
-            yield parcels(_RARE_WORDS, model.shard_of(_RARE_WORDS, hashes), hashes, counts)
+        for several in batched(batches, 100):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(several).columns]
+            yield model.route.send(_RARE_WORDS, np.stack(columns))
+
+    def save(number: int, batches: Iterable[pa.RecordBatch]) -> None:
+        counts = dict.fromkeys([_TRIGRAMS, _RARE_WORDS], np.empty((2, 0), np.int64))
+        for _, kind, rows in gather(batches):
+            counts[kind] = sum_by_key(counts[kind], rows)
+        shard = Shard.of(*counts[_TRIGRAMS], *counts[_RARE_WORDS], lexicon.get().unigrams)
+        shard.save(model.shard_path(number))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trigrams, words = sum_parcels(batches, kinds=(_TRIGRAMS, _RARE_WORDS))
-        shard = Shard.of(*trigrams, *words, lexicon.get().unigrams)
-        shard.save(model.shard_path(TaskContext.get().partitionId()))
+        save(TaskContext.get().partitionId(), batches)
         yield from ()
 
-    counted = texts_of(docs).mapInArrow(count_trigrams, PARCELS)
-    counted = counted.union(rare_words.mapInArrow(deal_words, PARCELS))
-    built = counted.repartitionById(model.shards, F.col("shard")).mapInArrow(build, "written int")
-    built.write.format("noop").mode("append").save()
+    if not model.documents:
+        # Spark may run no task at all for an empty table.
+        return save(0, [])
+    sent = texts_of(docs).mapInArrow(count_trigrams, PARCELS)
+    sent = model.route.forward(sent.union(rare_words.mapInArrow(deal_words, PARCELS)))
+    arrived = sent.repartitionById(model.shards, F.col("shard")).sortWithinPartitions("kind")
+    arrived.mapInArrow(build, "written int").write.format("noop").mode("append").save()
+
+
+def _in_units(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(probabilities) / _SCORE_UNIT).astype(np.int64)
 
 
-def _requests(
-    block: pa.RecordBatch, lexicon: _Lexicon, model: LanguageModel
-) -> Iterator[pa.RecordBatch]:
+def _requests(block: pa.RecordBatch, lexicon: _Lexicon) -> Iterator[tuple[int, np.ndarray]]:
     """A block's trigrams and rare words, each with its document, and the sums that need no shard."""
     hashes, places, lengths = _tokens(block["text"])
     doc_ids = block["doc_id"].fill_null(_NO_ID).to_numpy()
     owners, distinct_ids = np.repeat(doc_ids, lengths), lexicon.ids_of(hashes)
     ids = distinct_ids[places]
-    is_rare = ids == RARE
-    for kind, keys, askers in (
-        (_TRIGRAMS, _trigram_keys(ids), owners),
-        (_RARE_WORDS, hashes[places[is_rare]], owners[is_rare]),
-    ):
-        order = np.argsort(keys)
-        yield parcels(kind, model.shard_of(kind, keys)[order], keys[order], askers[order])
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat((values * (distinct_ids != RARE))[places], offsets_of(lengths)[:-1])
-
-    scores = per_text(np.log10(lexicon.unigrams.probabilities[distinct_ids]))
-    unknown = per_text((lexicon.unigrams.counts[distinct_ids] == 0).astype(np.int64))
-    rare = lengths - per_text(np.ones(len(hashes), np.int64))
-    shards = model.shard_of(_TOTALS, doc_ids)
-    yield parcels(_TOTALS, shards, doc_ids, lengths, rare, unknown, scores.view(np.int64))
-
-
-def _answer(parcel: dict, shard: Shard, unigrams: Unigrams) -> pa.RecordBatch:
-    """What one parcel adds to the sums of each of its documents."""
-    if parcel["kind"] == _TOTALS:
-        askers, tokens, rare, unknown, scores = open_parcel(parcel)
-        terms = dict(tokens=tokens, rare=rare, unknown=unknown, frequent_score=scores.view(float))
-    elif parcel["kind"] == _TRIGRAMS:
-        keys, askers = open_parcel(parcel)
-        is_new = run_starts(keys)
-        terms = dict(codes=shard.codes(keys[is_new], unigrams)[np.cumsum(is_new) - 1])
-    else:
-        hashes, askers = open_parcel(parcel)
-        counts = shard.counts_of_rare(hashes)
-        terms = dict(unknown=counts == 0, rare_score=np.log10(unigrams.probability(counts)))
-
-    rows, doc_ids = pd.factorize(askers)
-    sums = {name: np.zeros(len(doc_ids), kind) for name, kind in _SUMS.items()}
-    for name, values in terms.items():
-        np.add.at(sums[name], rows, values.astype(_SUMS[name]))
-    return pa.record_batch({"doc_id": doc_ids} | sums)
+    yield _TRIGRAMS, np.stack([_trigram_keys(ids), owners])
+    yield _RARE_WORDS, np.stack([hashes[places[ids == RARE]], owners[ids == RARE]])
+
+    def of_frequent(values: np.ndarray | int) -> np.ndarray:
+        terms = (values * (distinct_ids != RARE))[places]
+        return np.add.reduceat(terms, offsets_of(lengths)[:-1], dtype=np.int64)
+
+    unknown = of_frequent(lexicon.unigrams.counts[distinct_ids] == 0)
+    scores = of_frequent(_in_units(lexicon.unigrams.probabilities[distinct_ids]))
+    yield _TOTALS, np.stack([doc_ids, lengths, lengths - of_frequent(1), unknown, scores])
+
+
+def _look_up(
+    kind: int, keys: np.ndarray, askers: np.ndarray, shard: Shard, unigrams: Unigrams
+) -> np.ndarray:
+    """For each request, its document and what it adds to that."""
+    if kind == _RARE_WORDS:
+        counts = shard.counts_of_rare(keys)
+        return np.stack([askers, counts == 0, _in_units(unigrams.probability(counts))])
+    is_new = run_starts(keys)
+    steps = np.array_split(keys[is_new], -(-len(keys) // _KEYS_PER_SEARCH))
+    codes = np.concatenate([shard.codes(step, unigrams) for step in steps])
+    return np.stack([askers, codes[np.cumsum(is_new) - 1]])

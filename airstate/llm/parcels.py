@@ -1,69 +1,107 @@
 """Columns of integers, compressed into one row per destination, for shuffles of billions of keys.
 
-A Spark row per n-gram would cost over ten times the bytes and the time.
+A Spark row per n-gram would cost several times the bytes and the time. Here rows of integers are an
+array [column, row] whose first column is the key, and a ``kind`` tells different layouts apart.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from airstate.llm.tasks import run_starts
+from airstate.llm.tasks import run_starts, scramble
 
 PARCELS = "shard int, kind int, rows int, columns int, content binary"
 
-# Keys that may wait before they are added to the running sums.
-_UNMERGED_ROWS = 2_000_000
-
-
-def parcels(kind: int, shards: np.ndarray, keys: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-    """One parcel per shard, with its rows of 64-bit columns in their order. Sorted keys pack best."""
-    codec, order = pa.Codec("zstd"), np.argsort(shards, kind="stable")
-    numbers, starts, sizes = np.unique(shards[order], return_index=True, return_counts=True)
-    contents = []
-    for start, size in zip(starts, sizes):
-        rows = order[start : start + size]
-        columns = np.stack([np.diff(keys[rows], prepend=0), *(column[rows] for column in more)])
-        # Bytes of the same significance lie together, and the high ones are nearly all alike.
-        planes = columns.view(np.uint8).reshape(len(columns), size, 8).transpose(0, 2, 1)
-        contents.append(b"".join(codec.compress(plane.tobytes()) for plane in np.vstack(planes)))
-    return pa.record_batch(
-        {
-            "shard": numbers.astype(np.int32),
-            "kind": np.full(len(numbers), kind, np.int32),
-            "rows": sizes.astype(np.int32),
-            "columns": np.full(len(numbers), 1 + len(more), np.int32),
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
-
-
-def open_parcel(parcel: dict) -> np.ndarray:
-    """The keys and other columns of a parcel, as an array [column, row]."""
-    shape = parcel["columns"], 8, parcel["rows"]
-    content = pa.Codec("zstd").decompress(parcel["content"], int(np.prod(shape)))
-    planes = np.frombuffer(content, np.uint8).reshape(shape)
-    columns = planes.transpose(0, 2, 1).copy().view(np.int64)[..., 0]
-    np.cumsum(columns[0], out=columns[0])
-    return columns
+# No task divides its rows into more parcels than this, so parcels stay large at any scale.
+FAN_OUT = 256
+
+_GATHERED_ROWS = 1_000_000
 
 
-def sum_parcels(batches: Iterable[pa.RecordBatch], kinds: Sequence[int]) -> list[np.ndarray]:
-    """For each kind of parcels of keys and counts, the sorted distinct keys and their sums.
+class Route:
+    """The way of keys to the shard of their hash, of which ``decisive(kind, keys)`` is the input.
 
-    Memory follows the distinct keys, however often they arrive.
+    Up to ``FAN_OUT`` shards take one shuffle. Beyond that, keys first go to a range of shards, and
+    each further shuffle narrows the range by that factor.
     """
-    held, waiting = {kind: [np.empty((2, 0), np.int64)] for kind in kinds}, 0
-    for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
-        held[parcel["kind"]].append(open_parcel(parcel))
-        waiting += parcel["rows"]
-        if waiting > _UNMERGED_ROWS:
-            held, waiting = {kind: [_merged(parts)] for kind, parts in held.items()}, 0
-    return [_merged(held.pop(kind)) for kind in kinds]
-
-
-def _merged(parts: list[np.ndarray]) -> np.ndarray:
-    keys, counts = np.hstack(parts)
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return np.stack([keys[order[starts]], np.add.reduceat(counts[order], starts)])
+
+    def __init__(self, shards: int, decisive: Callable = lambda kind, keys: keys):
+        self._shards, self._decisive, self._spans = shards, decisive, [1]
+        while self._spans[0] * FAN_OUT < shards:
+            self._spans.insert(0, self._spans[0] * FAN_OUT)
+
+    def send(self, kind: int, rows: np.ndarray, hop: int = 0) -> pa.RecordBatch:
+        """One parcel per destination, with its rows sorted by key."""
+        shards = scramble(self._decisive(kind, rows[0])) % self._shards // self._spans[hop]
+        shards = shards.astype(np.min_scalar_type(self._shards))
+        order = np.argsort(rows[0])
+        order = order[np.argsort(shards[order], kind="stable")]
+        starts = np.flatnonzero(run_starts(shards[order]))
+        parts = np.split(order, starts)[1:]
+        return pa.record_batch(
+            {
+                "shard": shards[order[starts]].astype(np.int32),
+                "kind": np.full(len(parts), kind, np.int32),
+                "rows": np.array([len(part) for part in parts], np.int32),
+                "columns": np.full(len(parts), len(rows), np.int32),
+                "content": pa.array([_packed(rows.take(part, 1)) for part in parts], pa.binary()),
+            }
+        )
+
+    def forward(self, parcels: DataFrame) -> DataFrame:
+        """Take what was sent through all shuffles but the last, so that it is addressed to shards."""
+        for hop in range(1, len(self._spans)):
+            parcels = receive(parcels, lambda _, *held, hop=hop: self.send(*held, hop), PARCELS)
+        return parcels
+
+
+def receive(parcels: DataFrame, handle: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Shuffle parcels and ``handle(shard, kind, rows)`` in bounded parts, with hot shards split."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (handle(*part) for part in gather(batches))
+
+    arrived = parcels.hint("rebalance", "shard").sortWithinPartitions("shard", "kind")
+    return arrived.mapInArrow(run, schema)
+
+
+def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The shard, kind and rows of neighbouring parcels, a bounded number of rows at a time."""
+    parcels = (parcel.as_py() for batch in batches for parcel in batch.to_struct_array())
+    for address, alike in groupby(parcels, lambda parcel: (parcel["shard"], parcel["kind"])):
+        held, size = [], 0
+        for parcel in alike:
+            if size >= _GATHERED_ROWS:
+                yield *address, np.hstack(held)
+                held, size = [], 0
+            held.append(_unpacked(parcel))
+            size += parcel["rows"]
+        yield *address, np.hstack(held)
+
+
+def sum_by_key(*parts: np.ndarray) -> np.ndarray:
+    """One row per distinct key, in order, with the sums of the other columns."""
+    rows = np.hstack(parts)
+    order = np.argsort(rows[0])
+    starts = np.flatnonzero(run_starts(rows[0][order]))
+    sums = (np.add.reduceat(column[order], starts) for column in rows[1:])
+    return np.stack([rows[0][order[starts]], *sums])
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """Keys become gaps, and bytes of the same significance are compressed together."""
+    rows[0, 1:] = np.diff(rows[0])
+    codec, octets = pa.Codec("zstd"), rows.view(np.uint8).reshape(*rows.shape, 8)
+    return b"".join(codec.compress(plane.tobytes()) for column in octets for plane in column.T)
+
+
+def _unpacked(parcel: dict) -> np.ndarray:
+    shape = parcel["columns"], 8, parcel["rows"]
+    content = pa.Codec("zstd").decompress(parcel["content"], int(np.prod(shape)))
+    rows = np.frombuffer(content, np.uint8).reshape(shape).transpose(0, 2, 1).copy()
+    rows = rows.view(np.int64)[..., 0]
+    np.cumsum(rows[0], out=rows[0])
+    return rows

@@ -77,12 +77,13 @@ def test_sequences_take_few_bits_beyond_those_of_their_gaps():
     assert 8 * sum(part.nbytes for part in sequence[1:]) / 100_000 < 5 + 4
 
 
-def test_parcels_add_up_by_key(monkeypatch):
-    monkeypatch.setattr(parcels, "_UNMERGED_ROWS", 3)
-    keys, counts = np.array([1, 5, 2**62, 2**62 + 1]), np.array([1, 2, 3, 2**40])
-    batch = parcels.parcels(0, np.array([1, 0, 1, 0]), keys, counts)
-    summed, none = parcels.sum_parcels([batch] * 3, kinds=(0, 1))
-    assert np.array_equal(summed, [keys, 3 * counts]) and none.shape == (2, 0)
+def test_parcels_come_back_in_bounded_parts_and_add_up_by_key(monkeypatch):
+    monkeypatch.setattr(parcels, "_GATHERED_ROWS", 5)
+    keys, counts = np.array([-(2**63), 5, 2**62, 2**63 - 1]), np.array([1, -2, 3, 2**40])
+    batch = parcels.Route(1).send(0, np.stack([keys, counts])[:, ::-1])
+    parts = [rows for _, _, rows in parcels.gather([batch] * 3)]
+    assert [part.shape for part in parts] == [(2, 8), (2, 4)]
+    assert np.array_equal(parcels.sum_by_key(*parts), [keys, 3 * counts])
 
 
 def test_the_smoothing_is_a_distribution_over_all_words():
@@ -91,8 +92,9 @@ def test_the_smoothing_is_a_distribution_over_all_words():
         assert isclose(sum(model.probability(history, word) for word in [*model.counts, b"?"]), 1)
 
 
-@pytest.mark.parametrize("frequent_words", [1 << 20, 25])
-def test_shards_give_the_plain_probabilities(spark, tmp_path, frequent_words):
+@pytest.mark.parametrize("frequent_words, fan_out", [(1 << 20, 256), (25, 2)])
+def test_shards_give_the_plain_probabilities(spark, tmp_path, monkeypatch, frequent_words, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     training = ODD_TEXTS + [prose(seed, 150) for seed in range(30)] + ["ta on " * 2_000]
     fitted = language_model.fit(
         with_clashing_columns(documents(spark, training)).coalesce(3),
