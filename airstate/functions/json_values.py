@@ -2,7 +2,7 @@
 
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType
 
@@ -11,6 +11,14 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Long
 _NUMBER = r"\A[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\z"
 _INTEGER = r"\A[-+]?\d+(\.0*)?\z"
 
+# Spark parses no document that is larger than this.
+MAX_DOCUMENT_BYTES = 128 << 20
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let ``parse`` take an object that repeats a key, which is valid JSON. The last value wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def _end_mark(text: Column) -> Column:
     return F.octet_length(text).cast("string")

@@ -33,6 +33,11 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def whole_part(value: Column) -> Column:
+    """A double without its fraction; null if it is NaN or does not fit in 64 bits."""
+    return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.cast("long"))
+
+
 def rounded_text(value: Column, decimals: int) -> Column:
     """``value`` rounded half away from zero, printed with one decimal and never an exponent."""
     return F.format_string("%.1f", F.round(value, decimals))

@@ -20,6 +20,9 @@ MAX_GAP_SECONDS = 1_800
 # The first and last epoch second of the years 1 to 9999.
 CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
+# Timestamps are 64-bit microseconds. A day is kept free at each end, for windows around them.
+MAX_TIMESTAMP_SECONDS = 2**63 // 1_000_000 - DAY
+
 
 def timestamp_literal(moment: datetime) -> Column:
     """A naive time as it stands; ``lit`` would take it for a time in the machine's zone."""
@@ -34,15 +37,23 @@ def in_calendar(seconds: Column) -> Column:
     return seconds.between(*CALENDAR_SECONDS)
 
 
+def fits_timestamp(seconds: Column) -> Column:
+    return seconds.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS)
+
+
 def timestamp_of(seconds: Column) -> Column:
-    """Epoch seconds as a timestamp; null, rather than an overflow, outside the calendar."""
-    return F.when(in_calendar(seconds), F.timestamp_add("SECOND", seconds, _epoch()))
+    """Epoch seconds as a timestamp; null, rather than an overflow, beyond 292,000 years."""
+    return F.when(fits_timestamp(seconds), F.timestamp_add("SECOND", seconds, _epoch()))
+
+
+def timestamp_of_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def timestamp_of_nanos(nanos: Column) -> Column:
     """Epoch nanoseconds as a timestamp, rounded down to microseconds in integer arithmetic."""
     micros = F.call_function("div", nanos, F.lit(1_000)) - (nanos % 1_000 < 0).cast("long")
-    return F.timestamp_add("MICROSECOND", micros, _epoch())
+    return timestamp_of_micros(micros)
 
 
 def date_of(seconds: Column) -> Column:

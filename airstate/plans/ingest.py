@@ -9,11 +9,20 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airstate.operators.cleaning import curate, normalize
+from airstate.functions.json_values import MAX_DOCUMENT_BYTES
+from airstate.functions.times import fits_timestamp
+from airstate.operators.cleaning import curate, has_position, normalize
 from airstate.operators.skew import broadcast_if_small
-from airstate.session import run_together
-from airstate.sources.feed import assess_payloads, decode_states, failed_payloads, spread
+from airstate.session import materialize, run_together
+from airstate.sources.feed import (
+    FAILED_STATUSES,
+    decode_with_outcomes,
+    failed_payloads,
+    read_payloads,
+    spread,
+)
 from airstate.sources.store import Store
 from airstate.sources.tables import Load, Table
 
@@ -31,6 +40,19 @@ def ingest(store: Store, payloads: DataFrame, load: Load | None = None) -> None:
     run_together(store.spark, lambda: write_normalized(store), lambda: write_curated(store))
 
 
+def ingest_files(store: Store, folder: str) -> DataFrame:
+    """Ingest a folder of response files, and account for each, also if an earlier run took it in.
+
+    The result has ``file_name``, ``n_bytes`` and what the store has recorded of the payload.
+    """
+    payloads = read_payloads(store.spark, folder)
+    ingest(store, payloads)
+    sized = payloads.select(
+        "payload_id", "file_name", F.octet_length("body").cast("long").alias("n_bytes")
+    )
+    return sized.join(store.ingested.read(), "payload_id").drop("payload_id")
+
+
 def write_raw(store: Store, payloads: DataFrame, load: Load | None = None) -> None:
     """Archive unseen payloads as decoded, and set failed ones aside in the quarantine."""
     fresh = _unseen(store, payloads)
@@ -40,11 +62,13 @@ def write_raw(store: Store, payloads: DataFrame, load: Load | None = None) -> No
         load = load or store.ingested.next_load(SOURCE)
         if store.ingested.has(load):
             raise ValueError(f"Load {load} already holds other payloads")
+        decoded = materialize(decode_with_outcomes(fresh))
         run_together(
             store.spark,
-            lambda: store.raw.write(decode_states(fresh), load),
-            lambda: store.quarantine.write(failed_payloads(assess_payloads(fresh)), load),
-            lambda: store.ingested.write(fresh, load),
+            lambda: store.raw.write(decoded.filter(F.col("status") == "ok"), load),
+            lambda: store.quarantine.write(failed_payloads(decoded), load),
+            lambda: store.ingested.write(_outcomes(decoded), load),
+            lambda: _warn_of_limits(decoded),
         )
         store.ingested.mark(load)
         logger.info("Archived new payloads as load %s", load)
@@ -64,6 +88,25 @@ def write_curated(store: Store) -> None:
     _derive(store, store.curated, curate)
 
 
+def _outcomes(decoded: DataFrame) -> DataFrame:
+    time = F.when(~F.col("status").isin(*FAILED_STATUSES), F.col("snapshot_time"))
+    return decoded.groupBy("payload_id", "status", time.alias("snapshot_time")).agg(
+        F.count_if(F.col("status") == "ok").alias("n_states"),
+        F.count_if(has_position()).alias("curated_rows"),
+    )
+
+
+def _warn_of_limits(decoded: DataFrame) -> None:
+    unstamped, oversized = decoded.agg(
+        F.count_if(has_position() & ~fits_timestamp(F.col("snapshot_time"))),
+        F.count_if(F.octet_length("body") > MAX_DOCUMENT_BYTES // 2),
+    ).first()
+    if unstamped:
+        logger.warning("%d rows get no extracted_at: no timestamp holds their time", unstamped)
+    if oversized:
+        logger.warning("%d quarantined bodies may be valid, but too large to parse", oversized)
+
+
 def _unseen(store: Store, payloads: DataFrame) -> DataFrame | None:
     """The payloads whose ids are not recorded, if any. Only ids are compared, not bodies."""
     if not store.ingested.exists():

@@ -31,7 +31,9 @@ def schema(base: StructType = StructType(), **columns: DataType | None) -> Struc
 
 PAYLOADS = schema(payload_id=BIGINT, fetched_at=TIMESTAMP, body=STRING)
 QUARANTINE = schema(PAYLOADS, status=STRING)
-INGESTED_PAYLOADS = schema(payload_id=BIGINT)
+INGESTED_PAYLOADS = schema(
+    payload_id=BIGINT, status=STRING, snapshot_time=BIGINT, n_states=BIGINT, curated_rows=BIGINT
+)
 
 # The values of one entry of a feed response, in the order in which the feed sends them.
 STATE_VECTOR = schema(

@@ -5,35 +5,60 @@ A payload is one landed response with an id. Any payload may be broken, and none
 
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from airstate import schemas
 from airstate.functions import json_values, text, times
+from airstate.sources import files
 
 # The statuses of responses that failed, as opposed to valid ones that just list no aircraft.
 FAILED_STATUSES = ("no_body", "not_json", "no_time")
 
 
-def payloads_of_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Responses saved as one JSON file each, as a table or a stream of payloads.
+def _file_name(spark: SparkSession, folder: str, uri: Column | str) -> Column:
+    """The path within ``folder`` of a file that Spark has listed."""
+    leading = f"^[^/]*(//[^/]*)?(/[^/]+){{0,{files.depth(spark, folder)}}}/"
+    return F.url_decode(F.replace(F.regexp_replace(uri, leading, ""), F.lit("+"), F.lit("%2B")))
 
-    The id is a hash of the file's path, so reading the folder again gives the same ids. Spark
-    skips files of zero bytes, so those are no payloads.
-    """
-    landed = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    landed_at = F.unix_seconds("_metadata.file_modification_time")
-    return landed.select(
-        F.xxhash64("_metadata.file_path").alias("payload_id"),
+
+def _file_payload(name: Column, body: Column, landed_at: Column) -> list[Column]:
+    return [
+        F.xxhash64(name, body).alias("payload_id"),
         times.timestamp_of(landed_at).alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+        body.alias("body"),
+        name.alias("file_name"),
+    ]
+
+
+def payloads_of_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    """The files of ``read_payloads`` that are not empty, as a table or a stream."""
+    landed = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    name = _file_name(spark, folder, "_metadata.file_path")
+    landed_at = F.unix_seconds("_metadata.file_modification_time")
+    return landed.select(_file_payload(name, F.col("value"), landed_at))
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """All JSON responses in a folder, as payloads."""
-    return payloads_of_files(spark.read, path)
+def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses saved as one JSON file each, as payloads with their ``file_name`` in ``folder``.
+
+    The id is a hash of that name and the body. A copy of the folder thus gives the same ids, and
+    new content under a used name a new one. Names that begin with ``_`` or ``.`` are unfinished.
+    """
+    filled = payloads_of_files(spark, spark.read, folder)
+    # Spark lists files of zero bytes, but its scans give no row for them.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), pa.string())}))
+    named = listed.withColumn("file_name", _file_name(spark, folder, "uri"))
+    unread = named.join(filled.select("file_name"), "file_name", "left_anti").collect()
+    if not unread:
+        return filled
+    stamped = [{"name": name, "landed_at": files.modified_at(spark, uri)} for name, uri in unread]
+    empty = spark.createDataFrame(pa.Table.from_pylist(stamped))
+    return filled.union(empty.select(_file_payload(empty.name, F.lit(""), empty.landed_at)))
 
 
 def spread(payloads: DataFrame) -> DataFrame:
@@ -62,6 +87,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     The status is the first of ``no_body``, ``not_json``, ``no_time`` and ``no_states`` that
     applies, or else ``ok``.
     """
+    json_values.allow_repeated_keys(payloads.sparkSession)
     body, document = F.col("body"), F.col("document")
     seconds = json_values.strict_integer(json_values.member(document, "time"))
     is_blank = F.coalesce(text.strip(body), F.lit("")) == ""
@@ -75,7 +101,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     entries = json_values.member(document, "states", "array<array<variant>>")
     return (
         _with_columns_once(payloads, document=json_values.parse(body))
-        .withColumn("snapshot_time", F.when(times.in_calendar(seconds), seconds))
+        .withColumn("snapshot_time", seconds)
         .withColumn("status", status)
         .withColumn("entries", entries)
         .drop("document")
@@ -88,12 +114,32 @@ def decode_states(payloads: DataFrame) -> DataFrame:
     Missing, mistyped and NaN values become null and extra values are ignored. There is no shuffle,
     so this works unchanged on a stream.
     """
-    usable = F.when(F.col("status") == "ok", F.col("entries"))
-    entries = parse_payloads(payloads).select("snapshot_time", F.explode(usable).alias("entry"))
+    entries = parse_payloads(payloads).select("snapshot_time", F.explode(_usable()).alias("entry"))
+    return _decode_entries(entries).select(schemas.RAW.names)
+
+
+def decode_with_outcomes(payloads: DataFrame) -> DataFrame:
+    """The rows of ``decode_states`` and one for each payload that gives none, from a single parse.
+
+    Each also has its payload's columns of the quarantine, with a ``body`` only if that has failed.
+    """
+    parsed = parse_payloads(payloads).withColumn("body", _failed_body())
+    entry = F.explode_outer(_usable()).alias("entry")
+    return _decode_entries(parsed.select(*schemas.QUARANTINE.names, "snapshot_time", entry))
+
+
+def _usable() -> Column:
+    return F.when(F.col("status") == "ok", F.col("entries"))
+
+
+def _failed_body() -> Column:
+    return F.when(F.col("status").isin(*FAILED_STATUSES), F.col("body"))
+
+
+def _decode_entries(entries: DataFrame) -> DataFrame:
     names = schemas.STATE_VECTOR.names
-    values = [F.get("entry", place).alias(name) for place, name in enumerate(names)]
-    decoded = _with_columns_once(entries.select("snapshot_time", *values), **_typed_values())
-    return decoded.select(schemas.RAW.names)
+    values = entries.withColumns({name: F.get("entry", place) for place, name in enumerate(names)})
+    return _with_columns_once(values.drop("entry"), **_typed_values())
 
 
 @cache
@@ -118,7 +164,7 @@ def assess_payloads(payloads: DataFrame) -> DataFrame:
         F.when(usable, F.size("entries")).otherwise(0).cast("long").alias("n_states"),
         F.when(usable, F.size(misshapen)).otherwise(0).cast("long").alias("n_misshapen"),
         F.sha2("body", 256).alias("body_hash"),
-        F.when(F.col("status").isin(*FAILED_STATUSES), F.col("body")).alias("body"),
+        _failed_body().alias("body"),
     )
 
 

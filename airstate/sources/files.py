@@ -21,15 +21,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of ``path``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """The epoch second at which a file, given as Spark lists it, was last written."""
+    system, location = _locate(spark, _java(spark, "java.net.URI")(uri))
+    return system.getFileStatus(location).getModificationTime() // 1_000
+
+
+def literal(path: str) -> str:
+    """A path as a glob pattern that matches only itself."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob ``pattern``, relative to it and sorted."""
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    system, location = _locate(spark, f"{literal}/{pattern}")
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
     # Joined into one text, all paths reach Python in a single call.
     listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n") if paths else ""
-    depth = pattern.count("/") + 1
-    return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
+    levels = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-levels:]) for path in listing.splitlines())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -66,3 +88,27 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+class OwnFiles:
+    """The files and folders that this run has made. They are the only ones that it can remove."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+
+    def add(self, path: str) -> None:
+        self._paths.add(path)
+
+    def __contains__(self, path: str) -> bool:
+        return bool(path) and (path in self._paths or path.rpartition("/")[0] in self)
+
+    def remove(self, spark: SparkSession, path: str) -> int:
+        """Remove ``path`` if this run has made it, and return the bytes that this frees."""
+        if path not in self:
+            return 0
+        freed = size(spark, path)
+        system, location = _locate(spark, path)
+        if not system.delete(location, True):
+            raise OSError(f"Could not remove {path}")
+        self._paths.discard(path)
+        return freed

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from airstate.sources.feed import payloads_of_files
+from airstate.sources.feed import payloads_of_files, read_payloads
 from airstate.sources.tables import Load, Table
 
 Prepare = Callable[[DataFrame], DataFrame]
@@ -47,16 +47,19 @@ class ParquetLanding:
 
 @dataclass(frozen=True)
 class ResponseLanding:
-    """A folder in which responses of the feed keep arriving, as one JSON file each."""
+    """A folder in which responses of the feed keep arriving, as one JSON file each.
+
+    A stream notices only new names, and no empty files. ``everything`` has no such gaps.
+    """
 
     spark: SparkSession
     path: str
 
     def everything(self, first_day: date = date.min) -> DataFrame:
-        return payloads_of_files(self.spark.read, self.path)
+        return read_payloads(self.spark, self.path)
 
     def each_batch(self, prepare: Prepare, process: Process) -> DataStreamWriter:
-        payloads = payloads_of_files(_new_files(self.spark), self.path)
+        payloads = payloads_of_files(self.spark, _new_files(self.spark), self.path)
         return prepare(payloads).writeStream.foreachBatch(process)
 
 
