@@ -1,13 +1,16 @@
-"""Upkeep of the history: backfills, imports and compaction. All are safe to run again."""
+"""Upkeep of a store: backfills, imports, compaction and expiry. All are safe to run again."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from airstate.operators.cleaning import conform_legacy, curate
 from airstate.operators.skew import broadcast_if_small
-from airstate.session import run_together
-from airstate.sources.tables import CompactableTable, Table
+from airstate.plans.models import measure_tables
+from airstate.session import materialize, run_together
+from airstate.sources.tables import CompactableTable, Load, Table
 
 
 class CompactionError(RuntimeError):
@@ -15,23 +18,37 @@ class CompactionError(RuntimeError):
 
 
 def backfill(history: Table, raw: DataFrame) -> None:
-    """Rebuild from a raw archive the polls that the history lacks."""
-    _add_missing_polls(history, curate(raw), "backfill")
+    """Rebuild from a raw archive the rows that the history lacks."""
+    add_missing_rows(history, curate(raw), "backfill")
 
 
 def import_legacy(history: Table, legacy: DataFrame) -> None:
-    """Add the polls of old snapshots, written with drifting types, that the history lacks."""
-    _add_missing_polls(history, conform_legacy(legacy), "legacy")
+    """Add the rows of old snapshots, written with drifting types, that the history lacks."""
+    add_missing_rows(history, conform_legacy(legacy), "legacy")
 
 
-def _add_missing_polls(history: Table, curated: DataFrame, source: str) -> None:
-    """Rows have no key and may rightly repeat, so what is already stored is decided per poll."""
+def add_missing_rows(history: Table, curated: DataFrame, source: str) -> None:
+    """Add the rows that the history lacks. Rows have no key, so one that repeats counts each time.
+
+    Polls are first compared by a checksum. Only those that are stored in part go row by row.
+    """
     if history.exists():
-        stored = history.read_dates_of(curated).select("extracted_at").distinct()
-        curated = curated.join(broadcast_if_small(stored), "extracted_at", "left_anti")
+        stored = history.read_dates_of(curated)
+        polls = materialize(_checksums(curated, "offered").join(_checksums(stored, "held"), "poll"))
+        of_poll = F.xxhash64("extracted_at") == F.col("poll")
+        differing = broadcast_if_small(polls.filter(polls.offered != polls.held).select("poll"))
+        offered, held = (side.join(differing, of_poll, "left_semi") for side in (curated, stored))
+        absent = curated.join(broadcast_if_small(polls.select("poll")), of_poll, "left_anti")
+        curated = absent.union(offered.exceptAll(held))
     history.append(curated, source)
 
 
+def _checksums(curated: DataFrame, name: str) -> DataFrame:
+    row = F.xxhash64(*curated.columns, *map(F.isnull, curated.columns)).cast("decimal(20)")
+    polls = curated.groupBy(F.xxhash64("extracted_at").alias("poll"))
+    return polls.agg(F.struct(F.count("*").alias("rows"), F.sum(row).alias("sum")).alias(name))
+
+
 def compact(table: CompactableTable) -> list[date | None]:
     """Rewrite the days that have new loads as a few large files each, and return those days.
 
@@ -42,20 +59,53 @@ def compact(table: CompactableTable) -> list[date | None]:
     loads = table.loads()
     days = table.dates(table.uncompacted(loads))
     if days:
-        source, day = table.read(days, loads), table.dated_by.value()
-        compaction = table.compacted.next_load("compaction")
-        by_day = source.withColumn("day", day).hint("rebalance", "day")
-        expected, _ = run_together(
-            table.spark,
-            lambda: _rows_per_day(source, day),
-            lambda: table.compacted.write(by_day, compaction),
-        )
-        written = _rows_per_day(table.compacted.read_loads(compaction), day)
-        if written != expected:
-            raise CompactionError(f"Wrote {written} rows per day instead of {expected}")
-        table.switch_to(compaction, holding=loads)
+        _write_copy(table, table.read(days, loads), table.day(), holding=loads)
     return sorted(days, key=str)
 
 
-def _rows_per_day(rows: DataFrame, day: Column) -> dict[date | None, int]:
-    return dict(rows.groupBy(day).count().collect())
+def compact_settled(table: CompactableTable) -> list[Load]:
+    """Merge the rows that staging or the alert mart will not flag again; return their loads.
+
+    Those are the loads before the newest. Rows that an earlier call has merged are left in place.
+    """
+    settled = table.loads()[:-1]
+    loads = table.uncompacted(settled)
+    if loads:
+        rows = table.read_loads(*loads).filter(~F.col(table.provisional))
+        _write_copy(table, rows, F.col(table.provisional), holding=settled)
+    return loads
+
+
+def expire(tables: Sequence[Table]) -> DataFrame:
+    """Free what this run has written to ``tables`` and then superseded; give totals afterwards.
+
+    They include ``rows_in_files``, read or not, and ``freed_bytes``. What earlier runs have left
+    stays, and is listed by each table's ``superseded()``.
+    """
+    freed = {table.name: table.expire() for table in tables}
+    return measure_tables(
+        tables,
+        rows_in_files=lambda table: F.lit(table.read_files().count()),
+        freed_bytes=lambda table: F.lit(freed[table.name]),
+    )
+
+
+def _write_copy(
+    table: CompactableTable, source: DataFrame, part: Column, holding: Sequence[Load]
+) -> None:
+    compaction = table.compacted.next_load("compaction")
+    # A sorted table is dealt into ranges by its own write.
+    merged = source if table.sorted_by else source.withColumn("part", part).hint("rebalance", "part")
+    expected, _ = run_together(
+        table.spark,
+        lambda: _rows_per_part(source, part),
+        lambda: table.compacted.write(merged, compaction),
+    )
+    written = _rows_per_part(table.compacted.read_loads(compaction), part)
+    if written != expected:
+        raise CompactionError(f"Wrote {written} rows instead of {expected}")
+    table.switch_to(compaction, holding)
+
+
+def _rows_per_part(rows: DataFrame, part: Column) -> dict:
+    return dict(rows.groupBy(part).count().collect())

@@ -1,9 +1,9 @@
 """The model build: staging, the three rebuilt marts and the incremental track table."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstate.functions.numbers import total
@@ -64,8 +64,11 @@ def country_scorecard(store: Store) -> DataFrame:
     return store.spark.sql(_SCORECARD)
 
 
-def measure_tables(tables: Iterable[Table]) -> DataFrame:
-    """Control totals per table, as read back; null where a table lacks the column for one."""
+def measure_tables(tables: Iterable[Table], **more: Callable[[Table], Column]) -> DataFrame:
+    """Control totals per table, as read back; null where a table lacks the column for one.
+
+    ``more`` names further counts, each given as the aggregate for a table.
+    """
 
     def measure(table: Table) -> DataFrame:
         columns = table.schema.names
@@ -76,6 +79,7 @@ def measure_tables(tables: Iterable[Table]) -> DataFrame:
             F.count("*").alias("row_count"),
             latest.cast("long").alias("latest_rows"),
             altitude.cast("double").alias("altitude_sum"),
+            *(count(table).cast("long").alias(name) for name, count in more.items()),
         )
 
     return reduce(DataFrame.unionByName, map(measure, tables))

@@ -1,14 +1,13 @@
-"""One whole cycle: ingest new responses, then build the models."""
+"""One whole cycle: ingest new responses, then fold their rows into the models."""
 
 import logging
 import time
 
 from pyspark.sql import DataFrame
 
+from airstate.plans.increments import update_models
 from airstate.plans.ingest import ingest
-from airstate.plans.models import build_models
 from airstate.sources.store import Store
-from airstate.sources.tables import Load
 
 logger = logging.getLogger(__name__)
 
@@ -24,14 +23,8 @@ class CycleFailed(RuntimeError):
 
 def refresh(store: Store, payloads: DataFrame) -> float:
     """Run one cycle and return its duration in seconds. A failed ingest leaves the models alone."""
-
-    def build() -> None:
-        # The history only grows, so its number of loads names its content. A cycle that added
-        # nothing thus writes nothing, and one that failed builds only the models it did not finish.
-        build_models(store, load=Load("cycle", len(store.curated.loads())))
-
     started = time.monotonic()
-    steps = {"ingest": lambda: ingest(store, payloads), "model build": build}
+    steps = {"ingest": lambda: ingest(store, payloads), "model build": lambda: update_models(store)}
     for name, step in steps.items():
         try:
             step()

@@ -7,8 +7,8 @@ from airstate.operators import dashboard
 from airstate.operators.cleaning import curate
 from airstate.operators.marts import flight_alerts
 from airstate.operators.staging import stage
-from airstate.plans import ingest
-from airstate.plans.models import measure_tables
+from airstate.plans import history, ingest
+from airstate.plans.models import build_models, measure_tables
 from airstate.plans.refresh import refresh
 from airstate.queries import shared_sql as sql
 from airstate.session import materialize, run_together
@@ -17,14 +17,19 @@ from airstate.sources.feed import decode_states, spread
 from airstate.sources.store import Store
 
 
-def refresh_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run one cycle on a copy of the stored history and tracks; return control totals per table."""
+def _stocked_store(spark: SparkSession, data_dir: str, root: str | None) -> Store:
     store = Store(spark, root)
     run_together(
         spark,
         lambda: store.curated.commit(inputs.CURATED.read(spark, data_dir), inputs.LOAD),
         lambda: store.tracks.commit(inputs.TRACKS.read(spark, data_dir), inputs.LOAD),
     )
+    return store
+
+
+def refresh_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run one cycle on a copy of the stored history and tracks; return control totals per table."""
+    store = _stocked_store(spark, data_dir, root)
     refresh(store, inputs.PAYLOADS.read(spark, data_dir))
     return measure_tables(store.history + store.models)
 
@@ -37,6 +42,14 @@ REFRESH_CYCLE_SQL = f"""
     {sql.STORE_TOTALS}"""
 
 
+def expire_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, replace them in a cycle and free the first copies; return control totals."""
+    store = _stocked_store(spark, data_dir, root=None)
+    build_models(store)
+    refresh(store, inputs.PAYLOADS.read(spark, data_dir))
+    return history.expire(store.history + store.models)
+
+
 def resume_refresh_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run a cycle per landing day, stopping the last after its archives and starting it again.
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from airstate import schemas
 from airstate.functions import times
 from airstate.session import work_folder
+from airstate.sources.files import OwnFiles
 from airstate.sources.tables import CompactableTable, Partition, Table, VersionedTable
 
 T = TypeVar("T", bound=Table)
@@ -32,6 +33,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = work_folder(spark) if root is None else root.rstrip("/")
+        self._own_files = OwnFiles()
 
         table = self.table
         self.ingested = table("ingested_payloads", schemas.INGESTED_PAYLOADS)
@@ -40,16 +42,17 @@ class Store:
         self.normalized = table("normalized", schemas.RAW, dated_by=BY_SNAPSHOT_TIME)
         self.curated = table("curated", schemas.CURATED, CompactableTable, dated_by=BY_EXTRACTED_AT)
 
-        self.staging = table("stg_flights", schemas.STAGING, provisional="is_latest")
+        flagged = {"kind": CompactableTable, "provisional": "is_latest"}
+        self.staging = table("stg_flights", schemas.STAGING, **flagged)
         self.altitude_mart = table("fct_altitude_buckets", schemas.ALTITUDE_MART, VersionedTable)
         self.country_mart = table("fct_country_traffic", schemas.COUNTRY_MART, VersionedTable)
-        self.alert_mart = table("fct_flight_alerts", schemas.ALERT_MART, provisional="is_latest")
+        self.alert_mart = table("fct_flight_alerts", schemas.ALERT_MART, **flagged)
         self.tracks = table(
             "fct_flight_tracks",
             schemas.TRACKS,
             CompactableTable,
             dated_by=BY_TRACK_ID,
-            sorted_by=("callsign",),
+            sorted_by=("callsign", "track_id"),
         )
 
         self.history = (self.raw, self.normalized, self.curated)
@@ -64,7 +67,7 @@ class Store:
 
     def table(self, name: str, schema: StructType, kind: type[T] = Table, **layout) -> T:
         """The table ``name`` under this root; see ``Table`` for the choices of ``layout``."""
-        return kind(self.spark, f"{self.root}/{name}", schema, **layout)
+        return kind(self.spark, f"{self.root}/{name}", schema, own_files=self._own_files, **layout)
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a stream keeps its progress: inside the store, so that the two stay in step."""

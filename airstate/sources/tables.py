@@ -3,16 +3,18 @@
 Every write is a *load* with a folder of its own, ``load=<source>-<number>``, and counts only once
 a marker follows its data. Readers skip unmarked loads, and committing a marked load again does
 nothing. Replacing a table starts a new generation of markers, so readers see either all of the old
-content or all of the new. No write deletes anything; ``superseded`` lists what may go.
+content or all of the new. No write deletes anything. ``superseded`` lists what may go, and
+``expire`` removes as much of that as the same run has written.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstate import schemas
@@ -50,6 +52,7 @@ class Table:
     """A table that holds the rows of all its loads. Only one job at a time may write it.
 
     ``dated_by`` gives each date a folder, and ``split_by`` may divide those further.
+    ``sorted_by`` gives each file a range of those columns, so that a search can skip most files.
     ``provisional`` instead names a boolean column for rows that the next load restates, such as
     those flagged as latest. They count only while their load is the newest.
     """
@@ -61,6 +64,7 @@ class Table:
     split_by: Partition | None = None
     sorted_by: tuple[str, ...] = ()
     provisional: str | None = None
+    own_files: files.OwnFiles = field(default_factory=files.OwnFiles)
 
     @property
     def name(self) -> str:
@@ -91,9 +95,14 @@ class Table:
         folders = self._folders(self.loads()) if loads is None else self._written(loads)
         return set(map(_date_of_folder, folders))
 
+    def day(self) -> Column:
+        """The date that a row is stored under. Beyond the years 1 to 9999, that is the null one."""
+        day = self.dated_by.value()
+        return F.when(F.year(day).between(date.min.year, date.max.year), day)
+
     def dates_of(self, rows: DataFrame) -> set[date | None]:
         """The dates that ``rows`` would be stored under: at most one value per calendar day."""
-        return {row[0] for row in rows.select(self.dated_by.value()).distinct().collect()}
+        return {row[0] for row in rows.select(self.day()).distinct().collect()}
 
     def read(self, dates: Dates | None = None, loads: Sequence[Load] | None = None) -> DataFrame:
         """The table's rows; a table never written is empty.
@@ -113,6 +122,11 @@ class Table:
         """The rows written as ``loads``, whether or not they count yet."""
         return self._scan([self._folder(load) for load in loads])
 
+    def read_provisional(self) -> DataFrame:
+        """The rows that the next load restates. Only their one folder is opened."""
+        written = self._written(self.loads()[-1:])
+        return self._scan([folder for folder in written if folder.endswith("=true")])
+
     def append(self, rows: DataFrame, source: str) -> None:
         self.commit(rows, self.next_load(source))
 
@@ -130,13 +144,22 @@ class Table:
         """Write the files of an unmarked ``load``. Those of an earlier attempt are set aside."""
         folder = self._folder(load)
         if files.exists(self.spark, folder):
-            files.move(self.spark, folder, f"{self.path}/_abandoned-{uuid.uuid4().hex}")
-
-        derived = {level.column: level.value() for level in (self.dated_by, self.split_by) if level}
+            abandoned = f"{self.path}/_abandoned-{uuid.uuid4().hex}"
+            files.move(self.spark, folder, abandoned)
+            if folder in self.own_files:
+                self.own_files.add(abandoned)
+        self.own_files.add(folder)
+
+        derived = {self.dated_by.column: self.day()} if self.dated_by else {}
+        if self.split_by:
+            derived[self.split_by.column] = self.split_by.value()
         levels = [self.provisional] if self.provisional else list(derived)
         rows = rows.select(self.schema.names).withColumns(derived)
         if self.sorted_by:
-            rows = rows.sortWithinPartitions(*levels, *self.sorted_by)
+            # The partition of origin lets the copies of one row spread over several ranges.
+            order, origin = [*levels, *self.sorted_by], F.spark_partition_id()
+            rows = rows.withColumn("_origin", origin).repartitionByRange(*order, "_origin")
+            rows = rows.drop("_origin").sortWithinPartitions(*order)
         rows.write.parquet(folder, partitionBy=levels)
 
     def mark(self, load: Load, replacing: bool = False) -> None:
@@ -144,6 +167,7 @@ class Table:
         generation = max((generation for generation, _ in self._markers()), default=0)
         marker = self._marker(generation + 1 if replacing else generation, load)
         files.write_text(self.spark, marker, str(load))
+        self.own_files.add(marker)
 
     def superseded(self) -> list[str]:
         """The paths that nothing reads any more, which a retention job may therefore expire."""
@@ -155,6 +179,20 @@ class Table:
         paths += [self._marker(*marker) for marker in replaced]
         return [path for path in paths if files.exists(self.spark, path)]
 
+    def expire(self) -> int:
+        """Remove the superseded paths that this run has written, and return their bytes.
+
+        Nothing that the table reads is touched, so this may stop at any point.
+        """
+        return sum(self.own_files.remove(self.spark, path) for path in self.superseded())
+
+    def read_files(self) -> DataFrame:
+        """One empty row for each row in the table's files, whether or not the table reads it."""
+        patterns = ("load=*", "_abandoned-*/*", "_compacted/load=*", "_compacted/_abandoned-*/*")
+        found = [name for each in patterns for name in files.find(self.spark, self.path, each)]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{name}" for name in found)).select()
+
     def _folder(self, load: Load) -> str:
         return f"{self.path}/load={load}"
 
@@ -230,12 +268,15 @@ class VersionedTable(Table):
 
 
 class CompactableTable(Table):
-    """A dated table that is read from a compacted copy, plus the loads that came after the copy."""
+    """A table that is read from a compacted copy, plus the loads that came after the copy.
+
+    The copy of a dated table is restated day by day. Any other copy only grows.
+    """
 
     @property
-    def compacted(self) -> VersionedTable:
-        path = f"{self.path}/_compacted"
-        return VersionedTable(self.spark, path, self.schema, self.dated_by, None, self.sorted_by)
+    def compacted(self) -> Table:
+        kind = VersionedTable if self.dated_by else Table
+        return kind(**vars(self) | {"path": f"{self.path}/_compacted", "split_by": None})
 
     def uncompacted(self, loads: Sequence[Load]) -> list[Load]:
         """Those of ``loads`` whose rows the compacted copy does not hold."""
@@ -262,11 +303,24 @@ class CompactableTable(Table):
 
     def _folders(self, loads: Sequence[Load]) -> list[str]:
         compactions, rest = self._copy_and_rest(loads)
-        return self.compacted._folders(compactions) + self._written(rest)
+        return self.compacted._folders(compactions) + super()._folders(rest)
 
     def _unread(self, loads: Sequence[Load]) -> list[str]:
-        held = sorted(set(loads) - set(self.uncompacted(loads)))
-        return [*map(self._folder, held), *self.compacted.superseded()]
+        compactions, rest = self._copy_and_rest(loads)
+        copy, held = self.compacted, sorted(set(loads) - set(rest))
+        paths = [*map(self._folder, held), *super()._unread(rest), *copy.superseded()]
+        if not compactions:
+            # The table was replaced since. A marker goes first, as readers open what it points to.
+            for generation, load in copy._markers():
+                paths += [copy._marker(generation, load), copy._folder(load)]
+        return list(dict.fromkeys(paths))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        copied = {folder for folder in folders if folder.startswith(f"{self.compacted.path}/")}
+        if not self.provisional or not copied:
+            return super()._scan(folders)
+        rest = [folder for folder in folders if folder not in copied]
+        return self.compacted._scan(sorted(copied)).union(super()._scan(rest))
 
 
 def _date_of_folder(folder: str) -> date | None:

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airstate.operators.cleaning import curate
-from airstate.operators.staging import with_speed_kmh
-from airstate.operators.tracks import track_points
+from airstate.plans.increments import fold_in
 from airstate.plans.ingest import ingest
-from airstate.plans.models import append_tracks
-from airstate.session import run_together
 from airstate.sources.feed import decode_states
 from airstate.sources.landing import Landing
 from airstate.sources.store import Store
 from airstate.sources.tables import Load
 from airstate.streaming import runner
-from airstate.streaming.models import update_marts
 
 
 def stream_curate(store: Store, payloads: Landing, every: int | None = None) -> StreamingQuery:
@@ -42,10 +38,6 @@ def stream_refresh(store: Store, payloads: Landing, every: int | None = None) ->
         # A batch of nothing but known payloads leaves no load.
         own = [load] if store.curated.has(load) else []
         added = store.curated.read_loads(*own) if load.number else store.curated.read()
-        run_together(
-            store.spark,
-            lambda: update_marts(store, added, load),
-            lambda: append_tracks(store.tracks, track_points(with_speed_kmh(added)), load),
-        )
+        fold_in(store, added, load, replacing=not load.number)
 
     return runner.start(store, payloads, every, job="refresh", target=store.staging, apply=apply)

@@ -1,27 +1,17 @@
 """Streams that keep the models current at a cost that follows the batch, not the history."""
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstate import schemas
-from airstate.operators import marts
-from airstate.operators.staging import stage, with_speed_kmh
+from airstate.operators.staging import with_speed_kmh
 from airstate.operators.tracks import first_arrivals, new_track_points, with_track_id
-from airstate.session import run_together
+from airstate.plans.increments import update_marts
 from airstate.sources.landing import Landing
 from airstate.sources.store import Store
-from airstate.sources.tables import Load, Table
+from airstate.sources.tables import Load
 from airstate.streaming import runner
 
-# The altitude mart's files also carry what is needed to extend its means. Readers never see it.
-_ALTITUDE_TOTALS = schemas.schema(
-    schemas.ALTITUDE_MART, speed_sum=schemas.DOUBLE, speed_count=schemas.BIGINT
-)
-
 
 def stream_tracks(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
     """Append each batch's unseen track keys. The first arrival of a key wins and never expires."""
@@ -40,58 +30,8 @@ def stream_tracks(store: Store, curated: Landing, every: int | None = None) -> S
 
 def stream_marts(store: Store, curated: Landing, every: int | None = None) -> StreamingQuery:
     """Keep staging and the three rebuilt marts equal to a full build over all rows so far."""
-    apply = partial(update_marts, store)
-    return runner.start(store, curated, every, job="marts", target=store.staging, apply=apply)
-
-
-def update_marts(store: Store, batch: DataFrame, load: Load) -> None:
-    """Fold one batch into staging and the marts. The first batch replaces what they held.
-
-    The newest second only moves forward, so a row that is not latest never will be. Only the rows
-    flagged so far have to be flagged again, together with the batch.
-    """
-
-    def held(table: Table) -> DataFrame:
-        return table.read() if load.number else table.read().limit(0)
-
-    def write(table: Table, rows: DataFrame) -> None:
-        if not load.number:
-            table.replace(rows, load)
-        elif any(earlier.source == load.source for earlier in table.loads()):
-            table.commit(rows, load)
-        else:
-            raise RuntimeError(f"{table.path} was rebuilt by another job since the last batch")
 
-    flagged = held(store.staging).filter("is_latest").select(batch.columns)
-    write(store.staging, stage(batch.unionByName(flagged)))
+    def apply(batch: DataFrame, load: Load) -> None:
+        update_marts(store, batch, load, replacing=not load.number)
 
-    restaged = store.staging.read_loads(load)
-    altitudes = replace(store.altitude_mart, schema=_ALTITUDE_TOTALS)
-    run_together(
-        store.spark,
-        lambda: write(altitudes, _add_altitudes(held(altitudes), with_speed_kmh(batch))),
-        lambda: write(store.country_mart, _add_countries(held(store.country_mart), restaged)),
-        lambda: write(store.alert_mart, marts.flight_alerts(restaged)),
-    )
-
-
-def _add_altitudes(totals: DataFrame, added: DataFrame) -> DataFrame:
-    rows = added.filter(F.isnotnull("baro_altitude")).select(
-        marts.altitude_range(),
-        F.lit(1).alias("aircraft_count"),
-        F.col("velocity_kmh").alias("speed_sum"),
-        F.isnotnull("velocity_kmh").cast("long").alias("speed_count"),
-    )
-    return (
-        rows.unionByName(totals.select(rows.columns))
-        .groupBy("altitude_range")
-        .agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
-        .withColumn("avg_velocity_in_range", F.try_divide("speed_sum", "speed_count"))
-    )
-
-
-def _add_countries(mart: DataFrame, restaged: DataFrame) -> DataFrame:
-    settled = mart.filter(~F.col("is_latest")).drop("country_total_weight")
-    rows = restaged.select(*marts.COUNTRY_KEYS, F.lit(1).alias("num_flights"))
-    groups = rows.unionByName(settled).groupBy(*marts.COUNTRY_KEYS)
-    return marts.with_country_weight(groups.agg(F.sum("num_flights").alias("num_flights")))
+    return runner.start(store, curated, every, job="marts", target=store.staging, apply=apply)
