@@ -14,9 +14,12 @@ MAX_LISTED_KEYS = 1_000
 # More shards than a large cluster has cores would only add copies.
 MAX_SHARDS = 10_000
 
-# A key with more rows than this is never left to a single task.
+# A key with no more rows than this is always left to a single task.
 MAX_ROWS_PER_KEY = 50_000
 
+# A sample that looks for hot keys holds about this many rows of one that is just hot.
+_SAMPLED_ROWS_PER_KEY = 100
+
 
 def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A narrow table, marked for broadcast if counting shows it is small, else left to shuffle."""
@@ -36,23 +39,38 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_
     return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
 
 
+def fair_share(rows: DataFrame) -> int:
+    """The rows that each task of a shuffle would get if all got equally many."""
+    return rows.count() // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def commonest_keys(rows: DataFrame, key: str) -> list:
+    """A bounded list of non-null keys that are very likely hot. Only a small sample is shuffled."""
+    sample = rows.select(key).dropna().sample(min(1.0, _SAMPLED_ROWS_PER_KEY / MAX_ROWS_PER_KEY), 0)
+    hot = sample.groupBy(key).count().filter(F.col("count") > _SAMPLED_ROWS_PER_KEY)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_LISTED_KEYS)]
+
+
 def split_hot_keys(
     rows: DataFrame, key: str, max_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys with more than ``max_rows``, if there are any.
 
     This costs one count over the key column, which must not be null. It lets a job keep its plain,
-    cheapest plan for most rows and take a longer way for the hot keys alone.
+    cheapest plan for most rows and take a longer way for the hot keys alone. By default a key must
+    also exceed a task's fair share, so many equally large keys are all ordinary.
     """
-    counts = rows.groupBy(key).count()
-    hot = counts.filter(F.col("count") > (max_rows or MAX_ROWS_PER_KEY)).select(key)
-    listed = [row[key] for row in hot.take(MAX_LISTED_KEYS + 1)]
+    counts, limit = rows.groupBy(key).count(), max_rows or MAX_ROWS_PER_KEY
+    large = counts.filter(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)
+    if large and not max_rows:
+        limit = max(limit, fair_share(rows))
+    listed = [value for value, count in large if count > limit]
     if not listed:
         return rows, None
     if len(listed) <= MAX_LISTED_KEYS:
         is_hot = F.col(key).isin(listed)
         return rows.filter(~is_hot), rows.filter(is_hot)
-    hot = broadcast_if_small(hot)
+    hot = broadcast_if_small(counts.filter(F.col("count") > limit).select(key))
     return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
 
 

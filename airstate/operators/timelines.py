@@ -19,6 +19,9 @@ from airstate.session import materialize
 
 BLOCK_SECONDS = 6 * times.HOUR
 
+# Each carry reads the hot points twice, so without checkpoints the work would keep doubling.
+CARRIES_PER_CHECKPOINT = 2
+
 
 @dataclass(frozen=True)
 class Timelines:
@@ -29,6 +32,7 @@ class Timelines:
     ordinary: DataFrame
     hot: DataFrame | None
     backwards: bool = False
+    carries: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, time: str, max_rows: int | None = None) -> Self:
@@ -75,12 +79,15 @@ class Timelines:
         order = self._in_order(self.time, self.key)
         carried = {name: _last_before(value, order) for name, value in values.items()}
         hot = None if self.hot is None else self._carry_across_blocks(values)
-        return replace(self, ordinary=self.ordinary.withColumns(carried), hot=hot)
+        ordinary = self.ordinary.withColumns(carried)
+        return replace(self, ordinary=ordinary, hot=hot, carries=self.carries + 1)
 
     def _carry_across_blocks(self, values: Mapping[str, Column]) -> DataFrame:
         """Look back within a point's own block first, and then at how earlier blocks ended."""
         block = [self.key, "_block"]
-        points = materialize(self.hot.withColumn("_block", _block(self.hot, self.time)))
+        points = self.hot.withColumn("_block", _block(self.hot, self.time))
+        if self.carries % CARRIES_PER_CHECKPOINT == 0:
+            points = materialize(points)
 
         def at_end(value: Column) -> Column:
             last_by = F.min_by if self.backwards else F.max_by

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airstate import schemas
 from airstate.functions.ordering import sort_key
 from airstate.functions.text import searched_callsign
-from airstate.operators.skew import first_per_key, number_per_key
+from airstate.operators.skew import commonest_keys, first_per_key, number_per_key
 
 # The order of a trajectory's points: by time, then by whatever tells equal times apart.
 POINT_ORDER = ("time_position", "icao24", "longitude", "latitude", "baro_altitude", "velocity_kmh")
@@ -29,6 +29,9 @@ PANEL_COLUMNS = (
 
 POINTS_PER_PATH_PART = 500_000
 
+# A point takes 40 bytes in a list, and no value in Spark can exceed 2 GB.
+MAX_PATH_POINTS = 50_000_000
+
 
 def track_id() -> Column:
     """The key ``<icao24>_<time_position>``, which is null if either part is."""
@@ -55,17 +58,22 @@ def new_track_points(points: DataFrame, stored: DataFrame) -> DataFrame:
     """The points whose key is known and not stored yet. Points that share a new key all qualify.
 
     This is an anti-join and not ``NOT IN``, which would broadcast every stored key and, after one
-    stored null key, reject all points for good.
+    stored null key, reject all points for good. Both sides come straight from one shuffle, so
+    adaptive execution can split a key with very many points. Keys that are stored very often skip
+    the join, as the answer for them is known.
     """
-    # Removing repeats by a wider key than the join's gives the join a shuffle of its own on both
-    # sides. Only then can adaptive execution split the points of a key with very many copies.
-    stored_keys = stored.select("track_id", "time_position").distinct().select("track_id")
-    return points.filter(F.isnotnull("track_id")).join(stored_keys, "track_id", "left_anti")
+    key = F.col("track_id")
+    is_open = key.isNotNull() & ~key.isin(commonest_keys(stored, "track_id"))
+    return points.filter(is_open).join(stored.select(key).filter(is_open), "track_id", "left_anti")
+
+
+def _searched(tracks: DataFrame, search_text: str) -> DataFrame:
+    return tracks.filter(F.col("callsign") == searched_callsign(F.lit(search_text)))
 
 
 def track_lookup(tracks: DataFrame, search_text: str) -> DataFrame:
     """The trajectory of one searched callsign, oldest first. The text is a value, never SQL."""
-    found = tracks.filter(F.col("callsign") == searched_callsign(F.lit(search_text)))
+    found = _searched(tracks, search_text)
     return found.select(*PANEL_COLUMNS).orderBy(F.asc_nulls_last("time_position"))
 
 
@@ -78,13 +86,19 @@ def track_centroid(tracks: DataFrame) -> DataFrame:
     return tracks.groupBy("callsign").agg(*_centroid())
 
 
+def _as_displayed(last: Column) -> list[Column]:
+    return [
+        last["baro_altitude"].try_cast("long").alias("last_altitude_m"),
+        F.bround(last["velocity_kmh"], 1).alias("last_speed_kmh"),
+    ]
+
+
 def track_summary(tracks: DataFrame) -> DataFrame:
     """Each trajectory's number of points, last altitude and speed as displayed, and centre."""
     last = F.max_by(F.struct("baro_altitude", "velocity_kmh"), sort_key(*POINT_ORDER))
     return tracks.groupBy("callsign").agg(
         F.count("*").alias("n_points"),
-        last["baro_altitude"].try_cast("long").alias("last_altitude_m"),
-        F.bround(last["velocity_kmh"], 1).alias("last_speed_kmh"),
+        *_as_displayed(last),
         *_centroid(),
     )
 
@@ -104,11 +118,11 @@ def track_path(tracks: DataFrame) -> DataFrame:
     return numbered.select("callsign", "point_no", "longitude", "latitude")
 
 
-def path_lists(numbered: DataFrame, points_per_part: int = POINTS_PER_PATH_PART) -> DataFrame:
-    """The result of ``track_path`` as one drawable list of [longitude, latitude] per callsign.
+def path_parts(numbered: DataFrame, points_per_part: int = POINTS_PER_PATH_PART) -> DataFrame:
+    """The result of ``track_path`` as lists of [longitude, latitude] of a bounded length.
 
-    A path too long for one row continues in rows with a higher ``part_no``; none is shortened.
-    The empty callsign is not a flight and gets no list.
+    A longer path continues in rows with a higher ``part_no``. The empty callsign is not a flight
+    and gets no list.
     """
     part_no = (F.floor((F.col("point_no") - 1) / points_per_part) + 1).alias("part_no")
     point = F.struct("point_no", F.array("longitude", "latitude").alias("pair"))
@@ -117,3 +131,41 @@ def path_lists(numbered: DataFrame, points_per_part: int = POINTS_PER_PATH_PART)
         .groupBy("callsign", part_no)
         .agg(F.sort_array(F.collect_list(point))["pair"].alias("path"))
     )
+
+
+def path_lists(numbered: DataFrame, points_per_part: int = POINTS_PER_PATH_PART) -> DataFrame:
+    """The result of ``track_path`` as one drawable ``path`` per non-empty callsign.
+
+    Its parts are put in order side by side, and only then joined. A path is never shortened: one
+    that no single value can hold fails the job, and has to be fetched with ``path_parts``.
+    """
+    too_long = F.format_string("The path of %s is too long for one list; use path_parts", "callsign")
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("part_no", "path")))["path"])
+    points_so_far = (F.col("part_no") - 1) * points_per_part + F.size("path")
+    return (
+        path_parts(numbered, points_per_part)
+        .filter(F.assert_true(points_so_far <= MAX_PATH_POINTS, too_long).isNull())
+        .groupBy("callsign")
+        .agg(whole.alias("path"))
+    )
+
+
+def track_panel(tracks: DataFrame, search_text: str) -> DataFrame:
+    """All that the dashboard shows of one searched callsign, in one row; none if it has no points."""
+    found = _searched(tracks, search_text)
+    last = F.max_by(F.struct(*PANEL_COLUMNS), sort_key(*POINT_ORDER, "origin_country"))
+    figures = found.groupBy("callsign").agg(
+        F.count("*").alias("n_points"), last.alias("last"), *_centroid()
+    )
+    return figures.join(path_lists(track_path(found)), "callsign").select(
+        "callsign",
+        "n_points",
+        *_as_displayed(F.col("last")),
+        F.col("latitude").alias("centre_latitude"),
+        F.col("longitude").alias("centre_longitude"),
+        "path",
+        F.col("last.latitude").alias("last_latitude"),
+        F.col("last.longitude").alias("last_longitude"),
+        F.col("last.time_position").alias("last_time_position"),
+        "last.origin_country",
+    )

@@ -64,3 +64,19 @@ def track_last_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRACK_LAST_POINT_SQL = f"""
     SELECT callsign, {_PANEL} FROM {sql.NUMBERED_POINTS} WHERE point_no = n_points"""
+
+
+def track_panel(spark: SparkSession, data_dir: str, search_text: str = SEARCH_TEXT) -> DataFrame:
+    """The whole trajectory panel of one searched callsign: figures, centre, path and last point."""
+    return tracks.track_panel(inputs.TRACKS.read(spark, data_dir), search_text)
+
+
+TRACK_PANEL_SQL = f"""
+    SELECT figures.*, centre_latitude, centre_longitude, path, latitude AS last_latitude,
+           longitude AS last_longitude, time_position AS last_time_position, origin_country
+    FROM {sql.TRACK_FIGURES} AS figures JOIN ({TRACK_LAST_POINT_SQL}) USING (callsign) JOIN (
+        SELECT callsign, avg(latitude) AS centre_latitude, avg(longitude) AS centre_longitude,
+               list([longitude, latitude] ORDER BY point_no) AS path
+        FROM {sql.NUMBERED_POINTS} GROUP BY callsign
+    ) USING (callsign)
+    WHERE callsign = upper('{SEARCH_TEXT}')"""

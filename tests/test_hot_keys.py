@@ -33,6 +33,7 @@ SPLITTING = [
 def with_hot_keys(spark, awkward_dir) -> Results:
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
         patch.setattr(skew, "MAX_ROWS_PER_KEY", HOT_ABOVE_ROWS)
+        patch.setattr(skew, "fair_share", lambda rows: 0)
         computed = Results(spark, pool)
         for name in SPLITTING:
             computed.start(name, awkward_dir)

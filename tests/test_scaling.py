@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstate import schemas
-from airstate.operators import skew, tracks
+from airstate.operators import flights, skew, timelines, tracks
 from airstate.operators.staging import current_states, stage
 from airstate.operators.timelines import Timelines
 from airstate.sources import inputs
+from airstate.sources.store import Store
 from tests.support import DAY, QUERIES, assert_rows, frame, plan_of, state, tuples
 
 
@@ -70,11 +71,50 @@ def test_numbering_splits_a_hot_key_and_even_copies_of_one_row(shuffling, monkey
     assert largest_share(numbered) < 0.5
 
 
-def test_a_path_too_long_for_one_row_continues_in_further_parts(spark):
+def test_a_path_comes_in_parts_only_for_those_who_ask(spark, monkeypatch):
     rows = [state(t=t, lon=float(t)) for t in range(5)] + [state(callsign="")]
-    parts = tracks.path_lists(tracks.track_path(frame(spark, rows, schemas.TRACKS)), 3)
+    numbered = tracks.track_path(frame(spark, rows, schemas.TRACKS))
     path = [[float(t), 0.0] for t in range(5)]
-    assert_rows(parts, [("TST1", 1, path[:3]), ("TST1", 2, path[3:])])
+    assert_rows(tracks.path_parts(numbered, 3), [("TST1", 1, path[:3]), ("TST1", 2, path[3:])])
+    assert_rows(tracks.path_lists(numbered, 3), [("TST1", path)])
+    monkeypatch.setattr(tracks, "MAX_PATH_POINTS", 4)
+    with pytest.raises(Exception, match="TST1 is too long for one list"):
+        tracks.path_lists(numbered, 3).collect()
+
+
+def test_a_path_of_over_half_a_million_points_is_one_list(spark):
+    numbered = spark.range(1, 500_002).selectExpr(
+        "'LONG' AS callsign", "id AS point_no", "id / 1e4 AS longitude", "0d AS latitude"
+    )
+    lists = tracks.path_lists(numbered).selectExpr("size(path)", "path = sort_array(path)")
+    assert_rows(lists, [(500_001, True)])
+
+
+def test_stored_keys_are_shuffled_once_and_a_hot_one_not_at_all(shuffling, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 200)
+    stored = shuffling.range(3_000).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS track_id")
+    points = shuffling.createDataFrame(zip(["hot", "1", "3", "3", None]), "track_id string")
+    unseen = tracks.new_track_points(points, stored)
+    assert plan_of(unseen).count("Exchange") == 2
+    assert skew.commonest_keys(stored, "track_id") == ["hot"]
+    assert_rows(unseen, [("3",), ("3",)])
+
+
+def test_track_files_follow_ranges_and_not_tasks_times_days(shuffling, tmp_path):
+    rows = [state(str(n), n % 4 * DAY, callsign=f"C{n % 97}") for n in range(2_000)]
+    table = Store(shuffling, str(tmp_path)).tracks
+    table.append(tracks.with_track_id(frame(shuffling, rows, schemas.TRACKS)).repartition(8), "test")
+    assert len(table.read().inputFiles()) < 8 + 4 and table.read().count() == 2_000
+
+
+@pytest.mark.parametrize("hot_rows, checkpoints", [(0, 0), (500, 1)])
+def test_only_a_key_beyond_a_fair_share_is_hot(shuffling, monkeypatch, hot_rows, checkpoints):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 10)
+    written = []
+    monkeypatch.setattr(timelines, "materialize", lambda rows: written.append(rows) or rows)
+    rows = [state(str(n % 20), n) for n in range(1_000)] + [state("hot", n) for n in range(hot_rows)]
+    assert flights.flight_legs(frame(shuffling, rows)).count() == 20 + checkpoints
+    assert len(written) == checkpoints
 
 
 @pytest.mark.parametrize("max_listed", [1, 2], ids=["joined", "listed"])
@@ -158,9 +198,11 @@ def test_decoding_parses_each_body_once_and_does_not_shuffle(spark, data_dir):
     assert plan.count("parseJson(concat") == 1 and "Exchange" not in plan
 
 
-def test_a_callsign_search_reaches_the_scan(spark, data_dir):
-    plan = plan_of(QUERIES["track_lookup"](spark, data_dir))
-    assert "EqualTo(callsign,QZX101)" in plan and "track_id" not in plan
+@pytest.mark.parametrize("name", ["track_lookup", "track_panel"])
+def test_a_callsign_search_reaches_the_scan(spark, data_dir, name):
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    assert plan.count("EqualTo(callsign,QZX101)") == plan.count("FileScan") > 0
+    assert "track_id" not in plan
 
 
 def test_current_states_open_only_the_latest_partition_of_staging(spark, store, data_dir):
