@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstate import schemas
 from airstate.functions.times import POLL_SECONDS
-from airstate.operators.tracks import path_lists, track_path
-from airstate.plans import audit, checks, history, ingest, models, publish, refresh
+from airstate.operators.tracks import path_lists, path_parts, track_panel, track_path
+from airstate.plans import audit, checks, history, ingest, migration, models, publish, refresh
 from airstate.queries import catalog
 from airstate.session import build_session
 from airstate.sources.inputs import read_parquet
 from airstate.sources.landing import Landing, ParquetLanding, ResponseLanding, TableLanding
-from airstate.sources.legacy import read_drifting_snapshots
+from airstate.sources.legacy import read_drifting
 from airstate.sources.store import Store
 from airstate.sources.tables import Table
 from airstate.streaming import alerts, feed, lost_contact, sessions, totals
@@ -66,7 +66,10 @@ def _present(result: DataFrame, output: str | None = None) -> None:
 
 def _ingest(store: Store, args: Namespace) -> None:
     """Archive and clean the responses that the store has not seen."""
-    ingest.ingest(store, _payloads(store.spark, args))
+    if args.json:
+        _present(ingest.ingest_files(store, args.payloads).groupBy("status").count())
+    else:
+        ingest.ingest(store, _payloads(store.spark, args))
 
 
 def _build(store: Store, args: Namespace) -> None:
@@ -75,7 +78,7 @@ def _build(store: Store, args: Namespace) -> None:
 
 
 def _refresh(store: Store, args: Namespace) -> None:
-    """Run one whole cycle: ingest, then build."""
+    """Run one whole cycle: ingest, then fold the new rows into the models."""
     refresh.refresh(store, _payloads(store.spark, args))
 
 
@@ -92,16 +95,23 @@ def _backfill(store: Store, args: Namespace) -> None:
 def _import_legacy(store: Store, args: Namespace) -> None:
     """Add old snapshots to the history."""
     if args.drifting:
-        legacy = read_drifting_snapshots(store.spark, args.snapshots)
+        history.add_missing_rows(store.curated, read_drifting(store.spark, args.snapshots), "legacy")
     else:
         legacy = read_parquet(store.spark, args.snapshots, schemas.LEGACY)
-    history.import_legacy(store.curated, legacy)
+        history.import_legacy(store.curated, legacy)
+
+
+def _migrate(store: Store, args: Namespace) -> None:
+    """Take over the history files and the track table of a single-machine installation."""
+    _present(migration.migrate(store, args.history, args.tracks))
 
 
 def _compact(store: Store, args: Namespace) -> None:
-    """Rewrite the changed days of the history and the tracks as a few large files."""
+    """Rewrite the small files of the history, staging, alerts and tracks as a few large ones."""
     for table in (store.curated, store.tracks):
         print(f"Compacted days of {table.name}:", *history.compact(table) or ["none"])
+    for table in (store.staging, store.alert_mart):
+        print(f"Compacted loads of {table.name}:", len(history.compact_settled(table)))
 
 
 def _superseded(store: Store, args: Namespace) -> None:
@@ -136,7 +146,13 @@ def _publish(store: Store, args: Namespace) -> None:
 
 def _paths(store: Store, args: Namespace) -> None:
     """Give every callsign's path as a drawable list of coordinates."""
-    _present(path_lists(track_path(store.tracks.read())), args.output)
+    as_lists = path_parts if args.parts else path_lists
+    _present(as_lists(track_path(store.tracks.read())), args.output)
+
+
+def _panel(store: Store, args: Namespace) -> None:
+    """Give the figures, centre, path and last point of one searched callsign."""
+    _present(track_panel(store.tracks.read(), args.search), args.output)
 
 
 def _sql(store: Store, args: Namespace) -> None:
@@ -195,6 +211,10 @@ def build_parser() -> argparse.ArgumentParser:
     legacy.add_argument("snapshots", help="Parquet table of legacy states")
     legacy.add_argument("--drifting", action="store_true", help="types differ from file to file")
 
+    old = command(_migrate)
+    old.add_argument("history", help="folder with one Parquet file per poll")
+    old.add_argument("tracks", help="Parquet table of track points")
+
     page = command(_publish)
     page.add_argument("output", help="new folder for the data sets")
     page.add_argument("--country", action="append", default=[], help="repeatable; default is all")
@@ -207,10 +227,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=int, default=POLL_SECONDS, help="seconds between batches")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
 
-    paths, sql, query = map(command, (_paths, _sql, _query))
+    paths, panel, sql, query = map(command, (_paths, _panel, _sql, _query))
+    paths.add_argument("--parts", action="store_true", help="cut long paths into several rows")
+    panel.add_argument("search", help="the callsign, in any case")
     sql.add_argument("statement")
     query.add_argument("name", choices=sorted(catalog()), metavar="name", help="see: airstate list")
-    for sub in (paths, sql, query):
+    for sub in (paths, panel, sql, query):
         sub.add_argument("--output", help="new folder to write Parquet to, instead of showing rows")
     return parser
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airstate import schemas
 from airstate.functions import text, times
-from airstate.functions.numbers import clamp, nan_to_null
+from airstate.functions.numbers import clamp, nan_to_null, whole_part
 
 # The plausible range of barometric altitudes, in metres.
 MIN_ALTITUDE = 0.0
@@ -82,10 +82,8 @@ def conform_legacy(legacy: DataFrame) -> DataFrame:
     time in nanoseconds.
     """
     doubles = [field.name for field in schemas.CURATED if field.dataType == schemas.DOUBLE]
-    time = F.col("time_position")
-    fits = (time >= -(2.0**63)) & (time < 2.0**63)
     converted = {name: nan_to_null(F.col(name)) for name in doubles} | {
-        "time_position": F.when(fits, time.cast("long")),
+        "time_position": whole_part(F.col("time_position")),
         "extracted_at": times.timestamp_of_nanos(F.col("extracted_at_ns")),
     }
     return legacy.withColumns(converted).select(schemas.CURATED.names)

@@ -1,31 +1,93 @@
-"""Snapshot files from a single-machine writer that chose column types anew for every poll."""
+"""Parquet files from a single-machine writer that chose column types anew for every file.
 
-from collections.abc import Iterator
+A column may be integer in one file, double in the next and untyped in a third, and a time may be
+in nanoseconds. Spark takes no such mixture in one scan, so the files are grouped by the types in
+their footers, and each group is scanned and converted on its own. Only footers pass through Python.
+"""
+
+import json
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from airstate import schemas
+from airstate.functions import times
+from airstate.functions.numbers import nan_to_null, whole_part
+from airstate.sources import files
+
+# How Spark scans each physical type of Parquet, and timestamps by their unit.
+_SCANNED_AS = {
+    "BOOLEAN": "boolean",
+    "INT32": "int",
+    "INT64": "long",
+    "INT96": "timestamp",
+    "FLOAT": "float",
+    "DOUBLE": "double",
+    "BYTE_ARRAY": "string",
+    "milliseconds": "long",
+    "microseconds": "long",
+    "nanoseconds": "long",
+}
 
 
-def read_drifting_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of Parquet files, one per poll, in the legacy schema whatever types each file has.
+def read_drifting(spark: SparkSession, path: str, schema: StructType = schemas.CURATED) -> DataFrame:
+    """The Parquet files under ``path`` as one table of ``schema``, whatever types each has.
 
-    A column may be integer in one file, double in the next and untyped in a third, and the poll
-    time may be a nanosecond timestamp. Spark's own reader takes no such mixture, so it only deals
-    out the files here, and each is cast on its own.
+    NaN, a missing column and a value that does not fit become null, and an integer loses any
+    fraction. A timestamp may instead be given as epoch nanoseconds, under its name plus ``_ns``.
     """
-    target = to_arrow_schema(schemas.LEGACY)
-
-    def conform(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (content for batch in files for content in batch["content"]):
-            poll = pq.read_table(pa.BufferReader(content.as_buffer()))
-            if "extracted_at" in poll.column_names:
-                nanos = poll["extracted_at"].cast(pa.timestamp("ns"))
-                poll = poll.append_column("extracted_at_ns", nanos)
-            yield from poll.select(target.names).cast(target).to_batches()
-
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-    return reader.load(path).select("content").mapInArrow(conform, schemas.LEGACY)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    stored = reader.option("pathGlobFilter", "*.parquet").load(path)
+    groups = stored.groupBy(_column_types(F.col("content"))).agg(F.collect_list("path")).collect()
+
+    def scan(described: str, paths: list[str]) -> DataFrame:
+        kinds = {name: kind for name, kind in json.loads(described).items() if kind in _SCANNED_AS}
+        declared = ", ".join(f"`{name}` {_SCANNED_AS[kind]}" for name, kind in kinds.items())
+        rows = spark.read.schema(declared).parquet(*map(files.literal, paths))
+        return rows.select([_converted(field, kinds).alias(field.name) for field in schema])
+
+    nothing = spark.range(0).select([_converted(field, {}).alias(field.name) for field in schema])
+    return reduce(DataFrame.union, (scan(*group) for group in groups), nothing)
+
+
+def _column_types(content: Column) -> Column:
+    """The flat, typed columns of a Parquet file, as a JSON object of names and kinds."""
+
+    def describe(footer: bytes) -> str:
+        kinds = {}
+        for column in pq.read_metadata(pa.BufferReader(b"PAR1" + footer)).schema:
+            if column.path == column.name and str(column.logical_type) != "Null":
+                unit = json.loads(column.logical_type.to_json()).get("timeUnit")
+                kinds[column.name] = unit or column.physical_type
+        return json.dumps(kinds, sort_keys=True)
+
+    @F.arrow_udf("string")
+    def column_types(footers: pa.Array) -> pa.Array:
+        return pa.array(map(describe, footers.to_pylist()), pa.string())
+
+    # A file ends with its footer, that footer's length in four little-endian bytes, and a mark.
+    big_endian = F.concat(*(F.substring(content, -5 - place, 1) for place in range(4)))
+    tail = F.conv(F.hex(big_endian), 16, 10).cast("int") + 8
+    return column_types(F.substring(content, -tail, tail))
+
+
+def _converted(field: StructField, kinds: dict[str, str]) -> Column:
+    value, kind = F.col(field.name), kinds.get(field.name)
+    if kind is None and f"{field.name}_ns" in kinds:
+        value, kind = F.col(f"{field.name}_ns"), "nanoseconds"
+    match kind:
+        case None:
+            value = F.lit(None)
+        case "nanoseconds":
+            value = times.timestamp_of_nanos(value)
+        case "microseconds" | "milliseconds":
+            value = times.timestamp_of_micros(value * (1_000 if kind == "milliseconds" else 1))
+        case "INT96":
+            value = times.timestamp_of_micros(F.unix_micros(value))
+        case "FLOAT" | "DOUBLE":
+            value = whole_part(value) if field.dataType == schemas.BIGINT else nan_to_null(value)
+    return value.try_cast(field.dataType)

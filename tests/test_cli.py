@@ -37,6 +37,7 @@ def test_from_response_files_to_a_page(spark, run, store, tmp_path):
     assert "2024-01-01" in run("compact", root)
     assert f"{root}/curated/load=feed-000000" in run("superseded", root).splitlines()
     assert "[[0.0, 0.0], [1.0, 0.0]]" in run("paths", root)
+    assert "[[0.0, 0.0], [1.0, 0.0]]" in run("panel", root, "tst1")
     assert "111.19" in run("query", root, "flight_legs")
 
     run("publish", root, tmp_path / "page", "--country", "Veldoria", "--search", "tst1")

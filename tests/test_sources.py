@@ -10,10 +10,9 @@ import pytest
 
 from airstate import schemas
 from airstate.operators.tracks import with_track_id
-from airstate.operators.cleaning import conform_legacy
 from airstate.session import run_together, shared_folder, work_folder
 from airstate.sources import feed, inputs
-from airstate.sources.legacy import read_drifting_snapshots
+from airstate.sources.legacy import read_drifting
 from airstate.sources.store import BY_EXTRACTED_AT, Store
 from airstate.sources.tables import Load, VersionedTable
 from tests.support import (
@@ -62,11 +61,19 @@ def test_null_and_empty_entries_give_rows_of_nulls(spark):
     assert rows == [dict.fromkeys(schemas.STATE_VECTOR.names) | {"snapshot_time": 5}] * 3
 
 
-def test_a_time_outside_the_calendar_fails_only_its_own_payload(spark):
-    bodies = [json.dumps({"time": time, "states": [None]}) for time in (2**62, -(2**62), 5)]
-    assert [row["snapshot_time"] for row in decoded(spark, *bodies)] == [5]
+def test_any_integer_is_a_time(spark):
+    times = [2**62, -(2**62), 1000 * T0, 5]
+    bodies = [json.dumps({"time": time, "states": [None]}) for time in times]
+    assert [row["snapshot_time"] for row in decoded(spark, *bodies)] == times
     assessed = feed.assess_payloads(frame(spark, [{"body": b} for b in bodies], schemas.PAYLOADS))
-    assert_rows(assessed.select("status"), zip(["no_time", "no_time", "ok"]))
+    assert_rows(assessed.select("status"), [("ok",)] * 4)
+
+
+def test_repeated_keys_lose_no_payload_whatever_the_session_says(spark):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    body = '{"x": 1, "x": {"y": 1, "y": 2}, "time": 4, "time": 5, "states": [["a"]]}'
+    assert [(row["icao24"], row["snapshot_time"]) for row in decoded(strict, body)] == [("a", 5)]
 
 
 def test_a_response_of_several_megabytes_is_decoded_whole(spark):
@@ -90,6 +97,7 @@ def test_snapshots_with_drifting_types_are_read_as_one_table(spark, tmp_path):
         {"baro_altitude": pa.array([10_000]), "extracted_at": pa.array([T0], pa.timestamp("s"))},
         {
             "time_position": pa.array([float("nan")]),
+            "last_contact": pa.array([float("nan")]),
             "velocity": pa.array([float("nan")]),
             "callsign": pa.nulls(1),
             "extracted_at": pa.array([(T0 + 600) * 10**9], pa.timestamp("ns")),
@@ -98,8 +106,8 @@ def test_snapshots_with_drifting_types_are_read_as_one_table(spark, tmp_path):
     for number, (row, drift) in enumerate(zip(rows, drifts)):
         table = arrow_table([row], schemas.CURATED)
         columns = dict(zip(table.column_names, table.columns)) | drift
-        pq.write_table(pa.table(columns), tmp_path / f"poll{number}.parquet")
-    assert_rows(conform_legacy(read_drifting_snapshots(spark, str(tmp_path))), frame(spark, rows))
+        pq.write_table(pa.table(columns), tmp_path / f"poll [{number}].parquet")
+    assert_rows(read_drifting(spark, str(tmp_path)), frame(spark, rows))
 
 
 def aircraft_in(table) -> list[str]:
