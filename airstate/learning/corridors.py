@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstate.functions import geo
-from airstate.operators.flights import leg_fixes
+from airstate.operators.flights import LEG, leg_fixes
 from airstate.operators.graph import follow_to_roots
 from airstate.operators.proximity import pairs_within
 from airstate.operators.skew import salted_join
@@ -24,12 +24,12 @@ AXES = ("x", "y", "z")
 
 
 def leg_shapes(curated: DataFrame) -> DataFrame:
-    """Each leg of two or more fixes with its ``shape``: positions evenly spaced in time."""
+    """Each leg with its ``shape``: positions evenly spaced in time, or its only fix."""
     time, since = F.col("time_position"), F.col("previous.time_position")
 
     def progress(at: Column) -> Column:
         elapsed = (at - F.col("start_time")) * (WAYPOINTS - 1)
-        return F.try_divide(elapsed, F.col("end_time") - F.col("start_time"))
+        return F.ifnull(F.try_divide(elapsed, F.col("end_time") - F.col("start_time")), F.lit(0.0))
 
     first, last = F.coalesce(F.floor(progress(since)) + 1, F.lit(0)), F.floor(progress(time))
     fraction = F.try_divide(F.col("waypoint") - progress(since), progress(time) - progress(since))
@@ -53,15 +53,16 @@ def assign_corridors(shapes: DataFrame, width_km: float = WIDTH_KM) -> DataFrame
 
     Shorter legs, such as circuits of an airfield, have no direction at that resolution.
     """
-    shape = F.col("shape")
-    marks = {"start": shape[0], "middle": shape[WAYPOINTS // 2], "end": shape[WAYPOINTS - 1]}
+    places = {"start": 0, "middle": WAYPOINTS // 2, "end": WAYPOINTS - 1}
+    marks = {mark: F.get("shape", place) for mark, place in places.items()}
     coordinates = {
         f"{mark}_{axis}": value
         for mark, at in marks.items()
         for axis, value in zip(AXES, geo.cartesian_km(at))
     }
     bundle = F.xxhash64(*(F.floor(value / width_km) for value in coordinates.values()))
-    legs = shapes.filter(geo.distance_km(marks["start"], marks["end"]) >= width_km)
+    travels = geo.distance_km(marks["start"], marks["end"]) >= width_km
+    legs = shapes.filter(marks["end"].isNotNull() & travels)
     legs = materialize(legs.withColumn("bundle", bundle))
 
     bundles = materialize(
@@ -99,6 +100,26 @@ def _uphill_links(bundles: DataFrame, width_km: float) -> DataFrame:
     return similar.join(density, "root").groupBy("node").agg(densest)
 
 
+def corridor_legs(
+    curated: DataFrame, width_km: float = WIDTH_KM, min_legs: int = MIN_LEGS
+) -> DataFrame:
+    """Every leg with its ``corridor_id`` in ``learn_route_corridors``, or the ``reason`` for none.
+
+    That is ``single_fix``, ``too_short`` if its ends are within ``width_km``, or ``rare_route``.
+    """
+    shapes = materialize(leg_shapes(curated))
+    assigned = assign_corridors(shapes, width_km).select(*LEG, "corridor_id")
+    sized = salted_join(assigned, assigned.groupBy("corridor_id").count(), ["corridor_id"])
+    reason = (
+        F.when(F.col("start_time") == F.col("end_time"), "single_fix")
+        .when(F.isnull("corridor_id"), "too_short")
+        .when(F.col("count") < min_legs, "rare_route")
+    )
+    corridor = F.when(reason.isNull(), F.col("corridor_id")).alias("corridor_id")
+    legs = shapes.join(sized, list(LEG), "left")
+    return legs.select(*LEG, "end_time", corridor, reason.alias("reason"))
+
+
 def learn_route_corridors(
     curated: DataFrame, width_km: float = WIDTH_KM, min_legs: int = MIN_LEGS
 ) -> DataFrame:

@@ -15,7 +15,9 @@ from airstate.operators.staging import airborne, newest_position_time
 
 MAX_STEP_SECONDS = 900
 HELD_OUT_SECONDS = 12 * times.HOUR
-MIN_STEPS = 5
+
+# Each pace is drawn towards 1 as if by this many steps, which matters only in rare situations.
+PRIOR_STEPS = 2
 
 # In metres per second. Faster readings are sensor errors and are reckoned at this speed.
 MAX_SPEED = 420.0
@@ -56,9 +58,9 @@ def fit(training: DataFrame) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     off_course = F.radians(geo.bearing(start, end) - start["true_track"])
     pace = F.try_divide(geo.distance_km(start, end) * F.cos(off_course), _reckoned_km())
-    return training.groupBy(*SITUATION).agg(
-        F.when(F.count(pace) >= MIN_STEPS, F.percentile_approx(pace, 0.5, 1_000)).alias("pace")
-    )
+    median, steps_seen = F.percentile_approx(pace, 0.5, 1_000), F.count(pace)
+    shrunk = (median * steps_seen + PRIOR_STEPS) / (steps_seen + PRIOR_STEPS)
+    return training.groupBy(*SITUATION).agg(shrunk.alias("pace"))
 
 
 def predict(paces: DataFrame, to_predict: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def close_encounters(
     cell_start = times.epoch_seconds(F.col("extracted_at")) - seconds * RANGES_PER_CELL // 2
     clock = F.try_subtract("time_position", cell_start).alias("clock")
     known = airborne(curated).dropna(subset=["icao24", "time_position", "baro_altitude"])
-    positions = known.select(*SITE, "icao24", "baro_altitude", clock)
+    positions = materialize(known.select(*SITE, "icao24", "baro_altitude", clock).distinct())
 
     a, b = F.col("seeker"), F.col("other")
     return (
@@ -122,19 +122,21 @@ def _pairs_of_aircraft(
 
     An address that many transponders share can flood a poll with positions, which would all be
     paired with each other only to be dropped. Floods are therefore joined apart: to the ordinary
-    positions, and to other floods by naming the address that is sought.
+    positions, and to other floods by naming each address that is within reach of their cell.
     """
     sightings = positions.withColumn("sighting", F.xxhash64(*POLL, "icao24"))
     ordinary, floods = split_hot_keys(sightings, "sighting", MAX_ROWS_PER_SIGHTING)
-    ordinary = ordinary.drop("sighting").distinct()
+    ordinary = ordinary.drop("sighting")
     pairs = pairs_within(ordinary, ordinary, radius_km, POLL, ranges)
     pairs = pairs.filter(F.col("seeker.icao24") < F.col("other.icao24"))
     if floods is None:
         return pairs
 
-    floods = materialize(floods.drop("sighting").distinct())
+    floods = floods.drop("sighting")
     named = floods.withColumn("sought", F.col("icao24"))
-    seeking = salted_join(floods, named.select(*POLL, "sought").distinct(), POLL)
+    axes = _grid_axes(radius_km, ranges)
+    within_reach = _in_reachable_cells(named, POLL, axes).select("cell", "sought").distinct()
+    seeking = salted_join(_in_own_cell(floods, POLL, axes), within_reach, ["cell"]).drop("cell")
     seeking = seeking.filter(F.col("icao24") < F.col("sought"))
     between_floods = pairs_within(seeking, named, radius_km, [*POLL, "sought"], ranges)
     with_floods = pairs_within(ordinary, floods, radius_km, POLL, ranges)

@@ -102,20 +102,20 @@ def poll_health(curated: DataFrame, poll_seconds: int = times.POLL_SECONDS) -> D
 def conflicting_positions(curated: DataFrame) -> DataFrame:
     """The seconds in which one address was in several places: a glitch, or a shared transponder.
 
-    ``distance_km`` separates the position that the flight jobs keep, the one with the least
-    longitude and latitude, from the one with the greatest.
+    ``distance_km`` is how far the farthest of them lies from the position that the flight jobs
+    keep, the one with the least longitude and latitude.
     """
-    at = geo.position()
+    at, second = geo.position(), ["icao24", "time_position"]
+    places = timed(curated).select(*second, *COORDINATES)
+    spans = places.groupBy(*second).agg(F.min(at).alias("kept"), F.max(at).alias("other"))
+    conflicts = spans.filter(F.col("kept") != F.col("other"))
     return (
-        timed(curated)
-        .select("icao24", "time_position", *COORDINATES)
-        .distinct()
-        .groupBy("icao24", "time_position")
+        salted_join(places, conflicts, second)
+        .groupBy(*second)
         .agg(
-            F.count("*").alias("positions"),
-            geo.distance_km(F.min(at), F.max(at)).alias("distance_km"),
+            F.count_distinct(*COORDINATES).alias("positions"),
+            F.max(geo.distance_km(F.col("kept"), at)).alias("distance_km"),
         )
-        .filter(F.col("positions") > 1)
     )
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from airstate.functions import fleet_totals, geo, times
 from airstate.functions.numbers import speed_kmh
 from airstate.operators.dashboard import HISTOGRAM_BAND_M, HISTOGRAM_BANDS, histogram_band
-from airstate.operators.skew import top_per_key
+from airstate.operators.skew import broadcast_if_small
 from airstate.operators.timelines import Timelines, poll_order
 
+SAMPLE_SLICES = 4_096
+
 
 def replay_dashboard_history(curated: DataFrame) -> DataFrame:
     """The headline figures as they stood after each poll.
@@ -68,12 +70,9 @@ def hourly_altitude_profile(
     """The altitude histogram of every clock hour, with zeros for empty bands and silent hours."""
     hour = times.hour_number(F.col("extracted_at")).alias("hour")
     counts = curated.groupBy(hour, histogram_band(width)).agg(F.count("*").alias("observations"))
-    grid = (
-        curated.select(hour)
-        .agg(F.sequence(F.min("hour"), F.max("hour")).alias("hours"))
-        .select(F.explode("hours").alias("hour"))
-        .withColumn("alt_low", F.explode(F.lit([band * width for band in range(bins)])))
-    )
+    first, last = curated.select(hour).agg(F.min("hour"), F.max("hour") + 1).first()
+    hours = curated.sparkSession.range(first or 0, last or 0).toDF("hour")
+    grid = hours.withColumn("alt_low", F.explode(F.lit([band * width for band in range(bins)])))
     in_hour = F.sum("observations").over(Window.partitionBy("hour"))
     return (
         grid.join(counts, ["hour", "alt_low"], "left")
@@ -177,25 +176,54 @@ def sample_map_points(
 ) -> DataFrame:
     """Up to ``per_cell`` rows drawn uniformly from each map cell, the same in any row order.
 
-    Every row gets a random waiting time from a hash of its values, and the shortest waits win.
-    Identical rows would share a hash, so they are counted, and the shortest of their independent
-    waits are generated directly: among n copies still waiting, the next ends after Exp(1) / n.
+    A cell's rows are lined up by a hash of their values, and places in that line are drawn. Counts
+    per slice of the hash tell which slice holds each place, so only the rows of those few slices
+    are shuffled. Identical rows take a place each.
     """
     shown = ("icao24", "extracted_at", "longitude", "latitude")
-    cell = geo.grid_cell(geo.position(), cell_size)
-    keys = ["cell_row", "cell_col"]
-
-    def add_pause(waited: Column, copy: Column) -> Column:
-        random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shown, copy), 11)
-        return waited - F.log((random_bits + 1) / 2.0**53) / (F.col("count") - copy)
+    cell, in_slice = ["cell_row", "cell_col"], ["cell_row", "cell_col", "slice"]
+    hashed = F.pmod(F.xxhash64(*shown), F.lit(SAMPLE_SLICES)).alias("slice")
+    rows = curated.select(*geo.grid_cell(geo.position(), cell_size), hashed, *shown)
+
+    size, count, before = F.col("cell_observations"), F.col("count"), F.col("before")
+    whole_cell = Window.partitionBy(*cell)
+    slices = (
+        rows.groupBy(*in_slice)
+        .count()
+        .withColumn("before", F.sum(count).over(whole_cell.orderBy("slice")) - count)
+        .groupBy(*cell)
+        .agg(
+            F.sum(count).alias("cell_observations"),
+            F.collect_list(F.struct("before", "slice")).alias("slices"),
+        )
+    )
+    places = _distinct_below(size, per_cell, F.xxhash64(F.lit(seed), *cell))
+    holder = F.array_max(F.filter("slices", lambda each: each.before <= F.col("place")))
+    draws = (
+        slices.select("*", F.posexplode(places).alias("draw", "place"))
+        .select(*cell, size, "draw", "place", F.inline(F.array(holder)))
+        .groupBy(*in_slice, size)
+        .agg(F.collect_list(F.struct("draw", (F.col("place") - before).alias("place"))).alias("draws"))
+    )
 
-    wait = F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), add_pause)
-    waiting = (
-        curated.groupBy(*shown)
+    end = F.sum(count).over(Window.partitionBy(*in_slice).orderBy(*shown))
+    return (
+        rows.join(broadcast_if_small(draws), in_slice)
+        .groupBy(*in_slice, size, "draws", *shown)
         .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(per_cell)) - 1)))
-        .select(*cell, *shown, wait.alias("wait"))
+        .withColumn("end", end)
+        .select("*", F.inline("draws"))
+        .filter(F.col("place").between(F.col("end") - count, F.col("end") - 1))
+        .select(*cell, (F.col("draw") + 1).alias("sample_no"), size, *shown)
     )
-    drawn = top_per_key(waiting, keys, ["wait", *shown], per_cell, "sample_no")
-    sizes = curated.groupBy(*cell).agg(F.count("*").alias("cell_observations"))
-    return drawn.join(sizes, keys).select(*keys, "sample_no", "cell_observations", *shown)
+
+
+def _distinct_below(size: Column, wanted: int, seed: Column) -> Column:
+    """Up to ``wanted`` different integers from 0 to ``size - 1``, drawn by Floyd's algorithm."""
+
+    def draw(drawn: Column, top: Column) -> Column:
+        pick = F.pmod(F.xxhash64(seed, top), top + 1)
+        return F.array_append(drawn, F.when(F.array_contains(drawn, pick), top).otherwise(pick))
+
+    tops = F.sequence(F.greatest(size - wanted, F.lit(0)), size - 1)
+    return F.aggregate(tops, F.array().cast("array<long>"), draw)

@@ -57,9 +57,8 @@ def learn_route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corridor_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corridor that each flight leg belongs to, however few legs share it."""
-    shapes = corridors.leg_shapes(inputs.CURATED.read(spark, data_dir))
-    return corridors.assign_corridors(shapes).drop("shape")
+    """The corridor that each flight leg belongs to, or the reason why it has none."""
+    return corridors.corridor_legs(inputs.CURATED.read(spark, data_dir))
 
 
 def learn_unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,12 +65,12 @@ def conflicting_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFLICTING_POSITIONS_SQL = f"""
-    SELECT icao24, time_position, positions, {sql.DISTANCE_KM} AS distance_km
+    SELECT icao24, time_position, count(DISTINCT b) AS positions,
+           max({sql.DISTANCE_KM}) AS distance_km
     FROM (
-        SELECT icao24, time_position, count(DISTINCT place) AS positions,
-               min(place) AS a, max(place) AS b
-        FROM (SELECT *, struct_pack(longitude, latitude) AS place FROM {sql.TIMED}) GROUP BY ALL
-    ) WHERE positions > 1"""
+        SELECT icao24, time_position, b, min(b) OVER (PARTITION BY icao24, time_position) AS a
+        FROM (SELECT *, struct_pack(longitude, latitude) AS b FROM {sql.TIMED})
+    ) GROUP BY icao24, time_position HAVING positions > 1"""
 
 
 def reconcile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

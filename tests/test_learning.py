@@ -15,6 +15,7 @@ from airstate.learning import (
     forecast,
     ground_status,
     hidden_alerts,
+    next_position,
     phases,
     speed_envelope,
     unusual_flights,
@@ -155,6 +156,18 @@ def test_held_out_polls_do_not_influence_predictions(
     assert_rows(learn(changed).select(compared), learn(rows).select(compared))
 
 
+def test_the_ends_of_held_out_steps_do_not_influence_their_predictions(spark):
+    def predicted(end_longitude: float):
+        ends = {0: 0.0, 600: 1.0, DAY: 0.0, DAY + 600: end_longitude}
+        rows = [state(str(n), t, lon) for n in range(20) for t, lon in ends.items()]
+        steps = next_position.learn_next_position(frame(spark, rows))
+        return tuples(steps, "icao24", "predicted_longitude", "predicted_latitude")
+
+    usual = predicted(1.0)
+    assert_rows(predicted(-3.0), usual)
+    assert [row[1] for row in usual] == pytest.approx([1.0] * 20, abs=0.05)
+
+
 def test_held_out_hours_do_not_influence_the_forecast(spark):
     rows = [state(str(n), hour * 3600) for hour in range(60) for n in range(1 + hour % 24)]
     crowd = [state(f"x{n}", 50 * 3600 + n) for n in range(100)]
@@ -197,11 +210,14 @@ def test_corridors_tell_direction_and_shape_apart_and_cross_longitude_180(spark)
         assert great_circle_km(point.longitude, point.latitude, on_route, 0) < 20
 
 
-def test_the_legs_of_each_corridor_add_up_to_its_count(learned):
+def test_the_legs_of_each_corridor_add_up_to_its_count(learned, results, data_dir):
+    flown = results.table("flight_legs", data_dir)
     legs, paths = learned("corridor_legs"), learned("learn_route_corridors")
-    assert not legs.duplicated(["icao24", "start_time"]).any()
-    sizes = legs.groupby("corridor_id").size()
-    assert sizes[sizes >= corridors.MIN_LEGS].to_dict() == dict(zip(paths.corridor_id, paths.legs))
+    key = ["icao24", "start_time", "end_time"]
+    assert sorted(legs[key].values.tolist()) == sorted(map(list, tuples(flown, *key)))
+    assert legs.groupby("corridor_id").size().to_dict() == dict(zip(paths.corridor_id, paths.legs))
+    assert (legs.corridor_id.isna() == legs.reason.notna()).all()
+    assert set(legs.reason.dropna()) == {"single_fix", "too_short", "rare_route"}
 
 
 def test_unusual_flights_are_found_although_they_break_no_alert_rule(spark):
