@@ -18,6 +18,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -30,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

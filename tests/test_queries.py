@@ -1,12 +1,20 @@
 """Every named query against the SQL beside it, on realistic, awkward and empty tables."""
 
+from configparser import ConfigParser
+from pathlib import Path
+
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support import QUERIES, assert_rows, database, sql_of, tuples
 
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 OPEN = [name for name in QUERIES if name not in STATED]
 
+PUBLISHED = ConfigParser()
+PUBLISHED.read(Path(__file__).with_name("result_columns.ini"))
+
 ORDERED = {
     "altitude_density",
     "altitude_histogram",
@@ -45,3 +53,10 @@ def test_open_query_gives_only_finite_numbers(request, results, name, tables):
     assert all(abs(number) < float("inf") for number in numbers)
     if tables == "empty_dir":
         assert rows == []
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir"])
+@pytest.mark.parametrize("name", PUBLISHED["columns"])
+def test_query_has_its_published_columns(request, results, name, tables):
+    actual = from_arrow_schema(results.table(name, request.getfixturevalue(tables)).schema, True)
+    assert actual.simpleString() == StructType.fromDDL(PUBLISHED["columns"][name]).simpleString()
