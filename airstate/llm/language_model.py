@@ -209,7 +209,7 @@ def _trigram_keys(ids: np.ndarray) -> np.ndarray:
 
 def _count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, 2 * _BLOCK_BYTES):
             hashes, places, _ = _tokens(block["text"])
             counts = np.bincount(places, minlength=len(hashes))
             yield pa.record_batch({"hash": hashes[counts > 0], "count": counts[counts > 0]})

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 class PerWorker:
@@ -44,6 +44,7 @@ def text_blocks(
     for batch in batches:
         for rows in block_bounds(batch["text"], block_bytes):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

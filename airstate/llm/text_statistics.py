@@ -23,7 +23,7 @@ NAMES = (
     "commonest_word",
 )
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _LETTER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _LINE_BREAK, _SPACE = range(7)
 
 
