@@ -29,7 +29,7 @@ def leg_shapes(curated: DataFrame) -> DataFrame:
 
     def progress(at: Column) -> Column:
         elapsed = (at - F.col("start_time")) * (WAYPOINTS - 1)
-        return F.ifnull(F.try_divide(elapsed, F.col("end_time") - F.col("start_time")), F.lit(0.0))
+        return elapsed / F.greatest(F.col("end_time") - F.col("start_time"), F.lit(1))
 
     first, last = F.coalesce(F.floor(progress(since)) + 1, F.lit(0)), F.floor(progress(time))
     fraction = F.try_divide(F.col("waypoint") - progress(since), progress(time) - progress(since))

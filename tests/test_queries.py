@@ -51,7 +51,9 @@ def test_open_query_gives_only_finite_numbers(request, results, name, tables):
     rows = tuples(results.table(name, request.getfixturevalue(tables)))
     numbers = [value for row in rows for value in row if isinstance(value, float)]
     assert all(abs(number) < float("inf") for number in numbers)
-    if tables == "empty_dir":
+    if tables == "empty_dir" and name == "expire_superseded":
+        assert [(row[1], row[4]) for row in rows] == [(0, 0)] * 8
+    elif tables == "empty_dir":
         assert rows == []
 
 

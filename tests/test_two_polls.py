@@ -126,7 +126,7 @@ def test_trajectory(staged):
     flight = points.filter("callsign = 'IBE1'")
     assert_rows(tracks.track_summary(flight), [("IBE1", 2, 13000, 900.0, 41.0, -3.0)])
     path = tracks.path_lists(tracks.track_path(flight))
-    assert_rows(path, [("IBE1", 1, [[-3.5, 40.5], [-2.5, 41.5]])])
+    assert_rows(path, [("IBE1", [[-3.5, 40.5], [-2.5, 41.5]])])
 
 
 def test_a_stale_position_is_stored_once_when_its_polls_are_loaded_apart(staged, store):
