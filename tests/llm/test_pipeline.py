@@ -21,7 +21,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
         texts.append({at: text or "" for at, text in sorted(tuples(docs, "doc_id", "text"))})
     good, distinct, redacted = texts
 
-    labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    labels = pq.read_table(f"{data_dir}/labels.parquet").drop_null().to_pylist()
     assert sum((row["doc_id"] in good) == row["quality"] for row in labels) >= 0.99 * len(labels)
     least = plain_components(list(map(plain_fingerprint, good.values())), 4)
     assert list(distinct) == [doc_id for at, doc_id in enumerate(good) if least[at] == at]

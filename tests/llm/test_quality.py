@@ -63,7 +63,7 @@ def test_without_examples_everything_is_kept(spark):
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, data_dir):
-    table = pq.read_table(f"{data_dir}/labels.parquet").to_pydict()
+    table = pq.read_table(f"{data_dir}/labels.parquet").drop_null().to_pydict()
     labels = dict(zip(table["doc_id"], table["quality"]))
     learned = {doc_id for (doc_id,) in tuples(queries.training_labels(spark, data_dir), "doc_id")}
     hits = {0: [], 1: []}
