@@ -40,13 +40,13 @@ class ByteCodec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens)))
-        data, edges = raw_bytes(self._tokens.take(known).fill_null("�".encode()))
+        data, edges = raw_bytes(self._tokens.take(known).fill_null("\ufffd".encode()))
         return byte_slices(data, edges[offsets_of(ids.value_lengths().fill_null(0))])
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         split = pa.array(map(self._split, words), pa.list_(pa.binary()))
         merged, offsets = self._merges.apply(*raw_bytes(split.values))
-        # A pre-token that is itself in the vocabulary is that token, whether or not merges reach it.
+        # A pre-token that is itself in the vocabulary is that token, even if no merges reach it.
         whole = pc.index_in(split.values, self._tokens)
         ids = pc.if_else(
             whole.is_valid(),

@@ -17,7 +17,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether a document is in one of ``folds`` stable parts of the corpus; a null id is in none."""
+    """Whether a document is in one of ``folds`` stable parts; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 
 
 def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
-    """The low ``width`` bits, at most 56, of each value, end to end, with room to read past them."""
+    """The low ``width`` bits, at most 56, of each value, end to end, and eight spare bytes."""
     octets = values.astype("<u8").view(np.uint8).reshape(-1, 8)
     bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
     return np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8))
@@ -49,7 +49,7 @@ class EliasFano(NamedTuple):
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each of ``values``, and if it is equal."""
-        # Zeros end the runs of equal high bits. The last word has only zeros, so runs are empty there.
+        # Zeros end the runs of equal high bits. The last word has only zeros, so its runs are empty.
         last_run = 64 * len(self.high) - int(self.ones_before[-1]) - 1
         run = np.minimum(values >> self.low_width, last_run)
         place = np.where(run > 0, self._select(np.maximum(run - 1, 0), ones=False) + 1 - run, 0)

@@ -14,7 +14,7 @@ class Permutation:
     """A balanced Feistel network over the least power of four that covers ``size``.
 
     A number that lands outside the range goes through again until it is inside ("cycle-walking",
-    Black and Rogaway, 2002), which takes under four passes on average. It shuffles; it is no cipher.
+    Black and Rogaway, 2002), which takes under four passes on average. It is no cipher.
     """
 
     def __init__(self, size: int, key: str):

@@ -75,7 +75,7 @@ class LanguageModel:
 
     @property
     def route(self) -> Route:
-        """Rare words go to the shard of their hash, and trigrams to that of their last two words."""
+        """Rare words go to the shard of their hash, trigrams to that of their last two words."""
         return Route(self.shards, lambda kind, keys: keys >> WORD_BITS * (kind == _TRIGRAMS))
 
 
@@ -140,7 +140,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def reply(shard: int, kind: int, rows: np.ndarray) -> pa.RecordBatch:
         if kind != _TOTALS:
-            rows = _look_up(kind, *rows, Shard.open(model.shard_path(shard)), lexicon.get().unigrams)
+            trie = Shard.open(model.shard_path(shard))
+            rows = _look_up(kind, *rows, trie, lexicon.get().unigrams)
         return way_back.send(kind, sum_by_key(rows))
 
     def add_up(_: int, kind: int, rows: np.ndarray) -> pa.RecordBatch:
@@ -188,7 +189,7 @@ def _share_lexicon(spark: SparkSession, model: LanguageModel) -> tuple[PerWorker
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of a block's distinct tokens, each token's place among them, and tokens per text."""
+    """The hashes of the distinct tokens, each token's place among them, and tokens per text."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     pieces = split.flatten()
     is_word = pc.binary_length(pieces).to_numpy() > 0
@@ -259,7 +260,7 @@ def _in_units(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _requests(block: pa.RecordBatch, lexicon: _Lexicon) -> Iterator[tuple[int, np.ndarray]]:
-    """A block's trigrams and rare words, each with its document, and the sums that need no shard."""
+    """A block's trigrams and rare words with their documents, and the sums that need no shard."""
     hashes, places, lengths = _tokens(block["text"])
     doc_ids = block["doc_id"].fill_null(_NO_ID).to_numpy()
     owners, distinct_ids = np.repeat(doc_ids, lengths), lexicon.ids_of(hashes)

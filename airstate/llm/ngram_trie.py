@@ -4,7 +4,7 @@ A path is a context word, its successor, and then the word before both. A shard
 word pairs that hash to it, so one walk finds the longest known n-gram that ends in a token.
 
 Smoothing is hierarchical Dirichlet (MacKay and Peto, 1995): ``P(w | h) = (c(hw) + m P(w | h')) /
-(c(h) + m)``, where ``h'`` is the shorter context. The factor ``m / (c(h) + m)`` of a pair is charged
+(c(h) + m)``, with ``h'`` the shorter context. The factor ``m / (c(h) + m)`` of a pair is charged
 at the token that completes the pair, one token before it is due (Heafield and others, 2012). A node
 then needs a single quantised value, no other shard is asked, and the sum over a text is unchanged.
 """
@@ -113,7 +113,7 @@ class Shard(NamedTuple):
 
     @classmethod
     def of(cls, keys, counts, rare_hashes, rare_counts, unigrams: Unigrams) -> "Shard":
-        """Smooth and encode the sorted, distinct ``path_keys`` of whole pairs, with their counts."""
+        """Smooth and encode the sorted, distinct ``path_keys`` of whole pairs and their counts."""
         is_new = run_starts(keys >> WORD_BITS)
         parents, pairs = np.cumsum(is_new) - 1, keys[is_new] >> WORD_BITS
         context, word, earlier = pairs >> WORD_BITS, pairs & _WORD_MASK, keys & _WORD_MASK
@@ -152,7 +152,7 @@ class Shard(NamedTuple):
         return np.where(self.rare_hashes[at] == hashes, self.rare_counts[at], 0)
 
     def save(self, path: str) -> None:
-        """Write the arrays as the one row of an Arrow file, which keeps them aligned for mapping."""
+        """Write the arrays as the one row of an Arrow file, which aligns them for mapping."""
         row = pa.RecordBatch.from_struct_array(_as_row(self))
         with whole_file(path) as file, pa.ipc.new_file(file, row.schema) as writer:
             writer.write_batch(row)

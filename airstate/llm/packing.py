@@ -5,7 +5,7 @@ bounded size, and each pool is packed on its histogram of lengths: subset sums,
 one integer, find the multiset of remaining lengths that leaves the least of a window empty.
 
 A null or empty text is its end id alone. Every row is packed, also a repeated one or one with a
-null ``doc_id``. Pieces of equal length are taken in order of ``doc_id`` and ``start``, so the result
+null ``doc_id``. Pieces of equal length go in order of ``doc_id`` and ``start``, so the result
 does not depend on how the input is split.
 """
 
@@ -126,7 +126,7 @@ def place_pieces(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
 def fullest_window(remaining: dict[int, int], window: int) -> Counter:
     """The lengths that fill a window best, from counts by descending length.
 
-    The longest piece is always taken (Fleszar and Hindi, 2002), and of equally good fillings the one
+    The longest piece is always taken (Fleszar and Hindi, 2002), and of equal fillings the one
     with the fewest short pieces, which are what later windows need to close their gaps.
     """
     longest = next(iter(remaining))

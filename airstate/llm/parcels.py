@@ -52,7 +52,7 @@ class Route:
         )
 
     def forward(self, parcels: DataFrame) -> DataFrame:
-        """Take what was sent through all shuffles but the last, so that it is addressed to shards."""
+        """Take what was sent through all shuffles but the last, which leads to the shards."""
         for hop in range(1, len(self._spans)):
             parcels = receive(parcels, lambda _, *held, hop=hop: self.send(*held, hop), PARCELS)
         return parcels

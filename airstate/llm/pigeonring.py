@@ -2,10 +2,10 @@
 
 Lay the segments of a fingerprint in a ring. If two fingerprints differ in at most ``t`` bits over
 ``m`` segments, then from some segment on, every chain of ``n`` consecutive segments differs in at
-most ``n * t / m`` bits. That is much stronger than the pigeonhole rule, which is the case ``n = 1``.
+most ``n * t / m`` bits. That is much stronger than the pigeonhole rule, the case ``n = 1``.
 
 The rule is used twice. Short chains become bucket keys, so that Spark only brings together
-fingerprints that satisfy them. Within a bucket, longer chains prune the pairs before the full count.
+fingerprints that satisfy them. Within a bucket, longer chains prune pairs before the full count.
 """
 
 from collections.abc import Iterator
@@ -54,7 +54,7 @@ class Ring:
             if all(spent <= self.budget(half // 2 + 1) for spent, half in enumerate(halves, 1))
         ]
         return [
-            (start, sum(mask for at, mask in enumerate(self.chain(start, length)) if at not in free))
+            (start, sum(half for n, half in enumerate(self.chain(start, length)) if n not in free))
             for start in range(self.segments)
             for free in spared
         ]
@@ -68,7 +68,7 @@ class Ring:
         return self.segments
 
     def close_pairs(self, differences: np.ndarray, start: int) -> np.ndarray:
-        """The places of the pairs within every budget from ``start``; the last is the full count."""
+        """The places of pairs within every budget from ``start``; the last is the full count."""
         places = np.arange(len(differences))
         for length in range(2, self.segments + 1):
             spent = np.bitwise_count(differences & np.uint64(sum(self.chain(start, length))))

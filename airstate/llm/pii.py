@@ -271,7 +271,7 @@ def _replace(text: Column, found: Column) -> Column:
     def rebuild(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), part), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             label = F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))

@@ -100,7 +100,7 @@ def fit(
     ridge: float = 0.01,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn the ``quality`` of ``labels``, 1 for good, from the ``document_statistics`` of their ids.
+    """Learn the ``quality`` of ``labels``, 1 for good, from ``document_statistics``.
 
     ``bandwidth`` is the kernel's width in standard deviations of each statistic.
     """
@@ -181,6 +181,7 @@ def _left_out_scores(
             labels = batch["label"].to_numpy()
             leverage = (mapped @ inverse * mapped).sum(axis=1)
             scores = (mapped @ weights - leverage * labels) / (1 - leverage)
-            yield pa.record_batch({"score": scores.clip(0, 1).round(_SCORE_PLACES), "label": labels})
+            scores = scores.clip(0, 1).round(_SCORE_PLACES)
+            yield pa.record_batch({"score": scores, "label": labels})
 
     return examples.mapInArrow(run, "score double, label double")

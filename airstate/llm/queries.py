@@ -90,7 +90,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 5
 """
@@ -139,14 +140,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, and its checksum."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_documents(docs, tokenizing.from_json(docs.sparkSession, path), WORD_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The packing plan of all documents."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 

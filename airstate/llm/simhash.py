@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash (Charikar, 2002), exact for a given bit distance.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. A fingerprint has the bits
-that are set in over half of the XXH64 hashes of a text's shingles, repeats included. A text of fewer
+that are set in over half the XXH64 hashes of a text's shingles, repeats included. A text of fewer
 words than a shingle is one shingle. A null, empty or blank text has the fingerprint 0, which links
 like any other.
 

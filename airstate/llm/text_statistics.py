@@ -1,4 +1,4 @@
-"""Statistics of whole texts that tell prose from junk in any language, a block of texts at a time."""
+"""Statistics of whole texts that tell prose from junk, a block of texts at a time."""
 
 import string
 

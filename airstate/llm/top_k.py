@@ -41,7 +41,7 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def search(
     vectors: DataFrame, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
-    """For each query the ``k`` best rows of other ids: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best rows of other ids: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables are as ``quantise`` gives them.
     """

@@ -65,13 +65,13 @@ def write_archives(
     chunk_bytes: int = 4 << 10,
     archive_bytes: int = 512 << 20,
 ) -> str:
-    """Write a record per row of ``page_id``, ``url`` and ``html`` into a new folder; return its path.
+    """Write a record per row of ``page_id``, ``url`` and ``html`` into a new folder; return that.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others revisit it. A response over ``segment_bytes`` goes on in continuation
     records, in a second file. A task writes about ``archive_bytes`` of payload at most.
 
-    Null html is empty, and a null url is ``about:blank``. A page without an id is always a response.
+    Null html is empty and a null url ``about:blank``. A page without an id is always a response.
     Rows with the same id and html are one record written twice. Other columns are ignored.
     """
     spark = pages.sparkSession
@@ -114,7 +114,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per logical record of the ``.warc`` and ``.warc.gz`` files under ``folder``.
 
     It has the ``archive`` where it begins, its ``fields`` by lower-case name, its ``http_status``
-    and its ``payload``: the HTTP body without chunk framing, or the whole block if that is not HTTP.
+    and its ``payload``: the HTTP body without chunk framing, or the block if that is not HTTP.
 
     Segments may lie in any files in any order, and a repeated one counts once. A ``problem`` comes
     with a null payload. For a record it is ``missing_segment``, ``length_mismatch`` or
@@ -159,7 +159,9 @@ def captures(records: DataFrame) -> DataFrame:
     is_response = F.col("record_type") == "response"
     inherited = ["payload_bytes", "payload_digest", "refers_to"]
     responses = summaries.filter(is_response & F.isnull("problem"))
-    targets = responses.withColumns({"response_id": F.col("record_id"), "refers_to": F.col("page_id")})
+    targets = responses.withColumns(
+        {"response_id": F.col("record_id"), "refers_to": F.col("page_id")}
+    )
     targets = targets.select("response_id", *inherited).distinct()
     revisits = salted_join(
         summaries.filter(~is_response).drop(*inherited), targets, ["response_id"], "left"
@@ -169,7 +171,7 @@ def captures(records: DataFrame) -> DataFrame:
 
 
 def _revisits(listed: DataFrame) -> DataFrame:
-    """The pages whose ``content`` a page with a larger id has too, and that page as ``original``."""
+    """The pages whose ``content`` one with a larger id has too, and that as ``original``."""
     originals = listed.groupBy("content").agg(
         F.max("page_id").alias("original"), F.count("*").alias("copies")
     )

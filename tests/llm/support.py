@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "one",
-    "It's  THE end,\r\n\r\nisn't it?  We'll see…\t\x0b\x0c \x1c\x85\xa0 x   y　",
-    "Été ÉTÉ straße İstanbul ΟΔΟΣ é a≮ 日本語のテキスト 😀👍🏽 ﻿\x00",
+    "It's  THE end,\r\n\r\nisn't it?  We'll see…\t\x0b\x0c \x1c\x85\xa0 x \u2003 y\u3000",
+    "Été ÉTÉ straße İstanbul ΟΔΟΣ e\u0301 a<\u0338 日本語のテキスト 😀👍🏽 \ufeff\x00",
     "a <|endoftext|> b<|startoftext|>c 1234567 3.14 x'll 'sx ' s",
     "a" * 20_001,
     "ab" * 9_000 + " " * 3_000 + "9" * 5_000 + "!?" * 2_000,

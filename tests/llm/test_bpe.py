@@ -45,7 +45,7 @@ def test_the_queue_gives_whole_buckets_by_rising_rank():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ast'le Z.\n\t1é日\xa0 　\x1c\x85—!", max_size=30), max_size=6))
+@given(st.lists(st.text("ast'le Z.\n\t1é日\xa0\u2003\u3000\x1c\x85—!", max_size=30), max_size=6))
 def test_any_texts_encode_as_the_library_does(codec, texts):
     ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [byte_encoding().encode_ordinary(text) for text in texts]
@@ -98,7 +98,7 @@ def test_odd_rows_encode_and_decode_without_a_shuffle(spark, tokenizer):
 def test_unknown_ids_decode_to_the_replacement_character(codec):
     letter = byte_encoding().encode_single_token("a")
     ids = pa.array([None, [letter, None, -1, 60_000]], tokenizing.IDS)
-    assert codec.decode(ids).to_pylist() == [b"", "a���".encode()]
+    assert codec.decode(ids).to_pylist() == [b"", "a\ufffd\ufffd\ufffd".encode()]
 
 
 def test_the_query_digests_the_ids_and_their_decoding(spark, data_dir):

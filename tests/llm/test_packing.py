@@ -59,7 +59,7 @@ def test_least_slack_needs_fewer_windows_than_first_fit():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text("aSt'le <|>.\n\t1éΣ̸́\xa0 \x1c", max_size=30), max_size=4))
+@given(st.lists(st.text("aSt'le <|>.\n\t1éΣ\u0301\u0338\xa0\u2003\x1c", max_size=30), max_size=4))
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, texts):
     ids, _ = tokenizer.terminated(pa.array(texts, pa.string()), 1)
     assert ids.tolist() == [each for text in texts for each in word_ids(text)]

@@ -78,7 +78,7 @@ def test_redaction_changes_only_the_spans_and_the_length(spark):
         None: None,
         "": "",
         "nothing here but 12": "nothing here but 12",
-        "😀 a@b.co,﻿10.0.0.1﻿ é": "😀 <EMAIL>,﻿<IP>﻿ é",
+        "😀 a@b.co,\ufeff10.0.0.1\ufeff é": "😀 <EMAIL>,\ufeff<IP>\ufeff é",
         "1.2.3.4@b.co": "<EMAIL>",
         "10.0.0.1 4111 1111 1111 1111": "<IP> <EMBEDDED_CARD>",
         "é a@b.co" * 20_000: "é <EMAIL>" * 20_000,
