@@ -95,7 +95,8 @@ def _backfill(store: Store, args: Namespace) -> None:
 def _import_legacy(store: Store, args: Namespace) -> None:
     """Add old snapshots to the history."""
     if args.drifting:
-        history.add_missing_rows(store.curated, read_drifting(store.spark, args.snapshots), "legacy")
+        snapshots = read_drifting(store.spark, args.snapshots)
+        history.add_missing_rows(store.curated, snapshots, "legacy")
     else:
         legacy = read_parquet(store.spark, args.snapshots, schemas.LEGACY)
         history.import_legacy(store.curated, legacy)

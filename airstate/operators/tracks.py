@@ -139,19 +139,19 @@ def path_lists(numbered: DataFrame, points_per_part: int = POINTS_PER_PATH_PART)
     Its parts are put in order side by side, and only then joined. A path is never shortened: one
     that no single value can hold fails the job, and has to be fetched with ``path_parts``.
     """
-    too_long = F.format_string("The path of %s is too long for one list; use path_parts", "callsign")
+    message = F.format_string("The path of %s is too long for one list; use path_parts", "callsign")
     whole = F.flatten(F.sort_array(F.collect_list(F.struct("part_no", "path")))["path"])
     points_so_far = (F.col("part_no") - 1) * points_per_part + F.size("path")
     return (
         path_parts(numbered, points_per_part)
-        .filter(F.assert_true(points_so_far <= MAX_PATH_POINTS, too_long).isNull())
+        .filter(F.assert_true(points_so_far <= MAX_PATH_POINTS, message).isNull())
         .groupBy("callsign")
         .agg(whole.alias("path"))
     )
 
 
 def track_panel(tracks: DataFrame, search_text: str) -> DataFrame:
-    """All that the dashboard shows of one searched callsign, in one row; none if it has no points."""
+    """What the dashboard shows of one searched callsign, in one row; none if it has no points."""
     found = _searched(tracks, search_text)
     last = F.max_by(F.struct(*PANEL_COLUMNS), sort_key(*POINT_ORDER, "origin_country"))
     figures = found.groupBy("callsign").agg(

@@ -202,8 +202,9 @@ def sample_map_points(
     draws = (
         slices.select("*", F.posexplode(places).alias("draw", "place"))
         .select(*cell, size, "draw", "place", F.inline(F.array(holder)))
+        .withColumn("place", F.col("place") - before)
         .groupBy(*in_slice, size)
-        .agg(F.collect_list(F.struct("draw", (F.col("place") - before).alias("place"))).alias("draws"))
+        .agg(F.collect_list(F.struct("draw", "place")).alias("draws"))
     )
 
     end = F.sum(count).over(Window.partitionBy(*in_slice).orderBy(*shown))

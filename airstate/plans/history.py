@@ -95,7 +95,8 @@ def _write_copy(
 ) -> None:
     compaction = table.compacted.next_load("compaction")
     # A sorted table is dealt into ranges by its own write.
-    merged = source if table.sorted_by else source.withColumn("part", part).hint("rebalance", "part")
+    by_part = source.withColumn("part", part).hint("rebalance", "part")
+    merged = source if table.sorted_by else by_part
     expected, _ = run_together(
         table.spark,
         lambda: _rows_per_part(source, part),

@@ -43,7 +43,7 @@ REFRESH_CYCLE_SQL = f"""
 
 
 def expire_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models, replace them in a cycle and free the first copies; return control totals."""
+    """Build the models, replace them in a cycle and free the first copies; give control totals."""
     store = _stocked_store(spark, data_dir, root=None)
     build_models(store)
     refresh(store, inputs.PAYLOADS.read(spark, data_dir))

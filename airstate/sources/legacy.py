@@ -34,7 +34,9 @@ _SCANNED_AS = {
 }
 
 
-def read_drifting(spark: SparkSession, path: str, schema: StructType = schemas.CURATED) -> DataFrame:
+def read_drifting(
+    spark: SparkSession, path: str, schema: StructType = schemas.CURATED
+) -> DataFrame:
     """The Parquet files under ``path`` as one table of ``schema``, whatever types each has.
 
     NaN, a missing column and a value that does not fit become null, and an integer loses any
