@@ -1,8 +1,9 @@
 """Web archives: writing pages as WARC files, and reading segmented, chunked records back whole.
 
 Tasks stream their files, so they hold a bounded batch of records and never an archive. Only the
-records that are split into segments are shuffled on reading. Damage fails no job: it comes back as
-a row that names its ``problem``.
+records that are split into segments are shuffled on reading, and their segments are then decoded
+one after another, so a record may be larger than memory. Damage fails no job: it comes back as a
+row that names its ``problem``.
 """
 
 import base64
@@ -12,10 +13,14 @@ import io
 import re
 import uuid
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cache
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,6 +36,7 @@ from airstate.llm.warc_format import (
     FormatError,
     http_payload,
     http_response,
+    joined,
     read_records,
     record_bytes,
 )
@@ -41,13 +47,25 @@ PAGE_ID_FIELD = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _FIELDS = pa.map_(pa.string(), pa.string())
-_SEGMENTS = pa.schema({"archive": pa.string(), "fields": _FIELDS, "block": pa.binary()})
+_SEGMENTS = pa.schema(
+    {
+        "archive": pa.string(),
+        "fields": _FIELDS,
+        "origin": pa.string(),
+        "number": pa.int64(),
+        "total": pa.int64(),
+        "block": pa.binary(),
+    }
+)
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
         "fields": _FIELDS,
         "http_status": pa.int32(),
         "payload": pa.binary(),
+        "payload_file": pa.string(),
+        "payload_bytes": pa.int64(),
+        "payload_digest": pa.string(),
         "problem": pa.string(),
     }
 )
@@ -110,29 +128,43 @@ def write_archives(
     return folder
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    folder: str,
+    max_inline_bytes: int = 64 << 20,
+    payload_folder: str | None = None,
+) -> DataFrame:
     """One row per logical record of the ``.warc`` and ``.warc.gz`` files under ``folder``.
 
     It has the ``archive`` where it begins, its ``fields`` by lower-case name, its ``http_status``
-    and its ``payload``: the HTTP body without chunk framing, or the block if that is not HTTP.
+    and its ``payload``: the HTTP body without chunk framing, or the block if that is not HTTP. A
+    payload over ``max_inline_bytes`` goes to a ``payload_file`` in the new ``payload_folder``.
+    Either way it is described by ``payload_bytes`` and ``payload_digest``, its SHA-1 in hex.
 
     Segments may lie in any files in any order, and a repeated one counts once. A ``problem`` comes
-    with a null payload. For a record it is ``missing_segment``, ``length_mismatch`` or
-    ``bad_chunking``. For a file, of which the records before it are kept, it is ``truncated``,
-    ``bad_compression``, ``bad_length`` or ``not_a_record``.
+    with a null payload. For a record it is ``missing_segment``, ``length_mismatch``,
+    ``bad_chunking``, or ``stray_segment`` if it lacks an origin or a valid number. For a file, of
+    which the records before it are kept, it is ``truncated``, ``bad_compression``, ``bad_length``
+    or ``not_a_record``.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     archives = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).select("path")
+    decoder = _Decoder(max_inline_bytes, new_folder(spark, payload_folder))
 
     def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(map(_decoded, _scan(batches, segmented=False)), _RECORDS)
+        records = (
+            record if "problem" in record else decoder.decode(record, iter([record["block"]]))
+            for record in _scan(batches)
+            if "origin" not in record
+        )
+        return _in_batches(records, _RECORDS)
 
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(_scan(batches, segmented=True), _SEGMENTS)
+        return _in_batches((record for record in _scan(batches) if "origin" in record), _SEGMENTS)
 
     whole = archives.mapInArrow(read_whole, from_arrow_schema(_RECORDS))
     segments = archives.mapInArrow(read_segments, from_arrow_schema(_SEGMENTS))
-    return whole.unionByName(_reassemble(segments))
+    return whole.unionByName(_reassemble(segments, decoder))
 
 
 def captures(records: DataFrame) -> DataFrame:
@@ -148,8 +180,8 @@ def captures(records: DataFrame) -> DataFrame:
             fields["warc-record-id"].alias("record_id"),
             fields["warc-refers-to"].alias("response_id"),
             fields[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            F.sha1("payload").alias("payload_digest"),
+            "payload_bytes",
+            "payload_digest",
             fields["warc-type"].alias("record_type"),
             F.lit(None).cast("long").alias("refers_to"),
             fields["warc-target-uri"].alias("url"),
@@ -223,16 +255,29 @@ def _records_of(
         yield continuation, segment
 
 
-def _scan(batches: Iterable[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
-    """The segments in the listed files, or else their other records and their damage."""
+def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The records in the listed files, and their damage. Segments come with their ``origin``."""
     for archive in (path for batch in batches for path in batch["path"].to_pylist()):
         try:
             for fields, block in _records_in(archive):
-                if ("warc-segment-number" in fields) == segmented:
-                    yield {"archive": archive, "fields": fields, "block": block}
+                yield {"archive": archive, "fields": fields, "block": block} | _place_of(fields)
         except FormatError as damage:
-            if not segmented:
-                yield {"archive": archive, "fields": {}, "problem": str(damage)}
+            yield {"archive": archive, "fields": {}, "problem": str(damage)}
+
+
+def _place_of(fields: dict[str, str]) -> dict:
+    """Where a segment belongs; nothing for a record that is whole."""
+
+    def integer(name: str) -> int | None:
+        return int(fields[name]) if re.fullmatch("[0-9]{1,18}", fields.get(name, "")) else None
+
+    if "warc-segment-number" not in fields:
+        return {}
+    number = integer("warc-segment-number")
+    origin = fields.get("warc-record-id" if number == 1 else "warc-segment-origin-id")
+    if not (origin and number):
+        return {"problem": "stray_segment"}
+    return {"origin": origin, "number": number, "total": integer("warc-segment-total-length")}
 
 
 def _records_in(archive: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -247,17 +292,42 @@ def _records_in(archive: str) -> Iterator[tuple[dict[str, str], bytes]]:
             raise FormatError("bad_compression") from error
 
 
-def _decoded(record: dict) -> dict:
-    block = record.pop("block", None)
-    if record.get("problem"):
-        return record
-    if not record["fields"].get("content-type", "").lower().startswith("application/http"):
-        return record | {"payload": block}
-    try:
-        status, payload = http_payload(block)
-    except FormatError as damage:
-        return record | {"problem": str(damage)}
-    return record | {"http_status": status, "payload": payload}
+@dataclass(frozen=True)
+class _Decoder:
+    """Turns the blocks of a record into its row. Payloads too large for one go to ``folder``."""
+
+    max_inline_bytes: int
+    folder: str
+
+    def decode(self, first: dict, blocks: Iterator[bytes]) -> dict:
+        fields = dict(first["fields"])
+        row = {"archive": first["archive"], "fields": fields}
+        is_http = fields.get("content-type", "").lower().startswith("application/http")
+        try:
+            try:
+                status, parts = http_payload(joined(blocks)) if is_http else (None, blocks)
+                return row | {"http_status": status} | self._payload(parts)
+            finally:
+                # Segments are verified at their end, and a fault in them explains any in framing.
+                deque(blocks, maxlen=0)
+        except FormatError as damage:
+            return row | {"problem": str(damage)}
+
+    def _payload(self, parts: Iterator[bytes]) -> dict:
+        held = bytearray()
+        while len(held) <= self.max_inline_bytes and (part := next(parts, None)) is not None:
+            held += part
+        digest, size = hashlib.sha1(held), len(held)
+        if size <= self.max_inline_bytes:
+            payload = {"payload": bytes(held)}
+        else:
+            payload = {"payload_file": f"{self.folder}/{uuid.uuid4().hex}"}
+            with whole_file(payload["payload_file"]) as file:
+                file.write(held)
+                for part in parts:
+                    size += file.write(part)
+                    digest.update(part)
+        return payload | {"payload_bytes": size, "payload_digest": digest.hexdigest()}
 
 
 def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -272,40 +342,29 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _reassemble(segments: DataFrame) -> DataFrame:
+def _reassemble(segments: DataFrame, decoder: _Decoder) -> DataFrame:
     """Group segments by their origin, order and verify them, and decode the block they make up."""
-    fields = F.col("fields")
-    numbered = segments.withColumns(
-        {
-            "origin": F.coalesce(fields["warc-segment-origin-id"], fields["warc-record-id"]),
-            "number": fields["warc-segment-number"].try_cast("long"),
-            "total": fields["warc-segment-total-length"].try_cast("long"),
-        }
-    )
-    is_gapless = (F.min("number") == 1) & (F.max("number") == F.count("*"))
-    stated_length = F.max_by("total", "number")
-    problem = (
-        F.when(~is_gapless | stated_length.isNull(), "missing_segment")
-        .when(stated_length != F.sum(F.length("block")), "length_mismatch")
-        .alias("problem")
-    )
-    records = (
-        first_per_key(numbered, ["origin", "number"], ["archive"])
-        .groupBy("origin")
-        .agg(
-            F.min_by("archive", "number").alias("archive"),
-            F.min_by("fields", "number").alias("fields"),
-            F.sort_array(F.collect_list(F.struct("number", "block"))).block.alias("block"),
-            problem,
-        )
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for _, of_origin in groupby(rows, itemgetter("origin")):
+            first = next(of_origin)
+            yield decoder.decode(first, _verified(chain([first], of_origin)))
+
+    distinct = first_per_key(segments, ["origin", "number"], ["archive"])
+    in_order = distinct.repartition("origin").sortWithinPartitions("origin", "number")
+    return in_order.mapInArrow(
+        lambda batches: _in_batches(records(batches), _RECORDS), from_arrow_schema(_RECORDS)
     )
 
-    def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joined = (
-            record | {"fields": dict(record["fields"] or ()), "block": b"".join(record["block"])}
-            for batch in batches
-            for record in batch.to_pylist()
-        )
-        return _in_batches(map(_decoded, joined), _RECORDS)
 
-    return records.mapInArrow(join_blocks, from_arrow_schema(_RECORDS))
+def _verified(segments: Iterable[dict]) -> Iterator[bytes]:
+    """The blocks of ordered segments, which must count from 1 and add up to the stated length."""
+    length, total = 0, None
+    for expected, segment in enumerate(segments, 1):
+        if segment["number"] != expected:
+            raise FormatError("missing_segment")
+        length, total = length + len(segment["block"]), segment["total"]
+        yield segment["block"]
+    if total != length:
+        raise FormatError("missing_segment" if total is None else "length_mismatch")

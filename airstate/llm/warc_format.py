@@ -1,16 +1,17 @@
 """The bytes of WARC 1.1 records (ISO 28500) and of the HTTP messages in them (RFC 9112)."""
 
+import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 _MAX_LINE_BYTES = 1 << 20
+_PART_BYTES = 1 << 16
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
-_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
-_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
+_CHUNKED = re.compile(rb"transfer-encoding:.*\bchunked\s*$", re.IGNORECASE)
 
 
 class FormatError(ValueError):
@@ -61,24 +62,42 @@ def http_response(payload: bytes | None, chunk_bytes: int) -> bytes:
     return b"".join([head, *(b"%x\r\n%b\r\n" % (len(each), each) for each in chunks), b"0\r\n\r\n"])
 
 
-def http_payload(message: bytes) -> tuple[int | None, bytes]:
-    """The status, which a request lacks, and the body without its transfer framing."""
-    head, *rest = _HEAD_END.split(message, 1)
-    body = rest[0] if rest else b""
-    status = _STATUS.match(head)
-    return status and int(status[1]), dechunk(body) if body and _CHUNKED.search(head) else body
+class _Blocks(io.RawIOBase):
+    def __init__(self, blocks: Iterable[bytes]):
+        self._blocks, self._current = filter(None, blocks), io.BytesIO()
 
+    def readable(self) -> bool:
+        return True
 
-def dechunk(body: bytes) -> bytes:
-    """The data of a chunked body. Chunk extensions and trailer fields are skipped."""
-    chunks, at = [], 0
-    while size_line := _CHUNK_SIZE.match(body, at):
-        start = size_line.end()
-        end = start + int(size_line[1], 16)
-        if end == start:
-            return b"".join(chunks)
-        if end > len(body) or not (line_end := _LINE_END.match(body, end)):
+    def readinto(self, buffer) -> int:
+        if size := self._current.readinto(buffer):
+            return size
+        self._current = io.BytesIO(next(self._blocks, b""))
+        return self._current.readinto(buffer)
+
+
+def joined(blocks: Iterable[bytes]) -> io.BufferedReader:
+    """Blocks as one stream, which holds only one of them at a time."""
+    return io.BufferedReader(_Blocks(blocks))
+
+
+def http_payload(message: io.BufferedReader) -> tuple[int | None, Iterator[bytes]]:
+    """The status, which a request lacks, and the body in bounded parts without transfer framing."""
+    status, is_chunked = _STATUS.match(message.readline(_MAX_LINE_BYTES)), False
+    while line := message.readline(_MAX_LINE_BYTES).rstrip(b"\r\n"):
+        is_chunked |= bool(_CHUNKED.match(line))
+    plain = iter(lambda: message.read1(_PART_BYTES), b"")
+    return status and int(status[1]), dechunk(message) if is_chunked and message.peek() else plain
+
+
+def dechunk(body: BinaryIO) -> Iterator[bytes]:
+    """The data of a chunked body in bounded parts, without chunk extensions and trailer fields."""
+    while size_line := _CHUNK_SIZE.fullmatch(body.readline(_MAX_LINE_BYTES)):
+        if not (left := int(size_line[1], 16)):
+            return
+        while part := body.read(min(left, _PART_BYTES)):
+            left -= len(part)
+            yield part
+        if not _LINE_END.fullmatch(body.readline(2)):
             break
-        chunks.append(body[start:end])
-        at = line_end.end()
     raise FormatError("bad_chunking")

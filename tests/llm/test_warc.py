@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from airstate.llm import queries, warc
-from airstate.llm.warc_format import FormatError, dechunk, http_payload, http_response
+from airstate.llm.warc_format import FormatError, dechunk, http_payload, http_response, joined
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_rows, tuples
 
@@ -31,19 +31,30 @@ def segments(name: str, block: bytes, total: int) -> list[bytes]:
     ]
 
 
-@given(st.binary(), st.integers(1, 40))
-def test_chunk_framing_comes_off_again(payload, chunk_bytes):
-    assert http_payload(http_response(payload, chunk_bytes)) == (200, payload)
+def cut(block: bytes, size: int) -> list[bytes]:
+    return [block[at : at + size] for at in range(0, len(block), size)]
+
+
+@given(st.binary(), st.integers(1, 40), st.integers(1, 200))
+def test_chunk_framing_comes_off_again(payload, chunk_bytes, segment_bytes):
+    status, parts = http_payload(joined(cut(http_response(payload, chunk_bytes), segment_bytes)))
+    assert (status, b"".join(parts)) == (200, payload)
 
 
 def test_chunk_extensions_and_trailers_are_skipped():
-    assert dechunk(b"A;x=1\r\n0\r\n\r\nabcde\r\n1\nf\n0\r\nExpires: never\r\n\r\n") == b"0\r\n\r\nabcdef"
+    body = joined([b"A;x=1\r\n0\r\n\r\nabcde\r", b"", b"\n1\nf\n0\r\nExpires: never\r\n\r\n"])
+    assert b"".join(dechunk(body)) == b"0\r\n\r\nabcdef"
+
+
+def test_a_huge_chunk_comes_in_bounded_parts():
+    sizes = list(map(len, dechunk(joined([b"4000000\r\n", *[bytes(1 << 20)] * 64, b"\r\n0\r\n"]))))
+    assert sum(sizes) == 64 << 20 and max(sizes) <= 1 << 16
 
 
 @pytest.mark.parametrize("body", [b"5\r\nab", b"1\r\nab\r\n0\r\n", b"x\r\n", b"1\r\na\r\n"])
 def test_broken_framing_is_refused(body):
     with pytest.raises(FormatError):
-        dechunk(body)
+        list(dechunk(joined([body])))
 
 
 def test_segments_meet_across_files_and_damage_is_named(spark, tmp_path):
@@ -83,6 +94,27 @@ def test_segments_meet_across_files_and_damage_is_named(spark, tmp_path):
     assert tuples(revisits, "payload_bytes", "problem") == [(None, "missing_response")]
 
 
+def test_each_segment_that_belongs_nowhere_is_reported(spark, tmp_path):
+    # Segments made up for the test, with their origin or number corrupted on purpose.
+    nameless = [record(b"x", Type="continuation", Segment_Number=number) for number in (1, 2, 2)]
+    unnumbered = [record(b"x", Segment_Origin_ID="a", Segment_Number=n) for n in ("two", 0, 10**30)]
+    (tmp_path / "a.warc").write_bytes(b"".join(nameless + unnumbered))
+    assert tuples(warc.read_archives(spark, str(tmp_path)), "problem") == [("stray_segment",)] * 6
+
+
+@pytest.mark.parametrize("segment_bytes", [700, 1 << 20])
+def test_a_payload_too_large_for_a_row_comes_whole_as_a_file(spark, tmp_path, segment_bytes):
+    large, small = prose(1, 40_000).encode(), b"x" * 2_000
+    pages = spark.createDataFrame([(1, "", large.decode()), (2, "", small.decode())], PAGES)
+    folder = warc.write_archives(pages, segment_bytes=segment_bytes)
+    records = warc.read_archives(spark, folder, len(small), str(tmp_path / "payloads"))
+    inline, filed = sorted(records.collect(), key=lambda row: row.payload_bytes)
+    assert (inline.payload, inline.payload_file) == (small, None)
+    assert (filed.payload, Path(filed.payload_file).read_bytes()) == (None, large)
+    assert filed.payload_bytes == len(large)
+    assert filed.payload_digest == hashlib.sha1(large).hexdigest()
+
+
 def test_odd_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     long, framed = prose(0, 3_000), "é" * 495 + "\r\n0\r\n\r\nWAR"
     htmls = [long, long, long, framed, framed, framed[1:], framed[1:], None, ""]
