@@ -6,7 +6,8 @@ one integer, find the multiset of remaining lengths that leaves the least of a w
 
 A null or empty text is its end id alone. Every row is packed, also a repeated one or one with a
 null ``doc_id``. Pieces of equal length go in order of ``doc_id`` and ``start``, so the result
-does not depend on how the input is split.
+does not depend on how the input is split, unless rows that share an id overfill a pool. Such a pool
+is dealt out over all pools by position.
 """
 
 from collections import Counter
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from airstate.llm.columns import texts_of
 from airstate.llm.storage import stored
-from airstate.llm.tasks import byte_slices, offsets_of, places_within, text_blocks
+from airstate.llm.tasks import MAX_TASKS, byte_slices, offsets_of, places_within, text_blocks
 from airstate.llm.tokenizing import Tokenizer
+from airstate.operators.skew import broadcast_if_small
 
 WINDOW = 2048
 
@@ -74,12 +76,24 @@ def pack(pieces: DataFrame, window: int = WINDOW, pool_pieces: int = 20_000) ->
         pool = pool.append_column("sequence_id", pa.array(sequences * pools + key[0].as_py()))
         return pool.append_column("offset", pa.array(offsets))
 
-    pool_number = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int")
-    dealt = pieces.select(pool_number.alias("pool"), F.struct("*").alias("piece"))
-    by_pool = dealt.repartitionById(pools, F.col("pool")).groupBy("pool")
+    dealt = _in_pools(pieces, pools, 2 * pool_pieces)
+    by_pool = dealt.repartitionById(min(pools, MAX_TASKS), F.col("pool")).groupBy("pool")
     return by_pool.applyInArrow(pack_pool, schema)
 
 
+def _in_pools(pieces: DataFrame, pools: int, most_pieces: int) -> DataFrame:
+    """Each ``piece`` with its ``pool``. They must be stored, so a retry finds them in place."""
+    own = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).alias("own")
+    spare = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(pools)).alias("spare")
+    crowded = pieces.groupBy(own).count().filter(F.col("count") > most_pieces)
+    pool = F.when(F.isnull("count"), F.col("own")).otherwise(F.col("spare"))
+    return (
+        pieces.select(own, spare, F.struct("*").alias("piece"))
+        .join(broadcast_if_small(crowded), "own", "left")
+        .select(pool.cast("int").alias("pool"), "piece")
+    )
+
+
 def assemble(packed: DataFrame, pad_id: int = 0, window: int = WINDOW) -> DataFrame:
     """One row per ``sequence_id``: its padded ``ids``, and the ``doc_ids`` and ``lengths`` in it.
 

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 8 << 20
 
+# Beyond this many bounded groups, a task works through several of them in turn.
+MAX_TASKS = 100_000
+
 
 class PerWorker:
     """An object that each Python worker builds once, from arguments of a bounded size."""

@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstate.llm.bit_slices import SlicedBlock, slice_attributes
-from airstate.llm.tasks import places_within
+from airstate.llm.tasks import MAX_TASKS, places_within
 from airstate.operators.skew import top_per_key
 
 # Components in a block: 8,192 rows of 64. That bounds a task's memory whatever the dimension.
 BLOCK_COMPONENTS = 1 << 19
 
-_MAX_TASKS = 100_000
-
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
@@ -56,7 +54,7 @@ def search(
     def tiles(blocks: DataFrame, own_step: int, others: int, other_step: int) -> DataFrame:
         first = F.col("block").cast("long") * own_step
         numbers = F.sequence(first, first + (others - 1) * other_step, F.lit(other_step))
-        tasks = min(row_blocks * query_blocks, _MAX_TASKS)
+        tasks = min(row_blocks * query_blocks, MAX_TASKS)
         tiled = blocks.withColumn("tile", F.explode(numbers)).drop("block")
         tiled = tiled.withColumn("task", (F.col("tile") % tasks).cast("int"))
         return tiled.repartitionById(tasks, F.col("task"))
@@ -96,9 +94,11 @@ def _in_blocks(
         fields = describe(block["vec_id"].to_numpy(), matrix)
         return pa.table({"block": [key[0]]} | {name: [value] for name, value in fields.items()})
 
-    number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    # Any dealing gives the same result. This one also parts rows that share an id or are repeated.
+    salt = F.xxhash64("vec_id", "vector", F.spark_partition_id())
+    number = F.pmod(salt, F.lit(blocks)).cast("int")
     dealt = vectors.select(number.alias("block"), "vec_id", "vector")
-    by_block = dealt.repartitionById(blocks, F.col("block")).groupBy("block")
+    by_block = dealt.repartitionById(min(blocks, MAX_TASKS), F.col("block")).groupBy("block")
     return by_block.applyInArrow(gather, f"block int, {schema}"), blocks
 
 

@@ -97,6 +97,17 @@ def test_pools_assemble_into_padded_sequences_however_the_input_is_split(spark,
     assert not expected
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_rows_that_share_an_id_overfill_no_pool(spark, hot_id):
+    doc_id = f"IF(id % 3 = 0, {hot_id}, id) AS doc_id"
+    pieces = spark.range(0, 3_000, 1, 2).selectExpr(doc_id, "0L AS start", "8L AS length")
+    packed = packing.pack(pieces, window=32, pool_pieces=100).toArrow()
+    assert_rows(tuples(packed, "doc_id", "start", "length"), pieces)
+    places = tuples(packed, "sequence_id", "offset")
+    assert len(set(places)) == 3_000 and {offset for _, offset in places} == {0, 8, 16, 24}
+    assert max(Counter(sequence % 30 for sequence, _ in places).values()) <= 200
+
+
 def test_the_corpus_packs_with_little_padding(spark, data_dir):
     plan = tuples(queries.packed_pieces(spark, data_dir))
     assert padding_of_valid_plan(plan, stored_texts(data_dir)) < 0.01

@@ -47,6 +47,21 @@ def test_many_blocks_with_copies_and_odd_rows_equal_brute_force(spark):
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+def test_rows_that_share_an_id_overfill_no_block(spark, monkeypatch):
+    index_block = top_k._index_block
+
+    def bounded(ids: np.ndarray, matrix: np.ndarray) -> dict:
+        if len(ids) > 100:
+            raise MemoryError(f"A block of {len(ids)} rows")
+        return index_block(ids, matrix)
+
+    monkeypatch.setattr(top_k, "_index_block", bounded)
+    rows = [(7 if at % 3 == 0 else at, [at % 41, -at]) for at in range(600)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_k.search(vectors, vectors.filter("vec_id < 3"), 5, block_components=100)
+    assert_rows(found, brute_force(rows, rows[1:3], 5))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_other_rows_nothing_is_found(spark, rows):
     vectors = top_k.quantise(spark.createDataFrame(rows, EMBEDDINGS))
