@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions import kernels
-from airstate.operators.skew import salted_join
+from airstate.operators.skew import MAX_ROWS_PER_KEY, MAX_SHARDS, salted_join
 from airstate.session import materialize
 
 STEPS_PER_CHECKPOINT = 5
+LINKS_PER_OUTLET = MAX_ROWS_PER_KEY
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -77,17 +78,21 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """The ``score`` of each ``node``, given one ``weight`` per ``source`` and ``target``.
 
     Node ids are non-negative integers. The score to be spread evenly, from random jumps and from
-    sinks, is tracked as one more node, so that an iteration is a single join and sum.
+    sinks, is tracked as one more node, so that an iteration is a single join and sum. That pool
+    reaches all nodes through several outlets, each with a negative id and a part of the links.
     """
     pool = F.lit(-1).cast("long")
     nodes = materialize(_nodes(edges))
-    even_share = F.lit(1 / max(nodes.count(), 1))
+    size = max(nodes.count(), 1)
+    even_share = F.lit(1 / size)
+    outlets = min(-(-size // LINKS_PER_OUTLET), MAX_SHARDS)
     leak = F.when(F.col("is_sink"), 1.0).otherwise(1 - damping)
 
     departures = F.sum("weight").over(Window.partitionBy("source"))
     followed = (damping * F.col("weight") / departures).alias("share")
+    outlet = pool - F.pmod(F.xxhash64("node"), F.lit(outlets))
     flows = edges.select("source", "target", followed)
-    flows = flows.union(nodes.select(pool, "node", even_share))
+    flows = flows.union(nodes.select(outlet, "node", even_share))
     into_pool = (
         flows.join(nodes, F.col("target") == F.col("node"))
         .groupBy("source", pool.alias("target"))
@@ -98,6 +103,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     scores = nodes.select("node", even_share.alias("score"))
     scores = scores.union(nodes.groupBy(pool).agg(F.sum(even_share * leak)))
     for step in range(1, iterations + 1):
+        if outlets > 1:
+            last = F.when(F.col("node") == pool, -outlets).otherwise(F.col("node"))
+            scores = scores.withColumn("node", F.explode(F.sequence("node", last)))
         scores = (
             flows.join(scores.hint("shuffle_hash"), F.col("source") == F.col("node"))
             .groupBy(F.col("target").alias("node"))

@@ -90,7 +90,9 @@ def test_hub_queries_equal_the_textbook_algorithms(request, results, tables):
         assert_rows(tuples(results.table(name, folder)), rows)
 
 
-def test_places_without_departures_spread_their_score(spark):
+@pytest.mark.parametrize("links_per_outlet", [graph.LINKS_PER_OUTLET, 2, 1])
+def test_places_without_departures_spread_their_score(spark, monkeypatch, links_per_outlet):
+    monkeypatch.setattr(graph, "LINKS_PER_OUTLET", links_per_outlet)
     weights = {(0, 1): 3, (0, 2): 1, (1, 2): 1, (3, 0): 2, (1, 4): 5}
     rows = [(*edge, weight) for edge, weight in weights.items()]
     scores = graph.page_rank(spark.createDataFrame(rows, ["source", "target", "weight"]), 3)
