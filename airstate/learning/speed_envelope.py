@@ -1,6 +1,6 @@
 """The usual range of speeds at each altitude, as an alternative to fixed alert limits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions import times
@@ -14,9 +14,14 @@ QUANTILES = [0.025, 0.975]
 BAND_M = 250
 TOP_SPEED_KMH = 10_000.0
 
-# A band with too few rows for its tails borrows from this many bands; the last covers them all.
+# Every band borrows from pools of this many bands around it; the last covers them all.
 POOL_SIZES = (1, 2, 4, 16, 128)
-MIN_ROWS = 200
+
+# Beside a pool's own rows, the estimate from wider pools counts as this many.
+PRIOR_ROWS = 30
+
+# Percentiles take whole weights, so those of a band are scaled to about this sum.
+_TOTAL_WEIGHT = 1e12
 
 
 def _band() -> Column:
@@ -24,28 +29,32 @@ def _band() -> Column:
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """``low_kmh`` and ``high_kmh`` for every ``band``, from the narrowest pool with enough rows.
+    """``low_kmh`` and ``high_kmh`` for every ``band``, of which there are at most 128.
 
     The quantiles are read from a histogram of whole km/h per band, which has a fixed greatest size.
+    It is mixed with those of wider pools, whose weight fades as the band's own rows grow in number.
     """
-    size, first_band = F.col("size"), F.col("first_band")
+    size, first_band, rows = F.col("size"), F.col("first_band"), F.col("rows")
     speed = F.rint(clamp(F.col("velocity_kmh"), 0.0, TOP_SPEED_KMH)).alias("speed")
     pools = (
         training.groupBy(_band().alias("band"), speed)
         .count()
         .withColumn("size", F.explode(F.lit(list(POOL_SIZES))))
-        .groupBy(size, (F.col("band") - F.col("band") % size).alias("first_band"))
-        .agg(
-            F.sum("count").alias("rows"),
-            F.percentile("speed", QUANTILES, F.col("count")).alias("range"),
-        )
-        .filter((F.col("rows") >= MIN_ROWS) | (size == POOL_SIZES[-1]))
+        .groupBy(size, (F.col("band") - F.col("band") % size).alias("first_band"), "speed")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(size, first_band)
+        .agg(F.sum("count").alias("rows"), F.collect_list(F.struct("speed", "count")).alias("bins"))
     )
-    narrowest = F.min_by("range", size)
+    narrower = Window.partitionBy("band").orderBy(size).rowsBetween(Window.unboundedPreceding, -1)
+    passed_on = F.coalesce(F.product(PRIOR_ROWS / (rows + PRIOR_ROWS)).over(narrower), F.lit(1.0))
+    weight = F.ceil(_TOTAL_WEIGHT * F.col("per_row") * F.col("count"))
+    quantiles = F.percentile("speed", QUANTILES, weight)
     return (
         pools.withColumn("band", F.explode(F.sequence(first_band, first_band + size - 1)))
+        .withColumn("per_row", passed_on / (rows + PRIOR_ROWS))
+        .select("band", "per_row", F.inline("bins"))
         .groupBy("band")
-        .agg(narrowest[0].alias("low_kmh"), narrowest[1].alias("high_kmh"))
+        .agg(quantiles[0].alias("low_kmh"), quantiles[1].alias("high_kmh"))
     )
 
 

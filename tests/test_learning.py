@@ -118,6 +118,17 @@ def test_speed_envelope_is_calibrated_and_narrow(learned):
     assert (rows.high_kmh - rows.low_kmh).mean() <= 0.7 * overall
 
 
+def test_a_band_relies_on_its_neighbours_less_as_its_rows_grow(spark):
+    def high_kmh(own_rows: int) -> float:
+        own = spark.range(own_rows).selectExpr("100D AS baro_altitude", "300D AS velocity_kmh")
+        above = spark.range(500).selectExpr("400D", "400D + id")
+        return speed_envelope.fit(own.union(above)).filter("band = 0").first().high_kmh
+
+    highs = [high_kmh(own_rows) for own_rows in (0, 199, 200, 600, 5_000)]
+    assert highs == sorted(highs, reverse=True) and highs[1] - highs[2] <= 1
+    assert highs[0] == pytest.approx(887, abs=1) and highs[-1] == 300
+
+
 def test_forecast_beats_each_countrys_mean(learned, data_dir):
     history = pd.read_parquet(inputs.CURATED.path(data_dir)).dropna(subset="icao24")
     hour = history.extracted_at.dt.floor("h").rename("hour_start")
