@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airstate.functions.json_values import MAX_DOCUMENT_BYTES
 from airstate.functions.times import fits_timestamp
 from airstate.operators.cleaning import curate, has_position, normalize
-from airstate.operators.skew import broadcast_if_small
+from airstate.operators.skew import broadcast_if_small, narrowed_to
 from airstate.session import materialize, run_together
 from airstate.sources.feed import (
     FAILED_STATUSES,
@@ -108,11 +108,15 @@ def _warn_of_limits(decoded: DataFrame) -> None:
 
 
 def _unseen(store: Store, payloads: DataFrame) -> DataFrame | None:
-    """The payloads whose ids are not recorded, if any. Only ids are compared, not bodies."""
+    """The payloads whose ids are not recorded, if any. Only ids are compared, not bodies.
+
+    A cycle offers few ids, so the record of all earlier ones is scanned for them, not shuffled.
+    """
     if not store.ingested.exists():
         return spread(payloads)
-    ids = payloads.select("payload_id").join(store.ingested.read(), "payload_id", "left_anti")
-    ids = broadcast_if_small(ids)
+    offered = materialize(payloads.select("payload_id"))
+    known = narrowed_to(store.ingested.read().select("payload_id"), offered)
+    ids = broadcast_if_small(offered.join(known, "payload_id", "left_anti"))
     return None if ids.isEmpty() else spread(payloads.join(ids, "payload_id", "left_semi"))
 
 
