@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airstate.llm.columns import texts_of, whole_text
 from airstate.llm.text_statistics import NAMES, measure
+from airstate.operators.skew import narrowed_to
 from airstate.session import materialize
 
 THRESHOLD = 0.7
@@ -92,6 +93,15 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return texts_of(docs).mapInArrow(run, "doc_id long, statistics array<double>")
 
 
+def training_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``document_statistics`` that ``fit`` needs: at least those of every labelled document.
+
+    Where the labels are few enough to broadcast, no other text is measured.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return document_statistics(narrowed_to(docs.select(doc_id, "text"), labels.select(doc_id)))
+
+
 def fit(
     statistics: DataFrame,
     labels: DataFrame,

@@ -74,3 +74,10 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, data_dir):
             assert doc_id not in learned
             hits[labels[doc_id]].append(predicted == labels[doc_id])
     assert np.mean(hits[1]) >= 0.98 and np.mean(hits[0]) >= 0.9
+
+
+def test_training_measures_just_the_labelled_texts(spark):
+    docs = with_clashing_columns(documents(spark, ODD_TEXTS))
+    labels = spark.createDataFrame([(0, 0), (6, 1), (6, 1), (None, 1)], "doc_id int, quality int")
+    expected = quality.document_statistics(docs).filter("doc_id IN (0, 6)").collect()
+    assert sorted(quality.training_statistics(docs, labels).collect()) == sorted(expected)
