@@ -13,8 +13,8 @@ from airstate.llm.storage import stored
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the labels in ``sf_dir``, rejects."""
-    model = quality.fit(quality.document_statistics(docs), queries.training_labels(spark, sf_dir))
-    return quality.keep_good(docs, model)
+    labels = queries.training_labels(spark, sf_dir)
+    return quality.keep_good(docs, quality.fit(quality.training_statistics(docs, labels), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
