@@ -96,12 +96,11 @@ def write_shards(
     dtype = "<u2" if max(end_id + 1, tokenizer.vocabulary_size) <= 1 << 16 else "<u4"
 
     encoded = stored(_encode_in_runs(docs, tokenizer, end_id, dtype))
-    run_offsets, stream_bytes = _place_runs(encoded)
+    shifts, stream_bytes = _place_runs(encoded)
     tokens = stream_bytes // np.dtype(dtype).itemsize
     layout = Layout(key, dtype, end_id, tokens, sequence_tokens, shard_sequences)
     if layout.shards:
-        placed = encoded.join(broadcast_if_small(run_offsets), "run")
-        stream = placed.select((F.col("run_offset") + F.col("offset")).alias("offset"), "ids")
+        stream = _in_stream(encoded, shifts)
         ranges = _cut_for_slots(stream, layout).repartitionById(layout.shards, F.col("shard"))
         if _fill_shards(ranges, layout, folder).agg(F.sum("size")).first()[0] != stream_bytes:
             raise RuntimeError(f"The shards in {folder} do not hold every token exactly once.")
@@ -154,47 +153,63 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
 
 
 def _encode_in_runs(docs: DataFrame, tokenizer: Tokenizer, end_id: int, dtype: str) -> DataFrame:
-    """Each document's ``ids`` with their byte ``offset`` in a ``run`` of consecutive doc ids.
+    """Each document's ``ids`` with their byte ``offset`` in the ``part`` that one task encodes.
 
-    Only runs have to be ordered, and a corpus that is stored by id has few.
+    Consecutive doc ids form a ``run``, named by the offset where it begins. Only runs are ordered.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_run = TaskContext.get().partitionId() << 32
+        part, encoded_bytes = TaskContext.get().partitionId(), 0
         for block in text_blocks(batches):
             ids, offsets = tokenizer.terminated(block["text"], end_id)
             ids = ids.astype(dtype)
+            edges = encoded_bytes + offsets * ids.itemsize
             doc_ids = block["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
             rows = np.arange(len(block))
             head = np.maximum.accumulate(np.where(run_starts(doc_ids - rows), rows, 0))
             yield pa.record_batch(
                 {
                     "first_id": doc_ids[head],
-                    "run": next_run + head,
-                    "offset": (offsets[:-1] - offsets[head]) * ids.itemsize,
-                    "size": np.diff(offsets) * ids.itemsize,
+                    "part": np.full(len(block), part),
+                    "run": edges[head],
+                    "offset": edges[:-1],
+                    "size": np.diff(edges),
                     "ids": byte_slices(ids, offsets),
                 }
             )
-            next_run += len(block)
+            encoded_bytes += ids.nbytes
 
-    schema = "first_id long, run long, offset long, size long, ids binary"
+    schema = "first_id long, part long, run long, offset long, size long, ids binary"
     return texts_of(docs).mapInArrow(encode, schema)
 
 
 def _place_runs(encoded: DataFrame) -> tuple[DataFrame, int]:
-    """The ``run_offset`` of each ``run`` in the stream, and the stream's size, both in bytes.
+    """The ``shift`` of each ``run`` from its ``part`` to the stream, and the stream's bytes.
 
     Sizes are summed within ordered slices, and only one total per slice is collected.
     """
-    runs = encoded.groupBy("first_id", "run").agg(F.sum("size").alias("size"))
-    ordered = runs.repartitionByRange("first_id", "run")
+    order = ["first_id", "part", "run"]
+    ordered = encoded.groupBy(order).agg(F.sum("size").alias("size")).repartitionByRange(*order)
     sliced = materialize(ordered.withColumn("slice", F.spark_partition_id()))
     sizes = dict(sliced.groupBy("slice").sum("size").collect())
     ends = np.cumsum([0, *(sizes.get(each, 0) for each in range(max(sizes, default=0) + 1))])
-    so_far = F.sum("size").over(Window.partitionBy("slice").orderBy("first_id", "run"))
-    offset = F.get(F.lit(ends), "slice") + so_far - F.col("size")
-    return sliced.select("run", offset.alias("run_offset")), int(ends[-1])
+    so_far = F.sum("size").over(Window.partitionBy("slice").orderBy(order))
+    shift = F.get(F.lit(ends), "slice") + so_far - F.col("size") - F.col("run")
+    return sliced.select("part", "run", shift.alias("shift")), int(ends[-1])
+
+
+def _in_stream(encoded: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Each document's ``ids`` at their byte ``offset`` in the stream.
+
+    In a corpus that is stored by id, all runs of a part have the same shift, whatever gaps a filter
+    has left. One row per part and the exceptions are then few enough to reach the ids unshuffled.
+    """
+    usual = broadcast_if_small(shifts.groupBy("part").agg(F.min("shift").alias("usual")))
+    exceptions = shifts.join(usual, "part").filter(F.col("shift") != F.col("usual")).drop("usual")
+    placed = encoded.join(usual, "part").join(
+        broadcast_if_small(exceptions), ["part", "run"], "left"
+    )
+    return placed.select((F.col("offset") + F.coalesce("shift", "usual")).alias("offset"), "ids")
 
 
 def _cut_for_slots(stream: DataFrame, layout: Layout) -> DataFrame:

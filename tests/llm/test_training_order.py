@@ -1,4 +1,5 @@
 import zlib
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +8,8 @@ import pytest
 from airstate.llm import bpe, queries, training_order
 from airstate.llm.feistel import Permutation
 from airstate.llm.storage import tokenizer_file
+from airstate.llm.tasks import text_blocks
+from airstate.operators.skew import broadcast_if_small
 from tests.llm.support import (
     ODD_TEXTS,
     byte_encoding,
@@ -66,6 +69,24 @@ def test_shards_hold_the_stream_in_slot_order_and_resume_anywhere(spark, tokeniz
         training_order.write_shards(docs, tokenizer, "k", folder)
 
 
+def test_gaps_between_ids_leave_one_row_to_broadcast_per_task(spark, tokenizer, monkeypatch):
+    sent = []
+
+    def counted(rows):
+        sent.append(rows.count())
+        return broadcast_if_small(rows)
+
+    monkeypatch.setattr(training_order, "broadcast_if_small", counted)
+    monkeypatch.setattr(training_order, "text_blocks", partial(text_blocks, block_bytes=2_000))
+    texts = [prose(seed, 20) for seed in range(200)]
+    docs = documents(spark, texts, range(0, 600, 3))
+    by_id = docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
+    folder = training_order.write_shards(by_id, tokenizer, "k", sequence_tokens=64)
+    records = sorted(tuples(training_order.read_shards(spark, folder), "sequence_id", "ids"))
+    assert b"".join(ids for _, ids in records) == sequences_of(texts, 64).tobytes()
+    assert sum(sent) == 3
+
+
 def test_repeated_rows_and_wide_ids(spark, tokenizer):
     docs = documents(spark, ["again"] * 3, [4, 4, 4]).coalesce(1)
     folder = training_order.write_shards(docs, tokenizer, "k", end_id=70_000, sequence_tokens=4)
