@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from airstate.llm.columns import texts_of
 from airstate.llm.ngram_trie import END, RARE, START, WORD_BITS, Shard, Unigrams, path_keys
-from airstate.llm.parcels import PARCELS, Route, gather, receive, sum_by_key
+from airstate.llm.parcels import PARCELS, Route, gather, receive, sum_by_key, summing_route
 from airstate.llm.storage import new_folder, stored
 from airstate.llm.tasks import PerWorker, offsets_of, run_starts, text_blocks
 from airstate.sources import files
@@ -51,6 +51,9 @@ _SCORE_UNIT = 2.0**-34
 
 _KEYS_PER_SEARCH = 1 << 15
 
+# A trie is far smaller than the counts it is built from, so a task can answer from several.
+_OPEN_TRIES = 16
+
 # Stands for the end among the words. It is the hash of a space, which no word holds.
 _END_HASH = xxh3_64_intdigest(b" ") >> 1
 
@@ -73,10 +76,9 @@ class LanguageModel:
     def shard_path(self, shard: int) -> str:
         return f"{self.folder}/trie-{shard:07d}.arrow"
 
-    @property
-    def route(self) -> Route:
+    def route(self, reach: int = 1) -> Route:
         """Rare words go to the shard of their hash, trigrams to that of their last two words."""
-        return Route(self.shards, lambda kind, keys: keys >> WORD_BITS * (kind == _TRIGRAMS))
+        return Route(self.shards, lambda kind, keys: keys >> WORD_BITS * (kind == _TRIGRAMS), reach)
 
 
 def fit(
@@ -131,25 +133,31 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the text's log10 probability, and ``base_score`` that by word counts alone.
     """
     lexicon, unigrams = _share_lexicon(docs.sparkSession, model)
-    way_back = Route(model.shards)
+    way_there, way_back = model.route(_OPEN_TRIES), summing_route(docs.count(), model.shards)
+    tries = _Tries(model)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             for request in _requests(block, lexicon.get()):
-                yield model.route.send(*request)
+                yield way_there.send(*request)
 
-    def reply(shard: int, kind: int, rows: np.ndarray) -> pa.RecordBatch:
-        if kind != _TOTALS:
-            trie = Shard.open(model.shard_path(shard))
-            rows = _look_up(kind, *rows, trie, lexicon.get().unigrams)
-        return way_back.send(kind, sum_by_key(rows))
+    def reply(destination: int, kind: int, rows: np.ndarray) -> pa.RecordBatch:
+        if kind == _TOTALS:
+            return way_back.send(kind, rows)
+        answers = (
+            _look_up(kind, *asked, tries.get(destination, shard), lexicon.get().unigrams)
+            for shard, asked in way_there.by_shard(kind, rows)
+        )
+        return way_back.send(kind, sum_by_key(*answers))
 
     def add_up(_: int, kind: int, rows: np.ndarray) -> pa.RecordBatch:
-        doc_ids, *sums = sum_by_key(rows)
-        columns = dict.fromkeys(_SUMS, np.zeros(len(doc_ids))) | dict(zip(_REPLIES[kind], sums))
-        return pa.record_batch({"doc_id": doc_ids} | {name: 1.0 * columns[name] for name in _SUMS})
+        # In doubles: the units of an id that very many rows share would overflow an integer.
+        doc_ids, owners = np.unique(rows[0], return_inverse=True)
+        sums = {name: np.bincount(owners, terms) for name, terms in zip(_REPLIES[kind], rows[1:])}
+        zeros = dict.fromkeys(_SUMS, np.zeros(len(doc_ids)))
+        return pa.record_batch({"doc_id": doc_ids} | zeros | sums)
 
-    requests = model.route.forward(texts_of(docs).mapInArrow(ask, PARCELS))
+    requests = way_there.forward(texts_of(docs).mapInArrow(ask, PARCELS))
     replies = way_back.forward(receive(requests, reply, PARCELS))
     terms = receive(replies, add_up, ", ".join(["doc_id long", *map("{} double".format, _SUMS)]))
     sums = terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -167,6 +175,20 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+class _Tries:
+    """The shards of the destination that a task is answering for, each fetched only once."""
+
+    def __init__(self, model: LanguageModel):
+        self._model, self._destination, self._open = model, None, {}
+
+    def get(self, destination: int, shard: int) -> Shard:
+        if destination != self._destination:
+            self._destination, self._open = destination, {}
+        if shard not in self._open:
+            self._open[shard] = Shard.open(self._model.shard_path(shard))
+        return self._open[shard]
+
+
 class _Lexicon:
     """The ids and counts of the frequent words."""
 
@@ -222,18 +244,19 @@ def _count_words(docs: DataFrame) -> DataFrame:
 def _write_shards(docs: DataFrame, rare_words: DataFrame, model: LanguageModel) -> None:
     """Count trigrams block by block, and let the task of each shard add up and encode its own."""
     lexicon, _ = _share_lexicon(docs.sparkSession, model)
+    route = model.route()
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             hashes, places, _ = _tokens(block["text"])
             ids = lexicon.get().ids_of(hashes)[places]
             counted = np.unique(_trigram_keys(ids), return_counts=True)
-            yield model.route.send(_TRIGRAMS, np.stack(counted))
+            yield route.send(_TRIGRAMS, np.stack(counted))
 
     def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for several in batched(batches, 100):
             columns = [column.to_numpy() for column in pa.Table.from_batches(several).columns]
-            yield model.route.send(_RARE_WORDS, np.stack(columns))
+            yield route.send(_RARE_WORDS, np.stack(columns))
 
     def save(number: int, batches: Iterable[pa.RecordBatch]) -> None:
         counts = dict.fromkeys([_TRIGRAMS, _RARE_WORDS], np.empty((2, 0), np.int64))
@@ -250,7 +273,7 @@ def _write_shards(docs: DataFrame, rare_words: DataFrame, model: LanguageModel)
         # Spark may run no task at all for an empty table.
         return save(0, [])
     sent = texts_of(docs).mapInArrow(count_trigrams, PARCELS)
-    sent = model.route.forward(sent.union(rare_words.mapInArrow(deal_words, PARCELS)))
+    sent = route.forward(sent.union(rare_words.mapInArrow(deal_words, PARCELS)))
     arrived = sent.repartitionById(model.shards, F.col("shard")).sortWithinPartitions("kind")
     arrived.mapInArrow(build, "written int").write.format("noop").mode("append").save()
 

@@ -19,24 +19,27 @@ PARCELS = "shard int, kind int, rows int, columns int, content binary"
 FAN_OUT = 256
 
 _GATHERED_ROWS = 1_000_000
+_SUMMED_KEYS = _GATHERED_ROWS // 10
 
 
 class Route:
     """The way of keys to the shard of their hash, of which ``decisive(kind, keys)`` is the input.
 
     Up to ``FAN_OUT`` shards take one shuffle. Beyond that, keys first go to a range of shards, and
-    each further shuffle narrows the range by that factor.
+    each further shuffle narrows the range by that factor. Where it saves a shuffle, the way ends at
+    a range of up to ``reach`` shards, which the receiver tells apart with ``by_shard``.
     """
 
-    def __init__(self, shards: int, decisive: Callable = lambda kind, keys: keys):
-        self._shards, self._decisive, self._spans = shards, decisive, [1]
-        while self._spans[0] * FAN_OUT < shards:
-            self._spans.insert(0, self._spans[0] * FAN_OUT)
+    def __init__(self, shards: int, decisive: Callable = lambda kind, keys: keys, reach: int = 1):
+        self._shards, self._decisive, self.hops = shards, decisive, 1
+        while FAN_OUT**self.hops * reach < shards:
+            self.hops += 1
+        last_span = -(-shards // FAN_OUT**self.hops)
+        self._spans = [last_span * FAN_OUT**left for left in reversed(range(self.hops))]
 
     def send(self, kind: int, rows: np.ndarray, hop: int = 0) -> pa.RecordBatch:
         """One parcel per destination, with its rows sorted by key."""
-        shards = scramble(self._decisive(kind, rows[0])) % self._shards // self._spans[hop]
-        shards = shards.astype(np.min_scalar_type(self._shards))
+        shards = self._shards_of(kind, rows[0]) // self._spans[hop]
         order = np.argsort(rows[0])
         order = order[np.argsort(shards[order], kind="stable")]
         starts = np.flatnonzero(run_starts(shards[order]))
@@ -53,10 +56,30 @@ class Route:
 
     def forward(self, parcels: DataFrame) -> DataFrame:
         """Take what was sent through all shuffles but the last, which leads to the shards."""
-        for hop in range(1, len(self._spans)):
+        for hop in range(1, self.hops):
             parcels = receive(parcels, lambda _, *held, hop=hop: self.send(*held, hop), PARCELS)
         return parcels
 
+    def by_shard(self, kind: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard that some of the rows belong to, with those rows in their given order."""
+        shards = self._shards_of(kind, rows[0])
+        for shard in range(int(shards.min()), int(shards.max()) + 1):
+            if (belongs := shards == shard).any():
+                yield shard, rows.compress(belongs, axis=1)
+
+    def _shards_of(self, kind: int, keys: np.ndarray) -> np.ndarray:
+        shards = scramble(self._decisive(kind, keys)) % self._shards
+        return shards.astype(np.min_scalar_type(self._shards))
+
+
+def summing_route(keys: int, senders: int) -> Route:
+    """A route to where the rows of ``keys`` different keys, from ``senders`` shards, are added up.
+
+    Destinations only have to be so many that gathered rows repeat their keys. That takes fewer
+    shuffles than one destination per sender would.
+    """
+    return Route(max(min(senders, FAN_OUT), -(-keys // _SUMMED_KEYS)))
+
 
 def receive(parcels: DataFrame, handle: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     """Shuffle parcels and ``handle(shard, kind, rows)`` in bounded parts, with hot shards split."""

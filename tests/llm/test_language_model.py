@@ -92,9 +92,27 @@ def test_the_smoothing_is_a_distribution_over_all_words():
         assert isclose(sum(model.probability(history, word) for word in [*model.counts, b"?"]), 1)
 
 
-@pytest.mark.parametrize("frequent_words, fan_out", [(1 << 20, 256), (25, 2)])
-def test_shards_give_the_plain_probabilities(spark, tmp_path, monkeypatch, frequent_words, fan_out):
+def test_thousands_of_shards_are_asked_and_answer_in_one_shuffle_each():
+    exact, short = parcels.Route(4_000), parcels.Route(4_000, reach=16)
+    assert (exact.hops, short.hops, parcels.summing_route(20_000_000, 4_000).hops) == (2, 1, 1)
+    keys, arrived = np.arange(-5_000, 5_000)[None], {}
+    for _, kind, rows in parcels.gather([short.send(0, keys)]):
+        served = {shard: own.tolist() for shard, own in short.by_shard(kind, rows)}
+        assert len(served) <= 16
+        arrived |= served
+    assert arrived == {shard: own.tolist() for shard, own in exact.by_shard(0, keys)}
+    assert sum(len(own[0]) for own in arrived.values()) == keys.size
+
+
+@pytest.mark.parametrize(
+    "frequent_words, fan_out, open_tries", [(1 << 20, 256, 16), (25, 2, 1), (25, 2, 16)]
+)
+def test_shards_give_the_plain_probabilities(
+    spark, tmp_path, monkeypatch, frequent_words, fan_out, open_tries
+):
     monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    monkeypatch.setattr(parcels, "_SUMMED_KEYS", 15 * open_tries)
+    monkeypatch.setattr(language_model, "_OPEN_TRIES", open_tries)
     training = ODD_TEXTS + [prose(seed, 150) for seed in range(30)] + ["ta on " * 2_000]
     fitted = language_model.fit(
         with_clashing_columns(documents(spark, training)).coalesce(3),
@@ -117,6 +135,14 @@ def test_a_model_of_nothing_knows_nothing_and_rows_of_one_id_add_up(spark):
     assert row[:5] == (None, 4, 0, 0, 0.0) and -0.01 < row[5] <= 0
 
 
+def test_very_many_rows_of_one_id_do_not_overflow_its_score(spark, monkeypatch):
+    # In this unit, a thousand tokens weigh as much as two billion do in the real one.
+    monkeypatch.setattr(language_model, "_SCORE_UNIT", 2.0**-55)
+    docs = documents(spark, ["a b c"] * 500, [7] * 500).coalesce(1)
+    (row,) = language_model.score(docs, language_model.fit(docs)).collect()
+    assert row.n_tokens == 2_000 and isclose(row.base_score, 2_000 * log10(500.5 / 2_002.5))
+
+
 def test_the_query_learns_from_four_fifths_and_beats_word_counts_on_the_rest(spark, data_dir):
     texts = stored_texts(data_dir)
     held = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
