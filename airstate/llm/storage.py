@@ -18,11 +18,12 @@ def new_folder(spark: SparkSession, path: str | None) -> str:
     return path.rstrip("/")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute bulky rows once, into compressed Parquet in the shared folder."""
+def stored(rows: DataFrame, level: int = 3) -> DataFrame:
+    """Compute bulky rows once, into Parquet in the shared folder at a Zstandard ``level``."""
     spark = rows.sparkSession
     path = f"{work_folder(spark)}/rows"
-    rows.write.parquet(path, compression="zstd")
+    writer = rows.write.option("parquet.compression.codec.zstd.level", level)
+    writer.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

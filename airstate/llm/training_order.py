@@ -40,6 +40,9 @@ from airstate.sources import files
 
 LAYOUT_FILE = "layout.json"
 
+# Zstandard levels. The staged and the shuffled ids are both on disk while the shards are written.
+_STAGED_LEVEL, _SHUFFLED_LEVEL = 7, 3
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -95,7 +98,7 @@ def write_shards(
     end_id = tokenizer.vocabulary_size if end_id is None else end_id
     dtype = "<u2" if max(end_id + 1, tokenizer.vocabulary_size) <= 1 << 16 else "<u4"
 
-    encoded = stored(_encode_in_runs(docs, tokenizer, end_id, dtype))
+    encoded = stored(_encode_in_runs(docs, tokenizer, end_id, dtype), _STAGED_LEVEL)
     shifts, stream_bytes = _place_runs(encoded)
     tokens = stream_bytes // np.dtype(dtype).itemsize
     layout = Layout(key, dtype, end_id, tokens, sequence_tokens, shard_sequences)
@@ -216,7 +219,7 @@ def _cut_for_slots(stream: DataFrame, layout: Layout) -> DataFrame:
     """Cut the stream at the ends of sequences, and address each piece to a place in a shard."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
+        codec = pa.Codec("zstd", _SHUFFLED_LEVEL)
         for batch in batches:
             data, edges = raw_bytes(batch["ids"])
             # Rows that follow each other in the stream as they do here are cut as one stretch.
