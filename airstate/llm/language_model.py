@@ -4,8 +4,8 @@ Tokens are the runs of anything but ASCII white space, with A-Z in lower case, a
 Words are told apart by a 63-bit hash. Nothing is pruned, so the model grows with the corpus. It
 stays in shards on shared storage, and scoring sends the n-grams to the shards, not the reverse.
 
-Only the ids of the most frequent words are broadcast. In n-grams all other words are one class,
-within which each still has the probability of its own exact count, looked up in the shards.
+Every word has its own id and n-grams. The most frequent words have short ids, which are broadcast
+with their counts. The id of any other word is its hash, complemented, and its count is in the shards.
 
 A null or empty text is its end alone. Every training row counts, also a repeated one. In scoring,
 rows that share a ``doc_id``, even a null one, are the parts of one document and are added up. A
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from airstate.llm.columns import texts_of
-from airstate.llm.ngram_trie import END, RARE, START, WORD_BITS, Shard, Unigrams, path_keys
+from airstate.llm.ngram_trie import END, START, Shard, Unigrams, path_order
 from airstate.llm.parcels import PARCELS, Route, gather, receive, sum_by_key, summing_route
 from airstate.llm.storage import new_folder, stored
-from airstate.llm.tasks import PerWorker, offsets_of, run_starts, text_blocks
+from airstate.llm.tasks import PerWorker, offsets_of, run_starts, scramble, text_blocks
 from airstate.sources import files
 
 MODEL_FILE = "model.json"
@@ -39,12 +39,12 @@ _BLOCK_BYTES = 6 << 20
 _TRIGRAMS, _RARE_WORDS, _TOTALS = range(3)
 _NO_ID = np.iinfo(np.int64).min
 
-# What the replies of each kind add to a document. Scores are those by word counts alone, and
+# What the replies of each kind add to a document. Scores that follow from word counts alone
 # travel as whole multiples of the unit.
 _REPLIES = {
-    _TRIGRAMS: ("codes",),
-    _RARE_WORDS: ("unknown", "rare_score"),
-    _TOTALS: ("tokens", "rare", "unknown", "frequent_score"),
+    _TRIGRAMS: ("steps",),
+    _RARE_WORDS: ("known", "base", "backoff"),
+    _TOTALS: ("tokens", "known", "base", "backoff"),
 }
 _SUMS = sorted({name for names in _REPLIES.values() for name in names})
 _SCORE_UNIT = 2.0**-34
@@ -76,9 +76,17 @@ class LanguageModel:
     def shard_path(self, shard: int) -> str:
         return f"{self.folder}/trie-{shard:07d}.arrow"
 
+    def shard_of(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The shard with all trigrams that end in these two words."""
+        return (scramble(scramble(context).view(np.int64) ^ word) % self.shards).astype(np.int32)
+
     def route(self, reach: int = 1) -> Route:
-        """Rare words go to the shard of their hash, trigrams to that of their last two words."""
-        return Route(self.shards, lambda kind, keys: keys >> WORD_BITS * (kind == _TRIGRAMS), reach)
+        """Trigrams go to the shard of their last two words, other rows to the one they name."""
+        return Route(
+            self.shards,
+            lambda kind, rows: self.shard_of(*rows[:2]) if kind == _TRIGRAMS else rows[0],
+            reach,
+        )
 
 
 def fit(
@@ -91,10 +99,9 @@ def fit(
     """Count all words and trigrams of ``docs`` and write their trie into a new folder.
 
     ``strength`` is how far counts are smoothed towards shorter contexts. At most ``frequent_words``
-    get ids of their own. Building a shard takes about 120 bytes for each of its ``shard_tokens``.
+    are broadcast, which changes no score. Building a shard takes memory in proportion to its
+    ``shard_tokens``.
     """
-    if frequent_words + RARE >= 1 << WORD_BITS:
-        raise ValueError(f"Word ids have {WORD_BITS} bits.")
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
     counted = stored(_count_words(docs))
@@ -138,14 +145,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            for request in _requests(block, lexicon.get()):
+            for request in _requests(block, lexicon.get(), model):
                 yield way_there.send(*request)
 
     def reply(destination: int, kind: int, rows: np.ndarray) -> pa.RecordBatch:
         if kind == _TOTALS:
-            return way_back.send(kind, rows)
+            return way_back.send(kind, rows[1:])
         answers = (
-            _look_up(kind, *asked, tries.get(destination, shard), lexicon.get().unigrams)
+            _look_up(kind, asked, tries.get(destination, shard), lexicon.get().unigrams)
             for shard, asked in way_there.by_shard(kind, rows)
         )
         return way_back.send(kind, sum_by_key(*answers))
@@ -162,16 +169,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     terms = receive(replies, add_up, ", ".join(["doc_id long", *map("{} double".format, _SUMS)]))
     sums = terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
-    by_class = sums.tokens * float(unigrams.least) + sums.codes * float(unigrams.step)
-    rare_class = float(np.log10(unigrams.probabilities[RARE]))
-    within_class = sums.rare_score * _SCORE_UNIT - sums.rare * rare_class
+    total = (sums.base + sums.backoff) * _SCORE_UNIT + sums.steps * float(unigrams.step)
     return sums.select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
         sums.tokens.cast("long").alias("n_tokens"),
-        (sums.tokens - sums.unknown).cast("long").alias("n_known"),
+        sums.known.cast("long").alias("n_known"),
         F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
-        ((sums.frequent_score + sums.rare_score) * _SCORE_UNIT).alias("base_score"),
-        F.least(by_class + within_class, F.lit(0.0)).alias("score"),
+        (sums.base * _SCORE_UNIT).alias("base_score"),
+        F.least(total, F.lit(0.0)).alias("score"),
     )
 
 
@@ -198,14 +203,14 @@ class _Lexicon:
 
     def ids_of(self, hashes: np.ndarray) -> np.ndarray:
         place = self._ids.get_indexer(hashes)
-        return np.select([place < 0, place == 0], [RARE, END], place + RARE)
+        return np.where(place < 0, ~hashes, place + END)
 
 
 def _share_lexicon(spark: SparkSession, model: LanguageModel) -> tuple[PerWorker, Unigrams]:
     frequent = spark.read.schema("hash long, count long").parquet(model.vocabulary_path).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
-    special = [model.documents, model.documents, model.rare_tokens]
-    arguments = np.append(special, frequent["count"].to_numpy()), model.rare_words, model.strength
+    counts = np.append([model.documents, model.documents], frequent["count"].to_numpy())
+    arguments = counts, model.rare_words, model.rare_tokens, model.strength
     lexicon = PerWorker(spark, _Lexicon, frequent["hash"].to_numpy(), *arguments)
     return lexicon, Unigrams(*arguments)
 
@@ -223,11 +228,27 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hashes, _END_HASH), places, np.diff(ends, prepend=0) + 1
 
 
-def _trigram_keys(ids: np.ndarray) -> np.ndarray:
-    """The key of each token of whole texts, whose first words have the start before them."""
+def _paths(texts: pa.Array, lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The path of each token, with the start before a text's first word, and tokens per text."""
+    hashes, places, lengths = _tokens(texts)
+    ids = lexicon.ids_of(hashes)[places]
     context = np.roll(ids, 1)
     context[context == END] = START
-    return path_keys(np.where(context == START, START, np.roll(context, 1)), context, ids)
+    return np.stack([context, ids, np.where(context == START, START, np.roll(context, 1))]), lengths
+
+
+def _alone(ids: np.ndarray) -> np.ndarray:
+    """The paths that stand for words by themselves: after the end, where no text has any."""
+    ends = np.full_like(ids, END)
+    return np.stack([ends, ids, ends])
+
+
+def _sum_by_path(paths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The distinct paths in order, and below them their total counts."""
+    order = path_order(paths)
+    paths = paths.take(order, axis=1)
+    starts = np.flatnonzero(np.any([run_starts(ids) for ids in paths], axis=0))
+    return np.vstack([paths.take(starts, axis=1), np.add.reduceat(counts[order], starts)])
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
@@ -241,6 +262,23 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("hash").agg(F.sum("count").alias("count"))
 
 
+def _rare_words_by_shard(
+    docs: DataFrame, rare_words: DataFrame, lexicon: PerWorker, model: LanguageModel
+) -> DataFrame:
+    """Each rare ``word`` and its ``count``, for its own ``shard`` and those of its trigrams."""
+
+    def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            paths, _ = _paths(block["text"], lexicon.get())
+            paths = np.hstack([paths, _alone(paths[1][paths[1] < 0])])
+            shards = np.broadcast_to(model.shard_of(*paths[:2]), paths.shape)
+            yield pa.record_batch({"shard": shards[paths < 0], "word": paths[paths < 0]})
+
+    uses = texts_of(docs).mapInArrow(list_uses, "shard int, word long").distinct()
+    counts = rare_words.select(F.bitwise_not("hash").alias("word"), "count")
+    return uses.join(counts, "word").select("shard", "word", "count")
+
+
 def _write_shards(docs: DataFrame, rare_words: DataFrame, model: LanguageModel) -> None:
     """Count trigrams block by block, and let the task of each shard add up and encode its own."""
     lexicon, _ = _share_lexicon(docs.sparkSession, model)
@@ -248,10 +286,8 @@ def _write_shards(docs: DataFrame, rare_words: DataFrame, model: LanguageModel)
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            hashes, places, _ = _tokens(block["text"])
-            ids = lexicon.get().ids_of(hashes)[places]
-            counted = np.unique(_trigram_keys(ids), return_counts=True)
-            yield route.send(_TRIGRAMS, np.stack(counted))
+            paths, _ = _paths(block["text"], lexicon.get())
+            yield route.send(_TRIGRAMS, _sum_by_path(paths, np.ones_like(paths[0])))
 
     def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for several in batched(batches, 100):
@@ -259,10 +295,14 @@ def _write_shards(docs: DataFrame, rare_words: DataFrame, model: LanguageModel)
             yield route.send(_RARE_WORDS, np.stack(columns))
 
     def save(number: int, batches: Iterable[pa.RecordBatch]) -> None:
-        counts = dict.fromkeys([_TRIGRAMS, _RARE_WORDS], np.empty((2, 0), np.int64))
+        trigrams, words = np.empty((4, 0), np.int64), np.empty((2, 0), np.int64)
         for _, kind, rows in gather(batches):
-            counts[kind] = sum_by_key(counts[kind], rows)
-        shard = Shard.of(*counts[_TRIGRAMS], *counts[_RARE_WORDS], lexicon.get().unigrams)
+            if kind == _TRIGRAMS:
+                rows = np.hstack([trigrams, rows])
+                trigrams = _sum_by_path(rows[:3], rows[3])
+            else:
+                words = sum_by_key(words, rows[1:])
+        shard = Shard.of(trigrams[:3], trigrams[3], *words, lexicon.get().unigrams)
         shard.save(model.shard_path(number))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +313,10 @@ def _write_shards(docs: DataFrame, rare_words: DataFrame, model: LanguageModel)
         # Spark may run no task at all for an empty table.
         return save(0, [])
     sent = texts_of(docs).mapInArrow(count_trigrams, PARCELS)
-    sent = route.forward(sent.union(rare_words.mapInArrow(deal_words, PARCELS)))
+    if model.rare_words:
+        needed = _rare_words_by_shard(docs, rare_words, lexicon, model)
+        sent = sent.union(needed.mapInArrow(deal_words, PARCELS))
+    sent = route.forward(sent)
     arrived = sent.repartitionById(model.shards, F.col("shard")).sortWithinPartitions("kind")
     arrived.mapInArrow(build, "written int").write.format("noop").mode("append").save()
 
@@ -282,32 +325,32 @@ def _in_units(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / _SCORE_UNIT).astype(np.int64)
 
 
-def _requests(block: pa.RecordBatch, lexicon: _Lexicon) -> Iterator[tuple[int, np.ndarray]]:
+def _word_terms(counts: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+    """What words of these counts add to a text. Its end pays the backoff of its start."""
+    scores = unigrams.probability(counts), unigrams.backoff(counts)
+    return np.stack([counts > 0, *map(_in_units, scores)])
+
+
+def _requests(
+    block: pa.RecordBatch, lexicon: _Lexicon, model: LanguageModel
+) -> Iterator[tuple[int, np.ndarray]]:
     """A block's trigrams and rare words with their documents, and the sums that need no shard."""
-    hashes, places, lengths = _tokens(block["text"])
+    paths, lengths = _paths(block["text"], lexicon)
     doc_ids = block["doc_id"].fill_null(_NO_ID).to_numpy()
-    owners, distinct_ids = np.repeat(doc_ids, lengths), lexicon.ids_of(hashes)
-    ids = distinct_ids[places]
-    yield _TRIGRAMS, np.stack([_trigram_keys(ids), owners])
-    yield _RARE_WORDS, np.stack([hashes[places[ids == RARE]], owners[ids == RARE]])
-
-    def of_frequent(values: np.ndarray | int) -> np.ndarray:
-        terms = (values * (distinct_ids != RARE))[places]
-        return np.add.reduceat(terms, offsets_of(lengths)[:-1], dtype=np.int64)
+    owners, ids = np.repeat(doc_ids, lengths), paths[1]
+    yield _TRIGRAMS, np.vstack([paths, owners])
+    rare = ids[ids < 0]
+    yield _RARE_WORDS, np.stack([model.shard_of(*_alone(rare)[:2]), rare, owners[ids < 0]])
 
-    unknown = of_frequent(lexicon.unigrams.counts[distinct_ids] == 0)
-    scores = of_frequent(_in_units(lexicon.unigrams.probabilities[distinct_ids]))
-    yield _TOTALS, np.stack([doc_ids, lengths, lengths - of_frequent(1), unknown, scores])
+    terms = _word_terms(lexicon.unigrams.counts, lexicon.unigrams)[:, ids.clip(0)] * (ids >= 0)
+    sums = np.add.reduceat(terms, offsets_of(lengths)[:-1], axis=1)
+    yield _TOTALS, np.vstack([model.shard_of(doc_ids, doc_ids), doc_ids, lengths, sums])
 
 
-def _look_up(
-    kind: int, keys: np.ndarray, askers: np.ndarray, shard: Shard, unigrams: Unigrams
-) -> np.ndarray:
+def _look_up(kind: int, rows: np.ndarray, shard: Shard, unigrams: Unigrams) -> np.ndarray:
     """For each request, its document and what it adds to that."""
     if kind == _RARE_WORDS:
-        counts = shard.counts_of_rare(keys)
-        return np.stack([askers, counts == 0, _in_units(unigrams.probability(counts))])
-    is_new = run_starts(keys)
-    steps = np.array_split(keys[is_new], -(-len(keys) // _KEYS_PER_SEARCH))
-    codes = np.concatenate([shard.codes(step, unigrams) for step in steps])
-    return np.stack([askers, codes[np.cumsum(is_new) - 1]])
+        return np.vstack([rows[2], _word_terms(shard.counts_of_rare(rows[1]), unigrams)])
+    rows = rows.take(path_order(rows[:3]), axis=1)
+    parts = np.array_split(rows[:3], -(-rows.shape[1] // _KEYS_PER_SEARCH), axis=1)
+    return np.stack([rows[3], np.concatenate([shard.steps(part) for part in parts])])

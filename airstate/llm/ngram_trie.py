@@ -7,6 +7,12 @@ Smoothing is hierarchical Dirichlet (MacKay and Peto, 1995): ``P(w | h) = (c(hw)
 (c(h) + m)``, with ``h'`` the shorter context. The factor ``m / (c(h) + m)`` of a pair is charged
 at the token that completes the pair, one token before it is due (Heafield and others, 2012). A node
 then needs a single quantised value, no other shard is asked, and the sum over a text is unchanged.
+
+That value is relative to what an unseen pair would get: a factor of the context's count times one
+of the word's. So a shard needs to know nothing about the words of a pair that it does not hold.
+
+Frequent words have small ids that all shards share, and rare words any negative 64-bit id. Each
+shard numbers its own rare words. ``paths`` are arrays [context, word, earlier] of such ids.
 """
 
 from typing import NamedTuple
@@ -17,57 +23,64 @@ import pyarrow as pa
 from airstate.llm.elias_fano import EliasFano, pack_bits, unpack_bits
 from airstate.llm.tasks import locate, run_starts, whole_file
 
-WORD_BITS = 21
 VALUE_BITS = 12
 
-# The ids before those of words: the start of a text, its end, and the class of all rare words.
-START, END, RARE = range(3)
+# The ids before those of frequent words: the start of a text and its end.
+START, END = range(2)
 
-_WORD_MASK = (1 << WORD_BITS) - 1
+# The code of the value 1, a third of the way up the grid.
+_NEUTRAL = (1 << VALUE_BITS) // 3
 
 # Distinct words grow about as this power of the words read (Heaps' law).
 _VARIETY = 0.8
 
 
-def path_keys(earlier: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Trigrams as integers that sort in the order of the trie."""
-    return (context << WORD_BITS | word) << WORD_BITS | earlier
+def path_order(paths: np.ndarray) -> np.ndarray:
+    """The places of ``paths`` in the order of the trie."""
+    local = _local_ids(paths, np.unique(paths[paths < 0]))
+    words = int(local.max(initial=0)) + 1
+    if words**3 >= 1 << 63:
+        return np.lexsort(local[::-1])
+    return np.argsort((local[0] * words + local[1]) * words + local[2])
+
+
+def _local_ids(ids: np.ndarray, rare_ids: np.ndarray) -> np.ndarray:
+    """Number the sorted ``rare_ids`` from 1 and then the frequent words. Any other word gets 0."""
+    local, is_rare = ids + (1 + len(rare_ids)), ids < 0
+    wanted = ids[is_rare]
+    after = np.searchsorted(rare_ids, wanted, side="right")
+    local[is_rare] = after * (rare_ids[after - 1] == wanted) if len(rare_ids) else 0
+    return local
 
 
 class Unigrams:
-    """The first level, which all shards share: the count and probability of each word id.
+    """What all shards share: the ``counts`` of the frequent ids, and what follows from a count.
 
     Probabilities add 0.5 to the count of every known word and of one unknown word.
     """
 
-    def __init__(self, counts: np.ndarray, rare_words: int, strength: float):
+    def __init__(self, counts: np.ndarray, rare_words: int, rare_tokens: int, strength: float):
         self.counts, self._strength = counts, strength
-        self.tokens = int(counts[END:].sum())
-        distinct = np.count_nonzero(counts[END]) + len(counts[RARE + 1 :]) + rare_words
-        self._mass = self.tokens + 0.5 * (distinct + 1)
-        self.probabilities = self.probability(counts)
-        self.probabilities[RARE] += 0.5 * rare_words / self._mass
+        self.tokens = int(counts[END:].sum()) + rare_tokens
+        self._mass = self.tokens + 0.5 * (np.count_nonzero(counts[END:]) + rare_words + 1)
         # The grid of quantised log10 values, wide enough for any counts of this many tokens.
-        magnitude = np.log10(self._mass + 10)
-        self.least, self.step = -2 * magnitude, 3 * magnitude / ((1 << VALUE_BITS) - 1)
+        self.step = np.log10(self._mass + 10) / _NEUTRAL
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / self._mass
 
-    def prior(self, context: np.ndarray, earlier: np.ndarray | None = None) -> np.ndarray:
+    def prior(self, counts: np.ndarray, earlier_counts: np.ndarray | None = None) -> np.ndarray:
         """The weight ``m`` of a context: the more words would follow it by chance, the greater."""
-        expected = self.counts[context].astype(float)
-        if earlier is not None:
-            expected *= self.counts[earlier] / self._mass
+        expected = counts if earlier_counts is None else counts * (earlier_counts / self._mass)
         return self._strength * (1 + expected) ** _VARIETY
 
-    def after(self, context: np.ndarray, word: np.ndarray, pair_counts=0) -> np.ndarray:
-        """``P(word | context)``."""
-        prior = self.prior(context)
-        return (pair_counts + prior * self.probabilities[word]) / (self.counts[context] + prior)
+    def backoff(self, counts: np.ndarray) -> np.ndarray:
+        """``P(word | context) / P(word)`` for a word never seen after a context of this count."""
+        prior = self.prior(counts)
+        return prior / (counts + prior)
 
     def quantise(self, values: np.ndarray) -> np.ndarray:
-        codes = np.rint((np.log10(values) - self.least) / self.step)
+        codes = np.rint(np.log10(values) / self.step) + _NEUTRAL
         return codes.clip(0, (1 << VALUE_BITS) - 1).astype(np.int64)
 
 
@@ -104,52 +117,48 @@ class Level(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """The two deeper levels, and the sorted hashes and exact counts of this shard's rare words."""
+    """The two deeper levels, and the sorted ids and exact counts of this shard's rare words."""
 
     pairs: Level
     triples: Level
-    rare_hashes: np.ndarray
+    rare_ids: np.ndarray
     rare_counts: np.ndarray
 
     @classmethod
-    def of(cls, keys, counts, rare_hashes, rare_counts, unigrams: Unigrams) -> "Shard":
-        """Smooth and encode the sorted, distinct ``path_keys`` of whole pairs and their counts."""
-        is_new = run_starts(keys >> WORD_BITS)
-        parents, pairs = np.cumsum(is_new) - 1, keys[is_new] >> WORD_BITS
-        context, word, earlier = pairs >> WORD_BITS, pairs & _WORD_MASK, keys & _WORD_MASK
+    def of(cls, paths, counts, rare_ids, rare_counts, unigrams: Unigrams) -> "Shard":
+        """Smooth and encode the sorted, distinct ``paths`` of whole pairs and their counts.
+
+        ``rare_ids`` must include every rare word of the paths.
+        """
+        seen = np.concatenate([[0], rare_counts, unigrams.counts])
+        is_new = run_starts(paths[0]) | run_starts(paths[1])
+        parents, earlier = np.cumsum(is_new) - 1, _local_ids(paths[2], rare_ids)
+        context, word = _local_ids(paths[:2].compress(is_new, axis=1), rare_ids)
         pair_counts = np.bincount(parents, counts)
-        shorter = unigrams.after(context, word, pair_counts)
-        prior = unigrams.prior(word, context)
-        advance = np.where(word == END, 1, prior / (pair_counts + prior))
-        pair_codes = unigrams.quantise(shorter * advance)
+        unseen = unigrams.backoff(seen)[context] * unigrams.probability(seen)[word]
+        shorter = unseen + pair_counts / (seen + unigrams.prior(seen))[context]
+        prior = unigrams.prior(seen[word], seen[context])
+        scale = np.where(paths[1][is_new] == END, 1, prior / (pair_counts + prior)) / unseen
+        pairs = Level.of(context, len(seen), word, unigrams.quantise(shorter * scale))
+        del pair_counts, unseen, prior, word
 
         # The first word of a text has only the start before it.
-        gain = counts / unigrams.prior(context[parents], earlier) * (context != START)[parents]
-        triple_codes = unigrams.quantise((gain + shorter[parents]) * advance[parents])
-        return cls(
-            Level.of(context, len(unigrams.counts), word, pair_codes),
-            Level.of(parents, len(pairs), earlier, triple_codes),
-            rare_hashes,
-            rare_counts,
-        )
-
-    def codes(self, keys: np.ndarray, unigrams: Unigrams) -> np.ndarray:
-        """The quantised value of the longest known n-gram of each of the sorted ``path_keys``."""
-        context, word = keys >> 2 * WORD_BITS, keys >> WORD_BITS & _WORD_MASK
-        codes = np.full(len(keys), -1)
+        gain = counts / unigrams.prior(seen[context][parents], seen[earlier]) * (paths[0] != START)
+        codes = unigrams.quantise((gain + shorter[parents]) * scale[parents])
+        return cls(pairs, Level.of(parents, len(context), earlier, codes), rare_ids, rare_counts)
+
+    def steps(self, paths: np.ndarray) -> np.ndarray:
+        """The log10 value of each path's longest known n-gram in steps of the grid; 0 if none."""
+        context, word, earlier = _local_ids(paths, self.rare_ids)
+        codes = np.full(len(word), _NEUTRAL)
         known, nodes = self.pairs.find(context, word)
         codes[known] = self.pairs.codes(nodes)
-        longer, nodes = self.triples.find(nodes, keys[known] & _WORD_MASK)
+        longer, nodes = self.triples.find(nodes, earlier[known])
         codes[known[longer]] = self.triples.codes(nodes)
-        unseen = codes < 0
-        codes[unseen] = unigrams.quantise(unigrams.after(context[unseen], word[unseen]))
-        return codes
-
-    def counts_of_rare(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.rare_hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.searchsorted(self.rare_hashes[:-1], hashes)
-        return np.where(self.rare_hashes[at] == hashes, self.rare_counts[at], 0)
+        return codes - _NEUTRAL
+
+    def counts_of_rare(self, ids: np.ndarray) -> np.ndarray:
+        return np.append(0, self.rare_counts)[_local_ids(ids, self.rare_ids)]
 
     def save(self, path: str) -> None:
         """Write the arrays as the one row of an Arrow file, which aligns them for mapping."""

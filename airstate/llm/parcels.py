@@ -23,15 +23,17 @@ _SUMMED_KEYS = _GATHERED_ROWS // 10
 
 
 class Route:
-    """The way of keys to the shard of their hash, of which ``decisive(kind, keys)`` is the input.
+    """The way of rows to the shard of ``hashed(kind, rows)``, by default the hash of their key.
 
     Up to ``FAN_OUT`` shards take one shuffle. Beyond that, keys first go to a range of shards, and
     each further shuffle narrows the range by that factor. Where it saves a shuffle, the way ends at
     a range of up to ``reach`` shards, which the receiver tells apart with ``by_shard``.
     """
 
-    def __init__(self, shards: int, decisive: Callable = lambda kind, keys: keys, reach: int = 1):
-        self._shards, self._decisive, self.hops = shards, decisive, 1
+    def __init__(
+        self, shards: int, hashed: Callable = lambda kind, rows: scramble(rows[0]), reach: int = 1
+    ):
+        self._shards, self._hashed, self.hops = shards, hashed, 1
         while FAN_OUT**self.hops * reach < shards:
             self.hops += 1
         last_span = -(-shards // FAN_OUT**self.hops)
@@ -39,7 +41,7 @@ class Route:
 
     def send(self, kind: int, rows: np.ndarray, hop: int = 0) -> pa.RecordBatch:
         """One parcel per destination, with its rows sorted by key."""
-        shards = self._shards_of(kind, rows[0]) // self._spans[hop]
+        shards = self._shards_of(kind, rows) // self._spans[hop]
         order = np.argsort(rows[0])
         order = order[np.argsort(shards[order], kind="stable")]
         starts = np.flatnonzero(run_starts(shards[order]))
@@ -62,13 +64,13 @@ class Route:
 
     def by_shard(self, kind: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that some of the rows belong to, with those rows in their given order."""
-        shards = self._shards_of(kind, rows[0])
+        shards = self._shards_of(kind, rows)
         for shard in range(int(shards.min()), int(shards.max()) + 1):
             if (belongs := shards == shard).any():
                 yield shard, rows.compress(belongs, axis=1)
 
-    def _shards_of(self, kind: int, keys: np.ndarray) -> np.ndarray:
-        shards = scramble(self._decisive(kind, keys)) % self._shards
+    def _shards_of(self, kind: int, rows: np.ndarray) -> np.ndarray:
+        shards = self._hashed(kind, rows) % self._shards
         return shards.astype(np.min_scalar_type(self._shards))
 
 

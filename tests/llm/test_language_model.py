@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from airstate.llm import language_model, parcels, queries
 from airstate.llm.elias_fano import EliasFano
+from airstate.llm.ngram_trie import Shard, Unigrams, path_order
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_texts, with_clashing_columns
 from tests.support import tuples
 
@@ -20,35 +21,27 @@ def tokens_of(text: str | None) -> list:
 class PlainModel:
     """The smoothing written out with dictionaries, unquantised and with nothing paid in advance."""
 
-    def __init__(self, texts: list, frequent_words: int = 1 << 20):
+    def __init__(self, texts: list):
         self.counts = Counter(token for text in texts for token in tokens_of(text))
         self.mass = self.counts.total() + 0.5 * (len(self.counts) + 1)
-        ranked = sorted((n for word, n in self.counts.items() if word != "end"), reverse=True)
-        self.rare_up_to = ranked[frequent_words] if len(ranked) > frequent_words else 0
-        rare = [word for word in self.counts if self.class_of(word) == "rare"]
-        self.rare_share = sum(map(self.alone, [*rare, "unknown"]))
         self.grams, self.contexts = Counter(), Counter()
         for text in texts:
-            classes = ["start", *map(self.class_of, tokens_of(text))]
-            for gram in [*zip(classes, classes[1:]), *zip(classes, classes[1:], classes[2:])]:
+            path = ["start", *tokens_of(text)]
+            for gram in [*zip(path, path[1:]), *zip(path, path[1:], path[2:])]:
                 self.grams[gram] += 1
                 self.contexts[gram[:-1]] += 1
 
-    def class_of(self, word):
-        return word if word in ("start", "end") or self.counts[word] > self.rare_up_to else "rare"
-
     def alone(self, word) -> float:
         return (self.counts[word] + 0.5) / self.mass
 
     def probability(self, history: list, word) -> float:
-        history, kind = tuple(map(self.class_of, history)), self.class_of(word)
-        share = chance = self.rare_share if kind == "rare" else self.alone(word)
+        history, chance = tuple(history), self.alone(word)
         expected = self.mass
         for context in (history[-size:] for size in range(1, len(history) + 1)):
             expected *= self.contexts[context[:1]] / self.mass
             prior = 8 * (1 + expected) ** 0.8
-            chance = (self.grams[*context, kind] + prior * chance) / (self.contexts[context] + prior)
-        return chance * self.alone(word) / share
+            chance = (self.grams[*context, word] + prior * chance) / (self.contexts[context] + prior)
+        return chance
 
     def check(self, text, n_tokens, n_known, train_tokens, base_score, score) -> None:
         tokens = tokens_of(text)
@@ -87,7 +80,7 @@ def test_parcels_come_back_in_bounded_parts_and_add_up_by_key(monkeypatch):
 
 
 def test_the_smoothing_is_a_distribution_over_all_words():
-    model = PlainModel([prose(seed, 200) for seed in range(5)], frequent_words=20)
+    model = PlainModel([prose(seed, 200) for seed in range(5)])
     for history in (["start"], ["start", b"ta"], [b"ta", b"on"], [b"never", b"seen"]):
         assert isclose(sum(model.probability(history, word) for word in [*model.counts, b"?"]), 1)
 
@@ -121,13 +114,39 @@ def test_shards_give_the_plain_probabilities(
         shard_tokens=3_000,
     )
     assert fitted.shards == 3 and fitted == language_model.load(spark, fitted.folder)
-    texts, plain = training + [prose(99, 300), "wholly unheard"], PlainModel(training, frequent_words)
+    texts, plain = training + [prose(99, 300), "wholly unheard"], PlainModel(training)
     scores = tuples(language_model.score(documents(spark, texts).coalesce(3), fitted))
     assert sorted(row[0] for row in scores) == list(range(len(texts)))
     for doc_id, *figures in scores:
         plain.check(texts[doc_id], *figures)
 
 
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
+    # The name is made up for the test.
+    training = [prose(seed, 150) for seed in range(30)] + ["zorba quill vexley"]
+    texts = ["zorba quill vexley", "vexley zorba quill", "ta unheard on", prose(99, 300), *training]
+
+    def scores(**settings) -> list[tuple]:
+        docs = documents(spark, training).coalesce(2)
+        model = language_model.fit(docs, shard_tokens=2_000, **settings)
+        return sorted(tuples(language_model.score(documents(spark, texts).coalesce(2), model)))
+
+    few = scores(frequent_words=25)
+    assert few[0][-1] > few[1][-1] + 1
+    assert few == scores(frequent_words=0) == scores(frequent_words=1 << 40)
+
+
+def test_a_shard_tells_millions_of_words_apart():
+    unigrams = Unigrams(np.ones(5_000_000, np.int64), 2, 2, 8.0)
+    rare = np.array([-(2**63), -7])
+    paths = np.array([[4_999_999, 5, -7], [-7, 4_999_999, 9], [rare[0], -7, 2**22]]).T
+    assert path_order(paths).tolist() == [2, 1, 0]
+    shard = Shard.of(paths[:, ::-1], np.ones(3), rare, np.ones(2, np.int64), unigrams)
+    others = np.array([[4_999_999 - 2**21, 5, -7], [-8, 4_999_999, 9], [rare[0], -7, -8]]).T
+    assert shard.steps(others)[:2].tolist() == [0, 0]
+    assert 0 < shard.steps(others)[2] < shard.steps(paths).min()
+
+
 def test_a_model_of_nothing_knows_nothing_and_rows_of_one_id_add_up(spark):
     model = language_model.fit(documents(spark, []))
     assert language_model.score(documents(spark, []), model).collect() == []
