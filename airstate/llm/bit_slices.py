@@ -29,6 +29,12 @@ def slice_attributes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return least, np.stack([bitmaps(excess >> digit & 1) for digit in range(digits)])
 
 
+def restore_rows(least: np.ndarray, slices: np.ndarray, rows: int) -> np.ndarray:
+    """The first ``rows`` vectors that ``slice_attributes`` was given."""
+    bits = np.unpackbits(slices.view(np.uint8), axis=-1, bitorder="little")[..., :rows]
+    return least + sum(plane.T.astype(np.int64) << digit for digit, plane in enumerate(bits))
+
+
 def add(one: np.ndarray, other: np.ndarray, shift: int = 0) -> np.ndarray:
     """``one + (other << shift)`` by ripple carry. ``one`` may be no wider than the second term."""
     result = np.empty((shift + len(other) + 1, *one.shape[1:]), np.uint64)

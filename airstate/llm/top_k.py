@@ -6,6 +6,9 @@ Neither side is broadcast or collected. A task sends on only ``k`` rows per quer
 Vectors of different lengths count as filled up with zeros. Ties go to the smaller ``vec_id``. A
 repeated candidate row is a candidate again, and of several queries with one id the least vector is
 searched for. With no queries or no candidates, the result is empty.
+
+Pairs with a vector so large that 64 bits might overflow are multiplied as unbounded integers. Ranks
+are always exact, and a ``score`` is null only where that very product does not fit in a long.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,24 +18,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstate.llm.bit_slices import SlicedBlock, slice_attributes
+from airstate.llm.bit_slices import SlicedBlock, restore_rows, slice_attributes
 from airstate.llm.tasks import MAX_TASKS, places_within
 from airstate.operators.skew import top_per_key
 
 # Components in a block: 8,192 rows of 64. That bounds a task's memory whatever the dimension.
 BLOCK_COMPONENTS = 1 << 19
 
+# A product travels as the nearest long and its ``excess`` over that, in bytes that sort like it:
+# one for the sign and, unless it is zero, enough for any inner product of doubles.
+_FOUND = ["query_id", "vec_id", "score", "excess"]
+_NO_EXCESS = b"\1"
+_EXCESS_BYTES = 264
+
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the
-    vector is so large that its product with itself would not fit in 64 bits.
+    The integers are held as doubles, since a long is too narrow for the largest floats. Rows take
+    no part if their id or vector is null, or if a component is null or not finite.
     """
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    usable = embeddings.filter(F.col("vec_id").isNotNull() & finite)
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared = F.aggregate(scaled, F.lit(0.0), lambda so_far, x: so_far + F.pow(F.abs(x) + 1, 2))
-    usable = embeddings.filter(F.col("vec_id").isNotNull() & (squared < 2.0**63))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    vector = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -44,11 +53,10 @@ def search(
     Both tables are as ``quantise`` gives them.
     """
     distinct = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    index, row_blocks = _in_blocks(
-        vectors, block_components, _index_block, "ids binary, least binary, slices binary"
-    )
+    index_fields = "ids binary, least binary, slices binary, large_ids binary, large {vector}"
+    index, row_blocks = _in_blocks(vectors, block_components, _index_block, index_fields)
     wanted, query_blocks = _in_blocks(
-        distinct, block_components, _query_block, "query_ids binary, weights array<long>"
+        distinct, block_components, _query_block, "query_ids binary, weights {vector}"
     )
 
     def tiles(blocks: DataFrame, own_step: int, others: int, other_step: int) -> DataFrame:
@@ -61,36 +69,86 @@ def search(
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in (tile for batch in batches for tile in batch.to_struct_array()):
-            ids, least, slices, query_ids = (
-                np.frombuffer(tile[name].as_py(), np.int64)
-                for name in ("ids", "least", "slices", "query_ids")
-            )
-            slices = slices.view(np.uint64).reshape(-1, len(least), -(-len(ids) // 64))
-            weights = tile["weights"].values.to_numpy().reshape(len(query_ids), -1)
-            found = zip(*SlicedBlock(ids, least, slices).top(query_ids, weights, k))
-            yield pa.record_batch([*map(np.concatenate, found)], ["query_id", "vec_id", "score"])
+            yield from _search_tile(tile, k)
 
     pairs = tiles(index, query_blocks, query_blocks, 1).join(
         tiles(wanted, 1, row_blocks, query_blocks).hint("merge"), ["task", "tile"]
     )
-    best = pairs.mapInArrow(search_tiles, "query_id long, vec_id long, score long")
-    ranked = top_per_key(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    best = pairs.mapInArrow(search_tiles, "query_id long, vec_id long, score long, excess binary")
+    order = [F.desc("score"), F.desc("excess"), "vec_id"]
+    ranked = top_per_key(best, ["query_id"], order, k, "rank")
+    score = F.when(F.col("excess") == F.lit(_NO_EXCESS), F.col("score"))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+def _search_tile(tile: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best ``k`` among a block's sliced rows, and among its large ones."""
+    ids, least, slices, large_ids, query_ids = (
+        np.frombuffer(tile[name].as_py(), np.int64)
+        for name in ("ids", "least", "slices", "large_ids", "query_ids")
+    )
+    weights = tile["weights"].values.to_numpy().reshape(len(query_ids), -1)
+    if len(large_ids):
+        large = tile["large"].values.to_numpy().reshape(len(large_ids), -1)
+        yield from _unbounded_top(query_ids, weights, large_ids, large, k)
+    if not len(ids):
+        return
+    slices = slices.view(np.uint64).reshape(-1, len(least), -(-len(ids) // 64))
+    is_large = _is_large(weights)
+    if is_large.any():
+        rows = restore_rows(least, slices, len(ids))
+        yield from _unbounded_top(query_ids[is_large], weights[is_large], ids, rows, k)
+    if not is_large.all():
+        ordinary = query_ids[~is_large], weights[~is_large].astype(np.int64)
+        found = [*map(np.concatenate, zip(*SlicedBlock(ids, least, slices).top(*ordinary, k)))]
+        yield pa.record_batch([*found, pa.repeat(_NO_EXCESS, len(found[0]))], _FOUND)
+
+
+def _is_large(matrix: np.ndarray) -> np.ndarray:
+    """Which rows have a square near 2 ** 63 or beyond. The product of any two others fits."""
+    return np.square(matrix.astype(float).clip(-(2.0**32), 2.0**32)).sum(axis=1) >= 2.0**62
+
+
+def _unbounded_top(
+    query_ids: np.ndarray, weights: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best ``k`` rows of other ids, which must be sorted, in Python's integers."""
+    width, unbounded = min(weights.shape[1], rows.shape[1]), np.frompyfunc(int, 1, 1)
+    rows, found = unbounded(rows[:, :width]), []
+    for query_id, query in zip(query_ids, weights[:, :width]):
+        products = rows @ unbounded(query)
+        order = np.argsort(-products, kind="stable")
+        for row in order[ids[order] != query_id][:k]:
+            found.append((query_id, ids[row], *_score_and_excess(products[row])))
+    if found:
+        yield pa.record_batch([*map(pa.array, zip(*found))], _FOUND)
+
+
+def _score_and_excess(product: int) -> tuple[int, bytes]:
+    score = min(max(product, -(1 << 63)), (1 << 63) - 1)
+    if score == product:
+        return score, _NO_EXCESS
+    sign = b"\2" if product > 0 else b"\0"
+    return score, sign + (product - score).to_bytes(_EXCESS_BYTES, signed=True)
 
 
 def _in_blocks(
     vectors: DataFrame, block_components: int, describe: Callable[..., dict], schema: str
 ) -> tuple[DataFrame, int]:
-    """One row per ``block``, as ``describe`` makes it from ids and a matrix, and their number."""
+    """One row per ``block``, as ``describe`` makes it from ids and a matrix, and their number.
+
+    In ``schema``, ``{vector}`` stands for the type of the vectors.
+    """
+    schema = schema.format(vector=dict(vectors.dtypes)["vector"])
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks = max(1, -(-rows * (width or 1) // block_components))
 
     def gather(key: tuple, block: pa.Table) -> pa.Table:
         block = block.sort_by("vec_id")
         lists = block["vector"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        matrix = np.zeros((len(block), max(1, lengths.max())), np.int64)
-        matrix[np.repeat(np.arange(len(block)), lengths), places_within(lengths)] = lists.flatten()
+        lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        matrix = np.zeros((len(block), max(1, lengths.max())), values.dtype)
+        matrix[np.repeat(np.arange(len(block)), lengths), places_within(lengths)] = values
         fields = describe(block["vec_id"].to_numpy(), matrix)
         return pa.table({"block": [key[0]]} | {name: [value] for name, value in fields.items()})
 
@@ -103,8 +161,16 @@ def _in_blocks(
 
 
 def _index_block(ids: np.ndarray, matrix: np.ndarray) -> dict:
-    least, slices = slice_attributes(matrix)
-    return {"ids": ids.tobytes(), "least": least.tobytes(), "slices": slices.tobytes()}
+    is_large = _is_large(matrix)
+    ordinary = matrix[~is_large].astype(np.int64)
+    least, slices = slice_attributes(ordinary) if len(ordinary) else (ordinary, ordinary)
+    return {
+        "ids": ids[~is_large].tobytes(),
+        "least": least.tobytes(),
+        "slices": slices.tobytes(),
+        "large_ids": ids[is_large].tobytes(),
+        "large": matrix[is_large].ravel(),
+    }
 
 
 def _query_block(ids: np.ndarray, matrix: np.ndarray) -> dict:

@@ -18,7 +18,7 @@ def brute_force(rows: list[tuple], wanted: list[tuple], k: int) -> list[tuple]:
         scores = [(-sum(a * b for a, b in zip(query, row)), at) for at, row in rows if at != query_id]
         best = enumerate(sorted(scores)[:k], 1)
         found += [(query_id, rank, at, -score) for rank, (score, at) in best]
-    return found
+    return [(*row, score if -(2**63) <= score < 2**63 else None) for *row, score in found]
 
 
 @pytest.mark.parametrize(
@@ -36,8 +36,8 @@ def test_a_block_finds_the_best_rows_with_ties_to_smaller_ids(rows, width, sprea
 def test_many_blocks_with_copies_and_odd_rows_equal_brute_force(spark):
     vectors = (np.random.default_rng(0).integers(-300, 300, (150, 6)) / 512).tolist()
     rows = [(at, vectors[0] if at % 3 == 0 else vector) for at, vector in enumerate(vectors)]
-    rows += [rows[5], (-5, [1.0]), (200, []), (201, [0.5] * 9)]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [3e38]]
+    rows += [rows[5], (-5, [1.0]), (200, []), (201, [0.5] * 9), (320, [float(np.float32(3e38))])]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf]]
     table = [*rows, (None, [9.0]), *((300 + 5 * at, each) for at, each in enumerate(unusable))]
     quantised = top_k.quantise(with_clashing_columns(spark.createDataFrame(table, EMBEDDINGS)))
     found = top_k.search(quantised, quantised.filter("vec_id % 5 = 0"), 4, block_components=190)
@@ -47,6 +47,17 @@ def test_many_blocks_with_copies_and_odd_rows_equal_brute_force(spark):
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+@pytest.mark.parametrize("block_components", [3, 100])
+def test_large_vectors_rank_exactly_and_only_overflowing_scores_are_null(spark, block_components):
+    huge = 2.0**100
+    vectors = [[1.0], [2e7], [0.5, 0.5], [huge, -huge, 1.0], [huge, huge, 2.0], [-huge], [-4e7]]
+    quantised = top_k.quantise(spark.createDataFrame(list(enumerate(vectors)), EMBEDDINGS))
+    exact = list(enumerate([math.floor(256 * x) for x in vector] for vector in vectors))
+    expected = brute_force(exact, exact, 5)
+    assert {(0, 3, 1, 256 * 256 * 20_000_000), (0, 1, 3, None)} <= set(expected)
+    assert_rows(top_k.search(quantised, quantised, 5, block_components), expected)
+
+
 def test_rows_that_share_an_id_overfill_no_block(spark, monkeypatch):
     index_block = top_k._index_block
 
