@@ -11,12 +11,13 @@ is dealt out over all pools by position.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airstate.llm.columns import texts_of
 from airstate.llm.storage import stored
@@ -25,6 +26,7 @@ from airstate.llm.tokenizing import Tokenizer
 from airstate.operators.skew import broadcast_if_small
 
 WINDOW = 2048
+POOL_PIECES = 20_000
 
 
 def cut_documents(
@@ -57,7 +59,7 @@ def cut_documents(
     return texts_of(docs).mapInArrow(cut, schema)
 
 
-def pack(pieces: DataFrame, window: int = WINDOW, pool_pieces: int = 20_000) -> DataFrame:
+def pack(pieces: DataFrame, window: int = WINDOW, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Pieces need a ``doc_id``, a ``start`` and a ``length`` from 1 to ``window``. Their other columns
@@ -65,16 +67,52 @@ def pack(pieces: DataFrame, window: int = WINDOW, pool_pieces: int = 20_000) ->
     numbering their sequences, which leaves a few gaps among the highest numbers.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
-    pools = max(1, -(-pieces.count() // pool_pieces))
     unplaced = F.lit(None).cast("long")
     schema = pieces.withColumns({"sequence_id": unplaced, "offset": unplaced}).schema
+    return _pack_pools(pieces, window, pool_pieces, lambda pool: pool, schema)
+
+
+def pack_sequences(
+    pieces: DataFrame, pad_id: int = 0, window: int = WINDOW, pool_pieces: int = POOL_PIECES
+) -> DataFrame:
+    """One row per ``sequence_id``: its padded ``ids``, and the ``pieces`` that lie in it.
+
+    The ids are those of ``assemble(pack(pieces))`` for pieces from ``cut_documents``. They are
+    shuffled only once, because each pool puts its own sequences together.
+    """
+    fields = ["doc_id", "start", "length", "doc_tokens", "offset"]
+
+    def assemble_pool(pool: pa.Table) -> pa.Table:
+        offsets, lengths = pool["offset"].to_numpy(), pool["length"].to_numpy()
+        sequences, owners = np.unique(pool["sequence_id"].to_numpy(), return_inverse=True)
+        filled = np.bincount(owners, lengths).astype(np.int64)
+        edges = offsets_of(np.where(np.bitwise_count(filled) == 1, filled, window))
+        ids = np.full(edges[-1], pad_id, "<u4")
+        for piece, begin, length in zip(pool["ids"], edges[owners] + offsets, lengths):
+            ids[begin : begin + length] = np.frombuffer(piece.as_buffer(), "<u4")
+        placed = pool.select(fields).take(np.lexsort([offsets, owners])).to_struct_array()
+        listed = pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), placed.combine_chunks())
+        padded = byte_slices(ids, edges)
+        return pa.table({"sequence_id": sequences, "ids": padded, "pieces": listed})
+
+    piece = ", ".join(f"{name}: long" for name in fields)
+    schema = f"sequence_id long, ids binary, pieces array<struct<{piece}>>"
+    staged = stored(pieces.select(*fields[:-1], "ids"))
+    return _pack_pools(staged, window, pool_pieces, assemble_pool, schema)
+
+
+def _pack_pools(
+    pieces: DataFrame, window: int, pool_pieces: int, finish: Callable, schema: StructType | str
+) -> DataFrame:
+    """What ``finish`` makes of each pool of the stored ``pieces``, once they have their places."""
+    pools = max(1, -(-pieces.count() // pool_pieces))
 
     def pack_pool(key: tuple, rows: pa.Table) -> pa.Table:
         pool = pa.Table.from_struct_array(rows["piece"])
         pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "start")])
         sequences, offsets = place_pieces(pool["length"].to_numpy(), window)
         pool = pool.append_column("sequence_id", pa.array(sequences * pools + key[0].as_py()))
-        return pool.append_column("offset", pa.array(offsets))
+        return finish(pool.append_column("offset", pa.array(offsets)))
 
     dealt = _in_pools(pieces, pools, 2 * pool_pieces)
     by_pool = dealt.repartitionById(min(pools, MAX_TASKS), F.col("pool")).groupBy("pool")

@@ -20,7 +20,7 @@ from airstate.llm import (
     warc,
 )
 from airstate.llm.columns import in_fold
-from airstate.llm.storage import tokenizer_file
+from airstate.llm.storage import new_folder, tokenizer_file
 from airstate.session import materialize
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -139,18 +139,30 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (scored.score >= quality.THRESHOLD).cast("int"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, and its checksum."""
-    path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_documents(docs, tokenizing.from_json(docs.sparkSession, path), WORD_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+def packing_plan(
+    docs: DataFrame, tokenizer_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write ``docs`` as padded sequences of 2,048 tokens, and list every piece as it is read back.
+
+    The sequences go into the new ``folder``. Without one they last as long as the application.
+    """
+    spark = docs.sparkSession
+    tokenizer = tokenizing.from_json(spark, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    folder = new_folder(spark, folder)
+    sequences = packing.pack_sequences(packing.cut_documents(docs, tokenizer, WORD_END_ID))
+    sequences.write.parquet(folder, mode="append", compression="zstd")
+    written = spark.read.schema(sequences.schema).parquet(folder)
+    pieces = written.select("sequence_id", "ids", F.inline("pieces"))
+    ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * pieces.length).cast("int"))
+    return pieces.withColumn("ids_crc32", F.crc32(ids)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The packing plan of all documents."""
+    """Pack all documents into sequences, and list where each piece lies, with its checksum."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 

@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan for training: filter, deduplicate, redact and pack.
+"""From raw documents to packed sequences for training: filter, deduplicate, redact and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns they were given, whatever those are called. A null text counts as empty
@@ -27,9 +27,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return pii.redact(docs)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2,048 tokens."""
-    return queries.packing_plan(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write padded sequences of 2,048 tokens, and list the place of each piece in them."""
+    return queries.packing_plan(docs, folder=folder)
 
 
 STAGES = [
@@ -40,9 +42,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to shared storage and reread."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each written as Parquet to shared storage and reread.
+
+    The sequences go into the new ``folder``. Without one they last as long as the application.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return stored(pack_sequences(spark, docs, sf_dir, folder))

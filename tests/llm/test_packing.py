@@ -95,6 +95,10 @@ def test_pools_assemble_into_padded_sequences_however_the_input_is_split(spark,
         missing = 0 if len(content).bit_count() == 1 else 32 - len(content) // 4
         assert ids == content + b"\x09\0\0\0" * missing
     assert not expected
+    assert_rows(
+        packing.pack_sequences(pieces, 9, window=32, pool_pieces=30).select("sequence_id", "ids"),
+        packing.assemble(packed, 9, window=32).select("sequence_id", "ids"),
+    )
 
 
 @pytest.mark.parametrize("hot_id", ["7", "NULL"])

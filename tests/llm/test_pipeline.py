@@ -1,9 +1,10 @@
+import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from airstate.llm import queries
 from airstate.llm.storage import stored
-from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns, word_ids
 from tests.llm.test_packing import padding_of_valid_plan
 from tests.llm.test_pii import base_spans
 from tests.llm.test_simhash import plain_components, plain_fingerprint
@@ -30,6 +31,20 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     padding_of_valid_plan(tuples(corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)), redacted)
 
 
+def test_the_last_stage_writes_the_padded_sequences_that_it_lists(spark, data_dir, tmp_path):
+    docs, folder = documents(spark, ODD_TEXTS).coalesce(2), str(tmp_path / "sequences")
+    plan = corpus_pipeline.pack_sequences(spark, docs, data_dir, folder)
+    ids, expected = [word_ids(text) for text in ODD_TEXTS], {}
+    for row in plan.orderBy("offset").collect():
+        expected.setdefault(row.sequence_id, []).extend(ids[row.doc_id][row.start :][: row.length])
+    assert sum(map(len, expected.values())) == sum(map(len, ids))
+    for sequence, written in tuples(spark.read.parquet(folder), "sequence_id", "ids"):
+        content = expected.pop(sequence)
+        missing = 0 if len(content).bit_count() == 1 else 2048 - len(content)
+        assert np.frombuffer(written, "<u4").tolist() == content + [0] * missing
+    assert not expected
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, data_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{data_dir}/{name}").empty_table(), tmp_path / name)
