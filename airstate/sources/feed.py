@@ -12,11 +12,17 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airstate import schemas
 from airstate.functions import json_values, text, times
+from airstate.session import with_settings, work_folder
 from airstate.sources import files
 
 # The statuses of responses that failed, as opposed to valid ones that just list no aircraft.
 FAILED_STATUSES = ("no_body", "not_json", "no_time")
 
+# By default Spark counts 4 MB for opening a file, so a task gets 32 responses however small.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "8k"}
+
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zstd?)$"
+
 
 def _file_name(spark: SparkSession, folder: str, uri: Column | str) -> Column:
     """The path within ``folder`` of a file that Spark has listed."""
@@ -33,14 +39,30 @@ def _file_payload(name: Column, body: Column, landed_at: Column) -> list[Column]
     ]
 
 
+def _scanned_payloads(spark: SparkSession, scan: DataFrame, folder: str, body: Column) -> DataFrame:
+    name = _file_name(spark, folder, "_metadata.file_path")
+    landed_at = F.unix_seconds("_metadata.file_modification_time")
+    return scan.select(_file_payload(name, body, landed_at))
+
+
 def payloads_of_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
     """The files of ``read_payloads`` that are not empty, as a table or a stream."""
     landed = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    name = _file_name(spark, folder, "_metadata.file_path")
-    landed_at = F.unix_seconds("_metadata.file_modification_time")
-    return landed.select(_file_payload(name, F.col("value"), landed_at))
+    return _scanned_payloads(spark, landed, folder, F.col("value"))
+
+
+def _payloads_of_many_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``payloads_of_files``, at a far lower cost per file.
+
+    The text reader is slow to open a file, so it only reads folders that hold compressed ones.
+    """
+    tuned = with_settings(spark, _SMALL_FILES)
+    landed = tuned.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    if files.listed_for(landed).filter(F.col("uri").rlike(_COMPRESSED)).count():
+        return payloads_of_files(spark, tuned.read, folder)
+    return _scanned_payloads(spark, landed, folder, F.col("content").cast("string"))
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,16 +70,21 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
     The id is a hash of that name and the body. A copy of the folder thus gives the same ids, and
     new content under a used name a new one. Names that begin with ``_`` or ``.`` are unfinished.
+
+    Each file is opened once, by this call. The result reads a compressed copy of them in a few
+    large files, which stays in the shared folder until the application ends.
     """
-    filled = payloads_of_files(spark, spark.read, folder)
+    landed = _payloads_of_many_files(spark, folder)
+    copy = f"{work_folder(spark)}/payloads"
+    landed.write.parquet(copy, compression="zstd")
+    filled = spark.read.schema(landed.schema).parquet(copy)
     # Spark lists files of zero bytes, but its scans give no row for them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), pa.string())}))
-    named = listed.withColumn("file_name", _file_name(spark, folder, "uri"))
-    unread = named.join(filled.select("file_name"), "file_name", "left_anti").collect()
+    named = files.listed_for(landed).withColumn("file_name", _file_name(spark, folder, "uri"))
+    unread = named.join(filled.select("file_name"), "file_name", "left_anti").toArrow()
     if not unread:
         return filled
-    stamped = [{"name": name, "landed_at": files.modified_at(spark, uri)} for name, uri in unread]
-    empty = spark.createDataFrame(pa.Table.from_pylist(stamped))
+    landed_at = files.modified_at(spark, folder, unread["uri"].to_pylist())
+    empty = spark.createDataFrame(pa.table({"name": unread["file_name"], "landed_at": landed_at}))
     return filled.union(empty.select(_file_payload(empty.name, F.lit(""), empty.landed_at)))
 
 

@@ -4,7 +4,9 @@ import re
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_URIS_PER_TASK = 20_000
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -33,10 +35,21 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_at(spark: SparkSession, uri: str) -> int:
-    """The epoch second at which a file, given as Spark lists it, was last written."""
-    system, location = _locate(spark, _java(spark, "java.net.URI")(uri))
-    return system.getFileStatus(location).getModificationTime() // 1_000
+def listed_for(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each of ``scan.inputFiles()``, which would bring them to Python one by one."""
+    spark = scan.sparkSession
+    sequence = _java(spark, "scala.collection.immutable.ArraySeq")
+    uris = sequence.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    dealt = spark._jsc.sc().parallelize(uris, uris.size() // _URIS_PER_TASK + 1, strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(dealt, strings).toDF(), spark).toDF("uri")
+
+
+def modified_at(spark: SparkSession, folder: str, uris: list[str]) -> list[int]:
+    """The epoch seconds at which files in ``folder``, as Spark lists them, were last written."""
+    system, _ = _locate(spark, folder)
+    path, parsed = _java(spark, "org.apache.hadoop.fs.Path"), _java(spark, "java.net.URI")
+    return [system.getFileStatus(path(parsed(uri))).getModificationTime() // 1_000 for uri in uris]
 
 
 def literal(path: str) -> str:

@@ -1,6 +1,8 @@
 """Feed responses, drifting snapshot files, and tables that survive interrupted writes."""
 
+import gzip
 import json
+import os
 from datetime import date
 from types import SimpleNamespace
 
@@ -20,6 +22,7 @@ from tests.support import (
     T0,
     arrow_table,
     assert_rows,
+    at,
     expire,
     frame,
     payload,
@@ -91,6 +94,41 @@ def test_response_files_keep_their_ids(spark, tmp_path):
     assert feed.decode_states(after).count() == 2
 
 
+def test_many_small_response_files_share_few_tasks(spark, tmp_path):
+    cores, settings = spark.sparkContext.defaultParallelism, spark.conf.getAll
+    bodies = {f"{n}.json": json.dumps({"time": n}) if n % 10 else "" for n in range(150 * cores)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    payloads = feed.read_payloads(spark, str(tmp_path))
+    assert payloads.rdd.getNumPartitions() <= 2 * cores + 1
+    assert_rows(payloads.select("file_name", "body"), bodies.items())
+    open_cost = "spark.sql.files.openCostInBytes"
+    assert payloads.sparkSession is spark
+    assert spark.conf.getAll.get(open_cost) == settings.get(open_cost)
+
+
+def test_response_files_are_opened_only_once(spark, tmp_path):
+    landed = [("latest.json", '{"time": 5}', at(0)), ("a b.json", "", at(1)), ("c.json", "", at(2))]
+    for second, (name, body, _) in enumerate(landed, T0):
+        (tmp_path / name).write_text(body)
+        os.utime(tmp_path / name, (second, second))
+    payloads = feed.read_payloads(spark, str(tmp_path))
+    (tmp_path / "latest.json").write_text('{"time": 6}')
+    assert_rows(payloads.select("file_name", "body", "fetched_at"), landed)
+
+
+@pytest.mark.parametrize("suffix, pack", [("json", bytes), ("json.gz", gzip.compress)])
+def test_batches_read_response_files_as_streams_do(spark, tmp_path, suffix, pack):
+    # Made up for the test: a byte order mark, line breaks and bytes that are not UTF-8.
+    for number, body in enumerate([b'{"time": 5}', b'\xef\xbb\xbf{\r\n"time": 5}\n', b"\xff\0{"]):
+        (tmp_path / f"{number}.{suffix}").write_bytes(pack(body))
+    columns = ("payload_id", "fetched_at", "hex(body)", "file_name")
+    assert_rows(
+        feed.read_payloads(spark, str(tmp_path)).selectExpr(*columns),
+        feed.payloads_of_files(spark, spark.read, str(tmp_path)).selectExpr(*columns),
+    )
+
+
 def test_snapshots_with_drifting_types_are_read_as_one_table(spark, tmp_path):
     rows = [state(), state(t=None, poll=600, callsign=None, velocity=None)]
     drifts = [
