@@ -30,12 +30,13 @@ POOL_PIECES = 20_000
 
 
 def cut_documents(
-    docs: DataFrame, tokenizer: Tokenizer, end_id: int, window: int = WINDOW
+    docs: DataFrame, tokenizer: Tokenizer, end_id: int, window: int = WINDOW, narrow: bool = False
 ) -> DataFrame:
     """Each document's ids, then ``end_id``, as full windows and at most one shorter piece.
 
     A piece has its ``doc_id``, its ``start`` in the document, its ``length``, the document's
-    ``doc_tokens``, and its ``ids`` as little-endian unsigned 32-bit integers.
+    ``doc_tokens``, and its ``ids`` as little-endian unsigned 32-bit integers. With ``narrow``
+    they take 16 bits wherever a block of texts allows. Only ``pack_sequences`` widens those again.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,13 +46,14 @@ def cut_documents(
             counts = -(-sizes // window)
             rows, starts = np.repeat(np.arange(len(block)), counts), places_within(counts) * window
             lengths = np.minimum(sizes[rows] - starts, window)
+            id_type = "<u2" if narrow and ids.max() < 1 << 16 else "<u4"
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"].take(rows),
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": sizes[rows],
-                    "ids": byte_slices(ids.astype("<u4"), offsets_of(lengths)),
+                    "ids": byte_slices(ids.astype(id_type), offsets_of(lengths)),
                 }
             )
 
@@ -78,7 +80,8 @@ def pack_sequences(
     """One row per ``sequence_id``: its padded ``ids``, and the ``pieces`` that lie in it.
 
     The ids are those of ``assemble(pack(pieces))`` for pieces from ``cut_documents``. They are
-    shuffled only once, because each pool puts its own sequences together.
+    shuffled only once, because each pool puts its own sequences together. Pieces that were cut
+    ``narrow`` are staged and shuffled as they are, and give the same 32-bit sequences.
     """
     fields = ["doc_id", "start", "length", "doc_tokens", "offset"]
 
@@ -89,7 +92,8 @@ def pack_sequences(
         edges = offsets_of(np.where(np.bitwise_count(filled) == 1, filled, window))
         ids = np.full(edges[-1], pad_id, "<u4")
         for piece, begin, length in zip(pool["ids"], edges[owners] + offsets, lengths):
-            ids[begin : begin + length] = np.frombuffer(piece.as_buffer(), "<u4")
+            content = piece.as_buffer()
+            ids[begin : begin + length] = np.frombuffer(content, f"<u{content.size // length}")
         placed = pool.select(fields).take(np.lexsort([offsets, owners])).to_struct_array()
         listed = pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), placed.combine_chunks())
         padded = byte_slices(ids, edges)

@@ -149,7 +149,8 @@ def packing_plan(
     spark = docs.sparkSession
     tokenizer = tokenizing.from_json(spark, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     folder = new_folder(spark, folder)
-    sequences = packing.pack_sequences(packing.cut_documents(docs, tokenizer, WORD_END_ID))
+    cut = packing.cut_documents(docs, tokenizer, WORD_END_ID, narrow=True)
+    sequences = packing.pack_sequences(cut)
     sequences.write.parquet(folder, mode="append", compression="zstd")
     written = spark.read.schema(sequences.schema).parquet(folder)
     pieces = written.select("sequence_id", "ids", F.inline("pieces"))

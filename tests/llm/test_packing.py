@@ -101,6 +101,27 @@ def test_pools_assemble_into_padded_sequences_however_the_input_is_split(spark,
     )
 
 
+@pytest.mark.parametrize("end_id, id_bytes", [(1, 2), (65_535, 2), (65_536, 4)])
+def test_narrow_pieces_give_the_same_sequences(spark, tokenizer, end_id, id_bytes):
+    docs = documents(spark, [prose(seed, seed % 23) for seed in range(40)]).coalesce(2)
+    wide = packing.cut_documents(docs, tokenizer, end_id, window=32)
+    narrow = packing.cut_documents(docs, tokenizer, end_id, window=32, narrow=True)
+    assert all(len(ids) == id_bytes * length for ids, length in tuples(narrow, "ids", "length"))
+    actual, expected = (
+        packing.pack_sequences(pieces, 70_000, window=32, pool_pieces=30).orderBy("sequence_id")
+        for pieces in (narrow, wide)
+    )
+    assert actual.collect() == expected.collect()
+
+
+def test_a_corpus_is_staged_and_shuffled_at_two_bytes_a_token(spark, monkeypatch):
+    deal, dealt = packing._in_pools, []
+    monkeypatch.setattr(packing, "_in_pools", lambda *given: dealt.append(given[0]) or deal(*given))
+    queries.packing_plan(documents(spark, ODD_TEXTS).coalesce(2))
+    moved = sum(len(ids) for ids, in tuples(dealt[0], "ids"))
+    assert moved == 2 * sum(len(word_ids(text)) for text in ODD_TEXTS)
+
+
 @pytest.mark.parametrize("hot_id", ["7", "NULL"])
 def test_rows_that_share_an_id_overfill_no_pool(spark, hot_id):
     doc_id = f"IF(id % 3 = 0, {hot_id}, id) AS doc_id"
